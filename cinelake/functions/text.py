@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 # The C0 control characters, except tab, line feed and carriage return.
 CONTROL_CHARACTERS = r"[\x00-\x1F&&[^\t\n\r]]"
 
+# A run of Unicode white space, unless it is a single plain space and so needs no replacing.
+IRREGULAR_WHITE_SPACE = r"(?U)\s(?:\s+|(?<! ))"
+
 # A term: a run of two or more Unicode letters, numbers or underscores.
-TERM_PATTERN = r"[\p{L}\p{N}_]{2,}"
+TERM_PATTERN = r"[\p{L}\p{N}_]{2,}+"
 
 
 def strip_control_characters(text: Column) -> Column:
@@ -22,7 +25,7 @@ def empty_to_null(text: Column) -> Column:
 
 def collapse_white_space(text: Column) -> Column:
     """Turn each run of Unicode white space into one space and drop it at both ends."""
-    return F.trim(F.regexp_replace(text, r"(?U)\s+", " "))
+    return F.trim(F.regexp_replace(text, IRREGULAR_WHITE_SPACE, " "))
 
 
 def terms(text: Column) -> Column:

@@ -15,12 +15,13 @@ from cinelake.plans.gold import gold_column, gold_view
 from cinelake.plans.serving import join_memberships
 from cinelake.plans.statistics import measure_catalog
 from cinelake.sources.storage import checkpoint
+from cinelake.sources.tables import with_null_row
 
 
 def popularity_rule_metrics(movies: DataFrame) -> DataFrame:
     """How well "high popularity" predicts "high engagement", as one row of binary metrics."""
     statistics = measure_catalog(movies, [], high_marks=["vote_count", "popularity"])
-    judged = movies.select(statistics.is_high("vote_count").alias("label"), statistics.is_high("popularity").alias("rule"))
+    judged = movies.withColumns({"label": statistics.is_high("vote_count"), "rule": statistics.is_high("popularity")})
     return metrics.binary_metrics(judged, "label", "rule")
 
 
@@ -28,7 +29,7 @@ def single_feature_aucs(movies: DataFrame) -> DataFrame:
     """The exact ROC-AUC of each numeric feature alone as a score for high engagement, nulls as 0."""
     statistics = measure_catalog(movies, NUMERIC_FEATURES, high_marks=["vote_count"])
     scores = [zero_if_null(gold_column(name, statistics)).alias(name) for name in NUMERIC_FEATURES]
-    labelled = movies.select(statistics.is_high("vote_count").alias("label"), *scores)
+    labelled = with_null_row(movies.select(statistics.is_high("vote_count").alias("label"), *scores))
     return metrics.roc_auc(labelled.unpivot("label", None, "feature", "score"), "label", "score", "feature")
 
 

@@ -44,11 +44,10 @@ def _fit(movies: DataFrame, kind: str) -> LinearFit | None:
         return None
 
     if kind == "svm":
-        model = estimators.fit_svm(rows, label, sizes, _SVM_TOLERANCE).model
-        iterations = model.summary().totalIterations
+        classifier = estimators.fit_svm(rows, label, sizes, _SVM_TOLERANCE)
     else:
-        model = estimators.fit_logistic(rows, label, sizes, _LOGISTIC_TOLERANCE).model
-        iterations = model.summary.totalIterations
+        classifier = estimators.fit_logistic(rows, label, sizes, _LOGISTIC_TOLERANCE)
+    model, iterations = classifier.model, classifier.iterations
     weights = model.coefficients.toArray().tolist()
 
     margin = (2 * label - 1) * sum((F.col(name) * w for name, w in zip(SCALED_FEATURES, weights)), model.intercept)

@@ -19,8 +19,11 @@ def label_list(names: Column) -> Column:
 
 
 def with_genre_labels(movies: DataFrame, genres: DataFrame) -> DataFrame:
-    """Add ``genres``, the :func:`label_list` of each movie's genre names."""
-    names = of_known_movies(genres, movies).groupBy("id").agg(F.collect_set("genre_name").alias("genres"))
+    """Add ``genres``, the :func:`label_list` of each movie's genre names.
+
+    Sets are built before the shuffle, so a movie with any number of rows sends at most each class once per task.
+    """
+    names = genres.groupBy(F.col("movie_id").alias("id")).agg(F.collect_set("genre_name").alias("genres"))
     return movies.join(names, "id", "left").withColumn("genres", label_list(F.col("genres")))
 
 

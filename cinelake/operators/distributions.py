@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from cinelake.functions.numeric import clip
 from cinelake.operators.outliers import Quartiles
 from cinelake.operators.quantiles import RankSelector
-from cinelake.sources.tables import small_table
+from cinelake.sources.tables import small_table, with_null_row
 
 HISTOGRAM_BINS = 30
 DENSITY_POINTS = 200
@@ -23,6 +24,10 @@ _EDGE_TOLERANCE = 1e-9
 # Beyond this many bandwidths the Gaussian kernel underflows to exactly 0, so skipping is exact.
 _KERNEL_REACH = 39
 
+# With cells this narrow and this many terms, the kernel's series is off by less than 1e-11 of its value.
+_CELLS_PER_BANDWIDTH = 32
+_SERIES_TERMS = 12
+
 
 def _values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The non-null values of several columns as ``(column_no, value)`` rows."""
@@ -76,11 +81,15 @@ def histograms(rows: DataFrame, columns: Sequence[str], n_bins: int = HISTOGRAM_
 def density_curves(
     rows: DataFrame, columns: Sequence[str], n_points: int = DENSITY_POINTS, n_bins: int = HISTOGRAM_BINS
 ) -> DataFrame:
-    """Exact Gaussian kernel densities with Scott's bandwidth, on an even grid over each column's range.
+    """Gaussian kernel densities with Scott's bandwidth, on an even grid over each column's range.
+
+    ``scaled_count`` is the curve's height over a histogram with ``n_bins`` bins. A column with
+    fewer than two distinct values gives no rows.
 
-    ``scaled_count`` is the curve's height over a histogram with ``n_bins`` bins. Equal values are
-    counted first, and each distinct value adds only to the grid points within the kernel's reach.
-    A column with fewer than two distinct values gives no rows.
+    Every value counts, yet no value meets the grid. As in the fast Gauss transform (Greengard and
+    Strain, 1991), a value at offset ``d`` from the centre of a narrow cell has the kernel
+    ``exp(-z^2 / 2) * exp(-d^2 / 2) * sum((z * d)^k / k!)`` at distance ``z`` from that centre. So one
+    scan sums a few moments of ``d`` per cell, and the grid is evaluated from the cells.
     """
     summaries = [F.struct(F.count(name), F.min(name), F.max(name), F.stddev_samp(name)) for name in columns]
     sizes, lows, highs, deviations = zip(*rows.agg(*summaries).first())
@@ -90,18 +99,26 @@ def density_curves(
 
     x = low + F.col("point_no") * (high - low) / (n_points - 1)
 
+    moments = [f"sum(damping{' * d' * k}) / {math.factorial(k)} AS m{k}" for k in range(_SERIES_TERMS)]
+    cells = (
+        _values(rows, columns)
+        .where(F.col("column_no").isin(varied))
+        .select("column_no", ((F.col("value") - low) / bandwidth).alias("u"))
+        .withColumn("centre", F.expr(f"(floor(u * {_CELLS_PER_BANDWIDTH}) + 0.5D) / {_CELLS_PER_BANDWIDTH}"))
+        .selectExpr("column_no", "centre", "u - centre AS d", "exp(d * d / -2) AS damping")
+        .groupBy("column_no", "centre")
+        .agg(*map(F.expr, moments))
+    )
+
     def point_at(bandwidths_away: int) -> Column:
-        position = (F.col("value") + bandwidths_away * bandwidth - low) / (high - low) * (n_points - 1)
-        return F.least(F.greatest(position, F.lit(0)), F.lit(n_points - 1)).cast("int")
+        position = (F.col("centre") + bandwidths_away) * bandwidth / (high - low) * (n_points - 1)
+        return clip(position, 0, n_points - 1).cast("int")
 
-    distance = (x - F.col("value")) / bandwidth
+    series = reduce(lambda tail, k: f"m{k} + z * ({tail})", reversed(range(_SERIES_TERMS)), "0")
     contributions = (
-        _values(rows, columns)
-        .where(F.col("column_no").isin(varied))
-        .groupBy("column_no", "value")
-        .count()
-        .withColumn("point_no", F.explode(F.sequence(point_at(-_KERNEL_REACH), point_at(_KERNEL_REACH))))
-        .select("column_no", "point_no", (F.col("count") * F.exp(distance * distance / -2)).alias("mass"))
+        cells.withColumn("point_no", F.explode(F.sequence(point_at(-_KERNEL_REACH), point_at(_KERNEL_REACH))))
+        .withColumn("z", (x - low) / bandwidth - F.col("centre"))
+        .selectExpr("column_no", "point_no", f"exp(z * z / -2) * ({series}) AS mass")
     )
     all_points = _grid(rows, varied, "point_no", n_points).withColumn("mass", F.lit(0.0))
     density = F.col("mass") / (n * bandwidth * math.sqrt(2 * math.pi))
@@ -173,11 +190,8 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
     both_vary = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
     pearson = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
-    # A row of nulls adds to no measure, but gives an empty table its full matrix.
-    null_row = rows.sparkSession.range(1, numPartitions=1).select()
     half = (
-        rows.select(*columns)
-        .unionByName(null_row, allowMissingColumns=True)
+        with_null_row(rows.select(*columns))
         .selectExpr(f"inline(array({cells}))")
         .selectExpr("a", "b", "IF(y IS NULL, NULL, x) AS x", "IF(x IS NULL, NULL, y) AS y")
         .groupBy("a", "b")

@@ -21,10 +21,11 @@ def parse_json_objects(rows: DataFrame, text: Column, field_types: Mapping[str,
     seal: the text's own hash, which the text cannot supply itself.
     """
     seal = F.xxhash64(text)
-    sealed_text = F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
+    sealed_text = F.concat(F.lit("["), F.try_validate_utf8(text), F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
     declared = ", ".join(f"`{name}`: {sql_type}" for name, sql_type in field_types.items())
     sealed = F.try_variant_get(F.try_parse_json(sealed_text), "$", f"array<struct<{declared}, _seal: bigint>>")
     # Filters cannot be pushed through a generator, so they reuse the parse instead of repeating it.
-    parsed = rows.withColumn("_sealed", F.explode(F.array(sealed)))
-    is_json = F.get("_sealed", 1)["_seal"].eqNullSafe(seal) & F.is_valid_utf8(text)
-    return parsed.withColumns({"is_json": is_json, "doc": F.when(is_json, F.get("_sealed", 0))}).drop("_sealed")
+    parsed = rows.select("*", F.inline(F.array(F.struct(sealed.alias("_sealed"), seal.alias("_seal")))))
+    is_json = F.expr("get(_sealed, 1)._seal <=> _seal")
+    judged = parsed.withColumns({"is_json": is_json, "doc": F.when(is_json, F.get("_sealed", 0))})
+    return judged.drop("_sealed", "_seal")

@@ -16,9 +16,9 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from cinelake.functions.numeric import sql_number
 from cinelake.operators.ranking import slice_by_range
 from cinelake.sources.storage import checkpoint
+from cinelake.sources.tables import small_table
 
 # The first scan counts values in logarithmic cells about 1.6% wide, which needs no known range.
 _FIRST_CELL = "floor(signum(value) * log1p(abs(double(value))) * 64)"
@@ -142,17 +142,19 @@ class RankSelector:
     def _split(self, cells: Iterable[_Cell]) -> dict[_Cell, list[_Cell]]:
         """Split all given cells in one scan: small ones by value, large ones into equal widths."""
         parents = sorted(cells, key=lambda cell: (cell.series, cell.first_rank))
-        branches = []
-        for number, cell in enumerate(parents):
-            low, high = sql_number(cell.low), sql_number(cell.high)
-            part = "value"
-            if cell.size > self._cells_per_split:
-                part = f"floor((value - {low}) / ({high} - {low}) * {self._cells_per_split})"
-            branches.append(
-                f"WHEN series = {cell.series} AND value >= {low} AND value <= {high} "
-                f"THEN array(named_struct('parent', {number}, 'cell', {part}))"
-            )
-        inside = self._values.selectExpr("value", "repeats", f"inline(CASE {' '.join(branches)} END)")
+        value_type = dict(self._values.dtypes)["value"]
+        bounds = small_table(
+            self._values.sparkSession,
+            [(number, cell.series, cell.size, cell.low, cell.high) for number, cell in enumerate(parents)],
+            f"parent int, series int, size bigint, low {value_type}, high {value_type}",
+        )
+        n_parts = self._cells_per_split
+        part = f"IF(size <= {n_parts}, value, floor((value - low) / (high - low) * {n_parts}))"
+        inside = (
+            self._values.join(F.broadcast(bounds.coalesce(1)), "series")
+            .where("value >= low AND value <= high")
+            .selectExpr("parent", f"{part} AS cell", "value", "repeats")
+        )
         counted = defaultdict(list)
         for row in self._count(inside, "parent"):
             counted[row[0]].append(row)

@@ -11,7 +11,9 @@ from cinelake.catalog import (
     BRIDGES,
     COLLECTION_FIELD,
     MONEY_COLUMNS,
+    NUMERIC_COLUMNS,
     PROSE_COLUMNS,
+    REQUIRED_KEYS,
     SCALAR_FIELDS,
     Bridge,
 )
@@ -34,10 +36,12 @@ def _raw_list_type(bridge: Bridge) -> str:
     return declared
 
 
-# The declared schema of a raw document. Scalars are VARIANT because numbers may come as text, and
-# because an absent key has to be told apart from a null one.
+# The declared schema of a raw document. Numbers are VARIANT because they may come as text, and
+# required fields because an absent key has to be told apart from a null one.
 RAW_SCHEMA = {
-    **dict.fromkeys(SCALAR_FIELDS, "variant"),
+    **SCALAR_FIELDS,
+    **dict.fromkeys((*NUMERIC_COLUMNS, *REQUIRED_KEYS), "variant"),
+    "release_date": "string",
     COLLECTION_FIELD: "struct<id: string, name: string>",
     **{bridge.raw_field: _raw_list_type(bridge) for bridge in BRIDGES},
 }
@@ -83,7 +87,7 @@ def read_scalar(field: str) -> Column:
         return to_integer(value.cast("string"))
     if sql_type == "date":
         return to_date(value.cast("string"))
-    return value.try_cast(sql_type)
+    return value.cast(sql_type)
 
 
 def read_entries(bridge: Bridge) -> Column:

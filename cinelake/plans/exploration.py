@@ -148,7 +148,7 @@ def write_views(gold: DataFrame, genres: DataFrame, report_dir: str) -> dict[str
     report = TableFolder(gold.sparkSession, report_dir)
 
     def write_view(name: str) -> int:
-        return report.write_all({name: views[name]()})[name]
+        return report.write(name, views[name]()).count()
 
     rows_written = dict(zip(views, run_together(report.spark, [partial(write_view, name) for name in views])))
     logger.info("Explored into %s: %s", report_dir, rows_written)

@@ -119,20 +119,19 @@ def run_extraction(
         chosen = top_listings(listings, target)
         manifest = [row.movie_id for row in chosen.orderBy("rank_no").collect()]
         storage.write_json(spark, f"{landing_dir}/{MANIFEST_NAME}", manifest)
-    candidates = chosen.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n_listed"))
-
-    def narrowed(rows: DataFrame) -> DataFrame:
-        """Drop the rows of other movies right at the scan, if the target bounds the candidates."""
-        if target is None or target > MAX_BROADCAST_ROWS:
-            return rows
-        return rows.join(F.broadcast(chosen.select("movie_id")), "movie_id", "left_semi")
-
-    named = candidates.withColumn("file_name", landing.movie_file_name(F.col("movie_id")))
-    if force:
-        checked = named.withColumn("is_landed", F.lit(False))
-    else:
-        checked = _flag_landed(named, landing_dir, None if archive is None else narrowed(landed_movies(archive)))
-    fetched = choose_responses(narrowed(spread(responses)), newest=force, require_id=require_id)
+    candidates = (
+        chosen.groupBy("movie_id")
+        .agg(F.count(F.lit(1)).alias("n_listed"))
+        .withColumn("file_name", landing.movie_file_name(F.col("movie_id")))
+    )
+    checked = storage.checkpoint(
+        candidates.withColumn("is_landed", F.lit(False)) if force else _flag_landed(candidates, landing_dir, archive)
+    )
+    pending = checked.where("NOT is_landed").select("movie_id")
+    if pending.count() <= MAX_BROADCAST_ROWS:
+        # Other movies' responses can then be dropped at the scan, before their bodies are parsed.
+        responses = spread(responses).join(F.broadcast(pending), "movie_id", "left_semi")
+    fetched = choose_responses(responses, newest=force, require_id=require_id)
     is_saved = ~F.col("is_landed") & F.isnotnull("response_id")
     # Decided before the first file is written, since landing changes what the folder holds.
     decided = storage.checkpoint(
@@ -151,11 +150,11 @@ def run_extraction(
     return ExtractionReport(decided.drop("file_text"), counts["saved"], counts["skipped"], counts["failed"])
 
 
-def _flag_landed(candidates: DataFrame, landing_dir: str, archived_movies: DataFrame | None) -> DataFrame:
+def _flag_landed(candidates: DataFrame, landing_dir: str, archive: DataFrame | None) -> DataFrame:
     flagged = landing.flag_existing(candidates, landing_dir, "is_landed")
-    if archived_movies is None:
+    if archive is None:
         return flagged
-    joined = flagged.join(archived_movies.withColumn("is_archived", F.lit(True)), "movie_id", "left")
+    joined = flagged.join(landed_movies(archive).withColumn("is_archived", F.lit(True)), "movie_id", "left")
     return joined.withColumn("is_landed", F.coalesce("is_archived", "is_landed")).drop("is_archived")
 
 

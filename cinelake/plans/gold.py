@@ -110,8 +110,8 @@ def enrich_movies(
 ) -> DataFrame:
     """Every silver column, the numeric ones capped, plus all derived columns."""
     names = [*movies.columns, *(name for name in DERIVED_COLUMNS if name not in movies.columns)]
-    named = with_language_name(select_gold(movies, statistics, *names), language_names).drop("is_mapped")
-    return with_search_text(named, bridges)
+    searchable = with_search_text(select_gold(movies, statistics, *names), bridges)
+    return with_language_name(searchable, language_names).drop("is_mapped")
 
 
 def tier_report(movies: DataFrame, statistics: CatalogStatistics) -> DataFrame:

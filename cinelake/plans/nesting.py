@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cinelake.catalog import BRIDGES, Bridge
 from cinelake.operators.joins import union_all
+from cinelake.session import FORCE_SKEW_SPLITTING
 
 
 def of_known_movies(bridge_table: DataFrame, movies: DataFrame) -> DataFrame:
@@ -19,7 +20,7 @@ def of_known_movies(bridge_table: DataFrame, movies: DataFrame) -> DataFrame:
 def embed_lists(movies: DataFrame, tables: Mapping[str, DataFrame], bridges: Sequence[Bridge] = BRIDGES) -> DataFrame:
     """Add one list column per bridge, in ``row_no`` order; null where a movie has no rows.
 
-    All bridges share one shuffle and one join. Rows with a null or unknown movie, which can be a
+    All bridges share one grouping and one join. Rows with a null or unknown movie, which can be a
     large part of a bridge, are dropped before grouping, so every group is one document's content.
     """
 
@@ -32,6 +33,9 @@ def embed_lists(movies: DataFrame, tables: Mapping[str, DataFrame], bridges: Seq
         return F.when(F.size(numbered) > 0, F.sort_array(numbered)["entry"]).alias(bridge.list_name)
 
     children = of_known_movies(union_all(map(entries, bridges), allow_missing_columns=True), movies)
+    if movies.sparkSession.conf.get(FORCE_SKEW_SPLITTING).lower() != "true":
+        # Unless forced, Spark splits a skewed join only if a shuffle follows it anyway.
+        children = children.hint("rebalance", "id")
     return movies.join(children.groupBy("id").agg(*map(in_source_order, bridges)), "id", "left")
 
 

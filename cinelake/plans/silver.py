@@ -48,36 +48,39 @@ def accept_delivery(files: DataFrame) -> Delivery:
         FileNotFoundError: If no file is named ``movie_*.json``.
         MissingFieldsError: If a document lacks a required key.
     """
-    staged = storage.stage(
-        cleaning.parse_files(files, DOCUMENT_FIELDS).select(
-            *cleaning.quarantine_columns(),
-            F.struct(*[F.expr(f"doc.{field} IS NOT NULL AS {field}") for field in SCALAR_FIELDS]).alias("has_key"),
-            *map(cleaning.clean_field, DOCUMENT_FIELDS),
-        ),
-        "delivery",
+    lacks_key = F.isnotnull("doc") & F.expr(" OR ".join(f"doc.{key} IS NULL" for key in REQUIRED_KEYS))
+    cleaned = cleaning.parse_files(files, DOCUMENT_FIELDS).select(
+        *cleaning.quarantine_columns(), lacks_key.alias("lacks_key"), *map(cleaning.clean_field, DOCUMENT_FIELDS)
     )
-    is_document = F.isnull("reason")
-    lacks_key = is_document & ~F.expr(" AND ".join(f"has_key.{key}" for key in REQUIRED_KEYS))
-    found = staged.agg(
-        F.count(F.lit(1)).alias("n_files"),
-        F.count_if(is_document).alias("n_documents"),
-        F.count_if(lacks_key).alias("n_offenders"),
-        F.count("id").alias("n_ids"),
-        F.array(*[F.bool_or(f"has_key.{field}") for field in SCALAR_FIELDS]).alias("seen"),
+    staged = storage.stage(cleaned, "delivery")
+    found = staged.selectExpr(
+        "count(*) AS n_files",
+        "count_if(reason IS NULL) AS n_documents",
+        "count_if(lacks_key) AS n_offenders",
+        *[f"count({field}) AS {field}" for field in SCALAR_FIELDS],
     ).first()
     if found.n_files == 0:
         raise FileNotFoundError(f"no file is named {landing.FILE_PREFIX}*{landing.FILE_SUFFIX}")
     if found.n_offenders:
-        quality.fail_on_offenders(staged.where(lacks_key).select(F.col("file_name").alias("record")))
+        quality.fail_on_offenders(staged.where("lacks_key").select(F.col("file_name").alias("record")))
     return Delivery(
-        documents=staged.where(is_document).select("file_name", *DOCUMENT_FIELDS),
+        documents=staged.where(F.isnull("reason")).select("file_name", *DOCUMENT_FIELDS),
         corrupt_files=cleaning.corrupt_files(staged),
         n_documents=found.n_documents,
-        n_null_ids=found.n_documents - found.n_ids,
-        absent_fields=[field for field, seen in zip(SCALAR_FIELDS, found.seen) if not seen],
+        n_null_ids=found.n_documents - found["id"],
+        absent_fields=_absent_fields(files, [field for field in SCALAR_FIELDS if found[field] == 0]),
     )
 
 
+def _absent_fields(files: DataFrame, valueless: list[str]) -> list[str]:
+    """Which of the fields without any value are not even a key anywhere. Usually there are none to look up."""
+    if not valueless:
+        return []
+    present = quality.schema_drift(files).where(F.col("field").isin(valueless) & (F.col("n_present") > 0))
+    keys = {row.field for row in present.collect()}
+    return [field for field in valueless if field not in keys]
+
+
 def build_silver(files: DataFrame, silver_dir: str) -> SilverReport:
     """Replace the tables of a silver folder with the cleaned content of a table of files.
 

@@ -13,11 +13,17 @@ T = TypeVar("T")
 
 MAX_CONCURRENT_JOBS = 8
 
+FORCE_SKEW_SPLITTING = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+
 # Results do not depend on these settings; they only make large runs faster and tidier.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    FORCE_SKEW_SPLITTING: "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

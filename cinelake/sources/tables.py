@@ -7,8 +7,7 @@ from dataclasses import dataclass
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cinelake.catalog import BRIDGES, SCALAR_FIELDS, Bridge
@@ -64,9 +63,7 @@ class TableFolder:
         """Replace several tables side by side and return the number of rows written to each."""
 
         def write_counting(name: str) -> int:
-            written = Observation()
-            self.write(name, tables[name].observe(written, F.count(F.lit(1)).alias("n_rows")))
-            return written.get["n_rows"]
+            return self.write(name, tables[name]).count()
 
         return dict(zip(tables, run_together(self.spark, [partial(write_counting, name) for name in tables])))
 
@@ -93,6 +90,11 @@ def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.table(columns), struct)
 
 
+def with_null_row(rows: DataFrame) -> DataFrame:
+    """Append a row of nulls. It adds to no statistic, but gives an empty table its per-column results."""
+    return rows.unionByName(rows.sparkSession.range(1, numPartitions=1).select(), allowMissingColumns=True)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a small scan before costly work per row, such as JSON parsing.
 

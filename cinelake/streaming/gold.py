@@ -81,8 +81,8 @@ class GenreCounter(StreamingJob):
                 self._contribution(_newest_per_movie(earlier), -1),
                 self._contribution(_newest_per_movie(earlier.unionByName(arrived)), +1),
             ]
-        totals = union_all(terms).groupBy("genre", "magnitude").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
-        self.summary.write(totals.where("n > 0"), batch_id)
+        sums = [F.sum(name).alias(name) for name in ("n", "total")]
+        self.summary.write(union_all(terms).groupBy("genre", "magnitude").agg(*sums).where("n > 0"), batch_id)
 
     @staticmethod
     def _contribution(documents: DataFrame, sign: int) -> DataFrame:

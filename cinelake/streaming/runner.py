@@ -30,6 +30,9 @@ def replay(table: DataFrame, n_batches: int = REPLAY_BATCHES) -> DataFrame:
     folder = f"{storage.scratch_folder(spark, 'replay')}/rows"
     table.withColumn("batch", F.monotonically_increasing_id() % n_batches).write.partitionBy("batch").parquet(folder)
     n_files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
+    if n_files == 0:
+        # An empty table still makes one batch, so that the job creates its own empty tables.
+        table.write.parquet(f"{folder}/batch=0")
     return follow_folder(spark, folder, table.schema, max(1, math.ceil(n_files / n_batches)))
 
 
