@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from cinelake.session import build_session
+from tests.catalogs import awkward_catalog, bare_catalog, write_catalog
 
 
 @pytest.fixture(scope="session")
@@ -40,6 +41,16 @@ def tiny_catalog_dir(data_root) -> str:
     return str(data_root / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_catalog(tmp_path_factory.mktemp("awkward"), awkward_catalog())
+
+
+@pytest.fixture(scope="session")
+def bare_dir(tmp_path_factory) -> str:
+    return write_catalog(tmp_path_factory.mktemp("bare"), bare_catalog())
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""

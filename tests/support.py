@@ -10,20 +10,30 @@ from collections.abc import Callable, Iterable, Mapping
 from datetime import datetime
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 import cinelake.queries
 from cinelake.sources.tables import INPUT_SCHEMAS
 
 NOON = datetime(2026, 3, 1, 12)
 
+_ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "int": pa.int32(),
+    "double": pa.float64(),
+    "boolean": pa.bool_(),
+    "string": pa.string(),
+    "date": pa.date32(),
+    "timestamp_ntz": pa.timestamp("us"),
+}
+
 
 def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
     """An input table from rows that name only the columns that matter; the others are null."""
-    return pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(INPUT_SCHEMAS[name])))
+    columns = (column.split() for column in INPUT_SCHEMAS[name].split(","))
+    return pa.Table.from_pylist(list(rows), pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in columns]))
 
 
 def table(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataFrame:
@@ -43,8 +53,8 @@ def files_table(spark: SparkSession, contents: Mapping[str, object]) -> DataFram
 
 
 def response(response_id: int, movie_id: int, body, status: int | None = 200, at: datetime = NOON) -> dict:
-    text = None if body is None else as_text(body)
-    return {"response_id": response_id, "movie_id": movie_id, "fetched_at": at, "http_status": status, "body_text": text}
+    request = {"response_id": response_id, "movie_id": movie_id, "fetched_at": at}
+    return {**request, "http_status": status, "body_text": None if body is None else as_text(body)}
 
 
 def listing(listing_id: int, movie_id: int | None, popularity: float | None, **overrides) -> dict:
@@ -58,6 +68,19 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, selected.collect()), key=lambda row: [(value is not None, value) for value in row])
 
 
+def pairwise_auc(labels: Iterable[int], scores: Iterable[float]) -> float | None:
+    """ROC-AUC by its definition: the share of (positive, negative) pairs in the right order, ties half."""
+    labels, scores = np.array(list(labels)), np.array(list(scores))
+    gaps = scores[labels == 1][:, None] - scores[labels == 0][None, :]
+    return float(np.mean((np.sign(gaps) + 1) / 2)) if gaps.size else None
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan as executed, after adaptive re-planning."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def queries_with_sql() -> dict[str, tuple[Callable, str]]:
     """Every query that has a SQL statement beside it, by name."""
     found = {}
