@@ -137,6 +137,7 @@ ORIGINS = Bridge(
     raw_key=None,
 )
 BRIDGES = (GENRES, KEYWORDS, COMPANIES, COUNTRIES, LANGUAGES, ORIGINS)
+SILVER_TABLES = ("movies", *(bridge.table for bridge in BRIDGES))
 
 MOVIE_FIELDS = (*SCALAR_FIELDS, COLLECTION_FIELD)
 DOCUMENT_FIELDS = (*MOVIE_FIELDS, *(bridge.raw_field for bridge in BRIDGES))

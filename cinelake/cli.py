@@ -43,7 +43,8 @@ def _crawl_logs(spark: SparkSession, inputs: str) -> tuple[DataFrame, DataFrame]
 def _extract(spark: SparkSession, args: Arguments) -> None:
     """Land the documents of the most popular listings."""
     archive = load(spark, args.inputs, "raw_movie_files") if args.skip_archived else None
-    extraction.run_extraction(*_crawl_logs(spark, args.inputs), args.landing, args.target or None, args.force, archive)
+    logs = _crawl_logs(spark, args.inputs)
+    extraction.run_extraction(*logs, args.landing, args.target or None, args.force, archive, require_id=True)
 
 
 def _compact(spark: SparkSession, args: Arguments) -> None:

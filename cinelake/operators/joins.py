@@ -29,11 +29,13 @@ def lookup_join(
     """Inner-join skewed facts to a stored lookup table with one row per key.
 
     ``frequency`` is a lookup column that says how many facts have the key. A small lookup is
-    broadcast whole. Of a large one only the most frequent keys are broadcast; the other facts are
-    joined by shuffle, where no key can hold more than ``1 / max_broadcast_rows`` of all facts.
+    broadcast whole. Of a large one, only the keys with more than ``1 / max_broadcast_rows`` of all
+    facts are, and there cannot be more than ``max_broadcast_rows`` of those. The other facts have
+    no hot key left and are joined by shuffle.
     """
-    if lookup.count() <= max_broadcast_rows:
+    n_keys, n_facts = lookup.agg(F.count(F.lit(1)), F.sum(frequency)).first()
+    if n_keys <= max_broadcast_rows:
         return facts.join(F.broadcast(lookup), key)
-    frequent = checkpoint(lookup.orderBy(F.desc(frequency), key).limit(max_broadcast_rows))
+    frequent = lookup.where(F.col(frequency) > n_facts / max_broadcast_rows)
     other_facts = facts.join(F.broadcast(frequent.select(key)), key, "left_anti")
     return facts.join(F.broadcast(frequent), key).unionByName(other_facts.join(lookup, key))

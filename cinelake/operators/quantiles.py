@@ -75,9 +75,9 @@ class RankSelector:
     """Finds the values at given ranks of a few numeric series without sorting or shuffling them.
 
     A first scan counts each series in coarse cells. Every further scan splits only the cells that
-    hold a wanted rank, until each rank's value is known: two scans for a million rows, about four
-    for a trillion. Only cell counts leave the tasks, and heavy ties end the search early. The
-    input must give the same values on every scan. Nulls and NaN count as missing.
+    hold a wanted rank, until each rank's value is known: two or three scans for a million rows, about
+    four for a trillion. Only cell counts leave the tasks, and heavy ties end the search early.
+    The input must give the same values on every scan. Nulls and NaN count as missing.
     """
 
     def __init__(self, values: DataFrame, names: Sequence[Hashable], cells_per_split: int = CELLS_PER_SPLIT):

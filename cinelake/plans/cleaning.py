@@ -19,13 +19,16 @@ from cinelake.catalog import (
 )
 from cinelake.functions.coercion import to_date, to_integer, to_number
 from cinelake.functions.text import empty_to_null, strip_control_characters
-from cinelake.operators.dedup import keep_first
+from cinelake.operators.dedup import keep_first, keep_last
 from cinelake.operators.parsing import parse_json_objects
 from cinelake.sources.landing import is_movie_file
 from cinelake.sources.tables import spread
 
 SOURCE_ORDER = ("file_name", "list_index")
 
+# The files that a movie's row and its film series came from.
+LINEAGE_COLUMNS = ("file_name", "collection_file")
+
 _BRIDGE_OF_FIELD = {bridge.raw_field: bridge for bridge in BRIDGES}
 
 
@@ -120,37 +123,48 @@ def clean_documents(files: DataFrame, fields: Sequence[str]) -> DataFrame:
     return raw_documents(files, fields).select("file_name", *map(clean_field, fields))
 
 
-def latest_versions(documents: DataFrame) -> DataFrame:
-    """One row per non-null id: its last document by file name.
+def movie_versions(documents: DataFrame) -> DataFrame:
+    """Each cleaned document as a row of the silver movies table, followed by :data:`LINEAGE_COLUMNS`."""
+    return documents.selectExpr(
+        *SCALAR_FIELDS,
+        *[f"coalesce({name} > 0, false) AS has_{name}" for name in MONEY_COLUMNS],
+        "year(release_date) AS release_year",
+        "month(release_date) AS release_month",
+        f"{COLLECTION_FIELD}.id AS collection_id",
+        f"{COLLECTION_FIELD}.name AS collection_name",
+        "file_name",
+        f"IF({COLLECTION_FIELD} IS NULL, NULL, file_name) AS collection_file",
+    )
+
 
-    A film series is remembered: it comes from the id's last document that names one, whose file
-    is kept in ``collection_file``. That makes the reduction associative, so results for separate
-    batches of files can be reduced again, in any order.
+def latest_versions(versions: DataFrame) -> DataFrame:
+    """One row of :func:`movie_versions` per non-null id: the last by file name.
+
+    The film series is remembered: it comes from the id's last document that names one. Results
+    for separate batches of files can be reduced again, in any order, with the same outcome.
     """
-    remembered = (COLLECTION_FIELD, "collection_file")
-    scalars = [name for name in documents.columns if name not in ("id", *remembered)]
-    picks = [F.max_by(F.struct(*scalars), "file_name").alias("_last")]
-    if COLLECTION_FIELD in documents.columns:
-        naming_file = F.when(F.isnotnull(COLLECTION_FIELD), F.col("file_name"))
-        if "collection_file" in documents.columns:
-            naming_file = F.col("collection_file")
-        picks.append(F.max_by(COLLECTION_FIELD, naming_file).alias(COLLECTION_FIELD))
-        picks.append(F.max(naming_file).alias("collection_file"))
-    return documents.where(F.isnotnull("id")).groupBy("id").agg(*picks).select("*", "_last.*").drop("_last")
-
-
-def with_derived_columns(movies: DataFrame) -> DataFrame:
-    """Add ``has_budget``, ``has_revenue``, ``release_year`` and ``release_month``."""
-    known = {f"has_{name}": F.expr(f"coalesce({name} > 0, false)") for name in MONEY_COLUMNS}
-    dates = {"release_year": F.year("release_date"), "release_month": F.month("release_date")}
-    return movies.withColumns({**known, **dates})
-
-
-def silver_movies(versions: DataFrame, also: Sequence[str] = ()) -> DataFrame:
-    """The columns of the silver movies table from :func:`latest_versions`, after those in ``also``."""
-    flat = with_derived_columns(versions.select(*also, *SCALAR_FIELDS, COLLECTION_FIELD))
-    series = {f"collection_{part}": F.col(f"{COLLECTION_FIELD}.{part}") for part in ("id", "name")}
-    return flat.withColumns(series).drop(COLLECTION_FIELD)
+    series = ["collection_id", "collection_name", "collection_file"]
+    others = [name for name in versions.columns if name not in ("id", *series)]
+    return (
+        versions.where(F.isnotnull("id"))
+        .groupBy("id")
+        .agg(
+            F.max_by(F.struct(*others), "file_name").alias("last"),
+            F.max_by(F.struct(*series), "collection_file").alias("series"),
+        )
+        .select("id", "last.*", "series.*")
+        .select(*versions.columns)
+    )
+
+
+def silver_movies(documents: DataFrame) -> DataFrame:
+    """The silver movies table of cleaned documents."""
+    return latest_versions(movie_versions(documents)).drop(*LINEAGE_COLUMNS)
+
+
+def last_documents(documents: DataFrame) -> DataFrame:
+    """Each non-null id's last cleaned document by file name, whatever fields were read."""
+    return keep_last(documents.where(F.isnotnull("id")), ["id"], ["file_name"])
 
 
 def unnest_entries(documents: DataFrame, bridges: Sequence[Bridge]) -> DataFrame:

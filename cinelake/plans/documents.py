@@ -12,6 +12,7 @@ from cinelake.catalog import COMPANIES, GENRES, Bridge
 from cinelake.plans import serving
 from cinelake.plans.gold import GOLD_TABLE
 from cinelake.plans.nesting import embed_lists
+from cinelake.sources.storage import require_separate
 from cinelake.sources.tables import TableFolder, load_bridges
 
 logger = logging.getLogger(__name__)
@@ -36,8 +37,8 @@ def answer_questions(documents: DataFrame) -> dict[str, DataFrame]:
     """The five serving questions over movie documents. Embedded lists spare them any join."""
     return {
         "top_revenue_movies": serving.top_by_revenue(documents),
-        "genre_revenue_summary": serving.revenue_by_genre(unwind(documents, GENRES)),
-        "decade_revenue_summary": serving.revenue_by_decade(documents),
+        "genre_revenue_summary": serving.revenue_by_genre(unwind(documents, GENRES)).orderBy(F.desc("n_movies")),
+        "decade_revenue_summary": serving.revenue_by_decade(documents).orderBy("decade"),
         "top_companies": serving.busiest_companies(unwind(documents, COMPANIES)),
         "high_roi_movies": serving.top_by_roi(documents),
     }
@@ -49,6 +50,7 @@ def run_load(spark: SparkSession, gold_dir: str, document_dir: str, file_format:
     Nested Parquet lets each question read only its own fields. Use ``"json"`` for JSON lines that
     a document database can import. The answers are stored under ``answers``.
     """
+    require_separate(spark, gold_dir, document_dir)
     bridges = load_bridges(spark, gold_dir)
     embedded = embed_lists(TableFolder(spark, gold_dir).read(GOLD_TABLE), bridges)
     store = TableFolder(spark, document_dir, file_format)

@@ -9,13 +9,22 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.catalog import GENRES, KEYWORDS, MONEY_COLUMNS, NUMERIC_COLUMNS, RUNTIME_BUCKETS, TIER_LABELS
+from cinelake.catalog import (
+    GENRES,
+    KEYWORDS,
+    MONEY_COLUMNS,
+    NUMERIC_COLUMNS,
+    RUNTIME_BUCKETS,
+    SILVER_TABLES,
+    TIER_LABELS,
+)
 from cinelake.functions import numeric
 from cinelake.functions.text import collapse_white_space
 from cinelake.operators.outliers import capping_report
 from cinelake.operators.profile import profile_tables, sketch_tables
 from cinelake.plans.nesting import embed_lists
 from cinelake.plans.statistics import CatalogStatistics, measure_catalog
+from cinelake.sources.storage import require_separate
 from cinelake.sources.tables import TableFolder, load_bridges, small_table
 
 logger = logging.getLogger(__name__)
@@ -143,9 +152,13 @@ class GoldReport:
 
 def write_gold(spark: SparkSession, silver_dir: str, gold_dir: str, language_names: DataFrame) -> dict[str, int]:
     """Replace the seven gold tables and the statistics behind them; return the rows per table."""
-    movies = TableFolder(spark, silver_dir).read("movies")
-    bridges = load_bridges(spark, silver_dir)
+    require_separate(spark, silver_dir, gold_dir)
+    bridges = TableFolder(spark, silver_dir).read_all(SILVER_TABLES)
+    movies = bridges.pop("movies")
     statistics = measure_catalog(movies, high_marks=["vote_count"])
+    for name, edges in statistics.tier_edges.items():
+        if len(set(edges)) < len(edges):
+            logger.info("Some %s tier edges coincide, so the tiers are uneven: %s", name, edges)
     enriched = enrich_movies(movies, bridges, language_names, statistics)
     rows_written = TableFolder(spark, gold_dir).write_all({GOLD_TABLE: enriched, **bridges})
     statistics.save(spark, gold_dir)

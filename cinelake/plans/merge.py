@@ -33,8 +33,7 @@ def upsert_movies(stored: DataFrame, documents: DataFrame) -> DataFrame:
     """
     series = F.struct(F.col("collection_id").alias("id"), F.col("collection_name").alias("name"))
     oldest = stored.select(F.lit("").alias("file_name"), *SCALAR_FIELDS, series.alias(COLLECTION_FIELD))
-    versions = oldest.unionByName(documents.select("file_name", *MOVIE_FIELDS))
-    return cleaning.silver_movies(cleaning.latest_versions(versions))
+    return cleaning.silver_movies(oldest.unionByName(documents.select("file_name", *MOVIE_FIELDS)))
 
 
 def upsert_actions(stored: DataFrame, documents: DataFrame) -> DataFrame:
@@ -70,7 +69,7 @@ def revenue_tier_changes(stored: DataFrame, documents: DataFrame) -> DataFrame:
     Caps and tier edges are measured anew on the merged catalog, so a movie can move without a
     document of its own; ``has_document`` tells the two cases apart.
     """
-    arriving = cleaning.latest_versions(documents.select("id", "file_name", F.col("revenue").alias("reported")))
+    arriving = cleaning.last_documents(documents.select("id", "file_name", F.col("revenue").alias("reported")))
     has_document = F.isnotnull("file_name")
     merged = storage.checkpoint(
         stored.select("id", F.col("revenue").alias("old_revenue"), F.lit(True).alias("is_stored"))
@@ -96,8 +95,7 @@ def revenue_tier_changes(stored: DataFrame, documents: DataFrame) -> DataFrame:
 def run_merge(files: DataFrame, silver_dir: str, merged_dir: str) -> dict[str, int]:
     """Write the silver catalog plus a table of new files to ``merged_dir``; return the rows per table."""
     spark = files.sparkSession
-    if storage.qualified_uri(spark, silver_dir) == storage.qualified_uri(spark, merged_dir):
-        raise ValueError("the merged catalog needs a folder of its own")
+    storage.require_separate(spark, silver_dir, merged_dir)
     delivery = accept_delivery(files)
     merges = [partial(merge_bridge, load(spark, silver_dir, b.table), delivery.documents, b) for b in BRIDGES]
     counts = TableFolder(spark, merged_dir).write_all(

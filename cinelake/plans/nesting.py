@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cinelake.catalog import BRIDGES, Bridge
 from cinelake.operators.joins import union_all
 from cinelake.session import FORCE_SKEW_SPLITTING
+from cinelake.sources.tables import small_table
 
 
 def of_known_movies(bridge_table: DataFrame, movies: DataFrame) -> DataFrame:
@@ -39,6 +40,34 @@ def embed_lists(movies: DataFrame, tables: Mapping[str, DataFrame], bridges: Seq
     return movies.join(children.groupBy("id").agg(*map(in_source_order, bridges)), "id", "left")
 
 
+def embedding_losses(movies: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per bridge table: the rows that no document gets, the movies that get no list, and the longest list.
+
+    Rows are counted per movie before the join, so this is safe to run on a bridge with a hot id,
+    and tells beforehand whether any document would be too large to build.
+    """
+    # A count of zero for the null movie gives an empty table its row.
+    zeros = [(name, None, 0) for name in tables]
+    counts = (
+        union_all(rows.selectExpr(f"'{name}' AS table_name", "movie_id AS id") for name, rows in tables.items())
+        .groupBy("table_name", "id")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .unionByName(small_table(movies.sparkSession, zeros, "table_name string, id bigint, n bigint"))
+    )
+    return (
+        counts.join(movies.select("id", F.lit(True).alias("is_known")), "id", "left")
+        .groupBy("table_name")
+        .agg(
+            F.expr("sum(n) AS n_rows"),
+            F.expr("sum(IF(id IS NULL, n, 0)) AS n_null_movie"),
+            F.expr("sum(IF(id IS NOT NULL AND is_known IS NULL, n, 0)) AS n_unknown_movie"),
+            F.expr("max(IF(is_known, n, 0)) AS longest_list"),
+            F.expr("count(is_known) AS n_with_list"),
+        )
+        .withColumn("n_without_list", movies.agg(F.count(F.lit(1))).scalar() - F.col("n_with_list"))
+    )
+
+
 def unwind_lists(documents: DataFrame, bridges: Sequence[Bridge] = BRIDGES) -> DataFrame:
     """One row per list element: ``id, list_name, list_index, child_key, child_name``.
 

@@ -53,6 +53,14 @@ def revenue_by_genre(entries: DataFrame) -> DataFrame:
     return entries.groupBy(F.col("genre_name").alias("genre")).agg(_n_movies(), _avg_revenue())
 
 
+def revenue_by_genre_with_unclassified(movies: DataFrame, genres: DataFrame) -> DataFrame:
+    """:func:`revenue_by_genre` plus a row, marked ``is_unclassified``, for the movies without any entry."""
+    classified = revenue_by_genre(join_entries(genres, movies)).withColumn("is_unclassified", F.lit(False))
+    without_entries = movies.join(genres.select(F.col("movie_id").alias("id")).distinct(), "id", "left_anti")
+    unclassified = without_entries.groupBy(F.lit(True).alias("is_unclassified")).agg(_n_movies(), _avg_revenue())
+    return classified.unionByName(unclassified, allowMissingColumns=True)
+
+
 def revenue_by_decade(movies: DataFrame) -> DataFrame:
     return movies.where(F.isnotnull("decade")).groupBy("decade").agg(_n_movies(), _avg_revenue())
 

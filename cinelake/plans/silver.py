@@ -8,7 +8,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.catalog import BRIDGES, DOCUMENT_FIELDS, MOVIE_FIELDS, REQUIRED_KEYS, SCALAR_FIELDS
+from cinelake.catalog import BRIDGES, DOCUMENT_FIELDS, REQUIRED_KEYS, SCALAR_FIELDS
 from cinelake.operators.ranking import number_rows
 from cinelake.plans import cleaning, quality
 from cinelake.session import run_together
@@ -93,8 +93,8 @@ def build_silver(files: DataFrame, silver_dir: str) -> SilverReport:
     delivery = accept_delivery(files)
 
     def write_movies() -> dict[str, int]:
-        versions = cleaning.latest_versions(delivery.documents.select("file_name", *MOVIE_FIELDS))
-        return silver.write_all({"movies": cleaning.silver_movies(versions), "quarantine": delivery.corrupt_files})
+        movies = cleaning.silver_movies(delivery.documents)
+        return silver.write_all({"movies": movies, "quarantine": delivery.corrupt_files})
 
     def write_bridges() -> dict[str, int]:
         entries = cleaning.unnest_entries(delivery.documents, BRIDGES)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.catalog import (
+    BRIDGES,
     COMPANIES,
     COUNTRIES,
     DOCUMENT_FIELDS,
@@ -18,6 +19,7 @@ from cinelake.catalog import (
     MOVIE_FIELDS,
     NUMERIC_COLUMNS,
     ORIGINS,
+    SILVER_TABLES,
     Bridge,
 )
 from cinelake.plans import cleaning, merge, quality, silver
@@ -34,7 +36,7 @@ from cinelake.queries.sql_parts import (
 )
 from cinelake.sources import landing
 from cinelake.sources.storage import scratch_folder, stage
-from cinelake.sources.tables import load, scratch_tables, spread
+from cinelake.sources.tables import load, scratch_tables, small_table, spread
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -292,6 +294,29 @@ SILVER_KEYWORDS_MERGE_SQL = statement(
 )
 
 
+def silver_catalog_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the merge job over all seven silver tables, and return the rows of each merged table."""
+    counts = merge.run_merge(_files(spark, data_dir), data_dir, scratch_folder(spark, "merged"))
+    return small_table(spark, [(name, counts[name]) for name in SILVER_TABLES], "table_name string, n_rows bigint")
+
+
+def _merged_size_sql(bridge: Bridge) -> str:
+    code = f"nullif(entry ->> '$.{bridge.raw_key}', '')" if bridge.raw_key else "nullif(entry ->> '$', '')"
+    stored, arriving = bridge.key, _ENTRY_ID if bridge.key_type == "bigint" else code
+    if bridge.name_identifies:
+        stored, arriving = f"{stored}, {bridge.name}", f"{arriving}, {_ENTRY_NAME}"
+    return f"""SELECT '{bridge.table}', count(*) FROM (
+        SELECT movie_id, {stored} FROM {bridge.table} UNION SELECT id, {arriving}
+        FROM docs, unnest(json_extract(doc, '$.{".".join(bridge.raw_path)}[*]')) AS entries(entry))"""
+
+
+SILVER_CATALOG_MERGE_SQL = statement(
+    DOCUMENTS,
+    f"""SELECT 'movies' AS table_name, count(id) AS n_rows FROM (SELECT id FROM movies UNION SELECT id FROM docs)
+        UNION ALL {" UNION ALL ".join(map(_merged_size_sql, BRIDGES))}""",
+)
+
+
 def gold_refresh_after_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The movies whose served revenue tier must change once the raw documents are merged."""
     documents = cleaning.clean_documents(_files(spark, data_dir), ["id", "revenue"])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.catalog import BRIDGES, MONEY_COLUMNS, NUMERIC_COLUMNS, SCALAR_FIELDS
+from cinelake.catalog import BRIDGES, MONEY_COLUMNS, NUMERIC_COLUMNS, SCALAR_FIELDS, SILVER_TABLES
 from cinelake.functions.numeric import tier_code
 from cinelake.operators import outliers, profile
 from cinelake.plans import gold
@@ -95,7 +95,7 @@ def approx_money_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored_catalog(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return TableFolder(spark, data_dir).read_all(list(_CATALOG_COLUMNS))
+    return TableFolder(spark, data_dir).read_all(SILVER_TABLES)
 
 
 def volume_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,6 +43,19 @@ GENRE_REVENUE_SUMMARY_SQL = statement(
 )
 
 
+def genre_revenue_with_unclassified(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The per-genre summary with one more row for the movies that have no genre, so that none is left out."""
+    movies = _gold(spark, data_dir, "id", "revenue")
+    return serving.revenue_by_genre_with_unclassified(movies, load(spark, data_dir, "movie_genres"))
+
+
+GENRE_REVENUE_WITH_UNCLASSIFIED_SQL = statement(
+    GOLD,
+    """SELECT genre_name AS genre, count(*) AS n_movies, avg(revenue) AS avg_revenue, row_no IS NULL AS is_unclassified
+       FROM gold LEFT JOIN movie_genres ON movie_id = id GROUP BY ALL""",
+)
+
+
 def decade_revenue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of movies and their mean revenue per release decade."""
     return serving.revenue_by_decade(_gold(spark, data_dir, "decade", "revenue"))
@@ -187,6 +200,21 @@ DOCUMENTS_UNWIND_SQL = " UNION ALL ".join(
 )
 
 
+def bridge_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per bridge table, what a load would leave out of the documents, and the longest list it would build."""
+    return nesting.embedding_losses(load(spark, data_dir, "movies"), load_bridges(spark, data_dir))
+
+
+BRIDGE_INTEGRITY_REPORT_SQL = " UNION ALL ".join(
+    f"""SELECT '{bridge.table}' AS table_name, count(*) AS n_rows, count(*) - count(movie_id) AS n_null_movie,
+               count(movie_id) - count(id) AS n_unknown_movie, coalesce(max(size), 0) AS longest_list,
+               count(DISTINCT id) AS n_with_list, (SELECT count(*) FROM movies) - count(DISTINCT id) AS n_without_list
+        FROM (SELECT movie_id, id, count(id) OVER (PARTITION BY id) AS size
+              FROM {bridge.table} LEFT JOIN movies ON movie_id = id)"""
+    for bridge in BRIDGES
+)
+
+
 def catalog_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean, enrich and load the raw files in sequence, and return the load's answer per genre."""
     workspace = scratch_tables(spark, "catalog")

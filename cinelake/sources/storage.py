@@ -24,6 +24,12 @@ def qualified_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toUri().toASCIIString()
 
 
+def require_separate(spark: SparkSession, input_dir: str, output_dir: str) -> None:
+    """Refuse to write a job's tables over the tables of the same names that it reads."""
+    if qualified_uri(spark, input_dir) == qualified_uri(spark, output_dir):
+        raise ValueError(f"{output_dir} is the job's input; the output needs a folder of its own")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, hadoop_path = _locate(spark, path)
     return file_system.exists(hadoop_path)

@@ -1,14 +1,14 @@
 """Following the response log as extraction runs: landing good responses, and counting outcomes.
 
 A repeated row may arrive any time later, and late rows must not be dropped, so there is no
-watermark: the state keeps one id per response. Use the RocksDB state store for large logs.
+watermark: the state keeps one id per response. The recommended settings keep it on disk, in RocksDB.
 """
 
 from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.operators.dedup import keep_last
@@ -46,7 +46,8 @@ class OutcomeMonitor(StreamingJob):
     """Keeps exact counts of responses and distinct movies per day and outcome.
 
     Each batch is stored as counts per day, outcome and movie, which shrinks a trending movie to a
-    few rows. Only the days that the batch touches are then counted again.
+    few rows. Only the days that the batch touches are then counted again, from the batches since
+    those days first appeared, so the work does not grow with the length of the history.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str):
@@ -63,16 +64,28 @@ class OutcomeMonitor(StreamingJob):
         return outcomes.dropDuplicates(["response_id"])
 
     def handle_batch(self, batch: DataFrame, batch_id: int) -> None:
-        stored = self.per_movie.write(batch.groupBy("fetch_date", "outcome", "movie_id").count(), batch_id)
-        first_day, last_day = stored.agg(F.min("fetch_date"), F.max("fetch_date")).first()
+        counts = batch.groupBy("fetch_date", "outcome", "movie_id").count()
+        stored = self.per_movie.write(counts.withColumn("first_batch", F.lit(batch_id)), batch_id)
+        touched = F.col("fetch_date").isin([day for (day,) in stored.select("fetch_date").distinct().collect()])
         recounted = (
-            self.per_movie.read()
-            .where(F.col("fetch_date").between(first_day, last_day))
+            self.per_movie.read(range(self._first_batch_with(touched, batch_id), batch_id + 1))
+            .where(touched)
             .groupBy("fetch_date", "outcome")
-            .agg(F.sum("count").alias("n_responses"), F.count_distinct("movie_id").alias("n_movies"))
+            .agg(
+                F.sum("count").alias("n_responses"),
+                F.count_distinct("movie_id").alias("n_movies"),
+                F.min("first_batch").alias("first_batch"),
+            )
         )
         self.summary.upsert(recounted, batch_id)
 
+    def _first_batch_with(self, days: Column, batch_id: int) -> int:
+        """How far back a recount of these days has to read."""
+        if batch_id == 0:
+            return 0
+        earlier = self.summary.versions(up_to=batch_id - 1).where(days)
+        return earlier.agg(F.coalesce(F.min("first_batch"), F.lit(batch_id))).first()[0]
+
     def result(self) -> DataFrame:
         """``fetch_date, outcome, n_responses, n_movies`` as of the last batch."""
-        return self.summary.read()
+        return self.summary.read().drop("first_batch")

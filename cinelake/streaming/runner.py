@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from cinelake.sources import storage
+from cinelake.sources.tables import spread
 
 REPLAY_BATCHES = 3
 
@@ -24,11 +25,12 @@ def follow_folder(spark: SparkSession, folder: str, schema: StructType | str, fi
 def replay(table: DataFrame, n_batches: int = REPLAY_BATCHES) -> DataFrame:
     """A stored table's rows, unchanged, as a stream of several batches: a backfill for a streaming job.
 
-    Every task deals its rows into one file per batch, so nothing is shuffled.
+    Every task deals its rows into one file per batch, so a large table is not shuffled.
     """
     spark = table.sparkSession
     folder = f"{storage.scratch_folder(spark, 'replay')}/rows"
-    table.withColumn("batch", F.monotonically_increasing_id() % n_batches).write.partitionBy("batch").parquet(folder)
+    dealt = spread(table).withColumn("batch", F.monotonically_increasing_id() % n_batches)
+    dealt.write.partitionBy("batch").parquet(folder)
     n_files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
     if n_files == 0:
         # An empty table still makes one batch, so that the job creates its own empty tables.

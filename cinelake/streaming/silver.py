@@ -30,11 +30,11 @@ class SilverUpdater(StreamingJob):
     def handle_batch(self, batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            self.movies.upsert(batch.where(F.isnull("reason")).select("file_name", *MOVIE_FIELDS), batch_id)
+            self.movies.upsert(cleaning.movie_versions(batch.where(F.isnull("reason"))), batch_id)
             self.quarantine.write(cleaning.corrupt_files(batch), batch_id)
         finally:
             batch.unpersist()
 
     def result(self) -> DataFrame:
-        """The silver movies table, with the ``file_name`` that each row came from."""
-        return cleaning.silver_movies(self.movies.read(), also=["file_name"])
+        """The silver movies table, with the files that each row came from."""
+        return self.movies.read()

@@ -64,6 +64,13 @@ def test_a_gold_rerun_writes_the_same_rows(spark, awkward_dir, enriched):
     assert tuples(TableFolder(spark, folder).read(gold.GOLD_TABLE)) == before
 
 
+def test_jobs_refuse_to_write_over_their_input(spark, awkward_dir, enriched):
+    with pytest.raises(ValueError, match="folder of its own"):
+        gold.run_gold(spark, awkward_dir, awkward_dir, load(spark, awkward_dir, "language_names"))
+    with pytest.raises(ValueError, match="folder of its own"):
+        documents.run_load(spark, enriched[0], enriched[0])
+
+
 @pytest.mark.parametrize("file_format", ["parquet", "json"])
 def test_a_repeated_load_adds_no_duplicates_and_answers_from_documents(
     spark, awkward_dir, enriched, tmp_path, file_format

@@ -2,17 +2,15 @@
 
 import pytest
 
-from cinelake.catalog import BRIDGES
+from cinelake.catalog import SILVER_TABLES
 from cinelake.plans import merge, quality, silver
 from cinelake.sources.tables import TableFolder, load
 from tests.catalogs import HUGE_ID, RAW_FILES
 from tests.support import as_text, files_table, tuples
 
-TABLES = ["movies", *(bridge.table for bridge in BRIDGES)]
-
 
 def contents(spark, folder):
-    return {name: tuples(TableFolder(spark, str(folder)).read(name)) for name in TABLES}
+    return {name: tuples(TableFolder(spark, str(folder)).read(name)) for name in SILVER_TABLES}
 
 
 @pytest.fixture(scope="module")
