@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that broadcast only what has been measured, and stay balanced when one key holds many rows."""
 
 from __future__ import annotations
 
@@ -8,34 +8,47 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinelake.sources.storage import checkpoint
-
-# The most rows of a key and a few numbers that are ever broadcast: some tens of megabytes.
-MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 64 << 20
+MAX_HOT_KEYS = 100_000
 
 
 def union_all(parts: Iterable[DataFrame], allow_missing_columns: bool = False) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allow_missing_columns), parts)
 
 
-def broadcast_if_small(rows: DataFrame, n_rows: int) -> DataFrame:
-    """Hint a broadcast of narrow rows only if their counted number allows it."""
-    return F.broadcast(rows) if n_rows <= MAX_BROADCAST_ROWS else rows
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure rows of numbers and strings against the broadcast limit. This scans them, so they should be stored."""
+    texts = [f"coalesce(octet_length(`{name}`), 0)" for name, sql_type in rows.dtypes if sql_type == "string"]
+    row_bytes = " + ".join([f"{8 * (len(rows.columns) + 1)}L", *texts])
+    return rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
+
+
+def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Drop the rows whose key is not in ``wanted`` right at the scan, if a broadcast can do it.
+
+    Otherwise all rows stay, so this only ever saves work for a later step that does not need them.
+    Null keys equal each other.
+    """
+    keys = wanted.select(F.col(key).alias("_wanted"))
+    if not fits_broadcast(keys):
+        return rows
+    return rows.join(F.broadcast(keys), F.col(key).eqNullSafe(F.col("_wanted")), "left_semi")
 
 
-def lookup_join(
-    facts: DataFrame, lookup: DataFrame, key: str, frequency: str, max_broadcast_rows: int = MAX_BROADCAST_ROWS
-) -> DataFrame:
+def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, frequency: str) -> DataFrame:
     """Inner-join skewed facts to a stored lookup table with one row per key.
 
     ``frequency`` is a lookup column that says how many facts have the key. A small lookup is
-    broadcast whole. Of a large one, only the keys with more than ``1 / max_broadcast_rows`` of all
-    facts are, and there cannot be more than ``max_broadcast_rows`` of those. The other facts have
-    no hot key left and are joined by shuffle.
+    broadcast whole. Of a large one, only the keys with more than ``1 / MAX_HOT_KEYS`` of all facts
+    are, and there cannot be more than ``MAX_HOT_KEYS`` of those. The other facts have no hot key
+    left and are joined by shuffle.
     """
-    n_keys, n_facts = lookup.agg(F.count(F.lit(1)), F.sum(frequency)).first()
-    if n_keys <= max_broadcast_rows:
+    if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), key)
-    frequent = lookup.where(F.col(frequency) > n_facts / max_broadcast_rows)
-    other_facts = facts.join(F.broadcast(frequent.select(key)), key, "left_anti")
-    return facts.join(F.broadcast(frequent), key).unionByName(other_facts.join(lookup, key))
+    hot = lookup.where(F.col(frequency) > lookup.agg(F.sum(frequency)).first()[0] / MAX_HOT_KEYS)
+    other_facts = facts.join(F.broadcast(hot.select(key)), key, "left_anti")
+    return facts.join(F.broadcast(hot), key).unionByName(other_facts.join(lookup, key))

@@ -64,7 +64,7 @@ def search(weights: DataFrame, searches: DataFrame, k: int) -> DataFrame:
     distinct_terms = F.explode(F.array_distinct(terms(F.col("query_text")))).alias("term")
     wanted = checkpoint(searches.select("query_text").distinct().select("query_text", distinct_terms))
     scores = (
-        weights.join(broadcast_if_small(wanted, wanted.count()), "term")
+        weights.join(broadcast_if_small(wanted), "term")
         .groupBy("query_text", "id")
         .agg(F.sum("weight").alias("score"))
     )

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.operators.dedup import keep_first, keep_last
-from cinelake.operators.joins import MAX_BROADCAST_ROWS
+from cinelake.operators.joins import prefilter
 from cinelake.operators.ranking import top_rows
 from cinelake.plans.responses import FETCH_ORDER, usable_responses
 from cinelake.sources import landing, storage
@@ -127,11 +127,8 @@ def run_extraction(
     checked = storage.checkpoint(
         candidates.withColumn("is_landed", F.lit(False)) if force else _flag_landed(candidates, landing_dir, archive)
     )
-    pending = checked.where("NOT is_landed").select("movie_id")
-    if pending.count() <= MAX_BROADCAST_ROWS:
-        # Other movies' responses can then be dropped at the scan, before their bodies are parsed.
-        responses = spread(responses).join(F.broadcast(pending), "movie_id", "left_semi")
-    fetched = choose_responses(responses, newest=force, require_id=require_id)
+    worth_parsing = prefilter(spread(responses), checked.where("NOT is_landed"), "movie_id")
+    fetched = choose_responses(worth_parsing, newest=force, require_id=require_id)
     is_saved = ~F.col("is_landed") & F.isnotnull("response_id")
     # Decided before the first file is written, since landing changes what the folder holds.
     decided = storage.checkpoint(

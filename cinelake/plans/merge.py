@@ -12,8 +12,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinelake.catalog import BRIDGES, COLLECTION_FIELD, MOVIE_FIELDS, SCALAR_FIELDS, Bridge
+from cinelake.catalog import BRIDGES, COLLECTION_FIELD, Bridge
 from cinelake.operators.dedup import keep_first
+from cinelake.operators.joins import fits_broadcast, prefilter
 from cinelake.operators.ranking import number_rows
 from cinelake.plans import cleaning
 from cinelake.plans.silver import accept_delivery
@@ -30,18 +31,24 @@ def upsert_movies(stored: DataFrame, documents: DataFrame) -> DataFrame:
 
     A stored row takes part as a document with an empty file name, which sorts before every real
     one. So any document replaces it, while its film series stays until a document names another.
+    If the documents are few, the movies that they do not touch are copied without a shuffle.
     """
     series = F.struct(F.col("collection_id").alias("id"), F.col("collection_name").alias("name"))
-    oldest = stored.select(F.lit("").alias("file_name"), *SCALAR_FIELDS, series.alias(COLLECTION_FIELD))
-    return cleaning.silver_movies(oldest.unionByName(documents.select("file_name", *MOVIE_FIELDS)))
+    old = cleaning.movie_versions(stored.withColumns({"file_name": F.lit(""), COLLECTION_FIELD: series}))
+    new = cleaning.movie_versions(documents)
+    if fits_broadcast(new.select("id")):
+        touched, untouched = (old.join(F.broadcast(new.select("id")), "id", how) for how in ("semi", "anti"))
+        merged = untouched.unionByName(cleaning.latest_versions(touched.unionByName(new)))
+    else:
+        merged = cleaning.latest_versions(old.unionByName(new))
+    return merged.drop(*cleaning.LINEAGE_COLUMNS)
 
 
-def upsert_actions(stored: DataFrame, documents: DataFrame) -> DataFrame:
-    """What :func:`upsert_movies` does to each id: 'inserted', 'updated' or 'kept'."""
-    old = stored.select("id", F.lit(False).alias("is_document"))
-    new = documents.where(F.isnotnull("id")).select("id", F.lit(True).alias("is_document"))
-    action = F.when(F.bool_and("is_document"), "inserted").when(F.bool_or("is_document"), "updated").otherwise("kept")
-    return old.unionByName(new).groupBy("id").agg(action.alias("action"))
+def with_upsert_action(merged: DataFrame, stored: DataFrame, documents: DataFrame) -> DataFrame:
+    """Add ``action``, which says if :func:`upsert_movies` has 'inserted', 'updated' or 'kept' a movie."""
+    stored_ids = stored.select("id", F.lit("updated").alias("action"))
+    actions = documents.select("id").dropna().distinct().join(stored_ids, "id", "left").fillna("inserted", ["action"])
+    return merged.join(actions, "id", "left").fillna("kept", ["action"])
 
 
 def last_row_no(bridge_table: DataFrame) -> int:
@@ -50,17 +57,15 @@ def last_row_no(bridge_table: DataFrame) -> int:
 
 
 def merge_bridge(stored: DataFrame, documents: DataFrame, bridge: Bridge) -> DataFrame:
-    """A bridge table with each distinct entry once: the stored ones, then the new ones in source order.
-
-    Stored entries keep their ``row_no`` and are never withdrawn.
-    """
+    """A bridge table's rows as they are, followed by the documents' entries that it lacks, in source order."""
     identity = ["movie_id", *(bridge.entry_columns if bridge.name_identifies else [bridge.key])]
-    arriving = cleaning.bridge_rows(cleaning.unnest_entries(documents, [bridge]), bridge)
-    # Stored rows have no file name, and nulls sort first, so they win over arriving copies.
-    candidates = stored.unionByName(arriving, allowMissingColumns=True)
-    winners = storage.checkpoint(keep_first(candidates, identity, [*cleaning.SOURCE_ORDER, "row_no"]))
-    added = number_rows(winners.where(F.isnull("row_no")), cleaning.SOURCE_ORDER, "row_no", last_row_no(stored) + 1)
-    return winners.where(F.isnotnull("row_no")).unionByName(added).select(*stored.columns)
+    arriving = storage.checkpoint(cleaning.bridge_rows(cleaning.unnest_entries(documents, [bridge]), bridge))
+    known = prefilter(stored.select(*identity), arriving, "movie_id")
+    # Known entries have no file name, and nulls sort first, so they win over their arriving copies.
+    firsts = keep_first(arriving.unionByName(known, allowMissingColumns=True), identity, cleaning.SOURCE_ORDER)
+    added = firsts.where(F.isnotnull("file_name"))
+    numbered = number_rows(added, cleaning.SOURCE_ORDER, "row_no", start=last_row_no(stored) + 1)
+    return stored.unionByName(numbered.select(*stored.columns))
 
 
 def revenue_tier_changes(stored: DataFrame, documents: DataFrame) -> DataFrame:

@@ -259,7 +259,7 @@ def silver_movies_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = load(spark, data_dir, "movies")
     documents = stage(cleaning.clean_documents(_files(spark, data_dir), MOVIE_FIELDS), "documents")
     merged = scratch_tables(spark, "merged").write("movies", merge.upsert_movies(stored, documents))
-    return merged.join(merge.upsert_actions(stored, documents), "id").select(
+    return merge.with_upsert_action(merged, stored, documents).select(
         "id", "action", "title", "release_date", "budget", "revenue", "popularity", "vote_count", "collection_id"
     )
 
@@ -277,11 +277,11 @@ SILVER_MOVIES_UPSERT_SQL = statement(
 
 
 def silver_keywords_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the keyword bridge merged with the raw documents' keywords, and mark the rows that are new."""
+    """Write the keyword bridge merged with the raw documents, and mark its distinct entries as new or not."""
     stored = load(spark, data_dir, KEYWORDS.table)
     documents = cleaning.clean_documents(_files(spark, data_dir), ["id", KEYWORDS.raw_field])
     merged = scratch_tables(spark, "merged").write(KEYWORDS.table, merge.merge_bridge(stored, documents, KEYWORDS))
-    return merged.withColumn("is_new", F.col("row_no") > merge.last_row_no(stored)).drop("row_no")
+    return merged.withColumn("is_new", F.col("row_no") > merge.last_row_no(stored)).drop("row_no").distinct()
 
 
 SILVER_KEYWORDS_MERGE_SQL = statement(
@@ -305,9 +305,10 @@ def _merged_size_sql(bridge: Bridge) -> str:
     stored, arriving = bridge.key, _ENTRY_ID if bridge.key_type == "bigint" else code
     if bridge.name_identifies:
         stored, arriving = f"{stored}, {bridge.name}", f"{arriving}, {_ENTRY_NAME}"
-    return f"""SELECT '{bridge.table}', count(*) FROM (
-        SELECT movie_id, {stored} FROM {bridge.table} UNION SELECT id, {arriving}
-        FROM docs, unnest(json_extract(doc, '$.{".".join(bridge.raw_path)}[*]')) AS entries(entry))"""
+    return f"""SELECT '{bridge.table}', count(*) + (SELECT count(*) FROM {bridge.table}) FROM (
+        SELECT id, {arriving}
+        FROM docs, unnest(json_extract(doc, '$.{".".join(bridge.raw_path)}[*]')) AS entries(entry)
+        EXCEPT SELECT movie_id, {stored} FROM {bridge.table})"""
 
 
 SILVER_CATALOG_MERGE_SQL = statement(

@@ -74,7 +74,7 @@ class GenreCounter(StreamingJob):
         if batch_id == 0:
             terms = [self._contribution(arrived, +1)]
         else:
-            movie_ids = broadcast_if_small(arrived.select("movie_id"), arrived.count())
+            movie_ids = broadcast_if_small(arrived.select("movie_id"))
             earlier = self.documents.versions(up_to=batch_id - 1).join(movie_ids, "movie_id", "left_semi")
             terms = [
                 self.summary.read([batch_id - 1]),

@@ -16,6 +16,7 @@ from cinelake.sources import storage
 BATCHES_PER_SNAPSHOT = 50
 
 _PARTITION = "batch_id="
+_WRITE_SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 @dataclass(frozen=True)
@@ -27,7 +28,7 @@ class BatchTable:
 
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Replace a batch's partition and return it as stored."""
-        rows.write.mode("overwrite").parquet(self.location(batch_id))
+        rows.write.mode("overwrite").option(_WRITE_SUCCESS_MARKER, "true").parquet(self.location(batch_id))
         return self.spark.read.schema(rows.schema).parquet(self.location(batch_id))
 
     def location(self, batch_id: int) -> str:

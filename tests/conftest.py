@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from cinelake.operators import joins
 from cinelake.session import build_session
 from tests.catalogs import awkward_catalog, bare_catalog, write_catalog
 
@@ -67,6 +68,8 @@ def configure(spark):
 
 
 @pytest.fixture
-def like_a_cluster(configure):
+def like_a_cluster(configure, monkeypatch):
     """Keep small test data spread over many partitions and joined by shuffle, as large data would be."""
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "MAX_HOT_KEYS", 15)

@@ -51,8 +51,7 @@ def test_resumes_past_landed_files_unless_forced(logs, tmp_path):
     assert titles(tmp_path) == {"movie_10.json": "Späte Fassung", "movie_20.json": "Old", "movie_30.json": " "}
 
 
-def test_without_a_target_even_a_backlog_too_large_to_broadcast_is_landed(spark, logs, tmp_path, monkeypatch):
-    monkeypatch.setattr(extraction, "MAX_BROADCAST_ROWS", 0)
+def test_without_a_target_even_a_backlog_too_large_to_broadcast_is_landed(spark, logs, tmp_path, like_a_cluster):
     archive = files_table(spark, {"movie_30.json": "", "movie_010.json": ""})
     extraction.run_extraction(*logs, str(tmp_path), target=None, archive=archive, require_id=True)
     assert titles(tmp_path) == {"movie_10.json": "Frühe Fassung"}

@@ -11,7 +11,7 @@ from cinelake.functions.coercion import to_number
 from cinelake.functions.numeric import log_bin
 from cinelake.functions.text import collapse_white_space, strip_control_characters, terms
 from cinelake.operators import distributions
-from cinelake.operators.joins import lookup_join
+from cinelake.operators.joins import fits_broadcast, lookup_join
 from cinelake.operators.parsing import parse_json_objects
 from cinelake.operators.profile import profile_tables, sketch_tables
 from cinelake.operators.ranking import number_rows
@@ -69,12 +69,17 @@ def test_row_numbers_run_through_all_partitions(spark, like_a_cluster):
 def test_a_large_lookup_broadcasts_only_its_frequent_keys_and_loses_no_row(spark, like_a_cluster):
     facts = spark.range(3000).selectExpr("id", "IF(id % 3 = 0, 0, id % 500) AS key")
     lookup = facts.groupBy("key").count().where("key != 7")
-    joined = lookup_join(facts, lookup, "key", "count", max_broadcast_rows=10)
+    joined = lookup_join(facts, lookup, "key", "count")
     assert tuples(joined) == tuples(facts.join(lookup, "key"))
     assert "SortMergeJoin" in physical_plan(joined)
     assert max(size for _, size in tuples(joined.groupBy(F.spark_partition_id()).count())) < 1000
 
 
+def test_a_few_long_strings_are_too_large_to_broadcast(spark):
+    assert fits_broadcast(spark.range(100).withColumn("text", F.lit("x")))
+    assert not fits_broadcast(spark.range(100).withColumn("text", F.repeat(F.lit("x"), 1 << 20)))
+
+
 @pytest.mark.parametrize("n", [0, 1, 5, 6, 10_001])
 def test_a_holdout_has_exactly_a_fifth_of_the_rows(spark, n):
     holdout = draw_holdout(spark.range(n), "id", 0.2, seed=42)

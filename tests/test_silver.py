@@ -91,8 +91,8 @@ def test_merging_the_same_files_again_changes_nothing(spark, awkward_dir, tmp_pa
     assert merged == contents(spark, tmp_path / "twice")
 
     stored = tuples(load(spark, awkward_dir, "movie_keywords"))
-    in_order = list(dict.fromkeys(row[1:] for row in stored)) + [(1, 9, "space"), (1, 9, "Space"), (1, 9, None)]
-    assert [row[1:] for row in merged["movie_keywords"]] == in_order
+    assert merged["movie_keywords"][:-3] == stored
+    assert [row[1:] for row in merged["movie_keywords"][-3:]] == [(1, 9, "space"), (1, 9, "Space"), (1, 9, None)]
 
 
 def test_a_merge_refuses_to_overwrite_its_input(spark, awkward_dir):
