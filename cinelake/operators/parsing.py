@@ -27,5 +27,5 @@ def parse_json_objects(rows: DataFrame, text: Column, field_types: Mapping[str,
     # Filters cannot be pushed through a generator, so they reuse the parse instead of repeating it.
     parsed = rows.select("*", F.inline(F.array(F.struct(sealed.alias("_sealed"), seal.alias("_seal")))))
     is_json = F.expr("get(_sealed, 1)._seal <=> _seal")
-    judged = parsed.withColumns({"is_json": is_json, "doc": F.when(is_json, F.get("_sealed", 0))})
-    return judged.drop("_sealed", "_seal")
+    checked = parsed.withColumns({"is_json": is_json, "doc": F.when(is_json, F.get("_sealed", 0))})
+    return checked.drop("_sealed", "_seal")

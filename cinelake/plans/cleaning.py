@@ -76,9 +76,9 @@ def quarantine_columns() -> list[Column]:
     return [F.col("file_name"), corruption_reason().alias("reason"), corrupt_text.alias("file_text")]
 
 
-def corrupt_files(judged: DataFrame) -> DataFrame:
+def corrupt_files(checked: DataFrame) -> DataFrame:
     """The rows for the quarantine table, from files that have been given a ``reason``."""
-    return judged.where(F.isnotnull("reason")).select("file_name", "reason", "file_text")
+    return checked.where(F.isnotnull("reason")).select("file_name", "reason", "file_text")
 
 
 def read_scalar(field: str) -> Column:

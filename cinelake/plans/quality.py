@@ -41,9 +41,9 @@ class MissingFieldsError(ValueError):
 def quarantine_files(files: DataFrame, output: TableFolder) -> dict[str, int]:
     """Write corrupt movie files to ``quarantine`` and the others to ``accepted``; return both counts."""
     parsed = cleaning.parse_files(files, ["id"])
-    judged = stage(parsed.select(*files.columns, cleaning.corruption_reason().alias("reason")), "judged-files")
-    accepted = judged.where(F.isnull("reason")).drop("reason")
-    counts = output.write_all({"quarantine": cleaning.corrupt_files(judged), "accepted": accepted})
+    checked = stage(parsed.select(*files.columns, cleaning.corruption_reason().alias("reason")), "checked-files")
+    accepted = checked.where(F.isnull("reason")).drop("reason")
+    counts = output.write_all({"quarantine": cleaning.corrupt_files(checked), "accepted": accepted})
     logger.info("Accepted %(accepted)d files and quarantined %(quarantine)d", counts)
     return counts
 
@@ -151,11 +151,11 @@ def coercion_losses(files: DataFrame) -> DataFrame:
 
     def fate(field: str) -> Column:
         value = cleaning.read_scalar(field)
-        judged = F.when(F.col(f"doc.{field}").cast("string").isNull(), "missing").when(value.isNull(), "unreadable")
+        checked = F.when(F.col(f"doc.{field}").cast("string").isNull(), "missing").when(value.isNull(), "unreadable")
         if field in MONEY_COLUMNS:
-            judged = judged.when(value == 0, "zero_unknown")
-        return judged.otherwise("kept").alias(field)
+            checked = checked.when(value == 0, "zero_unknown")
+        return checked.otherwise("kept").alias(field)
 
-    judged = cleaning.raw_documents(files, fields).select(*map(fate, fields))
+    checked = cleaning.raw_documents(files, fields).select(*map(fate, fields))
     counts = {field: {f"n_{name}": F.expr(f"count_if({field} = '{name}')") for name in fates} for field in fields}
-    return _one_row_per_field(judged, counts)
+    return _one_row_per_field(checked, counts)

@@ -1,4 +1,4 @@
-"""Judging the logged answers of the film service."""
+"""Telling usable answers of the film service from failed ones."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ USABLE = "usable"
 FETCH_ORDER = ("fetched_at", "response_id")
 
 
-def judge_responses(responses: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
+def with_outcome(responses: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
     """Add ``outcome``, the ``title`` as written, and ``doc`` with the given raw fields.
 
     A response is usable if it has status 200 and its body is one JSON object with a non-empty
@@ -33,6 +33,6 @@ def judge_responses(responses: DataFrame, fields: Sequence[str] = ()) -> DataFra
 
 
 def usable_responses(responses: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
-    """The usable rows of :func:`judge_responses`. Failed requests are dropped at the scan."""
-    judged = judge_responses(responses.where("http_status = 200"), fields)
-    return judged.where(F.col("outcome") == USABLE).drop("outcome")
+    """The usable rows of :func:`with_outcome`. Failed requests are dropped at the scan."""
+    checked = with_outcome(responses.where("http_status = 200"), fields)
+    return checked.where(F.col("outcome") == USABLE).drop("outcome")

@@ -23,14 +23,14 @@ def baseline_engagement_metrics(spark: SparkSession, data_dir: str) -> DataFrame
 
 BASELINE_ENGAGEMENT_METRICS_SQL = statement(
     GOLD,
-    """judged AS (
+    """checked AS (
         SELECT high_engagement = 1 AS y,
                coalesce(popularity > (SELECT quantile_cont(popularity, 0.7) FROM gold), false) AS p
         FROM gold)""",
     f"""SELECT *, coalesce((tp + tn) / nullif(tp + fp + fn + tn, 0), 0) AS accuracy, {_MEASURES}
         FROM (SELECT count(*) FILTER (y AND p) AS tp, count(*) FILTER (NOT y AND p) AS fp,
                      count(*) FILTER (y AND NOT p) AS fn, count(*) FILTER (NOT y AND NOT p) AS tn
-              FROM judged)""",
+              FROM checked)""",
 )
 
 

@@ -95,11 +95,12 @@ def with_null_row(rows: DataFrame) -> DataFrame:
     return rows.unionByName(rows.sparkSession.range(1, numPartitions=1).select(), allowMissingColumns=True)
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Give every core a share of a small scan before costly work per row, such as JSON parsing.
 
-    A scan that already has more splits than the cluster has cores is left alone, so large inputs
-    are never shuffled for this. Neither are streams.
+    Spreading by the unique ``keys`` of a later join saves that join its own shuffle. A scan that
+    has more splits than the cluster has cores is left alone, so large inputs are never shuffled
+    for this. Neither are streams.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.isStreaming or rows.rdd.getNumPartitions() > cores else rows.repartition(cores)
+    return rows if rows.isStreaming or rows.rdd.getNumPartitions() > cores else rows.repartition(cores, *keys)

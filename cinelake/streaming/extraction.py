@@ -1,7 +1,7 @@
 """Following the response log as extraction runs: landing good responses, and counting outcomes.
 
-A repeated row may arrive any time later, and late rows must not be dropped, so there is no
-watermark: the state keeps one id per response. The recommended settings keep it on disk, in RocksDB.
+A late or repeated row may arrive at any time and must not be dropped or counted twice, so neither
+job uses a watermark.
 """
 
 from __future__ import annotations
@@ -12,13 +12,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.operators.dedup import keep_last
-from cinelake.plans.responses import USABLE, judge_responses
+from cinelake.plans.responses import USABLE, with_outcome
 from cinelake.streaming.runner import StreamingJob
 from cinelake.streaming.sinks import BatchTable, UpsertTable
 
 
 class ResponseLander(StreamingJob):
-    """Appends each distinct response once: usable ones to ``landed``, the others to ``rejected``."""
+    """Appends each distinct response once: usable ones to ``landed``, the others to ``rejected``.
+
+    The state holds one id per response. The recommended settings keep it on disk, in RocksDB.
+    """
 
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
@@ -26,7 +29,7 @@ class ResponseLander(StreamingJob):
         self.rejected = BatchTable(spark, f"{output_dir}/rejected")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return judge_responses(stream.dropDuplicates(["response_id"])).drop("doc")
+        return with_outcome(stream.dropDuplicates(["response_id"])).drop("doc")
 
     def handle_batch(self, batch: DataFrame, batch_id: int) -> None:
         is_usable = F.col("outcome") == USABLE
@@ -45,36 +48,32 @@ class ResponseLander(StreamingJob):
 class OutcomeMonitor(StreamingJob):
     """Keeps exact counts of responses and distinct movies per day and outcome.
 
-    Each batch is stored as counts per day, outcome and movie, which shrinks a trending movie to a
-    few rows. Only the days that the batch touches are then counted again, from the batches since
-    those days first appeared, so the work does not grow with the length of the history.
+    Each batch's outcomes are stored without their bodies. The days that the batch touches are then
+    counted again, from the batches since those days first appeared. Copies of a response share
+    its day, so this needs no state, and the work does not grow with the length of the history.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
-        self.per_movie = BatchTable(spark, f"{output_dir}/per_movie")
+        self.outcomes = BatchTable(spark, f"{output_dir}/outcomes")
         # Counts only ever grow, so the largest is the newest.
         newest = partial(keep_last, keys=["fetch_date", "outcome"], order=["n_responses"])
         self.summary = UpsertTable(spark, f"{output_dir}/summary", newest)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        outcomes = judge_responses(stream).select(
-            "response_id", "movie_id", F.to_date("fetched_at").alias("fetch_date"), "outcome"
-        )
-        return outcomes.dropDuplicates(["response_id"])
+        return with_outcome(stream).selectExpr("date(fetched_at) AS fetch_date", "outcome", "movie_id", "response_id")
 
     def handle_batch(self, batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy("fetch_date", "outcome", "movie_id").count()
-        stored = self.per_movie.write(counts.withColumn("first_batch", F.lit(batch_id)), batch_id)
+        stored = self.outcomes.write(batch.withColumn("arrived_in", F.lit(batch_id)), batch_id)
         touched = F.col("fetch_date").isin([day for (day,) in stored.select("fetch_date").distinct().collect()])
         recounted = (
-            self.per_movie.read(range(self._first_batch_with(touched, batch_id), batch_id + 1))
+            self.outcomes.read(range(self._first_batch_with(touched, batch_id), batch_id + 1))
             .where(touched)
             .groupBy("fetch_date", "outcome")
             .agg(
-                F.sum("count").alias("n_responses"),
+                F.count_distinct("response_id").alias("n_responses"),
                 F.count_distinct("movie_id").alias("n_movies"),
-                F.min("first_batch").alias("first_batch"),
+                F.min("arrived_in").alias("first_batch"),
             )
         )
         self.summary.upsert(recounted, batch_id)

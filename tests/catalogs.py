@@ -80,7 +80,7 @@ def _movies(rng: random.Random, ids: list[int]) -> list[dict]:
     def sometimes(value):
         return None if rng.random() < 0.2 else value
 
-    texts = ["Fog  over\tthe BAY", "fog, fog_2 and x", "café café カラノレ ШУМ 42", "", " 　", "🎬 drama"]
+    texts = ["Fog  over\tthe\u00a0BAY", "fog, fog_2 and x", "cafe\u0301 café カラノレ ШУМ 42", "", " \u3000", "🎬 drama"]
     return [
         {
             "id": movie_id,

@@ -73,7 +73,7 @@ def test_a_refreshed_archive_keeps_files_without_a_usable_response_and_is_stable
 
 def test_files_with_odd_names_and_contents_come_back_unchanged(spark, tmp_path):
     folder = str(tmp_path / "landing zone é")
-    contents = {"movie_1 (2).json": "a\r\nb\n", "movie_%41+[é]:1.json": "﻿🎬", "movie_.json": ""}
+    contents = {"movie_1 (2).json": "a\r\nb\n", "movie_%41+[é]:1.json": "\ufeff🎬", "movie_.json": ""}
     landing.write_files(files_table(spark, {**contents, "Movie_2.json": "x", "movie_3.json.tmp": "x"}), folder)
     assert dict(tuples(landing.read_movie_files(spark, folder), "file_name", "file_text")) == contents
 

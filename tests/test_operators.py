@@ -26,7 +26,7 @@ def evaluate(spark, function, values):
 def test_only_one_whole_strict_json_value_is_json(spark):
     # Deliberately corrupted JSON, made up for this test.
     invalid = [
-        *("", " ", "{", "{'a': 1}", '{"a": 1,}', '{"a": NaN}', '{"a": 01}', '{"a": "raw\ttab"}', "﻿{}"),
+        *("", " ", "{", "{'a': 1}", '{"a": 1,}', '{"a": NaN}', '{"a": 01}', '{"a": "raw\ttab"}', "\ufeff{}"),
         *("{}{}", "{} x", "{},{}", "{}]", '{},{"_seal": 1}]', "{} // note", "{}\f"),
     ]
     other_values = ["null", "1", '"{}"', "[{}]", "true"]
@@ -49,9 +49,9 @@ def test_numbers_are_json_numbers_or_plain_decimal_text(spark):
 
 def test_text_functions(spark):
     assert evaluate(spark, strip_control_characters, ["a\x00\x07\x0b\x1fb\t\n\r\x7f"]) == ["ab\t\n\r\x7f"]
-    spaced = [" a  b\tc  d e　", " ", "a​b"]
-    assert evaluate(spark, collapse_white_space, spaced) == ["a b c d e", "", "a​b"]
-    assert evaluate(spark, terms, ["L'ÉTÉ x_1 cafés 7 42 ШУМ"]) == [["été", "x_1", "cafe", "42", "шум"]]
+    spaced = [" a\u00a0 b\tc  d\u202fe\u3000", "\u2028", "a\u200bb"]
+    assert evaluate(spark, collapse_white_space, spaced) == ["a b c d e", "", "a\u200bb"]
+    assert evaluate(spark, terms, ["L'ÉTÉ x_1 cafe\u0301s 7 42 ШУМ"]) == [["été", "x_1", "cafe", "42", "шум"]]
 
 
 def test_a_power_of_ten_starts_its_logarithmic_bin(spark):
