@@ -49,7 +49,7 @@ def _extract(spark: SparkSession, args: Arguments) -> None:
 
 def _compact(spark: SparkSession, args: Arguments) -> None:
     """Pack a landing folder into the table raw_movie_files."""
-    silver.compact_landing(spark, args.landing, args.output)
+    silver.compact_landing(spark, args.landing, args.output, args.archive)
 
 
 def _clean(spark: SparkSession, args: Arguments) -> None:
@@ -139,7 +139,7 @@ def build_parser() -> argparse.ArgumentParser:
     extract.add_argument("--target", type=int, default=extraction.DEFAULT_TARGET, help="listings to take; 0 takes all")
     extract.add_argument("--force", action="store_true", help="land the newest response over existing files")
     extract.add_argument("--skip-archived", action="store_true", help="count the files in raw_movie_files as landed")
-    command(_compact, "landing", "output")
+    command(_compact, "landing", "output").add_argument("--archive", help="an earlier output to carry over")
     command(_clean, "landing", "output")
     command(_merge, "landing", "silver", "output")
     enrich = command(_enrich, "inputs", "silver", "output")

@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from functools import reduce
-from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 from cinelake.functions.numeric import clip
 from cinelake.operators.outliers import Quartiles
 from cinelake.operators.quantiles import RankSelector
-from cinelake.sources.tables import small_table, with_null_row
+from cinelake.sources.tables import small_table
 
 HISTOGRAM_BINS = 30
 DENSITY_POINTS = 200
@@ -184,16 +183,18 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     The correlation is null if either side is constant on those rows. Half the matrix is computed
     and then mirrored, so it is exactly symmetric.
     """
-    cells = ", ".join(
-        f"named_struct('a', {a}, 'b', {b}, 'x', double(`{columns[a]}`), 'y', double(`{columns[b]}`))"
-        for a, b in combinations_with_replacement(range(len(columns)), 2)
+    known_pairs = (
+        rows.select(F.array(*columns).cast("array<double>").alias("cells"))
+        .select("cells", F.posexplode("cells").alias("a", "x"))
+        .select("a", "x", F.posexplode("cells").alias("b", "y"))
+        .where("x IS NOT NULL AND y IS NOT NULL")
     )
+    all_cells = _grid(rows, range(len(columns)), "b", len(columns)).toDF("a", "b")
     both_vary = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
     pearson = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
     half = (
-        with_null_row(rows.select(*columns))
-        .selectExpr(f"inline(array({cells}))")
-        .selectExpr("a", "b", "IF(y IS NULL, NULL, x) AS x", "IF(x IS NULL, NULL, y) AS y")
+        known_pairs.unionByName(all_cells, allowMissingColumns=True)
+        .where("a <= b")
         .groupBy("a", "b")
         .agg(F.count("x").alias("n_pairs"), F.when(both_vary, pearson).alias("correlation"))
     )

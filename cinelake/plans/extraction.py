@@ -121,7 +121,7 @@ def run_extraction(
         storage.write_json(spark, f"{landing_dir}/{MANIFEST_NAME}", manifest)
     candidates = (
         chosen.groupBy("movie_id")
-        .agg(F.count(F.lit(1)).alias("n_listed"))
+        .agg(F.count_distinct("listing_id").alias("n_listed"))
         .withColumn("file_name", landing.movie_file_name(F.col("movie_id")))
     )
     checked = storage.checkpoint(

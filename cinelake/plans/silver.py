@@ -13,7 +13,7 @@ from cinelake.operators.ranking import number_rows
 from cinelake.plans import cleaning, quality
 from cinelake.session import run_together
 from cinelake.sources import landing, storage
-from cinelake.sources.tables import TableFolder
+from cinelake.sources.tables import TableFolder, load
 
 logger = logging.getLogger(__name__)
 
@@ -120,6 +120,16 @@ def run_silver(spark: SparkSession, landing_dir: str, silver_dir: str) -> Silver
     return build_silver(landing.read_movie_files(spark, landing_dir), silver_dir)
 
 
-def compact_landing(spark: SparkSession, landing_dir: str, output_dir: str) -> DataFrame:
-    """Pack a folder's many small movie files into the table ``raw_movie_files``, and return it."""
-    return TableFolder(spark, output_dir).write("raw_movie_files", landing.read_movie_files(spark, landing_dir))
+def compact_landing(
+    spark: SparkSession, landing_dir: str, output_dir: str, archive_dir: str | None = None
+) -> DataFrame:
+    """Pack a folder's many small movie files into the table ``raw_movie_files``, and return it.
+
+    ``archive_dir`` names the output of an earlier compaction, whose files are carried over.
+    """
+    archive = None
+    if archive_dir is not None:
+        storage.require_separate(spark, archive_dir, output_dir)
+        archive = load(spark, archive_dir, "raw_movie_files")
+    files = landing.read_movie_files(spark, landing_dir, archive)
+    return TableFolder(spark, output_dir).write("raw_movie_files", files)

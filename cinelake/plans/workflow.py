@@ -112,12 +112,9 @@ def refresh_and_retrain(
         report = run_extraction(listings, responses, landing_dir, target=None, archive=archive, require_id=True)
         return {"saved": report.n_saved, "skipped": report.n_skipped, "failed": report.n_failed}
 
-    def read_files() -> DataFrame:
-        return archive.unionByName(landing.read_movie_files(spark, landing_dir, allow_empty=True))
-
     stages = {
         "extract": extract,
-        **_catalog_stages(read_files, language_names, workspace),
+        **_catalog_stages(lambda: landing.read_movie_files(spark, landing_dir, archive), language_names, workspace),
         **_model_stages(spark, workspace, settings),
     }
     return run_stages(spark, workspace, stages, restart_from)

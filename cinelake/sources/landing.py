@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
+from cinelake.operators.joins import broadcast_if_small
 from cinelake.sources import storage
 
 FILE_PREFIX = "movie_"
@@ -58,7 +59,8 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 
     def list_folder(_batches):
         file_system, root = FileSystem.from_uri(uri)
-        files = [entry for entry in file_system.get_file_info(FileSelector(root, True)) if entry.is_file]
+        entries = file_system.get_file_info(FileSelector(root, allow_not_found=True))
+        files = [entry for entry in entries if entry.is_file]
         names = pa.array([entry.base_name for entry in files], pa.string())
         times = pa.array([entry.mtime_ns // 1000 for entry in files], pa.timestamp("us"))
         yield from pa.table({"file_name": names, "modified_at": times}).to_batches(FILES_PER_TASK)
@@ -66,17 +68,27 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     return spark.range(1, numPartitions=1).mapInArrow(list_folder, "file_name string, modified_at timestamp_ntz")
 
 
-def read_movie_files(spark: SparkSession, folder: str, allow_empty: bool = False) -> DataFrame:
+def read_movie_files(spark: SparkSession, folder: str, archive: DataFrame | None = None) -> DataFrame:
     """One row per ``movie_*.json`` file, empty ones too: ``file_name, modified_at, file_text``.
 
+    The rows of an ``archive`` of earlier files are included, unless the folder has a file of the same name.
+
     Raises:
-        FileNotFoundError: If no file matches, unless ``allow_empty`` is set.
+        FileNotFoundError: If no file matches and there is no archive.
     """
-    uri, open_files = _connection(spark, folder)
     names = storage.checkpoint(list_files(spark, folder).where(is_movie_file(F.col("file_name"))))
     n_files = names.count()
-    if n_files == 0 and not allow_empty:
+    if n_files == 0 and archive is None:
         raise FileNotFoundError(f"{folder} holds no {FILE_PREFIX}*{FILE_SUFFIX} file")
+    n_tasks = max(spark.sparkContext.defaultParallelism, math.ceil(n_files / FILES_PER_TASK))
+    loose = _with_text(names.repartition(n_tasks, "file_name"), folder)
+    if archive is None:
+        return loose
+    return loose.unionByName(archive.join(broadcast_if_small(names.select("file_name")), "file_name", "left_anti"))
+
+
+def _with_text(names: DataFrame, folder: str) -> DataFrame:
+    uri, open_files = _connection(names.sparkSession, folder)
 
     def read_contents(batches):
         file_system, root = FileSystem.from_uri(uri)
@@ -90,12 +102,8 @@ def read_movie_files(spark: SparkSession, folder: str, allow_empty: bool = False
                 contents = list(pool.map(read, batch["file_name"].to_pylist()))
                 yield batch.append_column("content", pa.array(contents, pa.binary()))
 
-    n_tasks = max(spark.sparkContext.defaultParallelism, math.ceil(n_files / FILES_PER_TASK))
-    return (
-        names.repartition(n_tasks, "file_name")
-        .mapInArrow(read_contents, "file_name string, modified_at timestamp_ntz, content binary")
-        .select("file_name", "modified_at", F.col("content").cast("string").alias("file_text"))
-    )
+    files = names.mapInArrow(read_contents, "file_name string, modified_at timestamp_ntz, content binary")
+    return files.select("file_name", "modified_at", F.col("content").cast("string").alias("file_text"))
 
 
 def flag_existing(rows: DataFrame, folder: str, flag: str) -> DataFrame:

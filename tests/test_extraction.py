@@ -7,7 +7,9 @@ import pytest
 from pyspark.errors import PythonException
 
 from cinelake.plans import extraction
+from cinelake.plans.silver import compact_landing
 from cinelake.sources import landing
+from cinelake.sources.tables import TableFolder
 from tests.support import NOON, files_table, listing, response, table, tuples
 
 LATER = NOON + timedelta(hours=1)
@@ -24,7 +26,7 @@ def logs(spark):
         response(5, 30, {"id": 30, "title": " "}),
         response(6, 40, {"title": "No id"}),
     ]
-    return table(spark, "discover_listings", listings), table(spark, "detail_responses", responses)
+    return table(spark, "discover_listings", listings * 2), table(spark, "detail_responses", responses)
 
 
 def titles(folder):
@@ -53,7 +55,8 @@ def test_resumes_past_landed_files_unless_forced(logs, tmp_path):
 
 def test_without_a_target_even_a_backlog_too_large_to_broadcast_is_landed(spark, logs, tmp_path, like_a_cluster):
     archive = files_table(spark, {"movie_30.json": "", "movie_010.json": ""})
-    extraction.run_extraction(*logs, str(tmp_path), target=None, archive=archive, require_id=True)
+    report = extraction.run_extraction(*logs, str(tmp_path), target=None, archive=archive, require_id=True)
+    assert tuples(report.outcomes, "movie_id", "n_listed") == [(10, 2), (20, 1), (30, 1), (40, 1)]
     assert titles(tmp_path) == {"movie_10.json": "Frühe Fassung"}
 
 
@@ -78,6 +81,14 @@ def test_files_with_odd_names_and_contents_come_back_unchanged(spark, tmp_path):
     assert dict(tuples(landing.read_movie_files(spark, folder), "file_name", "file_text")) == contents
 
 
+def test_compaction_carries_an_archive_over_and_prefers_the_folder(spark, tmp_path):
+    earlier = files_table(spark, {"movie_1.json": "archived", "movie_2.json": "archived"})
+    TableFolder(spark, str(tmp_path / "first")).write("raw_movie_files", earlier)
+    (tmp_path / "movie_2.json").write_text("loose")
+    packed = compact_landing(spark, str(tmp_path), str(tmp_path / "second"), str(tmp_path / "first"))
+    assert tuples(packed, "file_name", "file_text") == [("movie_1.json", "archived"), ("movie_2.json", "loose")]
+
+
 def test_a_file_name_cannot_leave_the_folder(spark, tmp_path):
     with pytest.raises(PythonException, match="not a plain file name"):
         landing.write_files(files_table(spark, {"../movie_1.json": "{}"}), str(tmp_path / "landing"))

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from cinelake.catalog import KEYWORDS
+from cinelake.catalog import GENRES, KEYWORDS
 from cinelake.plans import nesting, serving
 from cinelake.queries import cleaning, exploration, extraction
 from cinelake.queries import serving as serving_queries
@@ -74,5 +74,9 @@ def test_a_movie_with_a_third_of_a_bridge_is_split_in_the_join(spark, like_a_clu
 @pytest.mark.parametrize("forced", ["true", "false"])
 def test_an_unknown_movie_with_a_third_of_a_bridge_is_split_before_grouping(spark, like_a_cluster, configure, forced):
     configure({**TINY_SKEW_LIMITS, FORCE_SKEW_SPLITTING: forced})
-    embedded = nesting.embed_lists(spark.range(2000), {KEYWORDS.table: hot_bridge(spark, -1)}, [KEYWORDS])
+    genres = hot_bridge(spark, 7).toDF("row_no", "movie_id", *GENRES.entry_columns)
+    tables = {KEYWORDS.table: hot_bridge(spark, -1), GENRES.table: genres}
+    embedded = nesting.embed_lists(spark.range(2000), tables, [KEYWORDS, GENRES])
     assert "skew=true" in physical_plan(embedded)
+    sizes = [(len(row.keywords), len(row.genres)) for row in embedded.collect()]
+    assert (len(sizes), *map(sum, zip(*sizes))) == (2000, 20_000, 30_000)
