@@ -6,31 +6,35 @@ Master, memory and ``spark.checkpoint.dir`` come from ``spark-submit`` or ``spar
 from __future__ import annotations
 
 import argparse
+import importlib
 import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cinelake.models import engagement, genre, revenue_tier
-from cinelake.models.dataset import FeatureSettings
+from cinelake.models.dataset import FeatureSettings, silver_examples
 from cinelake.plans import documents, exploration, extraction, gold, merge, silver, workflow
 from cinelake.session import build_session
 from cinelake.sources import landing
-from cinelake.sources.tables import INPUT_SCHEMAS, TableFolder, load
+from cinelake.sources.tables import INPUT_SCHEMAS, TableFolder, load, load_bridges
 from cinelake.streaming.extraction import OutcomeMonitor, ResponseLander
 from cinelake.streaming.gold import GenreCounter, GoldUpdater
-from cinelake.streaming.runner import follow_folder
+from cinelake.streaming.runner import follow_folder, follow_landing
 from cinelake.streaming.silver import SilverUpdater
 
 Arguments = argparse.Namespace
 
+_PLAIN_STREAMS = {"land": ResponseLander, "outcomes": OutcomeMonitor, "silver": SilverUpdater, "genres": GenreCounter}
+
 _FOLDERS = {
     "inputs": "folder of input tables: discover_listings, detail_responses, raw_movie_files, language_names",
     "landing": "folder of movie_*.json files",
     "silver": "folder of silver tables",
     "gold": "folder of gold tables",
     "model": "folder of saved engagement models",
-    "arrivals": "folder in which Parquet files of responses or raw files keep arriving",
+    "arrivals": "for the silver job a landing folder, else a folder in which Parquet files of responses arrive",
+    "tables": "folder of the tables that the query reads",
     "output": "folder to write to",
     "workspace": "folder that holds every stage's output and the progress so far",
 }
@@ -95,7 +99,14 @@ def _train(spark: SparkSession, args: Arguments) -> None:
 def _score(spark: SparkSession, args: Arguments) -> None:
     """Score the engagement of landed movies that the silver catalog lacks."""
     files, known_movies = landing.read_movie_files(spark, args.landing), load(spark, args.silver, "movies")
-    TableFolder(spark, args.output).write("new_movie_scores", engagement.score_files(files, known_movies, args.model))
+    scores = engagement.score_files(files, known_movies, args.model)
+    TableFolder(spark, args.output).write("new_movie_scores", scores).show()
+
+
+def _suggest(spark: SparkSession, args: Arguments) -> None:
+    """Suggest genres for the silver movies that have none."""
+    movies, bridges = load(spark, args.silver, "movies"), load_bridges(spark, args.silver)
+    genre.suggest_genres(silver_examples(movies, bridges, genres_in_text=False), args.output)
 
 
 def _rebuild(spark: SparkSession, args: Arguments) -> None:
@@ -112,16 +123,33 @@ def _refresh(spark: SparkSession, args: Arguments) -> None:
 
 
 def _stream(spark: SparkSession, args: Arguments) -> None:
-    """Run a streaming job over arriving Parquet files."""
+    """Run a streaming job over arriving files."""
     if args.job == "gold":
         job = GoldUpdater(spark, args.output, load(spark, args.catalog, "movies"))
     else:
         job = _PLAIN_STREAMS[args.job](spark, args.output)
-    schema = INPUT_SCHEMAS["raw_movie_files" if args.job == "silver" else "detail_responses"]
-    job.start(follow_folder(spark, args.arrivals, schema, args.files_per_batch), args.interval).awaitTermination()
+    if args.job == "silver":
+        arrivals = follow_landing(spark, args.arrivals, args.files_per_batch)
+    else:
+        arrivals = follow_folder(spark, args.arrivals, INPUT_SCHEMAS["detail_responses"], args.files_per_batch)
+    job.start(arrivals, args.interval).awaitTermination()
 
 
-_PLAIN_STREAMS = {"land": ResponseLander, "outcomes": OutcomeMonitor, "silver": SilverUpdater, "genres": GenreCounter}
+def _query(spark: SparkSession, args: Arguments) -> None:
+    """Run a ready-made query, such as serving.top_companies, and show or store its result."""
+    result = args.query(spark, args.tables)
+    if args.output:
+        TableFolder(spark, args.output).write(args.query.__name__, result)
+    else:
+        result.show(truncate=60)
+
+
+def _find_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    try:
+        module, function = name.split(".")
+        return getattr(importlib.import_module(f"cinelake.queries.{module}"), function)
+    except (ValueError, ModuleNotFoundError, AttributeError):
+        raise argparse.ArgumentTypeError(f"cinelake.queries has no query {name}") from None
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -151,6 +179,7 @@ def build_parser() -> argparse.ArgumentParser:
     train.add_argument("--max-terms", type=int, default=FeatureSettings.max_terms, help="size of the vocabulary")
     train.add_argument("--seed", type=int, default=FeatureSettings.seed)
     command(_score, "landing", "silver", "model", "output")
+    command(_suggest, "silver", "output")
     for action in (_rebuild, _refresh):
         command(action, "inputs", "workspace").add_argument("--restart-from", help="stage to go back to")
     stream = command(_stream, "arrivals", "output")
@@ -158,6 +187,9 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("--catalog", help="silver folder whose statistics the gold job freezes")
     stream.add_argument("--files-per-batch", type=int, default=1000)
     stream.add_argument("--interval", help="such as '1 minute'; without it the job stops once it has caught up")
+    query = command(_query, "tables")
+    query.add_argument("query", type=_find_query)
+    query.add_argument("--output", help=_FOLDERS["output"])
     return parser
 
 

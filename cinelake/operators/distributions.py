@@ -58,7 +58,7 @@ def histograms(rows: DataFrame, columns: Sequence[str], n_bins: int = HISTOGRAM_
         widths.append(None if low is None else (high - low) / n_bins)
     low, width = _pick(lows, "column_no"), _pick(widths, "column_no")
 
-    bin_no = F.least(F.floor((F.col("value") - low) / width + _EDGE_TOLERANCE), F.lit(n_bins - 1))
+    bin_no = F.least(F.floor(F.try_divide(F.col("value") - low, width) + _EDGE_TOLERANCE), F.lit(n_bins - 1))
     hits = _values(rows, columns).select("column_no", bin_no.cast("int").alias("bin_no"), F.lit(1).alias("n"))
     filled = [number for number, value in enumerate(lows) if value is not None]
     all_bins = _grid(rows, filled, "bin_no", n_bins).withColumn("n", F.lit(0))

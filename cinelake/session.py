@@ -38,12 +38,14 @@ def build_session(app_name: str = "cinelake", settings: Mapping[str, str] | None
     return SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()
 
 
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+def run_together(
+    spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = MAX_CONCURRENT_JOBS
+) -> list[T]:
     """Run independent actions concurrently and return their results in order.
 
     One job's last few tasks then overlap with the next job's first. The actions inherit the
     caller's job group, so cancelling the group cancels them all.
     """
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

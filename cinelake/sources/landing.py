@@ -25,6 +25,7 @@ from cinelake.sources import storage
 FILE_PREFIX = "movie_"
 FILE_SUFFIX = ".json"
 FILES_PER_TASK = 20_000
+FILES_IN_MEMORY = 500
 OPEN_FILES_PER_TASK = 16
 
 
@@ -99,8 +100,10 @@ def _with_text(names: DataFrame, folder: str) -> DataFrame:
 
         with ThreadPoolExecutor(open_files) as pool:
             for batch in batches:
-                contents = list(pool.map(read, batch["file_name"].to_pylist()))
-                yield batch.append_column("content", pa.array(contents, pa.binary()))
+                for start in range(0, len(batch), FILES_IN_MEMORY):
+                    part = batch.slice(start, FILES_IN_MEMORY)
+                    contents = list(pool.map(read, part["file_name"].to_pylist()))
+                    yield part.append_column("content", pa.array(contents, pa.binary()))
 
     files = names.mapInArrow(read_contents, "file_name string, modified_at timestamp_ntz, content binary")
     return files.select("file_name", "modified_at", F.col("content").cast("string").alias("file_text"))

@@ -12,11 +12,11 @@ from cinelake.queries import cleaning, streams
 from cinelake.sources.tables import INPUT_SCHEMAS, load
 from cinelake.streaming.extraction import OutcomeMonitor, ResponseLander
 from cinelake.streaming.gold import GenreCounter, GoldUpdater
-from cinelake.streaming.runner import follow_folder, replay
+from cinelake.streaming.runner import follow_folder, follow_landing, replay
 from cinelake.streaming.silver import SilverUpdater
 from cinelake.streaming.sinks import BatchTable, UpsertTable
 from tests.catalogs import awkward_catalog
-from tests.support import arrow_table, assert_matches_sql, response, run_sql, table, tuples
+from tests.support import arrow_table, as_text, assert_matches_sql, response, run_sql, table, tuples
 
 
 def deliver(folder, name, batches):
@@ -77,6 +77,20 @@ def test_streamed_silver_equals_the_batch_job_in_every_column(spark, awkward_dir
     assert_matches_sql(job.quarantine.read(), cleaning.RAW_QUARANTINE_SQL, awkward_dir)
 
 
+def test_silver_can_follow_the_landing_folder_itself(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    job = SilverUpdater(spark, str(tmp_path / "out"))
+
+    def after(*names):
+        for name in names:
+            (tmp_path / "landing" / name).write_text(as_text({"id": 1, "title": name}), "utf-8")
+        job.start(follow_landing(spark, str(tmp_path / "landing"), files_per_batch=10)).awaitTermination()
+        return tuples(job.result(), "file_name", "title")
+
+    assert after("movie_1 (2).json", "other.json") == [("movie_1 (2).json",) * 2]
+    assert after("movie_1+%41é.json") == after("movie_0.json") == [("movie_1+%41é.json",) * 2]
+
+
 def test_gold_statistics_stay_frozen_when_the_catalog_changes_before_a_restart(spark, awkward_dir, tmp_path):
     catalogs = iter([load(spark, awkward_dir, "movies"), table(spark, "movies", [{"id": 1}])])
 

@@ -2,10 +2,9 @@ import json
 
 import pytest
 
-from cinelake import cli
-from cinelake.plans.workflow import run_stages
+from cinelake.plans.workflow import refresh_and_retrain, run_stages
 from cinelake.sources import storage
-from cinelake.sources.tables import TableFolder
+from cinelake.sources.tables import TableFolder, load
 from tests.support import tuples
 
 
@@ -50,9 +49,8 @@ def test_going_back_to_a_stage_invalidates_the_later_ones(spark, tmp_path):
 
 
 def test_a_full_refresh_trains_all_models_on_one_split_of_old_and_new_movies(spark, tiny_catalog_dir, tmp_path):
-    args = cli.build_parser().parse_args(["refresh", "--inputs", tiny_catalog_dir, "--workspace", str(tmp_path)])
-    args.action(spark, args)
-    figures = json.loads((tmp_path / "progress.json").read_text())
+    names = ("discover_listings", "detail_responses", "raw_movie_files", "language_names")
+    figures = refresh_and_retrain(*(load(spark, tiny_catalog_dir, name) for name in names), str(tmp_path))
     workspace = TableFolder(spark, str(tmp_path))
 
     landed = {json.loads(path.read_text("utf-8"))["id"] for path in (tmp_path / "landing").glob("movie_*.json")}
