@@ -64,9 +64,9 @@ class StreamingJob(ABC):
         timed = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
         return timed.start(checkpointLocation=f"{self.output_dir}/progress")
 
-    @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The streaming transformations that come before the sink."""
+        """The streaming transformations, if any, that come before the sink."""
+        return stream
 
     @abstractmethod
     def handle_batch(self, batch: DataFrame, batch_id: int) -> None:

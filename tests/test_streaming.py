@@ -1,6 +1,7 @@
 """Streaming jobs give the batch answer for any arrival order, and across a crash in the middle of a batch."""
 
 import random
+from datetime import timedelta
 from functools import partial
 
 import pyarrow.parquet as pq
@@ -16,7 +17,7 @@ from cinelake.streaming.runner import follow_folder, follow_landing, replay
 from cinelake.streaming.silver import SilverUpdater
 from cinelake.streaming.sinks import BatchTable, UpsertTable
 from tests.catalogs import awkward_catalog
-from tests.support import arrow_table, as_text, assert_matches_sql, response, run_sql, table, tuples
+from tests.support import NOON, arrow_table, as_text, assert_matches_sql, response, run_sql, table, tuples
 
 
 def deliver(folder, name, batches):
@@ -71,6 +72,15 @@ def test_summaries_count_nothing_twice(spark, awkward_dir, tmp_path, job_type, s
     assert_final_state(job, sql, awkward_dir)
 
 
+@pytest.mark.parametrize("job_type", [ResponseLander, OutcomeMonitor])
+def test_a_copy_is_recognised_after_batches_of_other_days(spark, tmp_path, job_type):
+    first, second = (response(n, 1, {"title": "x"}, at=NOON + timedelta(days=400 * n)) for n in (0, 1))
+    job = job_type(spark, str(tmp_path))
+    for batch_id, rows in enumerate([[first], [], [second], [first, first]]):
+        job.handle_batch(job.prepare(table(spark, "detail_responses", rows)), batch_id)
+    assert [row.asDict().get("n_responses", 1) for row in job.result().collect()] == [1, 1]
+
+
 def test_streamed_silver_equals_the_batch_job_in_every_column(spark, awkward_dir, tmp_path):
     job = run_with_a_crash(partial(SilverUpdater, spark, str(tmp_path / "out")), tmp_path / "in", "raw_movie_files")
     assert_final_state(job, cleaning.RAW_TO_SILVER_SQL, awkward_dir)
