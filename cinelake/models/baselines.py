@@ -21,8 +21,8 @@ from cinelake.sources.tables import with_null_row
 def popularity_rule_metrics(movies: DataFrame) -> DataFrame:
     """How well "high popularity" predicts "high engagement", as one row of binary metrics."""
     statistics = measure_catalog(movies, [], high_marks=["vote_count", "popularity"])
-    checked = movies.withColumns({"label": statistics.is_high("vote_count"), "rule": statistics.is_high("popularity")})
-    return metrics.binary_metrics(checked, "label", "rule")
+    marks = movies.withColumns({"label": statistics.is_high("vote_count"), "rule": statistics.is_high("popularity")})
+    return metrics.binary_metrics(marks, "label", "rule")
 
 
 def single_feature_aucs(movies: DataFrame) -> DataFrame:

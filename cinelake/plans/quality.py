@@ -151,11 +151,11 @@ def coercion_losses(files: DataFrame) -> DataFrame:
 
     def fate(field: str) -> Column:
         value = cleaning.read_scalar(field)
-        checked = F.when(F.col(f"doc.{field}").cast("string").isNull(), "missing").when(value.isNull(), "unreadable")
+        label = F.when(F.col(f"doc.{field}").cast("string").isNull(), "missing").when(value.isNull(), "unreadable")
         if field in MONEY_COLUMNS:
-            checked = checked.when(value == 0, "zero_unknown")
-        return checked.otherwise("kept").alias(field)
+            label = label.when(value == 0, "zero_unknown")
+        return label.otherwise("kept").alias(field)
 
-    checked = cleaning.raw_documents(files, fields).select(*map(fate, fields))
+    labelled = cleaning.raw_documents(files, fields).select(*map(fate, fields))
     counts = {field: {f"n_{name}": F.expr(f"count_if({field} = '{name}')") for name in fates} for field in fields}
-    return _one_row_per_field(checked, counts)
+    return _one_row_per_field(labelled, counts)

@@ -15,6 +15,7 @@ from cinelake.sources.landing import FILE_PREFIX, FILE_SUFFIX
 from cinelake.sources.tables import spread
 
 REPLAY_BATCHES = 3
+_MAX_FILES_PER_CORE = 4
 
 
 def follow_folder(spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int) -> DataFrame:
@@ -38,7 +39,8 @@ def follow_landing(spark: SparkSession, landing_dir: str, files_per_batch: int)
 def replay(table: DataFrame, n_batches: int = REPLAY_BATCHES) -> DataFrame:
     """A stored table's rows, unchanged, as a stream of several batches: a backfill for a streaming job.
 
-    Every task deals its rows into one file per batch, so a large table is not shuffled.
+    Every task deals its rows into ``n_batches`` files, so a large table is not shuffled. It takes
+    more batches than that if a batch would otherwise outgrow the cluster.
     """
     spark = table.sparkSession
     folder = f"{storage.scratch_folder(spark, 'replay')}/rows"
@@ -48,7 +50,8 @@ def replay(table: DataFrame, n_batches: int = REPLAY_BATCHES) -> DataFrame:
     if n_files == 0:
         # An empty table still makes one batch, so that the job creates its own empty tables.
         table.write.parquet(f"{folder}/batch=0")
-    return follow_folder(spark, folder, table.schema, max(1, math.ceil(n_files / n_batches)))
+    files_per_batch = min(math.ceil(n_files / n_batches), _MAX_FILES_PER_CORE * spark.sparkContext.defaultParallelism)
+    return follow_folder(spark, folder, table.schema, max(files_per_batch, 1))
 
 
 class StreamingJob(ABC):
