@@ -5,12 +5,19 @@ from cinelake.sources.tables import TableFolder
 from tests.support import tuples
 
 
-def test_the_commands_chain_from_crawl_logs_to_answers(spark, tiny_catalog_dir, tmp_path, capsys):
-    def run(*words, **folders):
+@pytest.fixture
+def run(spark, tmp_path):
+    """Run a command in the test session, with relative folders under the test's own."""
+
+    def run_command(*words, **folders):
         options = [f"--{name}={tmp_path / folder}" for name, folder in folders.items()]
         args = build_parser().parse_args([*words, *options])
         args.action(spark, args)
 
+    return run_command
+
+
+def test_the_commands_chain_from_crawl_logs_to_answers(spark, run, tiny_catalog_dir, tmp_path, capsys):
     run("extract", "--target=100", inputs=tiny_catalog_dir, landing="landing")
     run("clean", landing="landing", output="silver")
     run("enrich", "--estimate-volumes", inputs=tiny_catalog_dir, silver="silver", output="gold")
@@ -23,6 +30,15 @@ def test_the_commands_chain_from_crawl_logs_to_answers(spark, tiny_catalog_dir,
     assert served[0][1] in capsys.readouterr().out
 
 
+def test_every_model_trains_from_a_gold_folder_and_replaces_an_earlier_one(spark, run, bare_dir, tmp_path):
+    run("rebuild", inputs=bare_dir, workspace="lake")
+    for target in ("engagement", "engagement", "genres", "revenue-tiers"):
+        run("train", target, gold="lake/gold", output=target)
+        predictions = TableFolder(spark, str(tmp_path / target)).read("predictions")
+        assert tuples(predictions, "id") == [(2,)] * (3 if target == "engagement" else 1)
+        assert (tmp_path / target / "featurizer").is_dir()
+
+
 @pytest.mark.parametrize("name", ["serving.nothing", "nothing.top_companies", "top_companies"])
 def test_an_unknown_query_is_a_usage_error(name, capsys):
     with pytest.raises(SystemExit):
