@@ -1,3 +1,10 @@
 """Spark jobs that turn raw movie documents into a clean catalog, reports and classifiers."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Code that runs inside tasks travels with them, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
