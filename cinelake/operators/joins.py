@@ -17,9 +17,13 @@ def union_all(parts: Iterable[DataFrame], allow_missing_columns: bool = False) -
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure rows of numbers and strings against the broadcast limit. This scans them, so they should be stored."""
+    """Measure rows of numbers, strings and lists of numbers against the broadcast limit.
+
+    This scans them, so they should be stored.
+    """
     texts = [f"coalesce(octet_length(`{name}`), 0)" for name, sql_type in rows.dtypes if sql_type == "string"]
-    row_bytes = " + ".join([f"{8 * (len(rows.columns) + 1)}L", *texts])
+    lists = [f"coalesce(8L * array_size(`{name}`), 0)" for name, sql_type in rows.dtypes if "array" in sql_type]
+    row_bytes = " + ".join([f"{8 * (len(rows.columns) + 1)}L", *texts, *lists])
     return rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= MAX_BROADCAST_BYTES
 
 
