@@ -27,7 +27,7 @@ def whole_text() -> Column:
     return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit("")).alias("text")
 
 
-def document_key(*others: str) -> Column:
+def document_key(*others: Column) -> Column:
     """A short, never null name for a row that tells apart different texts under one id or under none."""
     return F.concat_ws(":", F.hex(F.xxhash64("text", *others)), F.col("doc_id").cast("string"))
 

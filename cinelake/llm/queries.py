@@ -3,10 +3,24 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cinelake.llm.corpus import read_documents, read_table
+from cinelake.llm import recipes
+from cinelake.llm.corpus import held_out, read_documents, read_table
 from cinelake.llm.embeddings import near_duplicate_vectors
+from cinelake.llm.language_id import identify_language, train_language_id
+from cinelake.llm.language_model import score_texts, train_language_model
+from cinelake.llm.licenses import scan_licenses
+from cinelake.llm.line_frequency import remove_frequent_lines
 from cinelake.llm.minhash import MinHash, near_duplicate_groups
+from cinelake.llm.mixing import document_rates, fit_mixture
+from cinelake.llm.packing import pack_documents
+from cinelake.llm.pii import find_personal_data, format_spans
+from cinelake.llm.pii_patterns import PATTERN_KINDS
+from cinelake.llm.subwords import Subwords
+from cinelake.llm.text_statistics import short_or_repetitive, text_statistics
+from cinelake.llm.toxicity import score_toxicity
+from cinelake.llm.word_counts import count_words, unigram_scores
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,3 +31,83 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group, where documents are linked if they share 80% of their distinct word pairs."""
     return near_duplicate_groups(read_documents(spark, data_dir), MinHash(shingle_words=2, threshold=0.8))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2,048 subwords that repeat no source and no text."""
+    return pack_documents(read_documents(spark, data_dir), Subwords.load(spark))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's statistics, and whether it is kept: not short, repetitive or mostly its source's boilerplate."""
+    judged = remove_frequent_lines(text_statistics(read_documents(spark, data_dir)), host="source")
+    return judged.select(
+        *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
+        short_or_repetitive().alias("base_failed"),
+        (~short_or_repetitive() & ~F.col("depleted")).alias("kept"),
+        F.size("removed_lines").cast("long").alias("n_lines_removed"),
+        "n_words_removed",
+        "depleted",
+    )
+
+
+def mixture_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's domain, its sampling rate in the production mix, and the number of copies drawn from it."""
+    docs = read_documents(spark, data_dir)
+    mixture = fit_mixture(docs, recipes.domain_classifier(spark, data_dir), recipes.MIX_TARGETS)
+    rated = document_rates(docs, mixture)
+    return rated.select("doc_id", "source", "n_tokens", "domain", "posteriors", "rate", "n_copies")
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's main licence and its family, all its licences, and the known sentences that state them."""
+    lists = [F.array_join(name, ",").alias(name) for name in ("licenses", "license_sentences")]
+    return scan_licenses(read_table(spark, data_dir, "documents")).select("doc_id", "license", "license_family", *lists)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's pattern finds, counted by kind and as a digest, and all its spans, the tagger's included."""
+    found = find_personal_data(read_documents(spark, data_dir), recipes.personal_data_tagger(spark, data_dir))
+    kinds = F.col("base_spans.kind")
+    counts = {kind: F.size(kinds) - F.size(F.array_remove(kinds, kind)) for kind in PATTERN_KINDS}
+    return found.select(
+        "doc_id",
+        *(count.cast("long").alias(f"n_{kind}") for kind, count in counts.items()),
+        F.sha2(format_spans("base_spans"), 256).alias("base_sha256"),
+        format_spans("spans").alias("spans"),
+        (F.size("spans") - F.size("base_spans")).cast("long").alias("n_added"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that saw neither the texts nor the labels of the held-out fifth."""
+    scored = score_toxicity(read_documents(spark, data_dir), recipes.toxicity_model(spark, data_dir))
+    return scored.select(
+        "doc_id",
+        held_out(recipes.CLASSIFIER_FOLDS).alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language and its posterior, learned from all but the held-out fifth."""
+    docs, unseen = read_documents(spark, data_dir), held_out(recipes.CLASSIFIER_FOLDS)
+    return identify_language(docs, train_language_id(docs.where(~unseen))).select(
+        "doc_id", unseen.alias("held_out"), F.col("language").alias("lang_pred"), F.col("language_score").alias("score")
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability by word counts and by the attention model, both learned without a tenth."""
+    docs, unseen = read_documents(spark, data_dir).select("doc_id", "text"), held_out(recipes.LANGUAGE_MODEL_FOLDS)
+    counts = count_words(docs.where(~unseen))
+    model = train_language_model(docs.where(~unseen), counts)
+    return unigram_scores(score_texts(docs, model), counts).select(
+        "doc_id",
+        unseen.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(counts.n_tokens).cast("long").alias("train_tokens"),
+        *("base_score", "score", "n_subwords", "perplexity"),
+    )
