@@ -123,8 +123,8 @@ def _minimise_risk(toxic: pa.Array, unlabelled: pa.Array, prior: float, max_term
             "offset": -slopes.sum(),
         }
         optimiser.step(gradients, _LEARNING_RATE * (1 - step / _STEPS))
-        for values in weights.values():
-            np.maximum(values, 0, out=values)
+        for name, values in weights.items():
+            np.maximum(values, 1 if name == "offset" else 0, out=values)
     used, bias = weights["terms"] > 0, -weights["offset"].item()
     return ToxicityModel(terms.filter(used), weights["terms"][used], weights["length"].item(), bias)
 
