@@ -45,6 +45,9 @@ _PADDING = "\n"
 # Shapes of numbers that are not personal data. The tagger sees every digit as 0.
 _OTHER_NUMBERS = ("0000-00-00", "00/00/0000", "0000-00-00 00:00:00", "0.00.0", "0,000,000.00", "00.0%", "0000-0000")
 
+# By kind: values, each with the text before and after it.
+Examples = dict[str, list[tuple[str, str, str]]]
+
 
 def _symbols_of(points: np.ndarray) -> np.ndarray:
     return _SYMBOLS.take(points, mode="clip")
@@ -113,7 +116,7 @@ def _examples_of(text: str, spans: list[dict]) -> Iterator[tuple[str, str, str,
         free_from = max(free_from, end)
 
 
-def _draw_examples(labelled: DataFrame, per_kind: int) -> dict[str, list[tuple[str, str, str]]]:
+def _draw_examples(labelled: DataFrame, per_kind: int) -> Examples:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             pairs = zip(batch["text"], batch["spans"])
@@ -150,9 +153,12 @@ def _respell(kind: str, value: str, chance: random.Random) -> str:
     return f" {chance.choice([*_OTHER_NUMBERS, '00', '0000', '0' * chance.randint(1, 12)])} "
 
 
-def _training_window(kind: str, example: tuple[str, str, str], chance: random.Random) -> tuple[np.ndarray, np.ndarray]:
-    """The symbols and tags of an example at a random place in a window."""
-    before, value, after = example
+def _training_window(examples: Examples, chance: random.Random) -> tuple[np.ndarray, np.ndarray]:
+    """The symbols and tags of a random example at a random place in a window, at times in other surroundings."""
+    kind, other_kind = chance.choices(list(examples), k=2)
+    before, value, after = chance.choice(examples[kind])
+    if value and other_kind in KINDS and chance.random() < 0.5:
+        before, _, after = chance.choice(examples[other_kind])
     if kind == "email" and chance.random() < 0.5:
         words = re.findall("[a-z]{2,10}", before + after) or ["mail"]
         value = re.sub(r"\w+", lambda part: chance.choice([part[0], *chance.choices(words, k=3)]), value)
@@ -182,8 +188,7 @@ def train_tagger(
     weights = initial_weights(len(_SYMBOLS), len(KINDS) + 1, hidden, 7, np.random.default_rng(seed))
     optimiser = Adam(weights)
     for step in range(n_steps):
-        kinds = chance.choices(list(examples), k=_BATCH)
-        windows = [_training_window(kind, chance.choice(examples[kind]), chance) for kind in kinds]
+        windows = [_training_window(examples, chance) for _ in range(_BATCH)]
         symbols, tags = (np.stack(rows, axis=1) for rows in zip(*windows))
         optimiser.step(loss_and_gradients(weights, symbols, tags)[1], _LEARNING_RATE * (1 - step / n_steps))
     return Tagger(weights)
