@@ -6,10 +6,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.llm.batches import whole_text
+from cinelake.sources.storage import stage
 
 Weights = dict[str, np.ndarray]
 
@@ -22,20 +23,41 @@ class SampleBound:
     max_bytes: int = 24 << 20
 
 
+def lottery_number(*columns: str) -> Column:
+    """A repeatable random number from 0 to 1 for a row's content."""
+    return (F.shiftrightunsigned(F.xxhash64(*columns), 11) / 2**53).alias("draw")
+
+
+def lowest_draws(rows: DataFrame, n_rows: int, size: int) -> pa.Table:
+    """The ``size`` distinct rows with the lowest ``draw``, in order, of about ``n_rows``.
+
+    Only rows below a bar that a few times ``size`` pass are shuffled, however many tasks there are. The bar is raised
+    if copies leave too few of them.
+    """
+    bar = 3 * size / max(n_rows, 1)
+    while True:
+        found = rows.where(F.col("draw") < bar).distinct().orderBy("draw").limit(size).toArrow()
+        if len(found) == size or bar >= 1:
+            return found.sort_by("draw")
+        bar *= 8
+
+
 def draw_sample(rows: DataFrame, bound: SampleBound, *others: str) -> pa.Table:
     """A repeatable random sample of the distinct rows of ``text`` and ``others``; all of them if they fit."""
-    rows = rows.select(whole_text(), *others).withColumn("_draw", F.xxhash64("text", *others))
-    sizes = rows.select("_draw", F.octet_length("text").alias("size")).where(F.col("size") <= bound.max_bytes)
-    first = sizes.distinct().orderBy("_draw").limit(bound.max_rows).toArrow().sort_by("_draw")
-    draws = first["_draw"].to_numpy()[np.cumsum(first["size"].to_numpy(), dtype=np.int64) <= bound.max_bytes]
-    drawn = (F.col("_draw") <= int(draws[-1])) & (F.octet_length("text") <= bound.max_bytes) if len(draws) else "false"
-    return rows.where(drawn).distinct().toArrow().sort_by("_draw").drop_columns("_draw")
+    size = F.octet_length("text").alias("size")
+    eligible = rows.select(whole_text(), *others).where(size <= bound.max_bytes)
+    numbered = eligible.select("*", lottery_number("text", *others))
+    first = lowest_draws(numbered.select("draw", size), rows.count(), bound.max_rows)
+    draws = first["draw"].to_numpy()[np.cumsum(first["size"].to_numpy(), dtype=np.int64) <= bound.max_bytes]
+    drawn = numbered.where(F.col("draw") <= max(draws.tolist(), default=-1.0))
+    return drawn.distinct().toArrow().sort_by("draw").drop_columns("draw")
 
 
 def draw_labelled(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> pa.Table:
     """A sample of texts with the other columns of ``labels``. Only the drawn labels are joined, by broadcast."""
-    known = labels.join(docs.select("doc_id"), "doc_id", "left_semi").distinct()
-    drawn = known.orderBy(F.xxhash64(*known.columns)).limit(bound.max_rows)
+    known = stage(labels.join(docs.select("doc_id"), "doc_id", "left_semi"), "labels")
+    first = lowest_draws(known.select("*", lottery_number(*known.columns)), known.count(), bound.max_rows)
+    drawn = docs.sparkSession.createDataFrame(first.drop_columns("draw"), known.schema)
     others = [name for name in labels.columns if name != "doc_id"]
     return draw_sample(docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id"), bound, *others)
 
