@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
+from itertools import combinations_with_replacement
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinelake.functions.numeric import clip
+from cinelake.functions.numeric import clip, zero_if_null
 from cinelake.operators.outliers import Quartiles
 from cinelake.operators.quantiles import RankSelector
 from cinelake.sources.tables import small_table
@@ -27,6 +29,9 @@ _KERNEL_REACH = 39
 _CELLS_PER_BANDWIDTH = 32
 _SERIES_TERMS = 12
 
+# Of two columns: their means, their sums of squared and multiplied deviations, and their extremes.
+_MOMENTS = ("x", "y", "xx", "yy", "xy", "min_x", "max_x", "min_y", "max_y")
+
 
 def _values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The non-null values of several columns as ``(column_no, value)`` rows."""
@@ -177,28 +182,48 @@ def box_statistics(
     )
 
 
+def _pair_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per batch and pair of columns, over the rows where both are known: their number, and ``_MOMENTS``."""
+    for batch in batches:
+        values = [column.to_numpy(zero_copy_only=False) for column in batch.columns]
+        known = [column.is_valid().to_numpy(zero_copy_only=False) for column in batch.columns]
+        moments = []
+        for a, b in combinations_with_replacement(range(batch.num_columns), 2):
+            both = (known[a] & known[b]).nonzero()[0]
+            if len(both):
+                x, y = values[a][both], values[b][both]
+                dx, dy = x - x.mean(), y - y.mean()
+                extremes = x.min(), x.max(), y.min(), y.max()
+                moments.append((a, b, len(both), x.mean(), y.mean(), dx @ dx, dy @ dy, dx @ dy, *extremes))
+        if moments:
+            yield pa.record_batch(list(map(pa.array, zip(*moments))), ["a", "b", "n", *_MOMENTS])
+
+
 def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's correlation of every two columns, over the rows where both are known, in one scan.
 
+    Each batch of rows is reduced to moments around its own means, so large offsets cost no precision.
     The correlation is null if either side is constant on those rows. Half the matrix is computed
     and then mirrored, so it is exactly symmetric.
     """
-    known_pairs = (
-        rows.select(F.array(*columns).cast("array<double>").alias("cells"))
-        .select("cells", F.posexplode("cells").alias("a", "x"))
-        .select("a", "x", F.posexplode("cells").alias("b", "y"))
-        .where("x IS NOT NULL AND y IS NOT NULL")
-    )
-    all_cells = _grid(rows, range(len(columns)), "b", len(columns)).toDF("a", "b")
-    both_vary = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
-    pearson = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
+    numbers = rows.select(*[F.col(name).cast("double") for name in columns])
+    moments = numbers.mapInArrow(_pair_moments, f"a long, b long, n long, {' double, '.join(_MOMENTS)} double")
+    pair, n = Window.partitionBy("a", "b"), F.col("n")
+    shifts = {f"d{side}": F.col(side) - F.sum(n * F.col(side)).over(pair) / F.sum(n).over(pair) for side in "xy"}
+
+    def pooled(first: str, second: str) -> Column:
+        return F.sum(F.col(first + second) + n * F.col(f"d{first}") * F.col(f"d{second}"))
+
+    all_cells = _grid(rows, range(len(columns)), "b", len(columns)).toDF("a", "b").where("a <= b")
+    both_vary = (F.min("min_x") < F.max("max_x")) & (F.min("min_y") < F.max("max_y"))
+    pearson = F.try_divide(pooled("x", "y"), F.sqrt(pooled("x", "x")) * F.sqrt(pooled("y", "y")))
     half = (
-        known_pairs.unionByName(all_cells, allowMissingColumns=True)
-        .where("a <= b")
+        moments.unionByName(all_cells, allowMissingColumns=True)
+        .withColumns(shifts)
         .groupBy("a", "b")
-        .agg(F.count("x").alias("n_pairs"), F.when(both_vary, pearson).alias("correlation"))
+        .agg(zero_if_null(F.sum(n)).alias("n_pairs"), F.when(both_vary, pearson).alias("correlation"))
     )
-    mirrored = F.array_distinct(F.array(F.array("a", "b"), F.array("b", "a")))
+    mirrored = F.array_distinct(F.array(F.array("a", "b"), F.array("b", "a"))).cast("array<array<int>>")
     return half.withColumn("cell", F.explode(mirrored)).select(
         _pick(columns, F.col("cell")[0], "string").alias("column_a"),
         _pick(columns, F.col("cell")[1], "string").alias("column_b"),

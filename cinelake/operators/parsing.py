@@ -7,6 +7,25 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The fast parser refuses strings of 20 million characters, and no parsed value can be larger than 128 MiB.
+_FAST_PARSER_BYTES = 20_000_000
+MAX_DOCUMENT_BYTES = 100 << 20
+
+_STRICT_WITH_LONG_STRINGS = {
+    "maxStringLen": str(2**31 - 1),
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
+
+
+def _parse_list(text: Column) -> Column:
+    """A JSON list as VARIANT values, or null if it is invalid. One that may be valid but is too large is an error."""
+    size = F.octet_length(text)
+    too_large = F.raise_error(F.concat(F.lit("cannot parse a JSON text this large, in bytes: "), size.cast("string")))
+    with_long_strings = F.to_variant_object(F.from_json(text, "array<variant>", _STRICT_WITH_LONG_STRINGS))
+    slowly = F.coalesce(with_long_strings, F.when(size > MAX_DOCUMENT_BYTES, too_large))
+    return F.coalesce(F.try_parse_json(text), F.when(size >= _FAST_PARSER_BYTES, slowly))
+
 
 def parse_json_objects(rows: DataFrame, text: Column, field_types: Mapping[str, str]) -> DataFrame:
     """Parse a text column once, adding ``is_json`` and ``doc``.
@@ -14,7 +33,8 @@ def parse_json_objects(rows: DataFrame, text: Column, field_types: Mapping[str,
     ``is_json`` says whether the whole text is exactly one strict JSON value. ``doc`` is a struct of
     the declared fields if that value is an object, else null. Keys match case-sensitively, and a
     field of the wrong shape is null without spoiling the others. A VARIANT field is SQL null only
-    if its key is absent.
+    if its key is absent. A text beyond ``MAX_DOCUMENT_BYTES`` that cannot be parsed fails the job
+    with its size, rather than being called invalid.
 
     Spark's parsers stop after the first value and ignore what follows. To notice trailing text in
     the same pass, the text is parsed as the first element of a list whose second element is a
@@ -23,7 +43,7 @@ def parse_json_objects(rows: DataFrame, text: Column, field_types: Mapping[str,
     seal = F.xxhash64(text)
     sealed_text = F.concat(F.lit("["), F.try_validate_utf8(text), F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
     declared = ", ".join(f"`{name}`: {sql_type}" for name, sql_type in field_types.items())
-    sealed = F.try_variant_get(F.try_parse_json(sealed_text), "$", f"array<struct<{declared}, _seal: bigint>>")
+    sealed = F.try_variant_get(_parse_list(sealed_text), "$", f"array<struct<{declared}, _seal: bigint>>")
     # Filters cannot be pushed through a generator, so they reuse the parse instead of repeating it.
     parsed = rows.select("*", F.inline(F.array(F.struct(sealed.alias("_sealed"), seal.alias("_seal")))))
     is_json = F.expr("get(_sealed, 1)._seal <=> _seal")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,13 +15,32 @@ from cinelake.sources.tables import small_table
 _SKETCH_BITS = 14
 
 
-def _cells(tables: Mapping[str, DataFrame], template: str) -> DataFrame:
-    """Every cell as ``(column_no, value)``, where ``template`` brings all types to one."""
+def _exact_value(cell: str, sql_type: str) -> str:
+    """A cell of any type in one small struct. A text as long as a SHA-256 digest, or longer, becomes its digest."""
+    fields = {"whole": "bigint(NULL)", "real": "double(NULL)", "bytes": "binary(NULL)"}
+    if sql_type in ("boolean", "tinyint", "smallint", "int", "bigint"):
+        fields["whole"] = f"bigint({cell})"
+    elif sql_type == "date":
+        fields["whole"] = f"bigint(unix_date({cell}))"
+    elif sql_type in ("float", "double"):
+        fields["real"] = f"double({cell})"
+    else:
+        text = f"binary(string({cell}))"
+        fields["bytes"] = f"IF(length({text}) < 32, {text}, unhex(sha2({text}, 256)))"
+    return f"struct({', '.join(f'{value} AS {name}' for name, value in fields.items())})"
+
+
+def _hashed_value(cell: str, _sql_type: str) -> str:
+    return f"IF({cell} IS NULL, NULL, xxhash64({cell}))"
+
+
+def _cells(tables: Mapping[str, DataFrame], to_value: Callable[[str, str], str]) -> DataFrame:
+    """Every cell as ``(column_no, value)``, where ``to_value`` brings all types to one."""
     parts, first = [], 0
     for rows in tables.values():
         # Adding zero turns -0.0 into 0.0, which is the same value but prints and hashes differently.
-        cells = [f"`{name}` + 0" if kind in ("float", "double") else f"`{name}`" for name, kind in rows.dtypes]
-        values = ", ".join(template.format(cell=cell) for cell in cells)
+        cells = [(f"`{name}` + 0" if kind in ("float", "double") else f"`{name}`", kind) for name, kind in rows.dtypes]
+        values = ", ".join(to_value(*cell) for cell in cells)
         exploded = rows.selectExpr(f"posexplode(array({values})) AS (place, value)")
         parts.append(exploded.selectExpr(f"place + {first} AS column_no", "value"))
         first += len(cells)
@@ -40,17 +59,18 @@ def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, percentage of nulls and exact number of distinct values per column.
 
     Each table is scanned once. The shuffle is keyed by column and value after counting within
-    each task, so neither a dominant value nor a unique column overloads a task.
+    each task, so neither a dominant value nor a unique column overloads a task, and no long text moves.
     """
+    is_null = F.expr("whole IS NULL AND real IS NULL AND bytes IS NULL")
     measures = (
-        _cells(tables, "string({cell})")
-        .groupBy("column_no", "value")
+        _cells(tables, _exact_value)
+        .groupBy("column_no", "value.whole", "value.real", "value.bytes")
         .count()
         .groupBy("column_no")
         .agg(
             F.sum("count").alias("n_rows"),
-            F.sum(F.when(F.isnull("value"), F.col("count")).otherwise(0)).alias("n_null"),
-            F.count("value").alias("n_unique"),
+            F.sum(F.when(is_null, F.col("count")).otherwise(0)).alias("n_null"),
+            F.count_if(~is_null).alias("n_unique"),
         )
     )
     return _name_columns(tables, measures).select(
@@ -66,7 +86,7 @@ def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
 def sketch_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Exact rows and nulls, and estimated distinct values, per column. Only sketches are shuffled."""
     measures = (
-        _cells(tables, "IF({cell} IS NULL, NULL, xxhash64({cell}))")
+        _cells(tables, _hashed_value)
         .groupBy("column_no")
         .agg(
             F.count(F.lit(1)).alias("n_rows"),

@@ -4,13 +4,15 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from cinelake.functions.coercion import to_number
 from cinelake.functions.numeric import log_bin
 from cinelake.functions.text import collapse_white_space, strip_control_characters, terms
-from cinelake.operators import distributions
+from cinelake.operators import distributions, parsing
 from cinelake.operators.joins import fits_broadcast, lookup_join
 from cinelake.operators.parsing import parse_json_objects
 from cinelake.operators.profile import profile_tables, sketch_tables
@@ -40,6 +42,19 @@ def test_only_one_whole_strict_json_value_is_json(spark):
     }
 
 
+def test_a_valid_document_with_a_huge_string_is_parsed_and_never_called_invalid(spark, monkeypatch):
+    def parse(ending):
+        text = F.concat(F.lit('{"a": "'), F.repeat(F.col("id").cast("string"), 21_000_000), F.lit(ending))
+        parsed = parse_json_objects(spark.range(1, numPartitions=1), text, {"a": "string", "b": "variant"})
+        return tuple(parsed.select("is_json", F.length("doc.a"), F.col("doc.b").cast("int")).first())
+
+    assert parse('", "b": 5}') == (True, 21_000_000, 5)
+    assert parse('"} {}') == parse("\", 'b': 5}") == (False, None, None)
+    monkeypatch.setattr(parsing, "MAX_DOCUMENT_BYTES", 20_500_000)
+    with pytest.raises(SparkRuntimeException, match="this large"):
+        parse("")
+
+
 def test_numbers_are_json_numbers_or_plain_decimal_text(spark):
     readable = {"12": 12, "-0.5": -0.5, "1e30": 1e30, "2.5e-9": 2.5e-9, '"12"': 12, '"-1.25"': -1.25}
     unreadable = ['""', '"N/A"', '"1,200"', '"1e5"', '"NaN"', '"12d"', '"12\\n"', "true", "null", "[1]", "1e999"]
@@ -101,6 +116,12 @@ def test_draws_depend_on_ids_and_seed_only_and_favour_no_range(spark):
     assert dict(folds) == pytest.approx(dict.fromkeys(range(5), 2000), abs=160)
 
 
+def test_a_sample_is_independent_of_the_holdout_with_the_same_seed(spark):
+    rows = spark.range(10_000)
+    held_out = sample_rows(rows, "id", 500, 42).where(draw_holdout(rows, "id", 0.2, 42).split == "test")
+    assert held_out.count() == pytest.approx(100, abs=35)
+
+
 def test_density_equals_the_sum_of_all_kernels_even_far_into_the_tails(spark):
     values = np.append(np.random.default_rng(3).gamma(2, 3, 4000), 400)
     curve = distributions.density_curves(spark.createDataFrame(pd.DataFrame({"v": values})), ["v"]).toPandas()
@@ -126,3 +147,20 @@ def test_correlations_use_the_rows_where_both_sides_are_known(spark):
     matrix = {(a, b): (n, r) for a, b, n, r in tuples(distributions.correlations(rows, ["a", "b", "c"]))}
     assert matrix["a", "b"] == matrix["b", "a"] == (3, pytest.approx(np.corrcoef([1, 3, 10], [2, 5, 9])[0, 1]))
     assert matrix["a", "c"] == matrix["c", "c"] == (4, None)
+
+
+def test_correlations_equal_pandas_across_batches_with_nulls_constants_and_large_offsets(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "70"})
+    random = np.random.default_rng(4)
+    trend = np.linspace(0, 5, 3000) + random.normal(size=3000)
+    frame = pd.DataFrame({"trend": trend, "offset": 1e9 + trend + random.normal(size=3000), "gappy": trend**2})
+    frame.loc[frame.index % 3 > 0, "gappy"] = None
+    frame["constant_where_gappy_is_known"] = np.where(frame.gappy.isna(), 1e12, 0.1)
+    found = distributions.correlations(spark.createDataFrame(pa.table(frame)), list(frame)).toPandas()
+    matrix = found.pivot(index="column_a", columns="column_b", values="correlation").loc[list(frame), list(frame)]
+    np.testing.assert_allclose(matrix, frame.corr(), atol=1e-6)
+
+
+def test_long_texts_that_differ_only_at_the_end_count_as_different(spark):
+    texts = spark.createDataFrame([("x" * length + end,) for length in (30, 31, 5000) for end in "abb"], "s string")
+    assert profile_tables({"t": texts}).first().n_unique == 6
