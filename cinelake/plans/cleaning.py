@@ -123,8 +123,8 @@ def clean_documents(files: DataFrame, fields: Sequence[str]) -> DataFrame:
     return raw_documents(files, fields).select("file_name", *map(clean_field, fields))
 
 
-def movie_versions(documents: DataFrame) -> DataFrame:
-    """Each cleaned document as a row of the silver movies table, followed by :data:`LINEAGE_COLUMNS`."""
+def movie_versions(documents: DataFrame, *others: str) -> DataFrame:
+    """Each cleaned document as a row of the silver movies table, then :data:`LINEAGE_COLUMNS` and ``others``."""
     return documents.selectExpr(
         *SCALAR_FIELDS,
         *[f"coalesce({name} > 0, false) AS has_{name}" for name in MONEY_COLUMNS],
@@ -134,6 +134,7 @@ def movie_versions(documents: DataFrame) -> DataFrame:
         f"{COLLECTION_FIELD}.name AS collection_name",
         "file_name",
         f"IF({COLLECTION_FIELD} IS NULL, NULL, file_name) AS collection_file",
+        *others,
     )
 
 

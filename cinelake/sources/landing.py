@@ -3,24 +3,27 @@
 Spark's file sinks cannot name their files, and its file sources skip empty files, which a load
 must report as corrupt. So tasks read and write these files themselves through Arrow's file
 systems (local, HDFS, S3, GCS, Azure), many at a time to hide the latency of object stores.
-The task functions are closures over plain values, so executors need not import this package.
 """
 
 from __future__ import annotations
 
 import math
+import os
 import re
 import uuid
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from itertools import islice
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import BinaryType, BooleanType, StructField, StructType
 
 from cinelake.operators.joins import broadcast_if_small
 from cinelake.sources import storage
+from cinelake.sources.tables import scratch_tables, small_table
 
 FILE_PREFIX = "movie_"
 FILE_SUFFIX = ".json"
@@ -28,6 +31,8 @@ FILES_PER_TASK = 20_000
 FILES_IN_MEMORY = 500
 OPEN_FILES_PER_TASK = 16
 
+_LISTING_SCHEMA = "file_name string, modified_at timestamp_ntz, n_bytes bigint"
+
 
 def movie_file_name(movie_id: Column) -> Column:
     """The name under which a movie's document is landed."""
@@ -51,22 +56,38 @@ def _connection(spark: SparkSession, folder: str) -> tuple[str, int]:
     return uri, 1 if uri.startswith("file:") else OPEN_FILES_PER_TASK
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_name`` and ``modified_at`` of the files in a folder.
+def _pages(files: Iterator[tuple[str, int, int]]) -> Iterator[pa.RecordBatch]:
+    while page := list(islice(files, FILES_PER_TASK)):
+        names, microseconds, sizes = zip(*page)
+        times = pa.array(microseconds, pa.timestamp("us"))
+        yield pa.record_batch({"file_name": names, "modified_at": times, "n_bytes": sizes})
+
+
+def list_movie_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_name``, ``modified_at`` and ``n_bytes`` of the ``movie_*.json`` files in a folder, if it exists.
 
-    No file system can split the listing of one folder, so one task reads the names.
+    No file system can split the listing of one folder, but only one page of it is in memory at a time. A task pages
+    through a mounted folder. Arrow cannot page through a remote store, so there Hadoop's client does.
     """
     uri, _ = _connection(spark, folder)
 
-    def list_folder(_batches):
-        file_system, root = FileSystem.from_uri(uri)
-        entries = file_system.get_file_info(FileSelector(root, allow_not_found=True))
-        files = [entry for entry in entries if entry.is_file]
-        names = pa.array([entry.base_name for entry in files], pa.string())
-        times = pa.array([entry.mtime_ns // 1000 for entry in files], pa.timestamp("us"))
-        yield from pa.table({"file_name": names, "modified_at": times}).to_batches(FILES_PER_TASK)
-
-    return spark.range(1, numPartitions=1).mapInArrow(list_folder, "file_name string, modified_at timestamp_ntz")
+    def scan_mounted_folder(_batches):
+        with os.scandir(FileSystem.from_uri(uri)[1]) as entries:
+            files = filter(os.DirEntry.is_file, (entry for entry in entries if entry.name.startswith(FILE_PREFIX)))
+            yield from _pages((file.name, file.stat().st_mtime_ns // 1000, file.stat().st_size) for file in files)
+
+    listed = small_table(spark, [], _LISTING_SCHEMA)
+    if not storage.exists(spark, folder):
+        return listed
+    if uri.startswith("file:"):
+        listed = spark.range(1, numPartitions=1).mapInArrow(scan_mounted_folder, _LISTING_SCHEMA)
+    else:
+        pages = scratch_tables(spark, "listing")
+        pages.write("files", listed)
+        for page in _pages(storage.iterate_files(spark, folder)):
+            pages.append("files", spark.createDataFrame(pa.table(page), listed.schema))
+        listed = pages.read("files", listed.schema)
+    return listed.where(is_movie_file(F.col("file_name")))
 
 
 def read_movie_files(spark: SparkSession, folder: str, archive: DataFrame | None = None) -> DataFrame:
@@ -77,19 +98,20 @@ def read_movie_files(spark: SparkSession, folder: str, archive: DataFrame | None
     Raises:
         FileNotFoundError: If no file matches and there is no archive.
     """
-    names = storage.checkpoint(list_files(spark, folder).where(is_movie_file(F.col("file_name"))))
+    names = storage.checkpoint(list_movie_files(spark, folder))
     n_files = names.count()
     if n_files == 0 and archive is None:
         raise FileNotFoundError(f"{folder} holds no {FILE_PREFIX}*{FILE_SUFFIX} file")
-    n_tasks = max(spark.sparkContext.defaultParallelism, math.ceil(n_files / FILES_PER_TASK))
-    loose = _with_text(names.repartition(n_tasks, "file_name"), folder)
+    loose = with_text(names, folder, n_files).drop("n_bytes")
     if archive is None:
         return loose
     return loose.unionByName(archive.join(broadcast_if_small(names.select("file_name")), "file_name", "left_anti"))
 
 
-def _with_text(names: DataFrame, folder: str) -> DataFrame:
+def with_text(names: DataFrame, folder: str, n_files: int) -> DataFrame:
+    """Add the ``file_text`` of each of the ``n_files`` rows' ``file_name``, read across the cluster."""
     uri, open_files = _connection(names.sparkSession, folder)
+    n_tasks = max(names.sparkSession.sparkContext.defaultParallelism, math.ceil(n_files / FILES_PER_TASK))
 
     def read_contents(batches):
         file_system, root = FileSystem.from_uri(uri)
@@ -105,8 +127,9 @@ def _with_text(names: DataFrame, folder: str) -> DataFrame:
                     contents = list(pool.map(read, part["file_name"].to_pylist()))
                     yield part.append_column("content", pa.array(contents, pa.binary()))
 
-    files = names.mapInArrow(read_contents, "file_name string, modified_at timestamp_ntz, content binary")
-    return files.select("file_name", "modified_at", F.col("content").cast("string").alias("file_text"))
+    schema = StructType([*names.schema, StructField("content", BinaryType())])
+    files = names.repartition(n_tasks, "file_name").mapInArrow(read_contents, schema)
+    return files.select(*names.columns, F.col("content").cast("string").alias("file_text"))
 
 
 def flag_existing(rows: DataFrame, folder: str, flag: str) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
+from collections.abc import Iterator
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,6 +50,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(hadoop_path)]
 
 
+def iterate_files(spark: SparkSession, folder: str) -> Iterator[tuple[str, int, int]]:
+    """Name, modification time in microseconds and size of a folder's files, which the store lists page by page."""
+    file_system, hadoop_path = _locate(spark, folder)
+    entries = file_system.listStatusIterator(hadoop_path)
+    while entries.hasNext():
+        entry = entries.next()
+        if entry.isFile():
+            yield entry.getPath().getName(), entry.getModificationTime() * 1000, entry.getLen()
+
+
 def write_json(spark: SparkSession, path: str, value: Any) -> None:
     """Write a small value, such as a manifest, as one UTF-8 JSON file that appears whole or not at all."""
     file_system, unfinished = _locate(spark, f"{path}.{uuid.uuid4().hex}.part")
@@ -74,27 +86,31 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
+def _new_folder(spark: SparkSession, parent: str, purpose: str) -> str:
+    folder = f"{parent.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    file_system, hadoop_path = _locate(spark, folder)
+    file_system.mkdirs(hadoop_path)
+    file_system.deleteOnExit(hadoop_path)
+    return folder
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a local session falls back to a temporary folder of this machine.
+    Only a local session falls back to a temporary folder of this machine, which goes when the application ends.
     """
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
     if context.getCheckpointDir() is None:
         if not configured and not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="cinelake-"))
+        context.setCheckpointDir(configured or _new_folder(spark, Path(tempfile.gettempdir()).as_uri(), "cinelake"))
     return configured or context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new, empty folder in shared storage. It is removed when the application ends."""
-    folder = f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
-    file_system, hadoop_path = _locate(spark, folder)
-    file_system.mkdirs(hadoop_path)
-    file_system.deleteOnExit(hadoop_path)
-    return folder
+    return _new_folder(spark, shared_folder(spark), purpose)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

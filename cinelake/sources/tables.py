@@ -59,8 +59,12 @@ class TableFolder:
         rows.write.format(self.file_format).mode("overwrite").save(self.location(name))
         return self.read(name, rows.schema)
 
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add rows to a table without touching its stored files."""
+        rows.write.format(self.file_format).mode("append").save(self.location(name))
+
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, int]:
-        """Replace several tables side by side and return the number of rows written to each."""
+        """Replace several tables side by side and return the rows of each, which Parquet has in its footers."""
 
         def write_counting(name: str) -> int:
             return self.write(name, tables[name]).count()

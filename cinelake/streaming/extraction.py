@@ -1,37 +1,20 @@
 """Following the response log as extraction runs: landing good responses, and counting outcomes.
 
-A late or repeated row may arrive at any time and must be neither dropped nor counted twice. That
-rules out a watermark, and without one Spark's deduplication state would grow for ever. But copies
-of a response share its day, so a batch only has to look back over the stored batches since its
-own days first appeared. That work does not grow with the length of the history.
+A late or repeated row may arrive at any time and must be neither dropped nor counted twice. That rules out a
+watermark, so every key seen has to be remembered. The keys alone, never the bodies, are kept in Spark's state store,
+where a batch looks up just its own: its cost does not depend on the length of the history.
 """
 
 from __future__ import annotations
 
-from datetime import date
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.operators.dedup import keep_last
-from cinelake.operators.joins import prefilter, union_all
 from cinelake.plans.responses import USABLE, with_outcome
-from cinelake.sources import storage
 from cinelake.streaming.runner import StreamingJob
 from cinelake.streaming.sinks import BatchTable, UpsertTable
 
 
-def _note_days(job: StreamingJob, batch: DataFrame, batch_id: int) -> tuple[list[date], int]:
-    """Note the days that a batch touches; return them, and the first batch that touched any of them."""
-    days = [day for (day,) in batch.select(F.to_date("fetched_at")).distinct().collect()]
-    path = f"{job.output_dir}/first_batch_of_day.json"
-    noted = storage.read_json(job.spark, path) if storage.exists(job.spark, path) else {}
-    first_batches = [noted.setdefault(day.isoformat(), batch_id) for day in days]
-    storage.write_json(job.spark, path, noted)
-    return days, min(first_batches, default=batch_id)
-
-
 class ResponseLander(StreamingJob):
     """Appends each distinct response once: usable ones to ``landed``, the others to ``rejected``."""
 
@@ -40,57 +23,43 @@ class ResponseLander(StreamingJob):
         self.landed = BatchTable(spark, f"{output_dir}/landed")
         self.rejected = BatchTable(spark, f"{output_dir}/rejected")
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return with_outcome(stream.dropDuplicates(["response_id"])).drop("doc")
+
     def handle_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Spark does not merge the small partitions of cached rows, and each would become a file.
-        unseen = self._unseen(batch, batch_id).coalesce(self.spark.sparkContext.defaultParallelism)
-        new = with_outcome(unseen).drop("doc").persist()
         is_usable = F.col("outcome") == USABLE
+        batch.persist()
         try:
-            self.landed.write(new.where(is_usable).drop("outcome", "http_status"), batch_id)
-            self.rejected.write(new.where(~is_usable).drop("title"), batch_id)
+            self.landed.write(batch.where(is_usable).drop("outcome", "http_status"), batch_id)
+            self.rejected.write(batch.where(~is_usable).drop("title"), batch_id)
         finally:
-            new.unpersist()
-
-    def _unseen(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        distinct = batch.dropDuplicates(["response_id"])
-        _, first_batch = _note_days(self, batch, batch_id)
-        if first_batch == batch_id:
-            return distinct
-        earlier = range(first_batch, batch_id)
-        seen = union_all(table.read(earlier).select("response_id") for table in (self.landed, self.rejected))
-        return distinct.join(prefilter(seen, batch, "response_id"), "response_id", "left_anti")
+            batch.unpersist()
 
     def result(self) -> DataFrame:
         """``response_id, movie_id, fetched_at, body_text, title`` of every usable response so far."""
         return self.landed.read()
 
 
+def _add_counts(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("fetch_date", "outcome").agg(*(F.sum(name).alias(name) for name in ("n_responses", "n_movies")))
+
+
 class OutcomeMonitor(StreamingJob):
     """Keeps exact counts of responses and distinct movies per day and outcome.
 
-    Each batch's outcomes are stored without their bodies, and the days it touches are counted again.
+    A row is a sighting of its response and one of its movie. Each batch adds its first sightings to the counts.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
-        self.outcomes = BatchTable(spark, f"{output_dir}/outcomes")
-        # Counts only ever grow, so the largest is the newest.
-        newest = partial(keep_last, keys=["fetch_date", "outcome"], order=["n_responses"])
-        self.summary = UpsertTable(spark, f"{output_dir}/summary", newest)
+        self.summary = UpsertTable(spark, f"{output_dir}/summary", _add_counts)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return with_outcome(stream).select("response_id", "movie_id", "fetched_at", "outcome")
+        sightings = "stack(2, 1, 0, response_id, 0, 1, movie_id) AS (n_responses, n_movies, id)"
+        return with_outcome(stream).selectExpr("to_date(fetched_at) AS fetch_date", "outcome", sightings).distinct()
 
     def handle_batch(self, batch: DataFrame, batch_id: int) -> None:
-        days, first_batch = _note_days(self, self.outcomes.write(batch, batch_id), batch_id)
-        fetch_date = F.to_date("fetched_at")
-        recounted = (
-            self.outcomes.read(range(first_batch, batch_id + 1))
-            .where(fetch_date.isin(days))
-            .groupBy(fetch_date.alias("fetch_date"), "outcome")
-            .agg(F.count_distinct("response_id").alias("n_responses"), F.count_distinct("movie_id").alias("n_movies"))
-        )
-        self.summary.upsert(recounted, batch_id)
+        self.summary.upsert(batch, batch_id)
 
     def result(self) -> DataFrame:
         """``fetch_date, outcome, n_responses, n_movies`` as of the last batch."""

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cinelake.catalog import NUMERIC_COLUMNS
 from cinelake.operators.dedup import keep_last
-from cinelake.operators.joins import broadcast_if_small, union_all
 from cinelake.plans.cleaning import clean_field
 from cinelake.plans.gold import DERIVED_COLUMNS, select_gold
 from cinelake.plans.responses import FETCH_ORDER, usable_responses
@@ -51,48 +54,58 @@ class GoldUpdater(StreamingJob):
         return self.movies.read()
 
 
+def _newest_of_each_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Reduce before the shuffle, so that a movie that is fetched all the time sends few rows to its one task."""
+    for batch in batches:
+        yield batch.sort_values(list(FETCH_ORDER)).drop_duplicates("movie_id", keep="last")
+
+
+def _replace_document(_movie: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Keep a movie's newest document as its state. If that changes, emit the new content and the one withdrawn."""
+    newest = max(tuple(row[1:]) for batch in batches for row in batch.to_numpy())
+    stored = state.getOption
+    if stored is None or newest > tuple(stored):
+        state.update(newest)
+        yield pd.DataFrame([[newest[-1], stored and stored[-1]]], columns=["added", "withdrawn"])
+
+
 class GenreCounter(StreamingJob):
     """Keeps movies and mean revenue per genre, counting only each movie's newest document.
 
-    A batch looks up the previous documents of just its own movies, takes their genres out of the
-    running totals and puts those of the winning documents in.
+    That document's genres and revenue are the movie's keyed state. A batch touches the state of just its own
+    movies, takes their old genres out of the running totals and puts the new ones in.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
-        self.documents = UpsertTable(spark, f"{output_dir}/documents", _newest_per_movie)
         self.summary = BatchTable(spark, f"{output_dir}/summary")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
+        """Changes to the totals. Revenues are totalled by order of magnitude, so a huge one cannot erase small ones."""
         names = F.array_remove(F.array_distinct(F.array_compact("doc.genres.name")), "")
-        return usable_responses(stream, ["genres", "revenue"]).select(
-            "movie_id", *FETCH_ORDER, names.alias("genres"), clean_field("revenue")
+        documents = usable_responses(stream, ["genres", "revenue"]).select(
+            "movie_id",
+            F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', fetched_at) AS fetched_at"),
+            "response_id",
+            F.to_json(F.struct(names.alias("genres"), clean_field("revenue"))).alias("content"),
+        )
+        by_movie = documents.mapInPandas(_newest_of_each_batch, documents.schema).groupBy("movie_id")
+        state = documents.drop("movie_id").schema
+        changes = by_movie.applyInPandasWithState(
+            _replace_document, "added string, withdrawn string", state, "append", GroupStateTimeout.NoTimeout
+        )
+        signed = changes.selectExpr("stack(2, 1, added, -1, withdrawn) AS (n, content)")
+        return signed.withColumn("content", F.from_json("content", "genres array<string>, revenue double")).select(
+            F.explode("content.genres").alias("genre"),
+            F.floor(F.log10(F.abs("content.revenue"))).alias("magnitude"),
+            "n",
+            (F.col("content.revenue") * F.col("n")).alias("total"),
         )
 
     def handle_batch(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self.documents.upsert(batch, batch_id)
-        if batch_id == 0:
-            terms = [self._contribution(arrived, +1)]
-        else:
-            movie_ids = broadcast_if_small(arrived.select("movie_id"))
-            earlier = self.documents.versions(up_to=batch_id - 1).join(movie_ids, "movie_id", "left_semi")
-            terms = [
-                self.summary.read([batch_id - 1]),
-                self._contribution(_newest_per_movie(earlier), -1),
-                self._contribution(_newest_per_movie(earlier.unionByName(arrived)), +1),
-            ]
+        terms = batch.unionByName(self.summary.read([batch_id - 1])) if batch_id else batch
         sums = [F.sum(name).alias(name) for name in ("n", "total")]
-        self.summary.write(union_all(terms).groupBy("genre", "magnitude").agg(*sums).where("n > 0"), batch_id)
-
-    @staticmethod
-    def _contribution(documents: DataFrame, sign: int) -> DataFrame:
-        """Revenues are totalled per order of magnitude, so withdrawing a huge one cannot erase small ones."""
-        return documents.select(
-            F.explode("genres").alias("genre"),
-            F.floor(F.log10(F.abs("revenue"))).alias("magnitude"),
-            F.lit(sign).alias("n"),
-            (F.col("revenue") * sign).alias("total"),
-        )
+        self.summary.write(terms.groupBy("genre", "magnitude").agg(*sums).where("n > 0"), batch_id)
 
     def result(self) -> DataFrame:
         """``genre, n_movies, avg_revenue`` as of the last batch."""

@@ -11,31 +11,21 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from cinelake.sources import storage
-from cinelake.sources.landing import FILE_PREFIX, FILE_SUFFIX
 from cinelake.sources.tables import spread
 
 REPLAY_BATCHES = 3
 _MAX_FILES_PER_CORE = 4
 
+# By default Spark silently passes over a file that is dated a week before the newest one it has seen.
+_ANY_AGE = f"{365 * 1_000_000}d"
+
 
 def follow_folder(spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int) -> DataFrame:
-    """The rows of the Parquet files that appear in a folder or below it, as a stream."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    """The rows of the Parquet files that appear in a folder or below it, whatever their dates, as a stream."""
+    reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
     return reader.parquet(folder, recursiveFileLookup=True)
 
 
-def follow_landing(spark: SparkSession, landing_dir: str, files_per_batch: int) -> DataFrame:
-    """The movie files that appear in a landing folder, as a stream of ``file_name, file_text``.
-
-    Spark's file source passes over empty files, so unlike the batch job this cannot quarantine those.
-    """
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    files = reader.text(landing_dir, wholetext=True, pathGlobFilter=f"{FILE_PREFIX}*{FILE_SUFFIX}")
-    # The name comes percent-encoded, but with plus signs as they are, which a URL decoder reads as spaces.
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    return files.select(name.alias("file_name"), F.col("value").alias("file_text"))
-
-
 def replay(table: DataFrame, n_batches: int = REPLAY_BATCHES) -> DataFrame:
     """A stored table's rows, unchanged, as a stream of several batches: a backfill for a streaming job.
 

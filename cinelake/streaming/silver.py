@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.catalog import MOVIE_FIELDS
+from cinelake.operators.dedup import keep_last
 from cinelake.plans import cleaning
+from cinelake.streaming.journal import RECORDING
 from cinelake.streaming.runner import StreamingJob
 from cinelake.streaming.sinks import BatchTable, UpsertTable
 
@@ -15,26 +19,29 @@ class SilverUpdater(StreamingJob):
     """Upserts arriving files into ``movies`` and appends corrupt ones to ``quarantine``.
 
     It merges with the batch job's own rule, so the last file by name wins, not the last to arrive.
+    Rows are stored per file, so that a file which a journal records again takes back all it said before.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
-        self.movies = UpsertTable(spark, f"{output_dir}/movies", cleaning.latest_versions)
+        newest_per_file = partial(keep_last, keys=["file_name"], order=[RECORDING])
+        self.movies = UpsertTable(spark, f"{output_dir}/movies", newest_per_file)
         self.quarantine = BatchTable(spark, f"{output_dir}/quarantine")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
+        recording = F.col(RECORDING) if RECORDING in stream.columns else F.lit(0).cast("bigint")
         return cleaning.parse_files(stream, MOVIE_FIELDS).select(
-            *cleaning.quarantine_columns(), *map(cleaning.clean_field, MOVIE_FIELDS)
+            *cleaning.quarantine_columns(), *map(cleaning.clean_field, MOVIE_FIELDS), recording.alias(RECORDING)
         )
 
     def handle_batch(self, batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            self.movies.upsert(cleaning.movie_versions(batch.where(F.isnull("reason"))), batch_id)
+            self.movies.upsert(cleaning.movie_versions(batch, RECORDING), batch_id)
             self.quarantine.write(cleaning.corrupt_files(batch), batch_id)
         finally:
             batch.unpersist()
 
     def result(self) -> DataFrame:
         """The silver movies table, with the files that each row came from."""
-        return self.movies.read()
+        return cleaning.latest_versions(self.movies.read().drop(RECORDING))

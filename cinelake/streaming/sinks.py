@@ -8,12 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cinelake.sources import storage
 
-BATCHES_PER_SNAPSHOT = 50
+RUNS_PER_MERGE = 50
 
 _PARTITION = "batch_id="
 _WRITE_SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
@@ -26,21 +27,21 @@ class BatchTable:
     spark: SparkSession
     path: str
 
-    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Replace a batch's partition and return it as stored."""
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Replace a batch's partition."""
         rows.write.mode("overwrite").option(_WRITE_SUCCESS_MARKER, "true").parquet(self.location(batch_id))
-        return self.spark.read.schema(rows.schema).parquet(self.location(batch_id))
 
     def location(self, batch_id: int) -> str:
         return f"{self.path}/{_PARTITION}{batch_id}"
 
-    def finished_batches(self, up_to: int | None = None) -> list[int]:
+    def is_finished(self, batch_id: int) -> bool:
+        return storage.exists(self.spark, f"{self.location(batch_id)}/_SUCCESS")
+
+    def finished_batches(self) -> list[int]:
         """Ids of the completely written batches, ascending. Only the newest can be incomplete."""
         names = storage.list_names(self.spark, self.path)
         ids = sorted(int(name.removeprefix(_PARTITION)) for name in names if name.startswith(_PARTITION))
-        if ids and not storage.exists(self.spark, f"{self.location(ids[-1])}/_SUCCESS"):
-            ids.pop()
-        return [batch_id for batch_id in ids if up_to is None or batch_id <= up_to]
+        return ids if not ids or self.is_finished(ids[-1]) else ids[:-1]
 
     def read(self, batch_ids: Iterable[int] | None = None) -> DataFrame:
         """The rows of the given batches, by default of all finished ones."""
@@ -53,47 +54,48 @@ class BatchTable:
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """A table with one row per key, kept as a snapshot plus the batches since.
+    """A table with one row per key, kept as runs of batches that are merged when it is read.
 
-    ``merge`` reduces any rows of the table's schema to the winner of each key. It decides by the
-    rows' content and not by their arrival, so late and repeated rows cannot displace newer ones.
-    Partitions older than the newest snapshot are no longer read and can be expired.
+    ``merge`` reduces any rows of the table's schema to one per key, by their content and not by their
+    arrival, so late rows cannot displace newer ones. Every ``runs_per_merge`` runs of one length are
+    merged into a longer run. A row is thus rewritten only a logarithmic number of times, and a reader
+    opens few runs. Runs that have been merged are no longer read and can be expired.
     """
 
     spark: SparkSession
     path: str
     merge: Callable[[DataFrame], DataFrame]
-    batches_per_snapshot: int = BATCHES_PER_SNAPSHOT
-
-    @property
-    def _changes(self) -> BatchTable:
-        return BatchTable(self.spark, f"{self.path}/changes")
-
-    @property
-    def _snapshots(self) -> BatchTable:
-        return BatchTable(self.spark, f"{self.path}/snapshots")
-
-    def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Apply a batch, and return the batch's own winners as stored."""
-        winners = self._changes.write(self.merge(rows), batch_id)
-        if (batch_id + 1) % self.batches_per_snapshot == 0:
-            self._snapshots.write(self.merge(self._versions(batch_id, batch_id - 1)), batch_id)
-        return winners
-
-    def versions(self, up_to: int | None = None) -> DataFrame:
-        """The stored rows as of a batch, not yet merged, so that a caller can narrow them to its keys."""
-        return self._versions(up_to, up_to)
+    runs_per_merge: int = RUNS_PER_MERGE
+
+    def _runs(self, length: int) -> BatchTable:
+        """The runs of ``length`` batches, each under the id of its last."""
+        return BatchTable(self.spark, f"{self.path}/runs-of-{length}")
+
+    def _lengths_ending_at(self, batch_id: int) -> list[int]:
+        lengths = [1]
+        while (batch_id + 1) % (lengths[-1] * self.runs_per_merge) == 0:
+            lengths.append(lengths[-1] * self.runs_per_merge)
+        return lengths
+
+    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        self._runs(1).write(self.merge(rows), batch_id)
+        for shorter, longer in pairwise(self._lengths_ending_at(batch_id)):
+            parts = self._runs(shorter).read(range(batch_id, batch_id - longer, -shorter))
+            self._runs(longer).write(self.merge(parts), batch_id)
+
+    def versions(self) -> DataFrame:
+        """The rows of the fewest runs that cover all finished batches, not yet merged."""
+        last, locations = max(self._runs(1).finished_batches(), default=-1), []
+        while last >= 0:
+            length = max(length for length in self._lengths_ending_at(last) if self._runs(length).is_finished(last))
+            locations.append(self._runs(length).location(last))
+            last -= length
+        return _read_all(self.spark, locations, self.path)
 
     def read(self) -> DataFrame:
         """The current table."""
         return self.merge(self.versions())
 
-    def _versions(self, last_change: int | None, last_snapshot: int | None) -> DataFrame:
-        snapshot = self._snapshots.finished_batches(last_snapshot)[-1:]
-        changes = [i for i in self._changes.finished_batches(last_change) if i > max(snapshot, default=-1)]
-        locations = [*map(self._snapshots.location, snapshot), *map(self._changes.location, changes)]
-        return _read_all(self.spark, locations, self.path)
-
 
 def _read_all(spark: SparkSession, locations: list[str], table_path: str) -> DataFrame:
     if not locations:

@@ -1,23 +1,28 @@
 """Streaming jobs give the batch answer for any arrival order, and across a crash in the middle of a batch."""
 
+import os
 import random
+import time
 from datetime import timedelta
 from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameReader
 
 from cinelake.operators.dedup import keep_last
+from cinelake.plans.extraction import run_extraction
 from cinelake.queries import cleaning, streams
 from cinelake.sources.tables import INPUT_SCHEMAS, load
 from cinelake.streaming.extraction import OutcomeMonitor, ResponseLander
 from cinelake.streaming.gold import GenreCounter, GoldUpdater
-from cinelake.streaming.runner import follow_folder, follow_landing, replay
+from cinelake.streaming.journal import LandingJournal
+from cinelake.streaming.runner import follow_folder, replay
 from cinelake.streaming.silver import SilverUpdater
 from cinelake.streaming.sinks import BatchTable, UpsertTable
 from tests.catalogs import awkward_catalog
-from tests.support import NOON, arrow_table, as_text, assert_matches_sql, response, run_sql, table, tuples
+from tests.support import NOON, arrow_table, as_text, assert_matches_sql, listing, response, run_sql, table, tuples
 
 
 def deliver(folder, name, batches):
@@ -26,6 +31,17 @@ def deliver(folder, name, batches):
         pq.write_table(arrow_table(name, rows), folder / f"part-{len(list(folder.iterdir()))}.parquet")
 
 
+def backdate(path):
+    os.utime(path, (time.time() - timedelta(days=30).total_seconds(),) * 2)
+
+
+def follow_landing(job, folder):
+    journal = LandingJournal(job.spark, str(folder), f"{job.output_dir}/journal")
+    job.start(journal.follow(files_per_batch=10)).awaitTermination()
+    assert journal.record() == 0
+    return tuples(job.result(), "file_name", "title")
+
+
 def catch_up(job, folder, name):
     job.start(follow_folder(job.spark, str(folder), INPUT_SCHEMAS[name], files_per_batch=1)).awaitTermination()
     return job
@@ -75,12 +91,48 @@ def test_summaries_count_nothing_twice(spark, awkward_dir, tmp_path, job_type, s
 @pytest.mark.parametrize("job_type", [ResponseLander, OutcomeMonitor])
 def test_a_copy_is_recognised_after_batches_of_other_days(spark, tmp_path, job_type):
     first, second = (response(n, 1, {"title": "x"}, at=NOON + timedelta(days=400 * n)) for n in (0, 1))
-    job = job_type(spark, str(tmp_path))
-    for batch_id, rows in enumerate([[first], [], [second], [first, first]]):
-        job.handle_batch(job.prepare(table(spark, "detail_responses", rows)), batch_id)
+    deliver(tmp_path / "in", "detail_responses", [[first], [], [second], [first, first]])
+    job = catch_up(job_type(spark, str(tmp_path / "out")), tmp_path / "in", "detail_responses")
     assert [row.asDict().get("n_responses", 1) for row in job.result().collect()] == [1, 1]
 
 
+def test_a_file_dated_a_month_back_is_still_read(spark, tmp_path):
+    job = ResponseLander(spark, str(tmp_path / "out"))
+    deliver(tmp_path / "in", "detail_responses", [[response(1, 1, {"title": "x"})]])
+    catch_up(job, tmp_path / "in", "detail_responses")
+    deliver(tmp_path / "in", "detail_responses", [[response(2, 1, {"title": "x"})]])
+    backdate(tmp_path / "in" / "part-1.parquet")
+    assert tuples(catch_up(job, tmp_path / "in", "detail_responses").result(), "response_id") == [(1,), (2,)]
+
+
+@pytest.mark.parametrize("job_type", [ResponseLander, OutcomeMonitor, GenreCounter])
+def test_the_rows_that_a_batch_reads_do_not_grow_with_the_history(spark, configure, monkeypatch, tmp_path, job_type):
+    def mixed_days(batch_no):
+        body = {"title": "x", "revenue": 5, "genres": [{"name": "Drama"}]}
+        ids = range(20 * batch_no, 20 * batch_no + 20)
+        return [response(n, n, body, at=NOON + timedelta(days=n % 10)) for n in [0, *ids]]
+
+    def counting_read(reader, *paths):
+        rows_read[-1] += sum(pq.read_table(path.removeprefix("file:")).num_rows for path in paths)
+        return read(reader, *paths)
+
+    def counting_batch(batch, batch_id):
+        rows_read.append(0)
+        job_type.handle_batch(job, batch, batch_id)
+
+    configure({"spark.sql.shuffle.partitions": "1"})
+    job, read, rows_read = job_type(spark, str(tmp_path / "out")), DataFrameReader.parquet, []
+    deliver(tmp_path / "in", "detail_responses", map(mixed_days, range(30)))
+    with monkeypatch.context() as patch:
+        patch.setattr(DataFrameReader, "parquet", counting_read)
+        patch.setattr(job, "handle_batch", counting_batch)
+        query = job.start(follow_folder(spark, str(tmp_path / "in"), INPUT_SCHEMAS["detail_responses"], 1))
+        query.awaitTermination()
+    assert len(rows_read) == 30 and max(rows_read) <= 1
+    assert max(progress.stateOperators[0].numRowsUpdated for progress in query.recentProgress) <= 2 * 21
+    assert sum(row.asDict().get("n_movies", 1) for row in job.result().collect()) == 600
+
+
 def test_streamed_silver_equals_the_batch_job_in_every_column(spark, awkward_dir, tmp_path):
     job = run_with_a_crash(partial(SilverUpdater, spark, str(tmp_path / "out")), tmp_path / "in", "raw_movie_files")
     assert_final_state(job, cleaning.RAW_TO_SILVER_SQL, awkward_dir)
@@ -94,13 +146,28 @@ def test_silver_can_follow_the_landing_folder_itself(spark, tmp_path):
     def after(*names):
         for name in names:
             (tmp_path / "landing" / name).write_text(as_text({"id": 1, "title": name}), "utf-8")
-        job.start(follow_landing(spark, str(tmp_path / "landing"), files_per_batch=10)).awaitTermination()
-        return tuples(job.result(), "file_name", "title")
+        return follow_landing(job, tmp_path / "landing")
 
     assert after("movie_1 (2).json", "other.json") == [("movie_1 (2).json",) * 2]
     assert after("movie_1+%41é.json") == after("movie_0.json") == [("movie_1+%41é.json",) * 2]
 
 
+def test_old_empty_and_overwritten_landed_files_all_reach_silver(spark, tmp_path):
+    folder, job = tmp_path / "landing", SilverUpdater(spark, str(tmp_path / "out"))
+    folder.mkdir()
+    for movie_id in (1, 2):
+        (folder / f"movie_{movie_id}.json").write_text(as_text({"id": movie_id, "title": "Old"}))
+    assert follow_landing(job, folder) == [("movie_1.json", "Old"), ("movie_2.json", "Old")]
+
+    refetched = table(spark, "detail_responses", [response(1, 1, {"id": 1, "title": "New"})])
+    run_extraction(table(spark, "discover_listings", [listing(1, 1, 1.0)]), refetched, str(folder), force=True)
+    (folder / "movie_2.json").write_text("")
+    (folder / "movie_3.json").write_text(as_text({"id": 3, "title": "Backfilled"}))
+    backdate(folder / "movie_3.json")
+    assert follow_landing(job, folder) == [("movie_1.json", "New"), ("movie_3.json", "Backfilled")]
+    assert tuples(job.quarantine.read()) == [("movie_2.json", "invalid_json", "")]
+
+
 def test_gold_statistics_stay_frozen_when_the_catalog_changes_before_a_restart(spark, awkward_dir, tmp_path):
     catalogs = iter([load(spark, awkward_dir, "movies"), table(spark, "movies", [{"id": 1}])])
 
@@ -130,14 +197,17 @@ def test_a_replay_takes_several_batches(spark, awkward_dir, tmp_path):
     assert job.landed.finished_batches() == [0, 1, 2]
 
 
-def test_an_upsert_table_reads_only_its_newest_snapshot_and_later_batches(spark, tmp_path):
-    stored = UpsertTable(spark, str(tmp_path), partial(keep_last, keys=["k"], order=["v"]), batches_per_snapshot=2)
+def test_an_upsert_table_reads_only_its_longest_finished_runs(spark, tmp_path):
+    stored = UpsertTable(spark, str(tmp_path), partial(keep_last, keys=["k"], order=["v"]), runs_per_merge=2)
     batches = [[(1, 5), (2, 1)], [(1, 3)], [(2, 2)], [(3, 1)], [(3, 0), (4, 1)]]
     for batch_id in (0, 1, 1, 2, 3, 4):
         stored.upsert(spark.createDataFrame(batches[batch_id], "k int, v int"), batch_id)
+        if batch_id == 2:
+            assert tuples(stored.versions()) == [(1, 5), (2, 1), (2, 2)]
     assert tuples(stored.read()) == [(1, 5), (2, 2), (3, 1), (4, 1)]
     assert stored.versions().count() == 5
-    assert tuples(stored.versions(up_to=2)) == [(1, 5), (2, 1), (2, 2)]
+    (tmp_path / "runs-of-4" / "batch_id=3" / "_SUCCESS").unlink()
+    assert stored.versions().count() == 6
 
 
 def test_readers_skip_a_batch_that_is_still_being_written(spark, tmp_path):
