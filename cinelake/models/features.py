@@ -5,12 +5,12 @@ Votes and money are deliberately not among the numbers: they define the targets.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinelake.catalog import GENRES, KEYWORDS
+from cinelake.catalog import GENRES, KEYWORDS, Bridge
 from cinelake.functions.numeric import sql_number
 from cinelake.operators import tfidf
 from cinelake.operators.joins import union_all
@@ -44,13 +44,15 @@ def fit_scaling(movies: DataFrame, statistics: CatalogStatistics) -> list[str]:
     ]
 
 
-def movie_term_counts(movies: DataFrame, bridges: Mapping[str, DataFrame]) -> DataFrame:
-    """``id, term, tf`` of each movie's search text.
+def movie_term_counts(
+    movies: DataFrame, bridges: Mapping[str, DataFrame], named: Sequence[Bridge] = (GENRES, KEYWORDS)
+) -> DataFrame:
+    """``id, term, tf`` of each movie's search text: its overview, its tagline and its names in the ``named`` bridges.
 
     Word order plays no part, so the text's pieces are tokenised where they lie and never gathered.
     """
     own = spread(movies.select("id", F.concat_ws(" ", "overview", "tagline").alias("text")))
-    names = union_all(bridges[b.table].select("movie_id", F.col(b.name).alias("text")) for b in (GENRES, KEYWORDS))
+    names = union_all(bridges[b.table].select("movie_id", F.col(b.name).alias("text")) for b in named)
     return tfidf.count_terms(own.unionByName(of_known_movies(names, movies)))
 
 

@@ -9,7 +9,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinelake.models import estimators
+from cinelake.models import estimators, linear
 from cinelake.models.features import NUMERIC_FEATURES, SCALED_FEATURES, fit_scaling
 from cinelake.plans.statistics import measure_catalog
 from cinelake.sources.storage import checkpoint
@@ -17,7 +17,7 @@ from cinelake.sources.storage import checkpoint
 logger = logging.getLogger(__name__)
 
 _LOGISTIC_TOLERANCE = 1e-8
-_SVM_TOLERANCE = 1e-4
+_SVM_TOLERANCE = 1e-6
 
 
 @dataclass(frozen=True)
@@ -44,11 +44,10 @@ def _fit(movies: DataFrame, kind: str) -> LinearFit | None:
         return None
 
     if kind == "svm":
-        classifier = estimators.fit_svm(rows, label, sizes, _SVM_TOLERANCE)
+        model = estimators.fit_svm(rows, label, sizes, _SVM_TOLERANCE)
     else:
-        classifier = estimators.fit_logistic(rows, label, sizes, _LOGISTIC_TOLERANCE)
-    model, iterations = classifier.model, classifier.iterations
-    weights = model.coefficients.toArray().tolist()
+        model = estimators.fit_logistic(rows, label, sizes, _LOGISTIC_TOLERANCE)
+    weights, iterations = model.coefficients, model.iterations
 
     margin = (2 * label - 1) * sum((F.col(name) * w for name, w in zip(SCALED_FEATURES, weights)), model.intercept)
     loss = F.greatest(1 - margin, F.lit(0)) if kind == "svm" else F.log1p(F.exp(-margin))
@@ -58,9 +57,9 @@ def _fit(movies: DataFrame, kind: str) -> LinearFit | None:
         n_positive=sizes[1],
         weights=dict(zip(NUMERIC_FEATURES, weights)),
         intercept=model.intercept,
-        objective=sum(w * w for w in weights) / 2 + estimators.C * total_loss,
+        objective=sum(w * w for w in weights) / 2 + linear.C * total_loss,
         iterations=iterations,
-        converged=iterations < estimators.MAX_ITERATIONS,
+        converged=iterations < linear.MAX_ITERATIONS,
     )
     logger.info("The %s fit %s after %d iterations", kind, "converged" if fit.converged else "was stopped", iterations)
     return fit

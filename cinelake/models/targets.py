@@ -27,24 +27,29 @@ def with_genre_labels(movies: DataFrame, genres: DataFrame) -> DataFrame:
     return movies.join(names, "id", "left").withColumn("genres", label_list(F.col("genres")))
 
 
-def genre_classes(labelled: DataFrame) -> list[str]:
-    """The distinct labels in the ``genres`` column, in code point order."""
-    names = labelled.select(F.explode("genres").alias("genre")).distinct().orderBy("genre").take(MAX_CLASSES + 1)
-    if len(names) > MAX_CLASSES:
-        raise ValueError(f"more than {MAX_CLASSES} distinct genre names; clean them before using them as classes")
+def genre_classes(labelled: DataFrame, max_classes: int = MAX_CLASSES) -> list[str]:
+    """The distinct labels in the ``genres`` column, in code point order. More than ``max_classes`` are an error."""
+    names = labelled.select(F.explode("genres").alias("genre")).distinct().orderBy("genre").take(max_classes + 1)
+    if len(names) > max_classes:
+        raise ValueError(f"more than {max_classes} distinct genre names; clean them, or raise max_classes")
     return [row.genre for row in names]
 
 
+def label_vector(classes: Sequence[str]) -> Column:
+    """One 0 or 1 per class, for the ``genres`` column."""
+    ordered = F.lit(list(classes)).cast("array<string>")
+    return F.transform(ordered, lambda name: F.array_contains("genres", name).cast("int"))
+
+
 def multi_hot(labelled: DataFrame, classes: Sequence[str]) -> DataFrame:
     """``id``, one 0 or 1 per class in ``labels``, and their sum in ``n_labels``.
 
     The ordered classes travel with the vectors, also into Parquet, as the column's metadata.
     """
     ordered = F.lit(list(classes)).cast("array<string>")
-    labels = F.transform(ordered, lambda name: F.array_contains("genres", name).cast("int"))
     return labelled.select(
         "id",
-        labels.alias("labels", metadata={"classes": list(classes)}),
+        label_vector(classes).alias("labels", metadata={"classes": list(classes)}),
         F.size(F.array_intersect("genres", ordered)).alias("n_labels"),
     )
 

@@ -33,18 +33,6 @@ def fit_vocabulary(term_counts: DataFrame, n_documents: int) -> DataFrame:
     )
 
 
-def most_common_terms(documents: DataFrame, text: str, n_documents: int, size: int, min_df: int) -> dict[str, float]:
-    """The idf of the ``size`` terms that most documents have, commonest first. Each row is one document."""
-    common = (
-        documents.select(F.explode(F.array_distinct(terms(F.col(text)))).alias("term"))
-        .groupBy("term")
-        .agg(F.count(F.lit(1)).alias("df"))
-        .where(F.col("df") >= min_df)
-        .orderBy(F.desc("df"), "term")
-    )
-    return dict(common.select("term", _smoothed_idf(n_documents)).take(size))
-
-
 def weigh_terms(term_counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Add the vocabulary's columns and ``weight``: tf times idf, scaled to length 1 per document.
 

@@ -10,7 +10,7 @@ values at the same ranks, and one rank selection yields the caps and every later
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +28,7 @@ TIER_SHARES = (0, 0.2, 0.4, 0.6, 0.8, 1)
 PRIOR_VOTES_SHARE = 0.8
 
 # A value above this percentile of its column counts as high, as in "high engagement".
-HIGH_SHARE = 0.7
+HIGH_PERCENTILE = 70
 
 # The capped columns that each derived column is computed from.
 _SOURCES = {
@@ -51,6 +51,7 @@ class CatalogStatistics:
         high_marks: The value above which a capped column counts as high.
         prior_votes: How many votes the catalog's mean rating is worth in a weighted rating.
         mean_rating: The mean capped rating.
+        high_percentile: The percentile that the high marks are.
     """
 
     quartiles: dict[str, Quartiles]
@@ -58,6 +59,7 @@ class CatalogStatistics:
     high_marks: dict[str, float | None] = field(default_factory=dict)
     prior_votes: float | None = None
     mean_rating: float | None = None
+    high_percentile: float = HIGH_PERCENTILE
 
     def tier(self, name: str, amount: Column) -> Column:
         """The tier code, 0 to 4, of a budget or revenue."""
@@ -68,6 +70,19 @@ class CatalogStatistics:
         """1 where the named column, once capped, is above its high mark; else 0, also for null."""
         return exceeds(self.quartiles[name].cap(F.col(name)), self.high_marks[name])
 
+    def with_high_percentile(self, movies: DataFrame, percentile: float) -> CatalogStatistics:
+        """These statistics of ``movies``, with the high marks moved to another percentile of the capped values."""
+        if not 0 <= percentile <= 100:
+            raise ValueError(f"a percentile lies between 0 and 100, unlike {percentile}")
+        if percentile == self.high_percentile:
+            return self
+        names, share = list(self.high_marks), percentile / 100
+        capped = movies.select(*[self.quartiles[name].cap(F.col(name)).alias(name) for name in names])
+        selector = RankSelector.of_columns(capped, names)
+        found = selector.select({name: straddling_ranks(selector.n_values[name], share) for name in names})
+        marks = {name: interpolate(found[name].get, selector.n_values[name], share) for name in names}
+        return replace(self, high_marks=marks, high_percentile=percentile)
+
     def save(self, spark: SparkSession, folder: str) -> None:
         storage.write_json(spark, self.location(folder), asdict(self))
 
@@ -132,7 +147,7 @@ def measure_catalog(
         n, n_null = selector.n_values[name], selector.n_missing[name]
         shares = list(QUARTILE_SHARES)
         if name in marked:
-            shares.append(HIGH_SHARE)
+            shares.append(HIGH_PERCENTILE / 100)
         if rated and name == "vote_count":
             shares.append(PRIOR_VOTES_SHARE)
         ranks = {rank for share in shares for rank in straddling_ranks(n, share)}
@@ -153,7 +168,7 @@ def measure_catalog(
     return CatalogStatistics(
         quartiles={name: column.quartiles for name, column in columns.items()},
         tier_edges={name: [columns[name].zero_filled_percentile(share) for share in TIER_SHARES] for name in tiered},
-        high_marks={name: columns[name].capped_percentile(HIGH_SHARE) for name in marked},
+        high_marks={name: columns[name].capped_percentile(HIGH_PERCENTILE / 100) for name in marked},
         prior_votes=prior_votes,
         mean_rating=mean_rating,
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cinelake.catalog import GENRES, KEYWORDS
 from cinelake.functions.numeric import double
 from cinelake.models import features, targets
-from cinelake.models.dataset import FeatureSettings
+from cinelake.models.dataset import TrainingSettings
 from cinelake.operators import tfidf
 from cinelake.operators.sampling import draw_holdout
 from cinelake.plans.gold import select_gold
@@ -119,7 +119,7 @@ FEATURE_VECTORS_SQL = statement(
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeatable split that all classifiers use: exactly a fifth of the movies are 'test'."""
-    movies, settings = load(spark, data_dir, "movies"), FeatureSettings()
+    movies, settings = load(spark, data_dir, "movies"), TrainingSettings()
     holdout = draw_holdout(movies, "id", settings.test_share, settings.seed)
     return movies.select("id", holdout.split.alias("split"), F.lit(holdout.n_test).cast("bigint").alias("n_test"))
 

@@ -7,11 +7,12 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.models import engagement, genre, readable, revenue_tier
+from cinelake.catalog import GENRES
+from cinelake.models import engagement, features, genre, readable, revenue_tier, scoring
 from cinelake.models.dataset import TrainingSet, prepare_training_set, silver_examples
 from cinelake.operators.sampling import TEST
 from cinelake.plans.workflow import refresh_and_retrain
-from cinelake.queries.features import load_text_tables
+from cinelake.queries.features import load_text_tables, scaled_numeric_features
 from cinelake.sources.storage import checkpoint, scratch_folder
 from cinelake.sources.tables import load, scratch_tables, small_table
 
@@ -34,7 +35,9 @@ def engagement_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame
 
 def engagement_svm_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every movie's SVM margin, and the probability of high engagement that it is calibrated to."""
-    return engagement.calibrated_svm_probabilities(_training_set(spark, data_dir))
+    data = _training_set(spark, data_dir)
+    (svm,) = engagement.fit_models(data, (engagement.LINEAR_SVM,), calibrate=True).values()
+    return engagement.svm_probabilities(svm, data.rows)
 
 
 def score_new_movies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,10 +45,17 @@ def score_new_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     data, output = _training_set(spark, data_dir), scratch_tables(spark, "engagement")
     engagement.save_models(engagement.fit_models(data, (engagement.LOGISTIC_REGRESSION,)), data, output.path)
     files, known_movies = load(spark, data_dir, "raw_movie_files"), load(spark, data_dir, "movies")
-    scores = engagement.score_files(files, known_movies, output.path)
+    scores = scoring.score_new_files(files, known_movies, output.path)
     return output.write("new_movie_scores", scores.withColumnRenamed("score", "probability"))
 
 
+def score_with_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save all five classifiers, reload them, and store every landed movie's engagement, genres and revenue tier."""
+    output = scratch_tables(spark, "models")
+    scoring.save_all_models(_training_set(spark, data_dir), output.path)
+    return output.write("predictions", scoring.score_all(load(spark, data_dir, "raw_movie_files"), output.path))
+
+
 def engagement_logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients and odds ratios of engagement on standardised runtime, popularity and release year."""
     fit = readable.fit_numeric_logistic(load(spark, data_dir, "movies"))
@@ -82,6 +92,13 @@ def genre_fill_unclassified(spark: SparkSession, data_dir: str) -> DataFrame:
     return genre.suggest_genres(examples, scratch_folder(spark, "genre-suggestions"))
 
 
+def genre_model_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return how each term of the whole vocabulary, and each number, weighs for each genre."""
+    (movies, bridges), output = load_text_tables(spark, data_dir), scratch_tables(spark, "genre-coefficients")
+    vectors = features.sparse_vectors(movies, bridges, scaled_numeric_features(spark, data_dir), output)
+    return output.write("coefficients", genre.explain_genres(vectors, output.read("vocabulary"), bridges[GENRES.table]))
+
+
 def train_revenue_tier_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, evaluate and save the revenue tier forest; return every movie's actual and predicted tier."""
     data = _training_set(spark, data_dir)
@@ -95,6 +112,13 @@ def revenue_tier_classifier_report(spark: SparkSession, data_dir: str) -> DataFr
     return revenue_tier.with_weighted_scores(checkpoint(revenue_tier.held_out_confusion(predictions)))
 
 
+def revenue_tier_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return the forest's held-out precision, recall and F1 per tier, with macro and weighted averages."""
+    data = _training_set(spark, data_dir)
+    predictions = revenue_tier.predict(revenue_tier.fit_tier_forest(data), data.rows)
+    return scratch_tables(spark, "revenue-tiers").write("class_report", revenue_tier.tier_class_report(predictions))
+
+
 def catalog_refresh_and_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the backlog, rebuild the catalog and retrain every classifier; return each stage's key figures."""
     names = ("discover_listings", "detail_responses", "raw_movie_files", "language_names")

@@ -9,17 +9,13 @@ import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from cinelake.models import engagement, genre, readable, revenue_tier
-from cinelake.models.dataset import (
-    FeatureSettings,
-    gold_examples,
-    load_featurizer,
-    prepare_training_set,
-    silver_examples,
-)
-from cinelake.models.estimators import Classifier
+from cinelake.models import engagement, estimators, genre, linear, readable, revenue_tier, scoring
+from cinelake.models.dataset import TrainingSettings, gold_examples, prepare_training_set, silver_examples
+from cinelake.models.estimators import class_sizes, fit_logistic
+from cinelake.models.featurizer import Featurizer
 from cinelake.plans.gold import write_gold
 from cinelake.queries import cleaning, features, models
+from cinelake.queries.sql_parts import GENRE_MEMBERS, statement
 from cinelake.sources.tables import TableFolder, load
 from tests.support import files_table, pairwise_auc, run_sql, tuples
 
@@ -47,7 +43,7 @@ def data(examples):
 @pytest.fixture(scope="module")
 def awkward_data(spark, awkward_dir):
     examples = silver_examples(*features.load_text_tables(spark, awkward_dir))
-    return prepare_training_set(examples, FeatureSettings(min_df=1))
+    return prepare_training_set(examples)
 
 
 @pytest.fixture(scope="module")
@@ -56,19 +52,38 @@ def trained_engagement(data, tmp_path_factory):
     return model_dir, engagement.train_engagement(data, model_dir)
 
 
-def test_features_are_the_tfidf_weights_and_scaled_numbers_and_nothing_else(awkward_dir, awkward_data):
-    vocabulary = awkward_data.featurizer.stages[1].vocabulary
-    numbers = sql_frame(features.SCALED_NUMERIC_FEATURES_SQL, awkward_dir)
-    weights = sql_frame(features.TFIDF_WEIGHTS_SQL, awkward_dir).pivot(columns="term", values="weight")
-    assert sorted(vocabulary) == sorted(weights.columns)
-    expected = np.hstack([weights.reindex(numbers.index)[vocabulary].fillna(0), numbers])
-    found = [row.features.toArray() for row in awkward_data.rows.orderBy("id").collect()]
+@pytest.mark.parametrize(("folder", "training_set"), [("awkward_dir", "awkward_data"), ("catalog_dir", "data")])
+def test_features_are_the_tfidf_weights_of_all_terms_and_the_scaled_numbers(request, folder, training_set):
+    data_dir, data = request.getfixturevalue(folder), request.getfixturevalue(training_set)
+    positions = dict(data.featurizer.vocabulary.select("term", "position").collect())
+    numbers = sql_frame(features.SCALED_NUMERIC_FEATURES_SQL, data_dir)
+    weights = sql_frame(features.TFIDF_WEIGHTS_SQL, data_dir)
+    assert positions.keys() == set(weights.term)
+    expected = np.hstack([np.zeros((len(numbers), data.featurizer.text_width)), numbers])
+    np.add.at(expected, (numbers.index.get_indexer(weights.index), weights.term.map(positions)), weights.weight)
+    found = [row.features.toArray() for row in data.rows.orderBy("id").collect()]
     np.testing.assert_allclose(found, expected, atol=1e-12)
 
 
+def test_the_rarest_term_reaches_every_model(spark, data, trained_engagement):
+    model_dir, rarest = trained_engagement[0], data.featurizer.vocabulary.orderBy("df", F.desc("term")).first()
+    files = {"movie_1.json": {"id": 1, "overview": ""}, "movie_2.json": {"id": 2, "overview": rarest.term}}
+    without, with_term = scoring.score_new_files(files_table(spark, files), spark.range(0), model_dir).collect()
+    assert rarest.df == 1 and without.score != with_term.score
+    logistic, forest, svm = (engagement.load_model(spark, model_dir, name) for name in engagement.MODEL_NAMES)
+    assert len(logistic.coefficients) == len(svm.coefficients) == forest.model.numFeatures == data.featurizer.n_features
+
+
+def test_numbers_can_be_scaled_without_caps(spark, awkward_dir):
+    examples = silver_examples(*features.load_text_tables(spark, awkward_dir))
+    rows = prepare_training_set(examples, TrainingSettings(cap_numbers=False)).rows.orderBy("id").collect()
+    runtimes = examples.rows.orderBy("id").toPandas().runtime.fillna(0).to_numpy()
+    np.testing.assert_allclose([row.features[-3] for row in rows], (runtimes - runtimes.mean()) / runtimes.std())
+
+
 def test_gold_and_silver_give_the_same_training_set(spark, awkward_dir, awkward_data, tmp_path):
     write_gold(spark, awkward_dir, str(tmp_path), load(spark, awkward_dir, "language_names"))
-    from_gold = prepare_training_set(gold_examples(spark, str(tmp_path)), FeatureSettings(min_df=1))
+    from_gold = prepare_training_set(gold_examples(spark, str(tmp_path)))
     assert tuples(from_gold.rows.drop("features")) == tuples(awkward_data.rows.drop("features"))
     vectors = [[row.features.toArray() for row in d.rows.orderBy("id").collect()] for d in (from_gold, awkward_data)]
     np.testing.assert_allclose(*vectors, atol=1e-12)
@@ -76,7 +91,7 @@ def test_gold_and_silver_give_the_same_training_set(spark, awkward_dir, awkward_
 
 def test_scaling_can_be_fitted_on_the_training_movies_alone(spark, awkward_dir):
     examples = silver_examples(*features.load_text_tables(spark, awkward_dir))
-    train = prepare_training_set(examples, FeatureSettings(fit_on_train=True)).train
+    train = prepare_training_set(examples, TrainingSettings(fit_on_train=True)).train
     numbers = np.array([row.features.toArray()[-3:] for row in train.collect()])
     np.testing.assert_allclose([numbers.mean(axis=0), numbers.std(axis=0)], [[0] * 3, [1] * 3], atol=1e-9)
 
@@ -101,7 +116,7 @@ def test_engagement_models_rank_held_out_movies_and_report_their_true_metrics(ca
 @pytest.mark.parametrize("name", engagement.MODEL_NAMES)
 def test_a_reloaded_model_gives_the_same_scores(spark, examples, trained_engagement, name):
     model_dir, report = trained_engagement
-    vectors = load_featurizer(model_dir).transform(examples.rows).select("id", "features")
+    vectors = Featurizer.load(spark, model_dir).transform(examples.rows, examples.term_counts).select("id", "features")
     rescored = engagement.load_model(spark, model_dir, name).predict(vectors)
     original = report.predictions.where(F.col("model") == name)
     np.testing.assert_allclose(tuples(rescored, "id", "score"), tuples(original, "id", "score"), atol=1e-12)
@@ -110,7 +125,7 @@ def test_a_reloaded_model_gives_the_same_scores(spark, examples, trained_engagem
 def test_new_movies_are_ranked_well(spark, catalog_dir, trained_engagement):
     model_dir, report = trained_engagement
     known = load(spark, catalog_dir, "movies")
-    scores = engagement.score_files(load(spark, catalog_dir, "raw_movie_files"), known, model_dir).toPandas()
+    scores = scoring.score_new_files(load(spark, catalog_dir, "raw_movie_files"), known, model_dir).toPandas()
     landed = sql_frame(cleaning.RAW_TO_SILVER_SQL, catalog_dir)
     assert sorted(scores.id) == sorted(set(landed.index) - {row.id for row in known.select("id").collect()})
     assert pairwise_auc(landed.vote_count[scores.id] > report.threshold, scores.score) >= 0.7
@@ -121,16 +136,18 @@ def test_a_score_ignores_votes_and_unseen_terms_and_caps_the_numbers(spark, trai
         "movie_1.json": {"id": 1, "overview": "drama", "popularity": 1e6, "vote_count": 9e6, "runtime": "N/A"},
         "movie_2.json": {"id": 2, "overview": "Drama neverseenbefore", "popularity": "5000"},
     }
-    scored = engagement.score_files(files_table(spark, files), spark.range(0), trained_engagement[0]).collect()
+    scored = scoring.score_new_files(files_table(spark, files), spark.range(0), trained_engagement[0]).collect()
     assert len(scored) == 2 and scored[0].score == scored[1].score
 
 
-def test_svm_probabilities_follow_one_sigmoid_and_match_the_share_of_positives(data):
-    rows = engagement.calibrated_svm_probabilities(data).toPandas()
+def test_a_reloaded_svm_gives_probabilities_that_match_the_share_of_positives(spark, data, trained_engagement):
+    svm = engagement.load_model(spark, trained_engagement[0], engagement.LINEAR_SVM)
+    rows = engagement.svm_probabilities(svm, data.rows).toPandas()
     log_odds = np.log(rows.probability / (1 - rows.probability))
     slope, offset = np.polyfit(rows.margin, log_odds, 1)
     np.testing.assert_allclose(log_odds, slope * rows.margin + offset, atol=1e-8)
     tested = rows[rows.split == "test"]
+    assert [slope, offset] == pytest.approx(svm.sigmoid)
     assert slope > 0 and pairwise_auc(tested.label, tested.probability) >= 0.7
     assert tested.probability.mean() == pytest.approx(tested.label.mean(), abs=0.1)
 
@@ -147,13 +164,14 @@ def numeric_problem(request):
 PENALTY = np.diag([1.0, 1.0, 1.0, 0.0])
 
 
-def test_the_logistic_fit_reaches_the_minimum_that_newtons_method_finds(spark, numeric_problem):
+def test_the_logistic_fit_reaches_the_minimum_that_newtons_method_finds(spark, numeric_problem, monkeypatch):
+    monkeypatch.setattr(estimators, "MIN_ROWS_PER_SOLVER_TASK", 20)
     data_dir, x, y, c = numeric_problem
     best = np.zeros(4)
     for _ in range(30):
         miss = 1 / (1 + np.exp(y * (x @ best)))
         best -= np.linalg.solve(PENALTY + x.T * (c * miss * (1 - miss)) @ x, PENALTY @ best - x.T @ (c * y * miss))
-    fit = readable.fit_numeric_logistic(load(spark, data_dir, "movies"))
+    fit = readable.fit_numeric_logistic(load(spark, data_dir, "movies").repartition(3))
     assert fit.converged
     assert [*fit.weights.values(), fit.intercept] == pytest.approx(best, abs=1e-4)
 
@@ -184,9 +202,45 @@ def test_the_genre_classifier_is_accurate_and_survives_saving(spark, data, tmp_p
     assert tuples(genre.predict(reloaded, data)) == tuples(report.predictions)
 
 
-def test_genres_are_suggested_without_seeing_genre_names(spark, catalog_dir, tmp_path):
+def test_genres_fitted_in_shared_passes_equal_those_fitted_one_by_one(awkward_data):
+    data = replace(awkward_data, settings=TrainingSettings(logistic_tolerance=1e-9))
+    shared = genre.GenreClassifier.fit(data)
+    for name, coefficients, intercept in zip(shared.genres[:3], shared.coefficients, shared.intercepts):
+        label = F.array_contains("genres", name).cast("int")
+        alone = fit_logistic(data.train, label, class_sizes(data.train, label), tolerance=1e-10)
+        np.testing.assert_allclose([*coefficients, intercept], [*alone.coefficients, alone.intercept], atol=2e-3)
+    with pytest.raises(ValueError, match="max_classes"):
+        genre.GenreClassifier.fit(replace(awkward_data, settings=TrainingSettings(max_classes=1)))
+
+
+@pytest.mark.parametrize("n_blocks", [1, 2])
+def test_whole_vocabulary_coefficients_come_close_to_newtons_minimum(spark, awkward_dir, monkeypatch, n_blocks):
+    numbers = sql_frame(features.SCALED_NUMERIC_FEATURES_SQL, awkward_dir).rename(columns=lambda name: name[:-2])
+    terms = sql_frame(features.TFIDF_WEIGHTS_SQL, awkward_dir).pivot(columns="term", values="weight")
+    x = pd.concat({"term": terms, "number": numbers}, axis=1).fillna(0)
+    x["intercept", "intercept"] = 1.0
+    members = sql_frame(statement(GENRE_MEMBERS, "SELECT * FROM members"), awkward_dir).genre
+    monkeypatch.setattr(linear, "MAX_COEFFICIENTS", members.nunique() * -(-x.shape[1] // n_blocks))
+    found = models.genre_model_coefficients(spark, awkward_dir).toPandas()
+    assert len(found) == members.nunique() * x.shape[1]
+
+    matrix, penalty = x.to_numpy(), np.diag([1.0] * (x.shape[1] - 1) + [0.0])
+    for name, rows in found.groupby("genre"):
+        y = np.where(x.index.isin(members.index[members == name]), 1, -1)
+        c, best = len(y) / 2 / np.where(y > 0, (y > 0).sum(), (y < 0).sum()), np.zeros(x.shape[1])
+        for _ in range(30):
+            miss = 1 / (1 + np.exp(y * (matrix @ best)))
+            curvature = penalty + matrix.T * (c * miss * (1 - miss)) @ matrix
+            best -= np.linalg.solve(curvature, penalty @ best - matrix.T @ (c * y * miss))
+        fitted = rows.set_index(["kind", "feature"]).coefficient[x.columns].to_numpy()
+        reached, least = (w @ penalty @ w / 2 + c @ np.logaddexp(0, -y * (matrix @ w)) for w in (fitted, best))
+        assert set(rows.n_positive) == {(y > 0).sum()} and list(rows.objective.unique()) == pytest.approx([reached])
+        assert reached <= 1.002 * least
+
+
+def test_genres_are_suggested_without_seeing_genre_names(spark, catalog_dir, examples, tmp_path):
     blind = silver_examples(*features.load_text_tables(spark, catalog_dir), genres_in_text=False)
-    assert blind.rows.where(F.col("search_text").contains("Drama")).isEmpty()
+    assert [each.term_counts.where("term = 'drama'").isEmpty() for each in (blind, examples)] == [True, False]
     predictions = genre.suggest_genres(blind, str(tmp_path)).toPandas()
     unclassified = predictions.genres.map(len) == 0
     assert ((predictions.split == "unclassified") == unclassified).all()
@@ -203,10 +257,22 @@ def test_the_tier_forest_beats_chance_and_survives_saving(spark, data, tmp_path)
     assert len(summary) == 25 and set(summary.n_test) == {summary.n_movies.sum()} == {len(tested)}
     assert list(summary.accuracy.unique()) == pytest.approx([(tested.tier == tested.predicted_tier).mean()])
     assert summary.accuracy[0] >= 0.22
-    forest = Classifier.load(spark, f"{tmp_path}/forest")
-    assert (forest.model.stages[-1].getNumTrees, forest.model.stages[-1].getMaxDepth()) == (200, 10)
+    forest = revenue_tier.load_tier_forest(spark, str(tmp_path))
+    assert (forest.model.getNumTrees, forest.model.getMaxDepth()) == (200, 10)
     assert tuples(revenue_tier.predict(forest, data.rows)) == tuples(report.predictions)
 
+    by_label = revenue_tier.tier_class_report(report.predictions).toPandas().set_index("label").sort_index()
+    cells = pd.crosstab(tested.tier, tested.predicted_tier).to_numpy()
+    counts = np.column_stack([list(report.tier_sizes.values()), cells.sum(axis=1), cells.sum(axis=0), np.diag(cells)])
+    np.testing.assert_array_equal(by_label.iloc[:, :4], [*counts, counts.sum(axis=0), counts.sum(axis=0)])
+    f1 = 2 * counts[:, 3] / (counts[:, 1] + counts[:, 2])
+    np.testing.assert_allclose(by_label.f1, [*f1, f1.mean(), np.average(f1, weights=counts[:, 1])])
+
+
+def test_the_tier_forest_gains_from_a_larger_catalog(spark, data_root):
+    report = models.revenue_tier_class_report(spark, str(data_root / "sf0.1")).collect()
+    assert len(report) == 7 and report[0].accuracy >= 0.27
+
 
 def test_a_genre_that_is_constant_in_training_is_predicted_as_that_constant(awkward_data):
     genres = F.when(F.col("split") == "train", F.lit(["Always"])).otherwise(F.lit(["Never"]))
@@ -217,7 +283,7 @@ def test_a_genre_that_is_constant_in_training_is_predicted_as_that_constant(awkw
 
 def test_fresh_models_can_score_in_a_session_that_has_used_an_observation(spark, awkward_data):
     spark.range(1).observe(Observation(), F.count("id")).collect()
-    fitted = engagement.fit_models(awkward_data)
+    fitted = engagement.fit_models(replace(awkward_data, settings=TrainingSettings(svm_tolerance=1e-3)))
     assert engagement.predict(fitted, awkward_data.rows).where("NOT isnan(score)").count() == 3 * 63
 
 
@@ -235,6 +301,9 @@ def test_fresh_models_can_score_in_a_session_that_has_used_an_observation(spark,
         (models.genre_fill_unclassified, 1),
         (models.train_revenue_tier_classifier, 1),
         (models.revenue_tier_classifier_report, 25),
+        (models.revenue_tier_class_report, 7),
+        (models.genre_model_coefficients, 0),
+        (models.score_with_saved_models, 1),
     ],
     ids=lambda value: getattr(value, "__name__", value),
 )
