@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,8 @@ from cinelake.catalog import COMPANIES, GENRES, Bridge
 from cinelake.plans import serving
 from cinelake.plans.gold import GOLD_TABLE
 from cinelake.plans.nesting import embed_lists
-from cinelake.sources.storage import require_separate
+from cinelake.session import run_together
+from cinelake.sources import storage
 from cinelake.sources.tables import TableFolder, load_bridges
 
 logger = logging.getLogger(__name__)
@@ -20,8 +22,9 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class LoadReport:
-    """What a load wrote. The DataFrames read the stored documents and answers."""
+    """What a load wrote. The DataFrames read the stored documents, of earlier loads too, and the answers."""
 
+    load_no: int
     documents_written: dict[str, int]
     documents: DataFrame
     answers: dict[str, DataFrame]
@@ -44,21 +47,41 @@ def answer_questions(documents: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def run_load(spark: SparkSession, gold_dir: str, document_dir: str, file_format: str = "parquet") -> LoadReport:
-    """Replace the ``movies`` collection and one collection per bridge, then answer the serving questions.
+def run_load(
+    spark: SparkSession, gold_dir: str, document_dir: str, file_format: str = "parquet", drop: bool = True
+) -> LoadReport:
+    """Write the ``movies`` collection and one collection per bridge, then answer the serving questions.
+
+    With ``drop`` the collections are replaced. Without it the documents are added to the stored ones, which stay
+    as they are, so a movie can have one document per load; ``load_no`` tells them apart. A load that stopped
+    halfway can be run again, and then adds only to the collections that it had not reached.
 
     Nested Parquet lets each question read only its own fields. Use ``"json"`` for JSON lines that
     a document database can import. The answers are stored under ``answers``.
     """
-    require_separate(spark, gold_dir, document_dir)
-    bridges = load_bridges(spark, gold_dir)
-    embedded = embed_lists(TableFolder(spark, gold_dir).read(GOLD_TABLE), bridges)
-    store = TableFolder(spark, document_dir, file_format)
-    documents_written = store.write_all({"movies": embedded, **bridges})
-    logger.info("Loaded into %s: %s", document_dir, documents_written)
-
-    documents = store.read("movies", embedded.schema)
+    storage.require_separate(spark, gold_dir, document_dir)
+    store, ledger = TableFolder(spark, document_dir, file_format), f"{document_dir}/loads.json"
+    earlier_loads = [] if drop or not storage.exists(spark, ledger) else storage.read_json(spark, ledger)
+    load_no = len(earlier_loads) + 1
+    movies, bridges = TableFolder(spark, gold_dir).read(GOLD_TABLE), load_bridges(spark, gold_dir)
+    collections = {"movies": embed_lists(movies, bridges), **bridges}
+    collections = {name: rows.withColumn("load_no", F.lit(load_no)) for name, rows in collections.items()}
+
+    def write_counting(name: str) -> int:
+        rows = collections[name]
+        if drop or not storage.exists(spark, store.location(name)):
+            store.write(name, rows)
+        elif store.read(name, rows.schema).where(F.col("load_no") == load_no).isEmpty():
+            store.append(name, rows)
+        return bridges.get(name, movies).count()
+
+    counts = run_together(spark, [partial(write_counting, name) for name in collections])
+    documents_written = dict(zip(collections, counts))
+    storage.write_json(spark, ledger, [*earlier_loads, documents_written])
+    logger.info("Load %d into %s: %s", load_no, document_dir, documents_written)
+
+    documents = store.read("movies", collections["movies"].schema)
     answers, answer_folder = answer_questions(documents), store.subfolder("answers")
     answer_folder.write_all(answers)
     stored_answers = {name: answer_folder.read(name, answer.schema) for name, answer in answers.items()}
-    return LoadReport(documents_written, documents, stored_answers)
+    return LoadReport(load_no, documents_written, documents, stored_answers)

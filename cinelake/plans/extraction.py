@@ -14,22 +14,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.operators.dedup import keep_first, keep_last
-from cinelake.operators.joins import prefilter
-from cinelake.operators.ranking import top_rows
+from cinelake.operators.joins import broadcast_if_small, prefilter
+from cinelake.operators.ranking import number_rows, top_rows
 from cinelake.plans.responses import FETCH_ORDER, usable_responses
 from cinelake.sources import landing, storage
-from cinelake.sources.tables import spread
+from cinelake.sources.tables import TableFolder, spread
 
 logger = logging.getLogger(__name__)
 
 DEFAULT_TARGET = 2000
 MIN_VOTES = 50
+SORT_BY = "popularity.desc"
 MANIFEST_NAME = "_movie_ids.json"
+MANIFEST_TABLE = "manifest"
+
+# Up to this many candidates are ranked in one task and listed in a JSON manifest. More are ranked across the
+# cluster, and their manifest is a table.
+MAX_SMALL_TARGET = 100_000
 
 
 @dataclass(frozen=True)
 class ExtractionReport:
-    """``outcomes`` has a row per candidate movie: ``movie_id, file_name, n_listed, outcome, response_id``."""
+    """``outcomes`` has a row per candidate movie: ``movie_id, file_name, n_listed, rank_no, outcome, response_id``."""
 
     outcomes: DataFrame
     n_saved: int
@@ -43,15 +49,23 @@ def eligible_listings(listings: DataFrame, min_votes: int = MIN_VOTES) -> DataFr
 
 
 def top_listings(
-    listings: DataFrame, target: int = DEFAULT_TARGET, min_votes: int = MIN_VOTES, rank_by: str = "popularity"
+    listings: DataFrame, target: int | None = DEFAULT_TARGET, min_votes: int = MIN_VOTES, sort_by: str = SORT_BY
 ) -> DataFrame:
-    """The ``target`` distinct eligible listings with the highest ``rank_by``, with ``rank_no`` from 1.
+    """The first ``target`` distinct eligible listings, or all, with ``rank_no`` from 1.
+
+    ``sort_by`` is a column followed by ``.desc`` or ``.asc``. Nulls come last, and the lower ``listing_id`` wins a tie.
 
-    Repeated rows are normally rare, so the answer is among the top ``2 * target`` rows, which
+    Repeated rows are normally rare, so a small answer is among the top ``2 * target`` rows, which
     takes no shuffle to find. Only if copies crowd those rows is the whole log deduplicated.
     """
-    order = [F.desc_nulls_last(rank_by), "listing_id"]
-    eligible = eligible_listings(listings, min_votes).select("listing_id", "movie_id", rank_by)
+    column, _, direction = sort_by.rpartition(".")
+    if column not in listings.columns or direction not in ("asc", "desc"):
+        raise ValueError(f"sort_by must be a column of the listings followed by .asc or .desc, unlike {sort_by!r}")
+    order = [F.desc_nulls_last(column) if direction == "desc" else F.asc_nulls_last(column), "listing_id"]
+    eligible = eligible_listings(listings, min_votes).select(*dict.fromkeys(["listing_id", "movie_id", column]))
+    if target is None or target > MAX_SMALL_TARGET:
+        ranked = number_rows(eligible.distinct(), order, "rank_no").select("rank_no", *eligible.columns)
+        return ranked if target is None else ranked.where(F.col("rank_no") <= target)
     head = storage.checkpoint(eligible.orderBy(*order).limit(2 * target))
     n_rows, n_listings = head.agg(F.count(F.lit(1)), F.count_distinct("listing_id")).first()
     head_suffices = n_listings >= target or n_rows < 2 * target
@@ -95,40 +109,42 @@ def run_extraction(
     target: int | None = DEFAULT_TARGET,
     force: bool = False,
     archive: DataFrame | None = None,
-    require_id: bool = False,
+    min_votes: int = MIN_VOTES,
+    sort_by: str = SORT_BY,
 ) -> ExtractionReport:
     """Land one ``movie_<id>.json`` per candidate movie that has a usable response.
 
     Files appear whole or not at all, so after a stop a rerun lands only what is still missing.
+    A document without an ``id`` key is never landed, since the cleaning job would refuse it.
 
     Args:
         listings: The crawler's log of ranking entries.
         responses: The crawler's log of detail requests.
         landing_dir: The folder to land files in.
-        target: How many of the most popular listings to take; their ids are written as the manifest.
-            With None every eligible movie is a candidate, and there is no ranking to record.
+        target: How many listings to take, or None for all. Their ids are written, in order, as the manifest.
         force: Land the newest response over a movie's file, instead of skipping landed movies and
             landing the earliest response of the others.
         archive: Files that count as landed although they are no longer in the folder.
-        require_id: Pass over documents without an ``id`` key, which the cleaning job would refuse.
+        min_votes: The fewest votes that a listing needs.
+        sort_by: The order of the listings, as in :func:`top_listings`.
     """
     spark = listings.sparkSession
-    if target is None:
-        chosen = eligible_listings(listings)
+    chosen = top_listings(listings, target, min_votes, sort_by)
+    if target is None or target > MAX_SMALL_TARGET:
+        TableFolder(spark, landing_dir).write(MANIFEST_TABLE, chosen)
     else:
-        chosen = top_listings(listings, target)
         manifest = [row.movie_id for row in chosen.orderBy("rank_no").collect()]
         storage.write_json(spark, f"{landing_dir}/{MANIFEST_NAME}", manifest)
     candidates = (
         chosen.groupBy("movie_id")
-        .agg(F.count_distinct("listing_id").alias("n_listed"))
+        .agg(F.count(F.lit(1)).alias("n_listed"), F.min("rank_no").cast("bigint").alias("rank_no"))
         .withColumn("file_name", landing.movie_file_name(F.col("movie_id")))
     )
     checked = storage.checkpoint(
         candidates.withColumn("is_landed", F.lit(False)) if force else _flag_landed(candidates, landing_dir, archive)
     )
     worth_parsing = prefilter(spread(responses), checked.where("NOT is_landed"), "movie_id")
-    fetched = choose_responses(worth_parsing, newest=force, require_id=require_id)
+    fetched = choose_responses(worth_parsing, newest=force, require_id=True)
     is_saved = ~F.col("is_landed") & F.isnotnull("response_id")
     # Decided before the first file is written, since landing changes what the folder holds.
     decided = storage.checkpoint(
@@ -136,6 +152,7 @@ def run_extraction(
             "movie_id",
             "file_name",
             "n_listed",
+            "rank_no",
             F.when(F.col("is_landed"), "skipped").when(is_saved, "saved").otherwise("failed").alias("outcome"),
             F.when(is_saved, F.col("response_id")).alias("response_id"),
             F.when(is_saved, F.col("body_text")).alias("file_text"),
@@ -159,18 +176,19 @@ def refresh_archive(listings: DataFrame, responses: DataFrame, archive: DataFram
     """The archive after a forced extraction of every eligible movie, which needs no loose files.
 
     Adds ``action`` ('replaced', 'added' or 'kept') and the landed ``response_id``. A movie without
-    a usable response keeps its file.
+    a usable response keeps its file. While the fresh names fit a broadcast, kept texts are not shuffled.
     """
-    fresh = (
-        choose_responses(spread(responses), newest=True)
-        .join(eligible_listings(listings).select("movie_id").distinct(), "movie_id", "left_semi")
-        .withColumn("file_name", landing.movie_file_name(F.col("movie_id")))
-    )
-    action = F.when(F.isnull("response_id"), "kept").when(F.isnull("file_text"), "added").otherwise("replaced")
-    return archive.join(fresh, "file_name", "full").select(
-        "file_name",
-        F.coalesce("fetched_at", "modified_at").alias("modified_at"),
-        F.coalesce("body_text", "file_text").alias("file_text"),
-        action.alias("action"),
+    wanted = storage.checkpoint(eligible_listings(listings).select("movie_id").distinct())
+    newest = choose_responses(spread(prefilter(responses, wanted, "movie_id")), newest=True)
+    fresh = newest.join(wanted, "movie_id", "left_semi").select(
+        landing.movie_file_name(F.col("movie_id")).alias("file_name"),
+        F.col("fetched_at").alias("modified_at"),
+        F.col("body_text").alias("file_text"),
         "response_id",
     )
+    fresh = storage.stage(fresh, "fresh-files")
+    names = broadcast_if_small(fresh.select("file_name"))
+    replaced = archive.select("file_name", F.lit("replaced").alias("action")).join(names, "file_name", "left_semi")
+    landed = fresh.join(broadcast_if_small(storage.checkpoint(replaced)), "file_name", "left")
+    kept = archive.join(names, "file_name", "left_anti").withColumn("action", F.lit("kept"))
+    return kept.unionByName(landed.fillna("added", ["action"]), allowMissingColumns=True)

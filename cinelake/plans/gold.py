@@ -20,10 +20,10 @@ from cinelake.catalog import (
 )
 from cinelake.functions import numeric
 from cinelake.functions.text import collapse_white_space
-from cinelake.operators.outliers import capping_report
+from cinelake.operators.outliers import FENCE_FACTOR, capping_report
 from cinelake.operators.profile import profile_tables, sketch_tables
 from cinelake.plans.nesting import embed_lists
-from cinelake.plans.statistics import CatalogStatistics, measure_catalog
+from cinelake.plans.statistics import HIGH_PERCENTILE, CatalogStatistics, measure_catalog
 from cinelake.sources.storage import require_separate
 from cinelake.sources.tables import TableFolder, load_bridges, small_table, spread
 
@@ -150,12 +150,14 @@ class GoldReport:
     volumes: DataFrame
 
 
-def write_gold(spark: SparkSession, silver_dir: str, gold_dir: str, language_names: DataFrame) -> dict[str, int]:
+def write_gold(
+    spark: SparkSession, silver_dir: str, gold_dir: str, language_names: DataFrame, cap_factor: float = FENCE_FACTOR
+) -> dict[str, int]:
     """Replace the seven gold tables and the statistics behind them; return the rows per table."""
     require_separate(spark, silver_dir, gold_dir)
     bridges = TableFolder(spark, silver_dir).read_all(SILVER_TABLES)
     movies = bridges.pop("movies")
-    statistics = measure_catalog(movies, high_marks=["vote_count"])
+    statistics = measure_catalog(movies, high_marks=["vote_count"], fence_factor=cap_factor)
     for name, edges in statistics.tier_edges.items():
         if len(set(edges)) < len(edges):
             logger.info("Some %s tier edges coincide, so the tiers are uneven: %s", name, edges)
@@ -166,14 +168,19 @@ def write_gold(spark: SparkSession, silver_dir: str, gold_dir: str, language_nam
 
 
 def run_gold(
-    spark: SparkSession, silver_dir: str, gold_dir: str, language_names: DataFrame, estimate_volumes: bool = False
+    spark: SparkSession,
+    silver_dir: str,
+    gold_dir: str,
+    language_names: DataFrame,
+    estimate_volumes: bool = False,
+    cap_factor: float = FENCE_FACTOR,
 ) -> GoldReport:
     """Enrich a silver folder into a gold folder, with capping and volume reports under ``reports``.
 
-    Exact distinct counts shuffle every cell of every table, which is more work than the enrichment
-    itself. ``estimate_volumes`` replaces them with sketches.
+    Numbers are capped ``cap_factor`` interquartile ranges beyond their quartiles. Exact distinct counts
+    shuffle up to 32 bytes per distinct cell; ``estimate_volumes`` replaces them with sketches.
     """
-    rows_written = write_gold(spark, silver_dir, gold_dir, language_names)
+    rows_written = write_gold(spark, silver_dir, gold_dir, language_names, cap_factor)
     gold = TableFolder(spark, gold_dir)
     reports = gold.subfolder("reports")
     profile = sketch_tables if estimate_volumes else profile_tables
@@ -183,3 +190,11 @@ def run_gold(
     reports.write_all({"capping": capping, "volumes": volumes})
     logger.info("Enriched into %s: %s, caps %s", gold_dir, rows_written, {n: q.caps for n, q in quartiles.items()})
     return GoldReport(rows_written, reports.read("capping", capping.schema), reports.read("volumes", volumes.schema))
+
+
+def engagement_labels(spark: SparkSession, gold_dir: str, percentile: float = HIGH_PERCENTILE) -> DataFrame:
+    """``id, threshold, high_engagement``: whether a gold movie's vote count is above the catalog's ``percentile``."""
+    movies = TableFolder(spark, gold_dir).read(GOLD_TABLE)
+    statistics = CatalogStatistics.load(spark, gold_dir).with_high_percentile(movies, percentile)
+    threshold = numeric.double(statistics.high_marks["vote_count"])
+    return movies.select("id", threshold.alias("threshold"), statistics.is_high("vote_count").alias("high_engagement"))

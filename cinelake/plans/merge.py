@@ -44,10 +44,14 @@ def upsert_movies(stored: DataFrame, documents: DataFrame) -> DataFrame:
     return merged.drop(*cleaning.LINEAGE_COLUMNS)
 
 
-def with_upsert_action(merged: DataFrame, stored: DataFrame, documents: DataFrame) -> DataFrame:
-    """Add ``action``, which says if :func:`upsert_movies` has 'inserted', 'updated' or 'kept' a movie."""
+def upsert_actions(stored: DataFrame, documents: DataFrame) -> DataFrame:
+    """``id, action`` of the movies that :func:`upsert_movies` has 'inserted' or 'updated'."""
     stored_ids = stored.select("id", F.lit("updated").alias("action"))
-    actions = documents.select("id").dropna().distinct().join(stored_ids, "id", "left").fillna("inserted", ["action"])
+    return documents.select("id").dropna().distinct().join(stored_ids, "id", "left").fillna("inserted", ["action"])
+
+
+def with_action(merged: DataFrame, actions: DataFrame) -> DataFrame:
+    """Add each movie's ``action`` from :func:`upsert_actions`, or 'kept'."""
     return merged.join(actions, "id", "left").fillna("kept", ["action"])
 
 
@@ -98,16 +102,20 @@ def revenue_tier_changes(stored: DataFrame, documents: DataFrame) -> DataFrame:
 
 
 def run_merge(files: DataFrame, silver_dir: str, merged_dir: str) -> dict[str, int]:
-    """Write the silver catalog plus a table of new files to ``merged_dir``; return the rows per table."""
+    """Write the silver catalog plus a table of new files to ``merged_dir``; return the rows per table.
+
+    Beside the silver tables lie ``quarantine``, and ``actions`` with the movies that were inserted or updated.
+    """
     spark = files.sparkSession
     storage.require_separate(spark, silver_dir, merged_dir)
-    delivery = accept_delivery(files)
+    delivery, stored = accept_delivery(files, allow_empty=True), load(spark, silver_dir, "movies")
     merges = [partial(merge_bridge, load(spark, silver_dir, b.table), delivery.documents, b) for b in BRIDGES]
     counts = TableFolder(spark, merged_dir).write_all(
         {
-            "movies": upsert_movies(load(spark, silver_dir, "movies"), delivery.documents),
+            "movies": upsert_movies(stored, delivery.documents),
             **{bridge.table: rows for bridge, rows in zip(BRIDGES, run_together(spark, merges))},
             "quarantine": delivery.corrupt_files,
+            "actions": upsert_actions(stored, delivery.documents),
         }
     )
     logger.info("Merged %d documents into %s: %s", delivery.n_documents, merged_dir, counts)

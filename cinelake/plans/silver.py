@@ -41,11 +41,11 @@ class SilverReport:
     rows_written: dict[str, int]
 
 
-def accept_delivery(files: DataFrame) -> Delivery:
+def accept_delivery(files: DataFrame, allow_empty: bool = False) -> Delivery:
     """Parse and clean a table of files into shared scratch space, then check it.
 
     Raises:
-        FileNotFoundError: If no file is named ``movie_*.json``.
+        FileNotFoundError: If no file is named ``movie_*.json``, unless ``allow_empty``.
         MissingFieldsError: If a document lacks a required key.
     """
     lacks_key = F.isnotnull("doc") & F.expr(" OR ".join(f"doc.{key} IS NULL" for key in REQUIRED_KEYS))
@@ -59,7 +59,7 @@ def accept_delivery(files: DataFrame) -> Delivery:
         "count_if(lacks_key) AS n_offenders",
         *[f"count({field}) AS {field}" for field in SCALAR_FIELDS],
     ).first()
-    if found.n_files == 0:
+    if found.n_files == 0 and not allow_empty:
         raise FileNotFoundError(f"no file is named {landing.FILE_PREFIX}*{landing.FILE_SUFFIX}")
     if found.n_offenders:
         quality.fail_on_offenders(staged.where("lacks_key").select(F.col("file_name").alias("record")))
@@ -81,7 +81,7 @@ def _absent_fields(files: DataFrame, valueless: list[str]) -> list[str]:
     return [field for field in valueless if field not in keys]
 
 
-def build_silver(files: DataFrame, silver_dir: str) -> SilverReport:
+def build_silver(files: DataFrame, silver_dir: str, allow_empty: bool = False) -> SilverReport:
     """Replace the tables of a silver folder with the cleaned content of a table of files.
 
     Corrupt files go to the table ``quarantine``. Nothing in the folder changes unless the files
@@ -90,7 +90,7 @@ def build_silver(files: DataFrame, silver_dir: str) -> SilverReport:
     """
     spark = files.sparkSession
     silver = TableFolder(spark, silver_dir)
-    delivery = accept_delivery(files)
+    delivery = accept_delivery(files, allow_empty)
 
     def write_movies() -> dict[str, int]:
         movies = cleaning.silver_movies(delivery.documents)

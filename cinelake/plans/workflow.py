@@ -8,20 +8,28 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 from functools import cache
 from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cinelake.models.dataset import FeatureSettings, TrainingSet, gold_examples, prepare_training_set
+from cinelake.models import scoring
+from cinelake.models.dataset import TrainingSet, TrainingSettings, gold_examples, prepare_training_set
 from cinelake.models.engagement import train_engagement
 from cinelake.models.genre import train_genres
 from cinelake.models.revenue_tier import train_revenue_tiers
+from cinelake.operators.outliers import FENCE_FACTOR
+from cinelake.plans import cleaning
 from cinelake.plans.documents import run_load
-from cinelake.plans.extraction import run_extraction
-from cinelake.plans.gold import run_gold
+from cinelake.plans.extraction import DEFAULT_TARGET, MIN_VOTES, SORT_BY, ExtractionReport, run_extraction
+from cinelake.plans.gold import GOLD_TABLE, engagement_labels, run_gold
+from cinelake.plans.merge import run_merge
 from cinelake.plans.silver import build_silver
+from cinelake.plans.statistics import HIGH_PERCENTILE
 from cinelake.sources import landing, storage
+from cinelake.sources.tables import TableFolder
 
 logger = logging.getLogger(__name__)
 
@@ -53,35 +61,45 @@ def run_stages(
     return finished
 
 
-def _catalog_stages(read_files: Callable[[], DataFrame], language_names: DataFrame, workspace: str) -> dict[str, Stage]:
-    spark = language_names.sparkSession
-    silver_dir, gold_dir = f"{workspace}/silver", f"{workspace}/gold"
+def _extraction_figures(report: ExtractionReport) -> Figures:
+    return {"saved": report.n_saved, "skipped": report.n_skipped, "failed": report.n_failed}
+
+
+def _serving_stages(language_names: DataFrame, workspace: str) -> dict[str, Stage]:
+    spark, gold_dir = language_names.sparkSession, f"{workspace}/gold"
     return {
-        "silver": lambda: build_silver(read_files(), silver_dir).rows_written,
-        "gold": lambda: run_gold(spark, silver_dir, gold_dir, language_names).rows_written,
+        "gold": lambda: run_gold(spark, f"{workspace}/silver", gold_dir, language_names).rows_written,
         "documents": lambda: run_load(spark, gold_dir, f"{workspace}/documents").documents_written,
     }
 
 
-def _model_stages(spark: SparkSession, workspace: str, settings: FeatureSettings) -> dict[str, Stage]:
+def _catalog_stages(read_files: Callable[[], DataFrame], language_names: DataFrame, workspace: str) -> dict[str, Stage]:
+    return {
+        "silver": lambda: build_silver(read_files(), f"{workspace}/silver").rows_written,
+        **_serving_stages(language_names, workspace),
+    }
+
+
+def _model_stages(spark: SparkSession, workspace: str, settings: TrainingSettings) -> dict[str, Stage]:
     feature_dir, model_dir = f"{workspace}/features", f"{workspace}/models"
     shared_features = cache(lambda: TrainingSet.load(spark, feature_dir))
 
     def features() -> Figures:
         data = prepare_training_set(gold_examples(spark, f"{workspace}/gold"), settings)
         data.save(feature_dir)
-        return {"n_train": data.n_train, "n_test": data.n_test, "n_terms": data.n_terms}
+        return {"n_train": data.n_train, "n_test": data.n_test, "n_terms": data.featurizer.vocabulary.count()}
 
     def engagement() -> Figures:
-        comparison = train_engagement(shared_features(), f"{model_dir}/engagement").comparison
+        comparison = train_engagement(shared_features(), f"{model_dir}/{scoring.ENGAGEMENT}").comparison
         return {f"roc_auc: {row.model}": row.roc_auc for row in comparison.collect()}
 
     def genres() -> Figures:
-        overall = train_genres(shared_features(), f"{model_dir}/genres").scores.select("macro_f1", "micro_f1").first()
+        scores = train_genres(shared_features(), f"{model_dir}/{scoring.GENRES}").scores
+        overall = scores.select("macro_f1", "micro_f1").first()
         return overall.asDict() if overall else {}
 
     def revenue_tiers() -> Figures:
-        scores = train_revenue_tiers(shared_features(), f"{model_dir}/revenue_tiers").scores
+        scores = train_revenue_tiers(shared_features(), f"{model_dir}/{scoring.REVENUE_TIERS}").scores
         return scores.where("label = 'weighted'").select("accuracy", "f1").first().asDict()
 
     return {"features": features, "engagement": engagement, "genres": genres, "revenue_tiers": revenue_tiers}
@@ -95,13 +113,83 @@ def rebuild_catalog(
     return run_stages(files.sparkSession, workspace, stages, restart_from)
 
 
+@dataclass(frozen=True)
+class BuildSettings:
+    """Which listings a first build takes, where it caps numbers, and which vote counts it calls high."""
+
+    target: int | None = DEFAULT_TARGET
+    min_votes: int = MIN_VOTES
+    sort_by: str = SORT_BY
+    cap_factor: float = FENCE_FACTOR
+    percentile: float = HIGH_PERCENTILE
+
+
+def build_catalog(
+    listings: DataFrame,
+    responses: DataFrame,
+    language_names: DataFrame,
+    workspace: str,
+    settings: BuildSettings = BuildSettings(),
+    restart_from: str | None = None,
+) -> dict[str, Figures]:
+    """Extract, clean, enrich and label a new catalog; :func:`built_movies` reads the result, which may be empty."""
+    spark = listings.sparkSession
+    tables, landing_dir, gold_dir = TableFolder(spark, workspace), f"{workspace}/landing", f"{workspace}/gold"
+
+    def extract() -> Figures:
+        choice = {"target": settings.target, "min_votes": settings.min_votes, "sort_by": settings.sort_by}
+        report = run_extraction(listings, responses, landing_dir, **choice)
+        tables.write("outcomes", report.outcomes)
+        return _extraction_figures(report)
+
+    def clean() -> Figures:
+        files = tables.write("raw_movie_files", landing.read_movie_files(spark, landing_dir))
+        return build_silver(files, f"{workspace}/silver", allow_empty=True).rows_written
+
+    def enrich() -> Figures:
+        report = run_gold(spark, f"{workspace}/silver", gold_dir, language_names, cap_factor=settings.cap_factor)
+        caps, ends = report.capping.collect(), ("lower_bound", "upper_bound")
+        return report.rows_written | {f"{row.column_name} {end}": row[end] for row in caps for end in ends}
+
+    def label() -> Figures:
+        labels = tables.write("labels", engagement_labels(spark, gold_dir, settings.percentile))
+        sizes = [F.count_if(F.col("high_engagement") == value).alias(f"class {value}") for value in (0, 1)]
+        return labels.agg(F.max("threshold").alias("threshold"), *sizes).first().asDict()
+
+    stages = {"extract": extract, "silver": clean, "gold": enrich, "labels": label}
+    return run_stages(spark, workspace, stages, restart_from)
+
+
+def built_movies(spark: SparkSession, workspace: str) -> DataFrame:
+    """The gold movies of :func:`build_catalog`, with their labels and the listing and response that each came from."""
+    tables = TableFolder(spark, workspace)
+    suppliers = cleaning.last_documents(cleaning.clean_documents(tables.read("raw_movie_files"), ["id"]))
+    origins = suppliers.join(tables.read("outcomes"), "file_name", "left").select("id", "response_id", "rank_no")
+    return origins.join(tables.subfolder("gold").read(GOLD_TABLE), "id").join(tables.read("labels"), "id")
+
+
+def update_catalog(
+    files: DataFrame, silver_dir: str, language_names: DataFrame, workspace: str, restart_from: str | None = None
+) -> dict[str, Figures]:
+    """Merge new files into a copy of a stored silver catalog, then enrich and load the whole merged catalog anew."""
+    merged = TableFolder(files.sparkSession, f"{workspace}/silver")
+
+    def merge() -> Figures:
+        counts = run_merge(files, silver_dir, merged.path)
+        actions = {"inserted": 0, "updated": 0} | dict(merged.read("actions").groupBy("action").count().collect())
+        return {**actions, "kept": counts["movies"] - counts["actions"], "corrupt files": counts["quarantine"]}
+
+    stages = {"merge": merge, **_serving_stages(language_names, workspace)}
+    return run_stages(files.sparkSession, workspace, stages, restart_from)
+
+
 def refresh_and_retrain(
     listings: DataFrame,
     responses: DataFrame,
     archive: DataFrame,
     language_names: DataFrame,
     workspace: str,
-    settings: FeatureSettings = FeatureSettings(),
+    settings: TrainingSettings = TrainingSettings(),
     restart_from: str | None = None,
 ) -> dict[str, Figures]:
     """Land the whole fetch backlog, rebuild the catalog, and retrain all models on one feature set and split."""
@@ -109,8 +197,7 @@ def refresh_and_retrain(
     landing_dir = f"{workspace}/landing"
 
     def extract() -> Figures:
-        report = run_extraction(listings, responses, landing_dir, target=None, archive=archive, require_id=True)
-        return {"saved": report.n_saved, "skipped": report.n_skipped, "failed": report.n_failed}
+        return _extraction_figures(run_extraction(listings, responses, landing_dir, target=None, archive=archive))
 
     stages = {
         "extract": extract,

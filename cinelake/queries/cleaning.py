@@ -259,7 +259,7 @@ def silver_movies_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = load(spark, data_dir, "movies")
     documents = stage(cleaning.clean_documents(_files(spark, data_dir), MOVIE_FIELDS), "documents")
     merged = scratch_tables(spark, "merged").write("movies", merge.upsert_movies(stored, documents))
-    return merge.with_upsert_action(merged, stored, documents).select(
+    return merge.with_action(merged, merge.upsert_actions(stored, documents)).select(
         "id", "action", "title", "release_date", "budget", "revenue", "popularity", "vote_count", "collection_id"
     )
 

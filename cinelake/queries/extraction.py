@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinelake.plans import extraction
-from cinelake.queries.sql_parts import RESPONSES, statement
+from cinelake.plans import extraction, workflow
+from cinelake.queries.sql_parts import RESPONSES, capped, json_integer, json_number, statement
 from cinelake.sources.storage import scratch_folder
 from cinelake.sources.tables import load, scratch_tables
 
@@ -18,6 +18,12 @@ eligible AS (
     FROM eligible QUALIFY rank_no <= 2000
 )"""
 
+_EARLIEST = """
+earliest AS (
+    SELECT movie_id, response_id AS chosen, doc FROM usable WHERE json_exists(doc, '$.id')
+    QUALIFY row_number() OVER (PARTITION BY movie_id ORDER BY fetched_at, response_id) = 1
+)"""
+
 
 def _crawl_logs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return load(spark, data_dir, "discover_listings"), load(spark, data_dir, "detail_responses")
@@ -52,7 +58,8 @@ PENDING_MOVIE_IDS_SQL = statement(
 def extract_to_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the documents of the top listings as files; say per movie if it was saved, skipped or failed."""
     archive, landing_dir = load(spark, data_dir, "raw_movie_files"), scratch_folder(spark, "landing")
-    return extraction.run_extraction(*_crawl_logs(spark, data_dir), landing_dir, archive=archive).outcomes
+    report = extraction.run_extraction(*_crawl_logs(spark, data_dir), landing_dir, archive=archive)
+    return report.outcomes.drop("rank_no")
 
 
 EXTRACT_TO_LANDING_SQL = statement(
@@ -61,8 +68,7 @@ EXTRACT_TO_LANDING_SQL = statement(
     """wanted AS (
         SELECT movie_id, 'movie_' || movie_id || '.json' AS file_name, count(*) AS n_listed
         FROM candidates GROUP BY movie_id)""",
-    """earliest AS (
-        SELECT movie_id, first(response_id ORDER BY fetched_at, response_id) AS chosen FROM usable GROUP BY 1)""",
+    _EARLIEST,
     """SELECT movie_id, file_name, n_listed,
               CASE WHEN landed IS NOT NULL THEN 'skipped' WHEN chosen IS NULL THEN 'failed' ELSE 'saved' END AS outcome,
               CASE WHEN outcome = 'saved' THEN chosen END AS response_id
@@ -90,3 +96,37 @@ EXTRACT_FORCE_REFRESH_SQL = statement(
               response_id
        FROM raw_movie_files FULL JOIN fresh USING (file_name)""",
 )
+
+
+def catalog_build_with_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build a labelled gold catalog from the crawl logs with other than the default settings; return its movies."""
+    settings = workflow.BuildSettings(target=None, min_votes=20, sort_by="vote_count.desc", cap_factor=3, percentile=80)
+    workspace = scratch_folder(spark, "build")
+    workflow.build_catalog(*_crawl_logs(spark, data_dir), load(spark, data_dir, "language_names"), workspace, settings)
+    return workflow.built_movies(spark, workspace).select(
+        "id", "response_id", "rank_no", "budget", "revenue", "vote_count", "threshold", "high_engagement"
+    )
+
+
+CATALOG_BUILD_WITH_SETTINGS_SQL = statement(
+    RESPONSES,
+    _EARLIEST,
+    """ranks AS (
+        SELECT movie_id, min(place) AS rank_no
+        FROM (SELECT movie_id, row_number() OVER (ORDER BY vote_count DESC, listing_id) AS place
+              FROM (SELECT DISTINCT * FROM discover_listings)
+              WHERE vote_count >= 20 AND adult IS NOT TRUE AND movie_id <> 0)
+        GROUP BY movie_id)""",
+    f"""built AS MATERIALIZED (
+        SELECT {json_integer("doc", "$.id")} AS id, chosen AS response_id, rank_no,
+               nullif({json_number("budget")}, 0) AS b, nullif({json_number("revenue")}, 0) AS r,
+               {json_number("vote_count")} AS v
+        FROM earliest JOIN ranks USING (movie_id) WHERE id IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY id ORDER BY 'movie_' || movie_id || '.json' DESC) = 1)""",
+    f"""clipped AS (
+        SELECT id, response_id, rank_no, {capped("b", "b", "built", 3)} AS budget,
+               {capped("r", "r", "built", 3)} AS revenue, {capped("v", "v", "built", 3)} AS vote_count
+        FROM built)""",
+    """SELECT *, coalesce(vote_count > threshold, false)::INT AS high_engagement
+       FROM clipped, (SELECT quantile_cont(vote_count, 0.8) AS threshold FROM clipped)""",
+)

@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cinelake.catalog import BRIDGES, Bridge
-from cinelake.plans import documents, nesting, serving
+from cinelake.plans import documents, merge, nesting, serving
 from cinelake.plans.gold import gold_view, write_gold
-from cinelake.plans.workflow import rebuild_catalog
+from cinelake.plans.silver import build_silver
+from cinelake.plans.workflow import rebuild_catalog, update_catalog
 from cinelake.queries.sql_parts import CLEANED_MOVIES, GENRE_MEMBERS, GOLD, capped, json_integer, statement
 from cinelake.sources.storage import scratch_folder
 from cinelake.sources.tables import load, load_bridges, scratch_tables
 
+_LISTS = [bridge.list_name for bridge in BRIDGES]
+
 
 def _gold(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return gold_view(load(spark, data_dir, "movies"), *columns)
@@ -167,12 +171,16 @@ TOP_RATED_PER_GENRE_SQL = statement(
 )
 
 
+def _enrich_and_load(spark: SparkSession, data_dir: str, silver_dir: str, document_dir: str, drop: bool) -> DataFrame:
+    gold_dir = scratch_folder(spark, "gold")
+    write_gold(spark, silver_dir, gold_dir, load(spark, data_dir, "language_names"))
+    return documents.run_load(spark, gold_dir, document_dir, drop=drop).documents
+
+
 def gold_to_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build gold, run the load job on it, and return the stored documents with their six lists."""
-    gold_dir = scratch_folder(spark, "gold")
-    write_gold(spark, data_dir, gold_dir, load(spark, data_dir, "language_names"))
-    loaded = documents.run_load(spark, gold_dir, scratch_folder(spark, "documents"))
-    return loaded.documents.select("id", "title", "revenue", *(bridge.list_name for bridge in BRIDGES))
+    loaded = _enrich_and_load(spark, data_dir, data_dir, scratch_folder(spark, "documents"), drop=True)
+    return loaded.select("id", "title", "revenue", "uncapped_revenue", *_LISTS)
 
 
 def _embedded_list_sql(bridge: Bridge) -> str:
@@ -181,10 +189,20 @@ def _embedded_list_sql(bridge: Bridge) -> str:
 
 
 GOLD_TO_DOCUMENTS_SQL = statement(
-    GOLD, f"SELECT id, title, revenue, {', '.join(map(_embedded_list_sql, BRIDGES))} FROM gold"
+    GOLD, f"SELECT id, title, revenue, uncapped_revenue, {', '.join(map(_embedded_list_sql, BRIDGES))} FROM gold"
 )
 
 
+def documents_append_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the catalog, add the catalog of the raw files without dropping, and return the documents of both loads."""
+    document_dir, second_silver = scratch_folder(spark, "documents"), scratch_folder(spark, "silver")
+    _enrich_and_load(spark, data_dir, data_dir, document_dir, drop=True)
+    build_silver(load(spark, data_dir, "raw_movie_files"), second_silver)
+    loaded = _enrich_and_load(spark, data_dir, second_silver, document_dir, drop=False)
+    versions = loaded.groupBy("id").agg(F.count(F.lit(1)).alias("n_versions"))
+    return loaded.join(versions, "id").select("load_no", "id", "n_versions", "title", "revenue", *_LISTS)
+
+
 def documents_unwind(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the movies as nested JSON documents, read them back, and unwind every list into rows."""
     embedded = nesting.embed_lists(load(spark, data_dir, "movies").select("id", "title"), load_bridges(spark, data_dir))
@@ -231,3 +249,13 @@ CATALOG_END_TO_END_SQL = statement(
         QUALIFY row_number() OVER (PARTITION BY id, {json_integer("entry", "$.id")} ORDER BY file_name, place) = 1)""",
     "SELECT genre, count(*) AS n_movies, avg(amount) AS avg_revenue FROM entries JOIN amounts USING (id) GROUP BY 1",
 )
+
+
+def catalog_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry the raw files through the stored catalog to the served documents; say what became of each movie."""
+    workspace = scratch_tables(spark, "update")
+    files, language_names = (load(spark, data_dir, name) for name in ("raw_movie_files", "language_names"))
+    update_catalog(files, data_dir, language_names, workspace.path)
+    served, actions = workspace.subfolder("documents").read("movies"), workspace.subfolder("silver").read("actions")
+    gold_columns = ["original_language_name", "budget", "revenue", "weighted_rating", "budget_tier", "revenue_tier"]
+    return merge.with_action(served, actions).select("id", "action", "title", *gold_columns, "search_text", *_LISTS)

@@ -30,10 +30,10 @@ def json_object(text: str) -> str:
     return f"CASE WHEN json_valid({text}) THEN CASE WHEN json_type({text}) = 'OBJECT' THEN {text}::JSON END END"
 
 
-def capped(value: str, column: str, table: str = "movies") -> str:
+def capped(value: str, column: str, table: str = "movies", factor: float = 1.5) -> str:
     """``value`` clipped to the fences of a table's column."""
     q1, q3 = (f"(SELECT quantile_cont({column}, {share}) FROM {table})" for share in (0.25, 0.75))
-    clipped = f"least(greatest({value}, {q1} - 1.5 * ({q3} - {q1})), {q3} + 1.5 * ({q3} - {q1}))"
+    clipped = f"least(greatest({value}, {q1} - {factor} * ({q3} - {q1})), {q3} + {factor} * ({q3} - {q1}))"
     return f"CASE WHEN {value} IS NOT NULL AND {q3} > {q1} THEN {clipped} ELSE {value} END"
 
 

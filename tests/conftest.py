@@ -29,6 +29,8 @@ def spark():
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample catalogs sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -73,3 +75,20 @@ def like_a_cluster(configure, monkeypatch):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(joins, "MAX_HOT_KEYS", 15)
+
+
+@pytest.fixture
+def stored_plans(spark, monkeypatch) -> list[str]:
+    """The physical plan of every DataFrame that a test writes or checkpoints, so that jobs can be looked into."""
+    plans, frame = [], type(spark.range(0))
+
+    def recording(action):
+        def record_and_act(rows, *arguments):
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+            return action(rows, *arguments)
+
+        return record_and_act
+
+    monkeypatch.setattr(frame, "write", property(recording(frame.write.fget)))
+    monkeypatch.setattr(frame, "checkpoint", recording(frame.checkpoint))
+    return plans

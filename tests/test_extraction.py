@@ -2,6 +2,7 @@
 
 import json
 from datetime import timedelta
+from itertools import repeat
 
 import pytest
 from pyspark.errors import PythonException
@@ -55,9 +56,27 @@ def test_resumes_past_landed_files_unless_forced(logs, tmp_path):
 
 def test_without_a_target_even_a_backlog_too_large_to_broadcast_is_landed(spark, logs, tmp_path, like_a_cluster):
     archive = files_table(spark, {"movie_30.json": "", "movie_010.json": ""})
-    report = extraction.run_extraction(*logs, str(tmp_path), target=None, archive=archive, require_id=True)
+    report = extraction.run_extraction(*logs, str(tmp_path), target=None, archive=archive)
     assert tuples(report.outcomes, "movie_id", "n_listed") == [(10, 2), (20, 1), (30, 1), (40, 1)]
     assert titles(tmp_path) == {"movie_10.json": "Frühe Fassung"}
+    manifest = TableFolder(spark, str(tmp_path)).read(extraction.MANIFEST_TABLE)
+    assert tuples(manifest, "rank_no", "movie_id") == list(enumerate([10, 20, 30, 10, 40], start=1))
+
+
+@pytest.mark.parametrize("small_target", [100, 0])
+def test_the_vote_minimum_and_the_order_choose_the_candidates(spark, logs, tmp_path, monkeypatch, small_target):
+    monkeypatch.setattr(extraction, "MAX_SMALL_TARGET", small_target)
+    rows = [listing(1, 10, 9.0, vote_count=30), listing(2, 20, 5.0, vote_count=60), listing(3, 30, 1.0, vote_count=90)]
+
+    def first_candidate(**settings):
+        listings = table(spark, "discover_listings", rows)
+        return tuples(extraction.run_extraction(listings, logs[1], str(tmp_path), 1, **settings).outcomes, "movie_id")
+
+    assert first_candidate() == [(20,)]
+    assert first_candidate(min_votes=20) == [(10,)]
+    assert first_candidate(sort_by="popularity.asc") == [(30,)]
+    with pytest.raises(ValueError, match="sort_by"):
+        first_candidate(sort_by="popularity")
 
 
 def test_copies_of_one_listing_cannot_crowd_others_out_of_the_top(spark):
@@ -81,6 +100,19 @@ def test_files_with_odd_names_and_contents_come_back_unchanged(spark, tmp_path):
     assert dict(tuples(landing.read_movie_files(spark, folder), "file_name", "file_text")) == contents
 
 
+@pytest.mark.parametrize("remote", [False, True])
+def test_a_folder_is_listed_page_by_page(spark, tmp_path, monkeypatch, remote):
+    monkeypatch.setattr(landing, "FILES_PER_TASK", 3)
+    if remote:
+        monkeypatch.setattr(landing, "_connection", lambda *_: ("store://made-up", 1))
+    for size in range(8):
+        (tmp_path / f"movie_{size}.json").write_text("x" * size)
+    (tmp_path / "movie_folder.json").mkdir()
+    listed = tuples(landing.list_movie_files(spark, str(tmp_path)), "file_name", "n_bytes")
+    assert listed == [(f"movie_{size}.json", size) for size in range(8)]
+    assert len(next(landing._pages(repeat(("endless", 0, 0))))) == 3
+
+
 def test_compaction_carries_an_archive_over_and_prefers_the_folder(spark, tmp_path):
     earlier = files_table(spark, {"movie_1.json": "archived", "movie_2.json": "archived"})
     TableFolder(spark, str(tmp_path / "first")).write("raw_movie_files", earlier)

@@ -1,9 +1,12 @@
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from cinelake.catalog import BRIDGES, GENRES
+from cinelake.models.dataset import gold_examples
 from cinelake.plans import documents, exploration, gold
 from cinelake.queries import enrichment
+from cinelake.sources import storage
 from cinelake.sources.tables import TableFolder, load
 from tests.support import assert_matches_sql, queries_with_sql, table, tuples
 
@@ -87,6 +90,36 @@ def test_a_repeated_load_adds_no_duplicates_and_answers_from_documents(
     assert with_childless.count() - documents.unwind(second.documents, GENRES).count() == n_childless > 0
 
 
+@pytest.mark.parametrize("file_format", ["parquet", "json"])
+def test_a_load_without_dropping_adds_once_and_leaves_stored_files_alone(spark, enriched, tmp_path, file_format):
+    def run(drop):
+        return documents.run_load(spark, enriched[0], str(tmp_path), file_format, drop)
+
+    assert run(drop=False).load_no == 1
+    stored_files, ledger = set(tmp_path.glob("movie*/part-*")), storage.read_json(spark, f"{tmp_path}/loads.json")
+    run(drop=False)
+    # As if the second load had stopped just before it was noted as finished.
+    storage.write_json(spark, f"{tmp_path}/loads.json", ledger)
+    assert tuples(run(drop=False).documents.groupBy("load_no").count()) == [(1, 63), (2, 63)]
+    assert stored_files < set(tmp_path.glob("movie*/part-*"))
+
+
+def test_the_cap_factor_and_the_percentile_move_caps_and_labels(spark, tiny_catalog_dir, tmp_path):
+    gold.run_gold(spark, tiny_catalog_dir, str(tmp_path), load(spark, tiny_catalog_dir, "language_names"), cap_factor=3)
+    votes = load(spark, tiny_catalog_dir, "movies").toPandas().vote_count.dropna()
+    q1, q3 = np.percentile(votes, [25, 75])
+    enriched = TableFolder(spark, str(tmp_path)).read(gold.GOLD_TABLE)
+    assert enriched.agg(F.max("vote_count")).first()[0] == q3 + 3 * (q3 - q1) < votes.max()
+    for percentile in (70, 80, 99):
+        capped = votes.clip(upper=q3 + 3 * (q3 - q1))
+        threshold = np.percentile(capped, percentile)
+        labels = gold.engagement_labels(spark, str(tmp_path), percentile)
+        found = labels.agg(F.max("threshold"), F.sum("high_engagement")).first()
+        assert tuple(found) == (pytest.approx(threshold), (capped > threshold).sum())
+        examples = gold_examples(spark, str(tmp_path), percentile).rows
+        assert tuples(examples, "id", "high_engagement") == tuples(labels, "id", "high_engagement")
+
+
 def test_the_exploration_job_writes_every_view_of_a_gold_folder(spark, awkward_dir, enriched, tmp_path):
     written = exploration.run_exploration(spark, enriched[0], str(tmp_path))
     assert written.keys() - SQL.keys() == {"complete_rows_sample"} and len(written) == 14

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cinelake.catalog import GENRES, KEYWORDS
 from cinelake.plans import nesting, serving
-from cinelake.queries import cleaning, exploration, extraction
+from cinelake.queries import cleaning, enrichment, exploration, extraction
 from cinelake.queries import serving as serving_queries
 from cinelake.session import FORCE_SKEW_SPLITTING
 from cinelake.sources.tables import spread
@@ -51,6 +51,18 @@ def test_catalog_tables_are_never_broadcast_by_force(spark, tiny_catalog_dir, li
         assert "Broadcast" not in physical_plan(query(spark, tiny_catalog_dir))
 
 
+def test_a_profile_groups_long_texts_by_their_digest(spark, tiny_catalog_dir, configure):
+    configure({"spark.sql.debug.maxToStringFields": "1000"})
+    plan = physical_plan(enrichment.volume_report(spark, tiny_catalog_dir))
+    assert re.search(r"sha2\(cast\(overview#\d+ as binary\), 256\)", plan)
+
+
+def test_a_forced_refresh_copies_the_kept_texts_without_a_shuffle(spark, tiny_catalog_dir, stored_plans):
+    extraction.extract_force_refresh(spark, tiny_catalog_dir)
+    assert not any("FullOuter" in plan for plan in stored_plans)
+    assert "LeftAnti" in stored_plans[-1] and "Exchange hashpartitioning" not in stored_plans[-1]
+
+
 def test_a_scan_with_enough_splits_is_not_shuffled_to_spread_it(spark):
     rows = spark.range(1000, numPartitions=spark.sparkContext.defaultParallelism + 1)
     assert spread(rows) is rows

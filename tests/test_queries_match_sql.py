@@ -16,10 +16,10 @@ def check(spark, name, data_dir):
     return result
 
 
-def test_on_the_sample_catalog(spark, catalog_dir, name):
-    plan = check(spark, name, catalog_dir)._jdf.queryExecution().executedPlan().toString()
+def test_on_the_sample_catalog(spark, catalog_dir, stored_plans, name):
+    returned = check(spark, name, catalog_dir)._jdf.queryExecution().executedPlan().toString()
     for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert operator not in plan
+        assert not any(operator in plan for plan in [*stored_plans, returned])
 
 
 def test_on_odd_rows_spread_over_partitions(spark, awkward_dir, like_a_cluster, name):

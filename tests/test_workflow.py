@@ -1,11 +1,18 @@
 import json
+from collections import Counter
+from itertools import product
 
+import numpy as np
 import pytest
 
-from cinelake.plans.workflow import refresh_and_retrain, run_stages
-from cinelake.sources import storage
+from cinelake.catalog import BRIDGES
+from cinelake.models.dataset import TrainingSet, TrainingSettings
+from cinelake.models.scoring import score_all
+from cinelake.plans.workflow import refresh_and_retrain, run_stages, update_catalog
+from cinelake.queries import cleaning, serving
+from cinelake.sources import landing, storage
 from cinelake.sources.tables import TableFolder, load
-from tests.support import tuples
+from tests.support import assert_matches_sql, run_sql, tuples
 
 
 class Recorder:
@@ -50,7 +57,9 @@ def test_going_back_to_a_stage_invalidates_the_later_ones(spark, tmp_path):
 
 def test_a_full_refresh_trains_all_models_on_one_split_of_old_and_new_movies(spark, tiny_catalog_dir, tmp_path):
     names = ("discover_listings", "detail_responses", "raw_movie_files", "language_names")
-    figures = refresh_and_retrain(*(load(spark, tiny_catalog_dir, name) for name in names), str(tmp_path))
+    settings = TrainingSettings(text_width=256, svm_tolerance=1e-3)
+    figures = refresh_and_retrain(*(load(spark, tiny_catalog_dir, name) for name in names), str(tmp_path), settings)
+    assert TrainingSet.load(spark, f"{tmp_path}/features").settings == settings
     workspace = TableFolder(spark, str(tmp_path))
 
     landed = {json.loads(path.read_text("utf-8"))["id"] for path in (tmp_path / "landing").glob("movie_*.json")}
@@ -61,6 +70,38 @@ def test_a_full_refresh_trains_all_models_on_one_split_of_old_and_new_movies(spa
     for model in ("engagement", "genres", "revenue_tiers"):
         assert sorted(set(tuples(workspace.subfolder(f"models/{model}").read("predictions"), "id", "split"))) == split
 
+    scores = score_all(landing.read_movie_files(spark, f"{tmp_path}/landing"), f"{tmp_path}/models").toPandas()
+    a, b = storage.read_json(spark, f"{tmp_path}/models/engagement/linear_svm/classifier.json")["sigmoid"]
+    assert set(scores.id) == landed and scores.notna().all(axis=None) and scores.predicted_tier.between(0, 4).all()
+    assert list(scores.svm_probability) == pytest.approx(list(1 / (1 + np.exp(-(a * scores.svm_margin + b)))))
+
+
+def test_an_update_keeps_old_movies_and_applying_it_again_changes_nothing(spark, awkward_dir, tmp_path):
+    files, language_names = (load(spark, awkward_dir, name) for name in ("raw_movie_files", "language_names"))
+    first = update_catalog(files, awkward_dir, language_names, f"{tmp_path}/first")["merge"]
+    second = update_catalog(files, f"{tmp_path}/first/silver", language_names, f"{tmp_path}/second")["merge"]
+    actions = {row["id"]: row["action"] for row in run_sql(cleaning.SILVER_MOVIES_UPSERT_SQL, awkward_dir)}
+    assert Counter(actions.values()).items() <= first.items() and second["inserted"] == 0
+
+    served = serving.catalog_incremental_refresh(spark, awkward_dir)
+    assert dict(tuples(served, "id", "action")) == actions
+    exact = served.drop("action", "weighted_rating")
+    assert tuples(TableFolder(spark, f"{tmp_path}/second/documents").read("movies"), *exact.columns) == tuples(exact)
+    lists = {row.id: row.asDict(recursive=True) for row in served.collect()}
+    for before, bridge in product(run_sql(serving.GOLD_TO_DOCUMENTS_SQL, awkward_dir), BRIDGES):
+        stored = before[bridge.list_name] or []
+        assert (lists[before["id"]][bridge.list_name] or [])[: len(stored)] == stored
+
+
+def test_an_appended_load_lies_beside_the_first(spark, awkward_dir):
+    both = serving.documents_append_load(spark, awkward_dir)
+    first_sql = f"SELECT * EXCLUDE (uncapped_revenue) FROM ({serving.GOLD_TO_DOCUMENTS_SQL})"
+    assert_matches_sql(both.where("load_no = 1").drop("load_no", "n_versions"), first_sql, awkward_dir)
+    second_sql = f"SELECT id, title FROM ({cleaning.RAW_TO_SILVER_SQL})"
+    assert_matches_sql(both.where("load_no = 2").select("id", "title"), second_sql, awkward_dir)
+    versions = tuples(both, "id", "n_versions")
+    assert dict(versions) == Counter(movie_id for movie_id, _ in versions) and 2 in dict(versions).values()
+
 
 def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
     first, second = storage.scratch_folder(spark, "test"), storage.scratch_folder(spark, "test")
