@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinelake.functions.numeric import sql_number
-from cinelake.sources.storage import checkpoint
+from cinelake.sources.storage import stage
 
 Order = Sequence[Column | str]
 
@@ -36,9 +36,10 @@ def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> Dat
     """Number all rows consecutively by ``order``, which must not have ties.
 
     The rows are range-sorted across the cluster, and a row's number is its place in its partition
-    plus the sizes of the partitions before. The checkpoint pins the sampled range boundaries.
+    plus the sizes of the partitions before. Storing them pins the sampled range boundaries, and
+    lets a reader of one range, such as one bridge's rows, skip the files of the others.
     """
-    placed = checkpoint(rows.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()))
+    placed = stage(rows.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()), "numbered")
     partition = F.shiftright("_place", _PLACE_BITS).cast("int")
     sizes = dict(placed.groupBy(partition).count().collect())
     firsts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=start)

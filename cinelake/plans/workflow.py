@@ -29,7 +29,7 @@ from cinelake.plans.merge import run_merge
 from cinelake.plans.silver import build_silver
 from cinelake.plans.statistics import HIGH_PERCENTILE
 from cinelake.sources import landing, storage
-from cinelake.sources.tables import TableFolder
+from cinelake.sources.tables import INPUT_SCHEMAS, TableFolder, small_table
 
 logger = logging.getLogger(__name__)
 
@@ -143,7 +143,8 @@ def build_catalog(
         return _extraction_figures(report)
 
     def clean() -> Figures:
-        files = tables.write("raw_movie_files", landing.read_movie_files(spark, landing_dir))
+        nothing_archived = small_table(spark, [], INPUT_SCHEMAS["raw_movie_files"])
+        files = tables.write("raw_movie_files", landing.read_movie_files(spark, landing_dir, nothing_archived))
         return build_silver(files, f"{workspace}/silver", allow_empty=True).rows_written
 
     def enrich() -> Figures:

@@ -15,7 +15,7 @@ from cinelake.models.estimators import class_sizes, fit_logistic
 from cinelake.models.featurizer import Featurizer
 from cinelake.plans.gold import write_gold
 from cinelake.queries import cleaning, features, models
-from cinelake.queries.sql_parts import GENRE_MEMBERS, statement
+from cinelake.queries.sql_parts import DOCUMENTS, GENRE_MEMBERS, statement
 from cinelake.sources.tables import TableFolder, load
 from tests.support import files_table, pairwise_auc, run_sql, tuples
 
@@ -52,6 +52,38 @@ def trained_engagement(data, tmp_path_factory):
     return model_dir, engagement.train_engagement(data, model_dir)
 
 
+@pytest.fixture(scope="module")
+def trained_genres(data, tmp_path_factory):
+    model_dir = tmp_path_factory.mktemp("genres")
+    return model_dir, genre.train_genres(data, str(model_dir))
+
+
+@pytest.fixture(scope="module")
+def trained_tiers(data, tmp_path_factory):
+    model_dir = str(tmp_path_factory.mktemp("tiers"))
+    return model_dir, revenue_tier.train_revenue_tiers(data, model_dir)
+
+
+@pytest.fixture
+def run_query(spark, catalog_dir, data, trained_engagement, trained_genres, trained_tiers, monkeypatch):
+    """Run a ready-made query on the sample catalog, reusing the models that were already fitted to it."""
+
+    def fitted_models(_data, names=engagement.MODEL_NAMES, calibrate=False):
+        return {name: engagement.load_model(spark, trained_engagement[0], name) for name in names}
+
+    def run(query, *key):
+        rows = query(spark, catalog_dir).toPandas()
+        assert not rows.duplicated(list(key)).any() and rows.notna().all(axis=None)
+        return rows
+
+    monkeypatch.setattr(models, "_training_set", lambda *_: data)
+    monkeypatch.setattr(engagement, "fit_models", fitted_models)
+    monkeypatch.setattr(genre.GenreClassifier, "fit", lambda _: genre.GenreClassifier.load(spark, trained_genres[0]))
+    tier_dir, _ = trained_tiers
+    monkeypatch.setattr(revenue_tier, "fit_tier_forest", lambda _: revenue_tier.load_tier_forest(spark, tier_dir))
+    return run
+
+
 @pytest.mark.parametrize(("folder", "training_set"), [("awkward_dir", "awkward_data"), ("catalog_dir", "data")])
 def test_features_are_the_tfidf_weights_of_all_terms_and_the_scaled_numbers(request, folder, training_set):
     data_dir, data = request.getfixturevalue(folder), request.getfixturevalue(training_set)
@@ -191,14 +223,14 @@ def test_the_svm_fit_comes_close_to_the_minimum_that_reweighted_least_squares_fi
     assert fit.objective == pytest.approx(objective(best), rel=0.002)
 
 
-def test_the_genre_classifier_is_accurate_and_survives_saving(spark, data, tmp_path):
-    report = genre.train_genres(data, str(tmp_path))
+def test_the_genre_classifier_is_accurate_and_survives_saving(spark, data, trained_genres):
+    model_dir, report = trained_genres
     predictions, scores = report.predictions.toPandas(), report.scores.toPandas()
     assert list(scores.micro_f1.unique()) == pytest.approx([micro_f1(predictions)])
     assert list(scores.macro_f1.unique()) == pytest.approx([scores.f1.mean()])
     assert micro_f1(predictions) >= 0.7
-    assert json.loads((tmp_path / "classes.json").read_text("utf-8")) == sorted(scores.genre)
-    reloaded = genre.GenreClassifier.load(spark, str(tmp_path))
+    assert json.loads((model_dir / "classes.json").read_text("utf-8")) == sorted(scores.genre)
+    reloaded = genre.GenreClassifier.load(spark, str(model_dir))
     assert tuples(genre.predict(reloaded, data)) == tuples(report.predictions)
 
 
@@ -250,14 +282,14 @@ def test_genres_are_suggested_without_seeing_genre_names(spark, catalog_dir, exa
     assert n_suggestions == predictions.predicted_genres[unclassified].map(len).sum() > 0
 
 
-def test_the_tier_forest_beats_chance_and_survives_saving(spark, data, tmp_path):
-    report = revenue_tier.train_revenue_tiers(data, str(tmp_path))
+def test_the_tier_forest_beats_chance_and_survives_saving(spark, data, trained_tiers):
+    model_dir, report = trained_tiers
     tested = report.predictions.where("split = 'test'").toPandas()
     summary = revenue_tier.with_weighted_scores(report.confusion).toPandas()
     assert len(summary) == 25 and set(summary.n_test) == {summary.n_movies.sum()} == {len(tested)}
     assert list(summary.accuracy.unique()) == pytest.approx([(tested.tier == tested.predicted_tier).mean()])
     assert summary.accuracy[0] >= 0.22
-    forest = revenue_tier.load_tier_forest(spark, str(tmp_path))
+    forest = revenue_tier.load_tier_forest(spark, model_dir)
     assert (forest.model.getNumTrees, forest.model.getMaxDepth()) == (200, 10)
     assert tuples(revenue_tier.predict(forest, data.rows)) == tuples(report.predictions)
 
@@ -274,6 +306,36 @@ def test_the_tier_forest_gains_from_a_larger_catalog(spark, data_root):
     assert len(report) == 7 and report[0].accuracy >= 0.27
 
 
+def test_the_engagement_queries_agree_and_rank_held_out_movies(run_query):
+    tested = run_query(models.train_engagement_models, "model", "id").query("split == 'test'")
+    ranking = run_query(models.engagement_model_comparison, "model").set_index("model").roc_auc
+    by_pairs = {name: pairwise_auc(rows.label, rows.score) for name, rows in tested.groupby("model")}
+    assert ranking.to_dict() == pytest.approx(by_pairs) and ranking.min() >= 0.7
+    calibrated = run_query(models.engagement_svm_probabilities, "id").query("split == 'test'")
+    assert pairwise_auc(calibrated.label, calibrated.probability) == pytest.approx(ranking[engagement.LINEAR_SVM])
+
+
+def test_the_genre_and_tier_reports_agree_with_the_predictions(run_query):
+    f1 = micro_f1(run_query(models.train_genre_classifier, "id"))
+    assert list(run_query(models.genre_classifier_report, "genre").micro_f1.unique()) == pytest.approx([f1])
+    tested = run_query(models.train_revenue_tier_classifier, "id").query("split == 'test'")
+    cells = run_query(models.revenue_tier_classifier_report, "actual_tier", "predicted_tier")
+    assert list(cells.accuracy.unique()) == pytest.approx([(tested.tier == tested.predicted_tier).mean()])
+
+
+def test_all_saved_models_score_landed_movies_well(spark, catalog_dir, data, run_query):
+    scores = run_query(models.score_with_saved_models, "id").set_index("id").sort_index()
+    landed = sql_frame(cleaning.RAW_TO_SILVER_SQL, catalog_dir)
+    assert list(scores.index) == list(landed.index)
+    for name in ("logistic_probability", "forest_probability", "svm_probability"):
+        assert pairwise_auc(landed.vote_count > data.engagement_threshold, scores[name]) >= 0.7
+    names = "SELECT file_name, list_distinct(doc ->> '$.genres[*].name') AS genres FROM docs"
+    documents = pd.DataFrame(run_sql(statement(DOCUMENTS, names), catalog_dir))
+    assert micro_f1(scores.merge(documents).assign(split="test")) >= 0.7
+    new = run_query(models.score_new_movies, "id")
+    np.testing.assert_allclose(new.probability, scores.logistic_probability[new.id])
+
+
 def test_a_genre_that_is_constant_in_training_is_predicted_as_that_constant(awkward_data):
     genres = F.when(F.col("split") == "train", F.lit(["Always"])).otherwise(F.lit(["Never"]))
     relabelled = replace(awkward_data, rows=awkward_data.rows.withColumn("genres", genres))
