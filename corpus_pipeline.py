@@ -8,7 +8,6 @@ handled as each stage's operator says.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cinelake.llm import recipes
 from cinelake.llm.corpus import read_table
