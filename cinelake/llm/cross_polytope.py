@@ -16,7 +16,7 @@ from cinelake.llm.arrays import scramble
 
 # Coordinates that are read after a rotation. Fixing them makes collisions equally likely in every dimension.
 _AXES = 64
-_ROTATION_ROUNDS = 3
+_TRANSFORMS_PER_ROTATION = 3
 
 # How many unrelated vectors a bucket should hold on average, at most.
 _BUCKET_LOAD = 0.05
@@ -93,12 +93,12 @@ class CrossPolytopeHash:
         count, dimension = directions.shape
         padded = np.zeros((max(_AXES, 1 << (dimension - 1).bit_length()), count), np.float32)
         padded[:dimension] = directions.T
-        shape = (self.n_tables, self.n_polytopes, _ROTATION_ROUNDS, len(padded), 1)
+        shape = (self.n_tables, self.n_polytopes, _TRANSFORMS_PER_ROTATION, len(padded), 1)
         all_signs = np.random.default_rng(self.seed).choice(np.float32([-1, 1]), shape)
 
-        def rotate(rounds: np.ndarray) -> np.ndarray:
+        def rotate(sign_flips: np.ndarray) -> np.ndarray:
             rotated = padded
-            for signs in rounds:
+            for signs in sign_flips:
                 rotated = hadamard(rotated * signs)
             return np.ascontiguousarray(rotated[:_AXES].T)
 

@@ -27,7 +27,8 @@ def _features(words: Words) -> tuple[SparseRows, np.ndarray]:
     """Root frequencies of hashed words and of their last characters; and per text a 1 and its share of repeats."""
     forms = words.vocabulary, pc.utf8_slice_codeunits(words.vocabulary, -1)
     buckets = [(hash_strings(form) % _N_FEATURES).astype(np.int32)[words.ids] for form in forms]
-    counts = SparseRows.count(np.tile(owners(words.lengths), 2), np.concatenate(buckets), len(words.lengths), _N_FEATURES)
+    text_numbers = np.tile(owners(words.lengths), len(forms))
+    counts = SparseRows.count(text_numbers, np.concatenate(buckets), len(words.lengths), _N_FEATURES)
     totals = np.maximum(2 * words.lengths, 1)
     dense = np.stack([np.ones(len(totals)), (2 * words.lengths - counts.lengths) / totals], axis=1)
     return replace(counts, values=np.sqrt(counts.values / np.repeat(totals, counts.lengths))), dense

@@ -103,7 +103,8 @@ def loss_and_gradients(weights: Weights, symbols: np.ndarray, tags: np.ndarray)
     to_emissions = np.stack([to_emissions, to_emissions[::-1]], axis=1)
     to_states = weights["emission"].mT @ to_emissions
     gated = ((let_in, candidate), (keep, earlier_cells), (let_out, squashed))
-    to_gates = np.concatenate([*(2 * gate * (1 - gate) * other for gate, other in gated), let_in * (1 - candidate**2)], 2)
+    through_sigmoids = [2 * gate * (1 - gate) * other for gate, other in gated]
+    to_gates = np.concatenate([*through_sigmoids, let_in * (1 - candidate**2)], axis=2)
     state_by_cell = let_out * (1 - squashed**2)
     to_inputs = np.zeros((len(inputs) + 1, *inputs.shape[1:]), inputs.dtype)
     to_cell = np.zeros_like(squashed[0])

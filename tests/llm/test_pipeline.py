@@ -11,7 +11,7 @@ from cinelake.sources.storage import stage
 from tests.llm.corpora import ODD_DOCUMENTS, assert_only_replaced, document, edited, prose, table, write_corpus
 from tests.support import tuples
 
-QUERIES = [query for _, query in inspect.getmembers(queries, inspect.isfunction) if query.__module__ == queries.__name__]
+QUERIES = [value for value in vars(queries).values() if inspect.getmodule(value) is queries]
 
 
 def stage_results(spark, docs, corpus_dir):
