@@ -6,6 +6,8 @@ and hidden units pass through tanh, which bounds all logits: no softmax has to l
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 
 from cinelake.llm.training import Weights
@@ -34,11 +36,12 @@ def _causal_mask(weights: Weights) -> np.ndarray:
 
 
 class Predictor:
-    """The forward pass, with all that depends on a token alone looked up in tables."""
+    """The forward pass, with all that depends on a token alone looked up in tables, and logits to the faster base 2."""
 
     def __init__(self, weights: Weights) -> None:
         self.weights = weights
-        self.queries, self.keys, self.values = np.tanh(weights["embedding"] @ weights["projections"])
+        queries, self.keys, self.values = np.tanh(weights["embedding"] @ weights["projections"])
+        self.queries, self.output = queries / math.log(2), weights["output"] / math.log(2)
         self.mask = _causal_mask(weights)
         self.class_factors = np.exp(weights["output_bias"])
 
@@ -46,15 +49,15 @@ class Predictor:
         """The natural log probability of each target class. Targets belong to the last places of their window."""
         (n_windows, n_scored), context = targets.shape, inputs.shape[1]
         scored = inputs[:, -n_scored:]
-        attention = self.queries.take(scored, axis=0) @ self.keys.take(inputs, axis=0).mT
-        np.exp(attention, out=attention)
+        attention = self.queries.take(scored, axis=0) @ self.keys.take(inputs, axis=0).mT.copy()
+        np.exp2(attention, out=attention)
         attention *= self.mask[-n_scored:]
         totals = attention.reshape(-1, context) @ np.ones(context, attention.dtype)
         mixed = (attention @ self.values.take(inputs, axis=0)).reshape(len(totals), -1)
         mixed /= totals[:, None]
         mixed += self.weights["embedding"].take(scored.ravel(), axis=0)
-        odds = np.tanh(mixed @ self.weights["hidden"]) @ self.weights["output"]
-        np.exp(odds, out=odds)
+        odds = np.tanh(mixed @ self.weights["hidden"]) @ self.output
+        np.exp2(odds, out=odds)
         chosen = odds.ravel()[np.arange(0, odds.size, odds.shape[1]) + targets.ravel()]
         return np.log(chosen * self.class_factors[targets.ravel()] / (odds @ self.class_factors)).reshape(n_windows, -1)
 

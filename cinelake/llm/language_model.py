@@ -22,9 +22,17 @@ from pyspark.sql import functions as F
 
 from cinelake.llm.arrays import offsets_of, ranges, segment_sums
 from cinelake.llm.attention import Predictor, initial_weights, loss_and_gradients
-from cinelake.llm.batches import Columns, annotate, lists_to_matrix, map_batches, matrix_to_lists, text_chunks, whole_text
+from cinelake.llm.batches import (
+    Columns,
+    annotate,
+    lists_to_matrix,
+    map_batches,
+    matrix_to_lists,
+    text_chunks,
+    whole_text,
+)
 from cinelake.llm.subwords import WORD_PATTERN, Subwords
-from cinelake.llm.training import Adam, Weights
+from cinelake.llm.training import Adam, Weights, lottery_number
 from cinelake.llm.word_counts import CHUNK_BYTES, WordCounts
 from cinelake.llm.words import split_words
 from cinelake.sources.storage import stage
@@ -161,8 +169,8 @@ def _training_windows(docs: DataFrame, splitter: WordSplitter, share: float, con
             places = ranges(0, n_windows)[:, None] * context + np.arange(-1, context)
             yield [matrix_to_lists(ids[first + places % length])]
 
-    drawn = docs.select(whole_text()).where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share * (1 << 30))
-    return map_batches(drawn, cut, "window array<int>").distinct().withColumn("draw", F.xxhash64("window"))
+    drawn = docs.select(whole_text()).where(lottery_number("text") < share)
+    return map_batches(drawn, cut, "window array<int>").distinct().select("window", lottery_number("window"))
 
 
 def _sweep(shards: DataFrame, vocabulary: Vocabulary, start: Weights, rates: tuple[float, float]) -> Weights:
@@ -198,7 +206,7 @@ def train_language_model(
     rates = np.linspace(_LEARNING_RATE, 0, settings.n_sweeps + 1).tolist()
     for sweep in range(settings.n_sweeps if n_shards else 0):
         n_turns = min(settings.n_sweeps, n_shards)
-        shards = windows.withColumn("shard", F.pmod("draw", F.lit(n_shards)))
+        shards = windows.withColumn("shard", F.floor(F.col("draw") * n_shards))
         due = shards.where(F.col("shard") % n_turns == sweep % n_turns).repartition(n_shards, "shard")
         weights = _sweep(due, vocabulary, weights, (rates[sweep], rates[sweep + 1]))
     return LanguageModel(settings, vocabulary, weights)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate, islice
 
 import numpy as np
 import pyarrow as pa
@@ -16,12 +17,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.llm.arrays import find_sorted, offsets_of, segment_sums
-from cinelake.llm.batches import Columns, annotate, attach, list_array, map_batches, spare_name, text_chunks, whole_text
+from cinelake.llm.batches import (
+    Columns,
+    annotate,
+    attach,
+    document_key,
+    list_array,
+    map_batches,
+    text_chunks,
+    whole_text,
+)
 from cinelake.llm.words import hash_strings, split_words
 from cinelake.sources.storage import stage
 
 # Larger chunks repeat more of their words.
 CHUNK_BYTES = 4 << 20
+_CHUNKS_PER_SUM = 12
 
 
 @dataclass(frozen=True)
@@ -34,32 +45,43 @@ class WordCounts:
     n_distinct: int
 
 
-def _count_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for batch in batches:
-        chunks = (split_words(pc.ascii_lower(chunk)) for chunk in text_chunks(batch["text"], CHUNK_BYTES))
-        counts = pa.concat_tables(pa.table({"word": words.vocabulary, "n": np.bincount(words.ids)}) for words in chunks)
-        for summed in counts.group_by("word", use_threads=False).aggregate([("n", "sum")]).to_batches():
+def _count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    chunks = (chunk for batch in batches for chunk in text_chunks(batch["text"], CHUNK_BYTES))
+    split = (split_words(pc.ascii_lower(chunk)) for chunk in chunks)
+    counts = (pa.table({"word": words.vocabulary, "n": np.bincount(words.ids)}) for words in split)
+    while several := list(islice(counts, _CHUNKS_PER_SUM)):
+        by_word = pa.concat_tables(several).group_by("word", use_threads=False)
+        for summed in by_word.aggregate([("n", "sum")]).to_batches():
             yield summed["word"], hash_strings(summed["word"]).view(np.int64), summed["n_sum"]
 
 
 def count_words(docs: DataFrame) -> WordCounts:
     """Count the tokens of all rows. A repeated row counts each time, and a null text has only its end."""
-    partial = map_batches(docs.select(whole_text()), _count_per_batch, "word string, hash long, n long")
+    partial = map_batches(docs.select(whole_text()), _count_in_task, "word string, hash long, n long")
     words = stage(partial.groupBy("hash", "word").agg(F.sum("n").alias("n")), "word-counts")
     n_texts = docs.count()
     n_distinct, n_words = words.agg(F.count("*"), F.sum("n")).first()
     return WordCounts(words, n_texts, (n_words or 0) + n_texts, n_distinct + (n_texts > 0))
 
 
+def _commonest(words: DataFrame, at_most: int) -> pa.Table:
+    """``hash, n`` of up to ``at_most`` of the commonest words. A histogram of the counts tells where to cut."""
+    level = F.floor(8 * F.log2("n")).alias("level")
+    histogram = sorted(words.groupBy(level).count().collect(), reverse=True)
+    totals = accumulate(size for _, size in histogram)
+    too_low = next((row.level for row, total in zip(histogram, totals) if total > at_most), -1)
+    return words.where(level > too_low).select("hash", "n").toArrow().sort_by("hash")
+
+
 def unigram_scores(
     docs: DataFrame, counts: WordCounts, smoothing: float = 0.1, broadcast_words: int = 500_000
 ) -> DataFrame:
-    """The rows without their ``text``, and with ``n_tokens``, ``n_known`` and ``base_score`` in place of such columns.
+    """Add ``n_tokens``, ``n_known`` and ``base_score``, replacing such columns. A null text is just its end.
 
     ``base_score`` sums ``log10((count + smoothing) / (tokens + smoothing * (distinct + 1)))`` over the text's tokens,
     and ``n_known`` counts those that the corpus has. ``broadcast_words`` changes the plan, never the result.
     """
-    head = counts.words.select("hash", "n").orderBy(F.desc("n"), "hash").limit(broadcast_words).toArrow().sort_by("hash")
+    head = _commonest(counts.words, broadcast_words)
     lookup = docs.sparkSession.sparkContext.broadcast(
         (head["hash"].to_numpy(), np.append(np.log10(head["n"].to_numpy() + smoothing), 0.0))
     )
@@ -79,13 +101,13 @@ def unigram_scores(
         listed = list_array(hashes[words.ids[other]], offsets_of(n_other))
         return n_tokens, words.lengths - n_other + end_known, score + end_score - n_tokens * log_total, listed
 
-    row, others, n_rare, gain = (spare_name(docs, stem) for stem in ("row", "others", "n_rare", "gain"))
-    schema = f"n_tokens long, n_known long, base_score double, {others} array<long>"
-    scored = annotate(docs, score_common_words, schema, chunk_bytes=CHUNK_BYTES).drop("text")
-    scored = stage(scored.withColumn(row, F.monotonically_increasing_id()), "unigram-scores")
+    keyed = docs.select("text", document_key().alias("key"))
+    schema = "n_tokens long, n_known long, base_score double, others array<long>"
+    scored = annotate(keyed, score_common_words, schema, chunk_bytes=CHUNK_BYTES).drop("text")
+    scored = stage(scored.dropDuplicates(["key"]), "common-word-scores")
 
-    rare = scored.select(F.col(row).alias("key"), F.explode(others).alias("hash")).join(counts.words, "hash")
-    gains = rare.groupBy("key").agg(F.count("*").alias(n_rare), F.sum(F.log10(F.col("n") / smoothing + 1)).alias(gain))
-    corrections = {"n_known": n_rare, "base_score": gain}
-    corrected = {name: F.col(name) + F.coalesce(extra, F.lit(0)) for name, extra in corrections.items()}
-    return attach(scored.drop(others), F.col(row), gains).withColumns(corrected).drop(row, n_rare, gain)
+    rare = scored.select("key", F.explode("others").alias("hash")).join(counts.words, "hash")
+    corrections = rare.select("key", F.lit(0), F.lit(1), F.log10(F.col("n") / smoothing + 1))
+    sums = [F.sum(name).alias(name) for name in ("n_tokens", "n_known", "base_score")]
+    totals = scored.drop("others").union(corrections).groupBy("key").agg(*sums)
+    return attach(docs, document_key(), stage(totals, "unigram-scores"))
