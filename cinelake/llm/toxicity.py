@@ -9,6 +9,7 @@ The classifier is linear in the counts of words and word beginnings, which catch
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -27,6 +28,9 @@ _STEM_LENGTHS = (4, 5, 6, 7)
 # The log-likelihood ratio by which a term must be commoner in toxic texts to become a feature.
 _MIN_EVIDENCE = 2.5
 
+# A text without any term has at most the negative of this as its logit.
+_MIN_OFFSET = 1.0
+
 _STEPS = 1500
 _LEARNING_RATE = 0.1
 
@@ -124,7 +128,7 @@ def _minimise_risk(toxic: pa.Array, unlabelled: pa.Array, prior: float, max_term
         }
         optimiser.step(gradients, _LEARNING_RATE * (1 - step / _STEPS))
         for name, values in weights.items():
-            np.maximum(values, 1 if name == "offset" else 0, out=values)
+            np.maximum(values, _MIN_OFFSET if name == "offset" else 0, out=values)
     used, bias = weights["terms"] > 0, -weights["offset"].item()
     return ToxicityModel(terms.filter(used), weights["terms"][used], weights["length"].item(), bias)
 
@@ -139,8 +143,8 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Learn from the documents whose ``doc_id`` is ``confirmed`` as toxic, and from all documents as unlabelled.
 
-    ``prior`` is the toxic share of the corpus. Each of the two sets is sampled down to its bound, and copies of a
-    text count once. Without any confirmed document the model scores everything 0.
+    ``prior`` is the toxic share of the corpus's texts. Each of the two sets is sampled down to its bound, and copies
+    of a text count once. Without any confirmed document the model scores everything 0.
     """
     toxic = draw_labelled(docs, confirmed.select("doc_id"), toxic_bound)["text"].combine_chunks()
     if not len(toxic):
@@ -150,10 +154,16 @@ def train_toxicity(
 
 
 def train_toxicity_on_labels(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Train from a randomly labelled ``(doc_id, toxic)`` table. Its zeros serve only to estimate the prior."""
+    """Train from a randomly labelled ``(doc_id, toxic)`` table. Its zeros serve only to estimate the prior.
+
+    The prior is the toxic share of the distinct labelled texts, plus one standard error: a prior that is too low
+    makes the model pass toxic texts off as clean, while one that is a little too high does little harm.
+    """
     is_toxic = F.col("toxic") == 1
-    prior = labels.agg(F.avg(is_toxic.cast("double"))).first()[0]
-    return train_toxicity(docs, labels.where(is_toxic), prior or 0.0)
+    texts = docs.select("doc_id", F.xxhash64("text").alias("digest")).join(labels.select("doc_id", "toxic"), "doc_id")
+    n_texts, n_toxic = texts.drop("doc_id").distinct().agg(F.count("toxic"), F.count_if(is_toxic)).first()
+    share = n_toxic / max(n_texts, 1)
+    return train_toxicity(docs, labels.where(is_toxic), share + math.sqrt(share * (1 - share) / max(n_texts, 1)))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
