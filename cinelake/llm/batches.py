@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -15,6 +15,9 @@ from pyspark.sql.types import StructType
 from cinelake.llm.arrays import run_offsets, slices_by_weight
 
 CHUNK_BYTES = 1 << 20
+BATCH_BYTES = 8 << 20
+
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # What a row counts for besides its text, so that a chunk of empty texts is bounded too.
 _ROW_BYTES = 64
@@ -63,6 +66,12 @@ def lists_to_matrix(lists: pa.Array) -> np.ndarray:
     return lists.flatten().to_numpy().reshape(len(lists), -1)
 
 
+def _limit_batch_bytes(spark: SparkSession) -> None:
+    """Send texts to Python in small batches, unless the session names a size. They lie outside the executor's heap."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def _as_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     arrays = [
         column.cast(kind) if isinstance(column, pa.Array) else pa.array(column, kind)
@@ -82,6 +91,7 @@ def annotate(
 
     Only those inputs travel to Python, and nothing is shuffled.
     """
+    _limit_batch_bytes(docs.sparkSession)
     struct = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
 
@@ -96,7 +106,10 @@ def annotate(
 
 
 def attach(rows: DataFrame, key: Column, results: DataFrame) -> DataFrame:
-    """Add the other columns of ``results``, which has one row per ``key``; they are null for a row it lacks."""
+    """Add the other columns of ``results``, which has one row per ``key``; they are null for a row it lacks.
+
+    ``results`` should be stored: Spark can then split the join at a key that very many rows have.
+    """
     own_key, other_key, result = (spare_name(rows, stem) for stem in ("key", "other_key", "result"))
     names = [name for name in results.columns if name != "key"]
     packed = results.select(F.col("key").alias(other_key), F.struct(*names).alias(result))
@@ -108,6 +121,7 @@ def map_batches(
     rows: DataFrame, transform: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a function that gets no empty batches and yields plain columns."""
+    _limit_batch_bytes(rows.sparkSession)
     struct = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
 
