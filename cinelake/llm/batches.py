@@ -32,7 +32,7 @@ def whole_text() -> Column:
 
 def document_key(*others: Column) -> Column:
     """A short, never null name for a row that tells apart different texts under one id or under none."""
-    return F.concat_ws(":", F.hex(F.xxhash64("text", *others)), F.col("doc_id").cast("string"))
+    return F.concat_ws(":", F.hex(F.xxhash64("text", F.isnull("text"), *others)), F.col("doc_id").cast("string"))
 
 
 def spare_name(rows: DataFrame, stem: str) -> str:
