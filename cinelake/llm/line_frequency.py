@@ -1,7 +1,6 @@
 """Removing the lines that many documents of one host share, such as menus and footers.
 
-Lines are counted and judged as 64-bit hashes. A text is shuffled only if its cleaned form is asked for and the list
-of removals is too large to broadcast.
+Lines are counted and judged as 64-bit hashes. A text is shuffled once, and only if the result is to include it.
 """
 
 from __future__ import annotations
@@ -111,7 +110,7 @@ def remove_frequent_lines(
     host = F.col(host) if isinstance(host, str) else host
     hashed = stage(_hashed_documents(docs, host), "line-hashes")
     frequent = broadcast_if_small(stage(_frequent_lines(hashed, limits), "frequent-lines"))
-    judged = attach(docs, document_key(host), broadcast_if_small(stage(_removals(hashed, frequent, limits), "removals")))
+    judged = attach(docs, document_key(host), stage(_removals(hashed, frequent, limits), "removals"))
     untouched = {"removed_lines": F.array().cast("array<int>"), "n_words_removed": F.lit(0), "depleted": F.lit(False)}
     judged = judged.withColumns({name: F.coalesce(name, default) for name, default in untouched.items()})
     return judged.withColumn("clean_text", _without_lines(F.col("text"), F.col("removed_lines")))
