@@ -11,14 +11,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinelake.llm.batches import Columns, annotate, spare_name
+from cinelake.llm.batches import Columns, annotate, spare_name, whole_text
 from cinelake.llm.pii_patterns import PATTERN_CUE, Span, in_text_order, is_plausible, pattern_spans
-from cinelake.llm.pii_tagger import Tagger
+from cinelake.llm.pii_tagger import Tagger, cut_examples
 
 SPANS = "array<struct<kind: string, start: int, end: int>>"
 
-# A long value assigned to a telling name. It only labels training text, from which the tagger learns the look.
-_ASSIGNED_SECRET = re.compile(r"(?i:key|token|secret|password) ?[=:] ?[\"']?([A-Za-z0-9_+/-]{16,})")
+# A long value assigned to a telling name, or a long run of capitals and digits. This only labels training text.
+_SECRET = re.compile(r"(?:(?i:key|token|secret|password) ?[=:] ?[\"']?|\b(?=[A-Z0-9]{20}))([A-Za-z0-9_+/-]{16,})")
 
 
 def _cued(texts: pa.Array) -> list[str]:
@@ -26,14 +26,14 @@ def _cued(texts: pa.Array) -> list[str]:
     return pc.if_else(pc.match_substring_regex(texts, PATTERN_CUE), texts, "").to_pylist()
 
 
-def label_by_patterns(docs: DataFrame) -> DataFrame:
-    """Rows of ``text`` and ``spans`` to train a tagger on, for a corpus that nobody has labelled by hand."""
+def pattern_examples(docs: DataFrame) -> DataFrame:
+    """Examples to train a tagger on, labelled by patterns, for a corpus that nobody has labelled by hand."""
 
     def label(text: str) -> list[Span]:
-        secrets = [match for match in _ASSIGNED_SECRET.finditer(text) if is_plausible("secret", match[1])]
+        secrets = [match for match in _SECRET.finditer(text) if is_plausible("secret", match[1])]
         return [*pattern_spans(text), *(Span("secret", *match.span(1)) for match in secrets)]
 
-    return annotate(docs.select("text"), lambda texts: [list(map(label, _cued(texts)))], f"spans {SPANS}")
+    return cut_examples(docs.select(whole_text()), lambda batch: map(label, _cued(batch["text"])))
 
 
 def _to_whole_tokens(text: str, start: int, end: int) -> tuple[int, int]:

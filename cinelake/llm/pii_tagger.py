@@ -9,8 +9,9 @@ from __future__ import annotations
 import random
 import re
 import string
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +23,10 @@ from cinelake.llm.arrays import offsets_of, owners, ranges
 from cinelake.llm.batches import Columns, map_batches, whole_text
 from cinelake.llm.lstm_crf import decode, initial_weights, loss_and_gradients
 from cinelake.llm.pii_patterns import KINDS, Span, digits_of
-from cinelake.llm.training import Adam, Weights
+from cinelake.llm.training import Adam, Weights, lottery_number, lowest_draws
 from cinelake.llm.words import code_points
-from cinelake.operators.ranking import top_rows_per_group
+from cinelake.session import run_together
+from cinelake.sources.storage import stage
 
 # Each window answers for the characters in its middle, and reads a margin of context on both sides.
 WINDOW = 256
@@ -97,7 +99,7 @@ class Tagger:
         return [reconcile(spans) for spans in found]
 
 
-def _examples_of(text: str, spans: list[dict]) -> Iterator[tuple[str, str, str, str]]:
+def _examples_of(text: str, spans: list[Span]) -> Iterator[tuple[str, str, str, str]]:
     """``(kind, before, value, after)`` for each span, with surroundings that reach into no other span.
 
     A text without spans gives a counter-example: from around its first digit, or else from its middle.
@@ -106,31 +108,48 @@ def _examples_of(text: str, spans: list[dict]) -> Iterator[tuple[str, str, str,
     if not spans:
         digit_places = [place for place in map(text.find, string.digits) if place >= 0]
         place = min(digit_places, default=len(text) // 2)
-        yield "number" if digit_places else "prose", text[max(place - reach, 0) : place], "", text[place : place + reach]
-    ordered = sorted((span["start"], span["end"], span["kind"]) for span in spans)
+        kind = "number" if digit_places else "prose"
+        yield kind, text[max(place - reach, 0) : place], "", text[place : place + reach]
+    ordered = sorted((start, end, kind) for kind, start, end in spans)
     free_from = 0
     for (start, end, kind), free_to in zip(ordered, [*(span[0] for span in ordered[1:]), len(text)]):
-        if free_from <= start < end <= free_to:
+        if kind in KINDS and free_from <= start < end <= free_to:
             after = text[end : min(end + reach, free_to)]
             yield kind, text[max(start - reach, free_from) : start], text[start : min(end, start + reach)], after
         free_from = max(free_from, end)
 
 
-def _draw_examples(labelled: DataFrame, per_kind: int) -> Examples:
+def cut_examples(rows: DataFrame, spans_of: Callable[[pa.RecordBatch], Iterable[list[Span]]]) -> DataFrame:
+    """Training examples from the rows' ``text``, whose spans ``spans_of`` gives for a batch at a time."""
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            pairs = zip(batch["text"], batch["spans"])
-            examples = [example for text, spans in pairs for example in _examples_of(text.as_py(), spans.as_py())]
+            pairs = zip(batch["text"], spans_of(batch))
+            examples = [example for text, spans in pairs for example in _examples_of(text.as_py(), spans)]
             if examples:
                 yield list(zip(*examples))
 
-    rows = labelled.select(whole_text(), "spans").where(F.col("spans").isNotNull())
-    examples = map_batches(rows, cut, "kind string, before string, value string, after string")
-    drawn = top_rows_per_group(examples.withColumn("draw", F.xxhash64(*examples.columns)), "kind", ["draw"], per_kind)
-    by_kind = {}
-    for kind, *example in sorted(drawn.select(*examples.columns).collect()):
-        by_kind.setdefault(kind, []).append(tuple(example))
-    return by_kind
+    return map_batches(rows, cut, "kind string, before string, value string, after string")
+
+
+def labelled_examples(labelled: DataFrame) -> DataFrame:
+    """Examples from rows of ``text`` and ``spans``, a list of ``(kind, start, end)``. A null list is no label."""
+
+    def spans_of(batch: pa.RecordBatch) -> Iterable[list[Span]]:
+        return ([Span(**span) for span in spans] for spans in batch["spans"].to_pylist())
+
+    return cut_examples(labelled.select(whole_text(), "spans").where(F.col("spans").isNotNull()), spans_of)
+
+
+def _draw_examples(examples: DataFrame, per_kind: int) -> Examples:
+    stored = stage(examples.select("*", lottery_number(*examples.columns)), "tagger-examples")
+
+    def draw(kind: str, n_examples: int) -> list[tuple[str, str, str]]:
+        drawn = lowest_draws(stored.where(F.col("kind") == kind), n_examples, per_kind).to_pydict()
+        return list(zip(drawn["before"], drawn["value"], drawn["after"]))
+
+    sizes = dict(sorted(stored.groupBy("kind").count().collect()))
+    return dict(zip(sizes, run_together(stored.sparkSession, [partial(draw, *size) for size in sizes.items()])))
 
 
 def _respell(kind: str, value: str, chance: random.Random) -> str:
@@ -176,7 +195,7 @@ def _training_window(examples: Examples, chance: random.Random) -> tuple[np.ndar
 def train_tagger(
     labelled: DataFrame, examples_per_kind: int = 1_000, n_steps: int = 500, hidden: int = 12, seed: int = 0
 ) -> Tagger | None:
-    """Learn from rows of ``text`` and ``spans``, a list of ``(kind, start, end)``; rows with a null list are skipped.
+    """Learn from :func:`labelled_examples`, or from ``pii.pattern_examples``.
 
     The fit sees a sample of at most ``examples_per_kind`` short examples of each kind, and twice as many
     counter-examples. If no span is labelled there is nothing to learn, and the result is None.

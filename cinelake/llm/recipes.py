@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cinelake.llm.corpus import held_out, read_documents, read_table
 from cinelake.llm.domains import DomainClassifier, train_domain_classifier
 from cinelake.llm.mixing import MixTargets
-from cinelake.llm.pii import label_by_patterns
+from cinelake.llm.pii import pattern_examples
 from cinelake.llm.pii_tagger import Tagger, train_tagger
 from cinelake.llm.toxicity import ToxicityModel, train_toxicity_on_labels
 
@@ -30,7 +30,7 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
 
 def personal_data_tagger(spark: SparkSession, data_dir: str) -> Tagger | None:
     """A corpus folder has no hand-labelled spans, so patterns label them."""
-    return train_tagger(label_by_patterns(read_documents(spark, data_dir)))
+    return train_tagger(pattern_examples(read_documents(spark, data_dir)))
 
 
 def domain_classifier(spark: SparkSession, data_dir: str) -> DomainClassifier:

@@ -15,9 +15,9 @@ import pytest
 from hypothesis import given, settings, strategies
 
 from cinelake.llm import lstm_crf, queries, recipes
-from cinelake.llm.pii import find_personal_data, label_by_patterns, redact_personal_data
+from cinelake.llm.pii import SPANS, find_personal_data, pattern_examples, redact_personal_data
 from cinelake.llm.pii_patterns import PATTERN_KINDS, Span, pattern_spans
-from cinelake.llm.pii_tagger import WINDOW, reconcile, train_tagger
+from cinelake.llm.pii_tagger import WINDOW, labelled_examples, reconcile, train_tagger
 from tests.llm.corpora import ODD_DOCUMENTS, assert_only_replaced, numbered
 from tests.llm.gradients import assert_gradients_match
 from tests.support import tuples
@@ -77,6 +77,16 @@ def test_back_propagation_agrees_with_finite_differences():
     assert_gradients_match(lstm_crf.loss_and_gradients, lstm_crf.initial_weights(6, 3, 4, 2, chance), symbols, tags)
 
 
+def test_hand_labelled_spans_become_examples_whose_surroundings_hold_no_other_span(spark):
+    rows = [("to a@b.cd or 1.2.3.4!", [("ip", 13, 20), ("email", 3, 9)]), ("page 12", []), ("?", None), (None, [])]
+    assert tuples(labelled_examples(spark.createDataFrame(rows, f"text string, spans {SPANS}"))) == [
+        ("email", "to ", "a@b.cd", " or "),
+        ("ip", " or ", "1.2.3.4", "!"),
+        ("number", "page ", "", "12"),
+        ("prose", "", "", ""),
+    ]
+
+
 def test_windows_that_disagree_are_reconciled():
     found = [Span("card", 210, 214), Span("phone", 200, 212), Span("ip", 5, 9), Span("ip", 5, 9), Span("ip", 9, 12)]
     assert reconcile(found) == [("ip", 5, 9), ("ip", 9, 12), ("phone", 200, 214)]
@@ -104,6 +114,7 @@ def test_the_tagger_adds_other_spellings_and_leaves_harmless_numbers_alone(spark
         "192[.]168[.]10[.]20": "[IP]",
         "4111.1111.1111.1111": "[CARD]",
         "3fa85f6457174562b3fc2c963f66afa6": "[SECRET]",
+        "TEST4MADE7UP2KEYXQ9Z": "[SECRET]",
         "ann@10.20.30.40": "[EMAIL]",
     }
     harmless = ["2024-01-15", "Version 2.0", "1,250,000.00", "4111111111111112", "300.300.300.300", "look at the dot"]
@@ -133,4 +144,4 @@ def test_odd_rows_have_no_spans_and_stay_as_they_are(odd_docs, tagger):
     assert tuples(found, "base_spans", "spans") == [([], [])] * len(ODD_DOCUMENTS)
     assert_only_replaced(found, "spans")
     assert tuples(redact_personal_data(odd_docs, tagger, "n_chars")) == tuples(odd_docs)
-    assert train_tagger(label_by_patterns(odd_docs)) is None
+    assert train_tagger(pattern_examples(odd_docs)) is None
