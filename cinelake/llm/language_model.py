@@ -2,7 +2,8 @@
 
 A text is its lower-cased words, each split into subwords, and one end. The softmax has two levels (Goodman, 2001):
 the network predicts the class of the next subword, and the subword's share of its class comes from its count in the
-whole training corpus. That is a proper distribution over the full vocabulary at a small part of the cost.
+whole training corpus. That is a proper distribution over the full vocabulary at a small part of the cost. The
+classes are learned too, so that subwords which follow the same contexts share one.
 
 Training is data-parallel: in each sweep every shard of windows improves its own copy of the weights, and the copies
 are averaged. There are more shards the larger the corpus is.
@@ -31,6 +32,7 @@ from cinelake.llm.batches import (
     text_chunks,
     whole_text,
 )
+from cinelake.llm.subword_classes import count_successions, exchange_classes
 from cinelake.llm.subwords import WORD_PATTERN, Subwords
 from cinelake.llm.training import Adam, Weights, lottery_number
 from cinelake.llm.word_counts import CHUNK_BYTES, WordCounts
@@ -40,6 +42,7 @@ from cinelake.sources.storage import stage
 _WINDOWS_AT_ONCE = 64
 _TRAINING_BATCH = 32
 _LEARNING_RATE = 0.02
+_CLASS_CONTEXTS = 512
 
 # Weights are summed as whole multiples of this, so that the average does not depend on the order of the tasks.
 _WEIGHT_UNIT = 2.0**-20
@@ -72,6 +75,10 @@ class WordSplitter:
     subwords: Subwords
     opens_word: np.ndarray
 
+    @staticmethod
+    def of(subwords: Subwords) -> WordSplitter:
+        return WordSplitter(subwords, np.array([spelling.startswith(b" ") for spelling in subwords.spellings()]))
+
     def split(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The subword ids of all words end to end, and their offsets."""
         ids = self.subwords.encode(" ".join(["", *words.to_numpy(zero_copy_only=False)]))
@@ -142,19 +149,18 @@ def _subword_counts(counts: WordCounts, splitter: WordSplitter) -> np.ndarray:
     return by_id
 
 
-def _build_vocabulary(counts: WordCounts, subwords: Subwords, settings: ModelSettings) -> Vocabulary:
-    """Classes are alphabetical stretches of about equal frequency. Rare subwords share rows of the embedding."""
-    spellings = subwords.spellings()
-    splitter = WordSplitter(subwords, np.array([spelling.startswith(b" ") for spelling in spellings]))
+def _build_vocabulary(
+    counts: WordCounts, windows: DataFrame, splitter: WordSplitter, settings: ModelSettings
+) -> Vocabulary:
+    """Rare subwords share rows of the embedding, those that open a word apart from the others. A row has one class."""
     frequencies = _subword_counts(counts, splitter) + 0.01
-    alphabetical = np.array(sorted(range(len(spellings)), key=spellings.__getitem__))
-    middles = (np.cumsum(frequencies[alphabetical]) - frequencies[alphabetical] / 2) / frequencies.sum()
-    classes = np.empty(len(spellings), np.int32)
-    classes[alphabetical] = np.unique(np.floor(middles * settings.n_classes), return_inverse=True)[1]
+    ranks, shared_pairs = np.argsort(np.argsort(-frequencies, kind="stable")), max(settings.n_inputs // 16, 1)
+    own_rows = settings.n_inputs - 2 * shared_pairs
+    inputs = np.where(ranks < own_rows, ranks, own_rows + 2 * (ranks % shared_pairs) + splitter.opens_word)
+    by_row = exchange_classes(count_successions(windows, inputs, _CLASS_CONTEXTS), settings.n_classes)
+    classes = np.unique(by_row[inputs], return_inverse=True)[1]
     log_shares = np.log(frequencies / np.bincount(classes, frequencies)[classes]).astype(np.float32)
-    ranks, own_rows = np.argsort(np.argsort(-frequencies, kind="stable")), settings.n_inputs * 7 // 8
-    inputs = np.where(ranks < own_rows, ranks, own_rows + ranks % (settings.n_inputs - own_rows))
-    return Vocabulary(splitter, inputs.astype(np.int32), classes, log_shares)
+    return Vocabulary(splitter, inputs.astype(np.int32), classes.astype(np.int32), log_shares)
 
 
 def _training_windows(docs: DataFrame, splitter: WordSplitter, share: float, context: int) -> DataFrame:
@@ -197,11 +203,12 @@ def train_language_model(
     docs: DataFrame, counts: WordCounts, settings: ModelSettings = ModelSettings(), tokenizer_path: str | None = None
 ) -> LanguageModel:
     """Train on documents and their :func:`count_words`. Without documents, all subwords are about equally likely."""
-    vocabulary = _build_vocabulary(counts, Subwords.load(docs.sparkSession, tokenizer_path, WORD_PATTERN), settings)
+    splitter = WordSplitter.of(Subwords.load(docs.sparkSession, tokenizer_path, WORD_PATTERN))
+    share = max(settings.train_share, settings.min_train_words / max(counts.n_tokens, 1))
+    windows = stage(_training_windows(docs, splitter, share, settings.context), "training-windows")
+    vocabulary = _build_vocabulary(counts, windows, splitter, settings)
     shape = settings.n_inputs, int(vocabulary.classes.max()) + 1, settings.context, settings.width
     weights = initial_weights(*shape, np.random.default_rng(settings.seed))
-    share = max(settings.train_share, settings.min_train_words / max(counts.n_tokens, 1))
-    windows = stage(_training_windows(docs, vocabulary.splitter, share, settings.context), "training-windows")
     n_shards = -(-windows.count() // settings.windows_per_shard)
     rates = np.linspace(_LEARNING_RATE, 0, settings.n_sweeps + 1).tolist()
     for sweep in range(settings.n_sweeps if n_shards else 0):
