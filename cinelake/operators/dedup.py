@@ -6,8 +6,10 @@ holds a third of the table sends one row per task through the shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,3 +28,23 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
 def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that sorts last by ``order``. Null keys equal each other."""
     return _pick(rows, keys, order, F.max_by)
+
+
+def thin_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep one row per key of every Arrow batch, without a shuffle. Null keys equal each other."""
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            placed = pa.table(batch.select(keys)).append_column("_place", [np.arange(batch.num_rows)])
+            firsts = placed.group_by(keys, use_threads=False).aggregate([("_place", "min")])
+            yield batch if len(firsts) == batch.num_rows else batch.take(firsts["_place_min"].to_numpy())
+
+    return rows.mapInArrow(thin, rows.schema)
+
+
+def first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row of each key that a stream ever holds, in the batch where it first appears.
+
+    On a stream Spark sends every copy of a key to that key's one task, so the copies are thinned beforehand.
+    """
+    return thin_copies(stream, keys).dropDuplicates(list(keys))

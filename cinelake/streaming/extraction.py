@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinelake.operators.dedup import first_sightings
 from cinelake.plans.responses import USABLE, with_outcome
 from cinelake.streaming.runner import StreamingJob
 from cinelake.streaming.sinks import BatchTable, UpsertTable
@@ -24,7 +25,7 @@ class ResponseLander(StreamingJob):
         self.rejected = BatchTable(spark, f"{output_dir}/rejected")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return with_outcome(stream.dropDuplicates(["response_id"])).drop("doc")
+        return with_outcome(first_sightings(stream, ["response_id"])).drop("doc")
 
     def handle_batch(self, batch: DataFrame, batch_id: int) -> None:
         is_usable = F.col("outcome") == USABLE
@@ -56,7 +57,8 @@ class OutcomeMonitor(StreamingJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         sightings = "stack(2, 1, 0, response_id, 0, 1, movie_id) AS (n_responses, n_movies, id)"
-        return with_outcome(stream).selectExpr("to_date(fetched_at) AS fetch_date", "outcome", sightings).distinct()
+        seen = with_outcome(stream).selectExpr("to_date(fetched_at) AS fetch_date", "outcome", sightings)
+        return first_sightings(seen, seen.columns)
 
     def handle_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.summary.upsert(batch, batch_id)

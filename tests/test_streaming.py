@@ -11,7 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameReader
 
-from cinelake.operators.dedup import keep_last
+from cinelake.operators.dedup import keep_last, thin_copies
 from cinelake.plans.extraction import run_extraction
 from cinelake.queries import cleaning, streams
 from cinelake.sources.tables import INPUT_SCHEMAS, load
@@ -96,6 +96,14 @@ def test_a_copy_is_recognised_after_batches_of_other_days(spark, tmp_path, job_t
     assert [row.asDict().get("n_responses", 1) for row in job.result().collect()] == [1, 1]
 
 
+def test_a_flood_of_copies_leaves_each_task_as_one_row(spark):
+    key = "CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id END AS key"
+    thinned = thin_copies(spark.range(9000, numPartitions=3).selectExpr(key, "id"), ["key"]).collect()
+    assert [row.id for row in thinned if row.key == -1] == [0, 3000, 6000]
+    assert [row.id for row in thinned if row.key is None] == [2, 3002, 6002]
+    assert sorted(row.id for row in thinned if row.key == row.id) == list(range(1, 9000, 3))
+
+
 def test_a_file_dated_a_month_back_is_still_read(spark, tmp_path):
     job = ResponseLander(spark, str(tmp_path / "out"))
     deliver(tmp_path / "in", "detail_responses", [[response(1, 1, {"title": "x"})]])
