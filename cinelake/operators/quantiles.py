@@ -13,7 +13,7 @@ from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from cinelake.operators.ranking import slice_by_range
@@ -166,13 +166,17 @@ class RankSelector:
         return values.groupBy(owner, "cell").agg(*summary).collect()
 
 
-def percentiles_by_group(rows: DataFrame, group: str, value: str, shares: Mapping[str, float]) -> DataFrame:
-    """One row per non-null group that has values, with one column per named share.
+def percentiles_by_group(
+    rows: DataFrame, group: str, value: str, shares: Mapping[str, float], **totals: Column
+) -> DataFrame:
+    """One row per non-null group, with its ``totals`` and one column per named share; null without values.
 
     Distinct values are counted and range-sorted, which spreads a huge group over many slices. A
     value's ranks are its running count within its slice plus the sizes of the group's earlier slices.
+    ``totals`` are counts or sums over all rows of the group, and need no pass of their own.
     """
-    counts = rows.dropna(subset=[group, value]).groupBy(group, value).agg(F.count(F.lit(1)).alias("_repeats"))
+    subtotals = [total.alias(name) for name, total in totals.items()]
+    counts = rows.dropna(subset=[group]).groupBy(group, value).agg(F.count(value).alias("_repeats"), *subtotals)
     sliced = checkpoint(slice_by_range(counts, [group, value]))
     whole_group = Window.partitionBy(group)
     slices = (
@@ -195,4 +199,4 @@ def percentiles_by_group(rows: DataFrame, group: str, value: str, shares: Mappin
         return low + (high - low) * (position - F.floor(position))
 
     named = [percentile(share).alias(name) for name, share in shares.items()]
-    return ranked.groupBy(group, "_n").agg(*named).drop("_n")
+    return ranked.groupBy(group, "_n").agg(*(F.sum(name).alias(name) for name in totals), *named).drop("_n")

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from cinelake.operators.quantiles import percentiles_by_group
 from cinelake.operators.ranking import top_rows, top_rows_per_group
 from cinelake.plans.gold import with_language_name
-from cinelake.sources.storage import checkpoint
 
 HIGH_ROI = 5
 
@@ -79,14 +78,16 @@ def company_portfolios(movies: DataFrame, companies: DataFrame) -> DataFrame:
     """
     is_financed = F.expr("budget > 0 AND revenue > 0")
     amounts = movies.select("id", *[F.when(is_financed, F.col(c)).alias(c) for c in ("budget", "revenue", "roi")])
-    holdings = checkpoint(join_memberships(companies, "company_id", amounts).drop("id"))
-    totals = holdings.groupBy("company_id").agg(
-        _n_movies(),
-        F.count("budget").alias("n_financed"),
-        F.sum("budget").alias("total_budget"),
-        F.sum("revenue").alias("total_revenue"),
+    return percentiles_by_group(
+        join_memberships(companies, "company_id", amounts),
+        "company_id",
+        "roi",
+        {"median_roi": 0.5},
+        n_movies=_n_movies(),
+        n_financed=F.count("budget"),
+        total_budget=F.sum("budget"),
+        total_revenue=F.sum("revenue"),
     )
-    return totals.join(percentiles_by_group(holdings, "company_id", "roi", {"median_roi": 0.5}), "company_id", "left")
 
 
 def keywords_by_decade(movies: DataFrame, keywords: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from cinelake.operators.quantiles import RankSelector, percentiles_by_group, straddling_ranks
 from cinelake.plans.statistics import TIER_SHARES, CatalogStatistics, measure_catalog
@@ -58,6 +59,14 @@ def test_group_percentiles_are_exact_when_one_group_spans_many_slices(spark, lik
     np.testing.assert_allclose(found.set_index("g").sort_index(), expected)
 
 
+def test_rows_without_a_value_count_in_the_totals_but_not_in_the_percentiles(spark, like_a_cluster, stored_plans):
+    rows = [(1, None, 5), (1, None, 6), (1, 2.0, 1), (1, 2.0, 1), (1, 8.0, None), (1, 9.0, 3), (2, None, None)]
+    frame = spark.createDataFrame([*rows, (None, 1.0, 1)], "g long, v double, w long")
+    found = percentiles_by_group(frame, "g", "v", {"least": 0.0, "median": 0.5}, n=F.count("*"), weight=F.sum("w"))
+    assert sorted(found.collect()) == [(1, 6, 16, 2.0, 5.0), (2, 1, None, None, None)]
+    assert len(stored_plans) == 1
+
+
 @pytest.mark.parametrize(
     "budgets",
     [
