@@ -97,6 +97,12 @@ def test_the_model_beats_subword_frequencies_on_held_out_texts(model, sample_doc
     assert model.log_probabilities(np.random.default_rng(0).permutation(ids), offsets).mean() < best_without_context
 
 
+def test_held_out_texts_are_likelier_under_the_model_than_under_word_counts(spark, data_root):
+    scored = queries.language_model_scores(spark, str(data_root / "sf0.1")).where("held_out")
+    n_tokens, by_counts, by_model = scored.groupBy().sum("n_tokens", "base_score", "score").first()
+    assert by_model / n_tokens > by_counts / n_tokens
+
+
 def test_odd_rows_each_get_a_finite_score(odd_docs, model):
     scored = score_texts(odd_docs, model)
     assert_only_replaced(scored, "score")
