@@ -280,6 +280,8 @@ def test_genres_are_suggested_without_seeing_genre_names(spark, catalog_dir, exa
     assert micro_f1(predictions) >= 0.45
     n_suggestions = TableFolder(spark, str(tmp_path)).read("suggestions").count()
     assert n_suggestions == predictions.predicted_genres[unclassified].map(len).sum() > 0
+    narrow = genre.suggest_genres(blind, str(tmp_path / "narrow"), n_weights=0).toPandas()
+    assert micro_f1(predictions) > micro_f1(narrow)
 
 
 def test_the_tier_forest_beats_chance_and_survives_saving(spark, data, trained_tiers):
