@@ -8,7 +8,8 @@ import pytest
 from cinelake.catalog import BRIDGES
 from cinelake.models.dataset import TrainingSet, TrainingSettings
 from cinelake.models.scoring import score_all
-from cinelake.plans.workflow import refresh_and_retrain, run_stages, update_catalog
+from cinelake.plans.stages import run_stages
+from cinelake.plans.workflow import refresh_and_retrain, update_catalog
 from cinelake.queries import cleaning, serving
 from cinelake.sources import landing, storage
 from cinelake.sources.tables import TableFolder, load
