@@ -133,12 +133,17 @@ def cut_examples(rows: DataFrame, spans_of: Callable[[pa.RecordBatch], Iterable[
 
 
 def labelled_examples(labelled: DataFrame) -> DataFrame:
-    """Examples from rows of ``text`` and ``spans``, a list of ``(kind, start, end)``. A null list is no label."""
+    """Examples from rows of ``text`` and ``spans``, a list of ``(kind, start, end)``; other fields are ignored.
+
+    A row counts as unlabelled if its list is null, or holds a null span or one with a null part: its text may have
+    personal data at an unknown place, which must not be learned as ordinary text.
+    """
 
     def spans_of(batch: pa.RecordBatch) -> Iterable[list[Span]]:
-        return ([Span(**span) for span in spans] for spans in batch["spans"].to_pylist())
+        return ([Span(*map(span.get, Span._fields)) for span in spans] for spans in batch["spans"].to_pylist())
 
-    return cut_examples(labelled.select(whole_text(), "spans").where(F.col("spans").isNotNull()), spans_of)
+    complete = F.forall("spans", lambda span: span.kind.isNotNull() & span.start.isNotNull() & span.end.isNotNull())
+    return cut_examples(labelled.select(whole_text(), "spans").where(complete), spans_of)
 
 
 def _draw_examples(examples: DataFrame, per_kind: int) -> Examples:

@@ -145,3 +145,13 @@ def test_odd_rows_have_no_spans_and_stay_as_they_are(odd_docs, tagger):
     assert_only_replaced(found, "spans")
     assert tuples(redact_personal_data(odd_docs, tagger, "n_chars")) == tuples(odd_docs)
     assert train_tagger(pattern_examples(odd_docs)) is None
+
+
+def test_a_row_with_an_incomplete_label_gives_no_example(spark):
+    # The address is made up for the test.
+    text, whole = "ask ann@post.example.org now", ("email", 4, 24, "by hand")
+    incomplete = [None, (None, 4, 24, None), ("email", None, 24, None), ("email", 4, None, None)]
+    rows = [(text, [whole]), (text, None), *((text, [whole, span]) for span in incomplete)]
+    schema = "text string, spans array<struct<kind: string, start: int, end: int, origin: string>>"
+    examples = labelled_examples(spark.createDataFrame(rows, schema)).collect()
+    assert examples == [("email", "ask ", "ann@post.example.org", " now")]
