@@ -3,22 +3,32 @@
 Each stage takes the documents that the one before kept, and the corpus folder from which its model is trained. All
 but the last return the columns they were given. Nulls, empty and very long texts, repeated rows and empty tables are
 handled as each stage's operator says.
+
+:func:`run` gives the packing plan. :func:`run_in_workspace`, which is also this file's command line, keeps every
+stage's table and the sequences themselves, and resumes a run that stopped.
 """
 
 from __future__ import annotations
 
+import argparse
+import json
+from collections.abc import Callable, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cinelake.llm import recipes
 from cinelake.llm.corpus import read_table
 from cinelake.llm.minhash import MinHash, drop_near_duplicates
 from cinelake.llm.mixing import fit_mixture, resample
-from cinelake.llm.packing import pack_documents
+from cinelake.llm.packing import PackingRules, assemble_sequences, pack_documents
 from cinelake.llm.pii import redact_personal_data
 from cinelake.llm.subwords import Subwords
 from cinelake.llm.toxicity import drop_toxic
+from cinelake.plans.stages import Figures, run_stages
+from cinelake.session import build_session
 from cinelake.sources.storage import stage
-from cinelake.sources.tables import spread
+from cinelake.sources.tables import TableFolder, spread
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,3 +71,42 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir), name)
     return docs
+
+
+def run_in_workspace(
+    spark: SparkSession, sf_dir: str, workspace: str, restart_from: str | None = None
+) -> dict[str, Figures]:
+    """Store each stage's result in ``workspace`` under its name, then the ``sequences``, and return their sizes.
+
+    ``sequences`` has the token ids that a trainer reads, one row per bin. A run that stopped is resumed after its
+    last finished stage, and one that completed is started over. ``restart_from`` names a stage to go back to instead.
+    """
+    tables = TableFolder(spark, workspace)
+
+    def store(name: str, rows: DataFrame) -> Figures:
+        return {"rows": tables.write(name, rows).count()}
+
+    def advance(name: str, apply: Callable[..., DataFrame], previous: str | None) -> Figures:
+        docs = tables.read(previous) if previous else read_table(spark, sf_dir, "documents")
+        return store(name, apply(spark, docs, sf_dir))
+
+    def assemble() -> Figures:
+        pieces, docs = tables.read("packing"), tables.read("mixing")
+        return store("sequences", assemble_sequences(pieces, docs, Subwords.load(spark), PackingRules().capacity))
+
+    predecessors = [None, *(name for name, _ in STAGES)]
+    steps = {name: partial(advance, name, apply, previous) for (name, apply), previous in zip(STAGES, predecessors)}
+    return run_stages(spark, workspace, {**steps, "sequences": assemble}, restart_from)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn a corpus into packed training sequences.")
+    parser.add_argument("--corpus", required=True, help="folder of the tables documents and labels")
+    parser.add_argument("--workspace", required=True, help="folder that holds every stage's table and the progress")
+    parser.add_argument("--restart-from", help="stage to go back to")
+    args = parser.parse_args(argv)
+    print(json.dumps(run_in_workspace(build_session(), args.corpus, args.workspace, args.restart_from)))
+
+
+if __name__ == "__main__":
+    main()

@@ -1,18 +1,18 @@
 """The pipeline's stages on planted cases and odd rows, and every query on an empty corpus."""
 
-import inspect
+import json
 from collections import Counter
 
 import pytest
 
 import corpus_pipeline
-from cinelake.llm import queries
+from cinelake.llm.cli import QUERIES
+from cinelake.llm.subwords import Subwords
 from cinelake.sources.storage import stage
+from cinelake.sources.tables import TableFolder
 from tests.llm.corpora import ODD_DOCUMENTS, assert_only_replaced, document, edited, prose, table, write_corpus
 from tests.support import tuples
 
-QUERIES = [value for value in vars(queries).values() if inspect.getmodule(value) is queries]
-
 
 def stage_results(spark, docs, corpus_dir):
     results = [docs]
@@ -53,6 +53,32 @@ def test_odd_rows_pass_through_all_stages(spark, odd_docs, tmp_path):
     assert tuples(results[4].where("token_start = 0"), "doc_id") == tuples(results[3], "doc_id")
 
 
+def test_a_stopped_run_resumes_and_its_sequences_spell_the_redacted_texts(spark, tmp_path, monkeypatch, capsys):
+    def broken(*_):
+        raise RuntimeError("stopped")
+
+    # The address is made up for the test.
+    texts = [f"{prose(0, 40)} ann@post.example.org", prose(1, 1500), prose(1, 1500), None]
+    corpus = write_corpus(tmp_path, documents=[document(*row) for row in enumerate(texts)])
+    stages, workspace = corpus_pipeline.STAGES, TableFolder(spark, str(tmp_path / "workspace"))
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda: spark)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*stages[:2], *((name, broken) for name, _ in stages[2:])])
+    with pytest.raises(RuntimeError, match="stopped"):
+        corpus_pipeline.run_in_workspace(spark, corpus, workspace.path)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*((name, broken) for name, _ in stages[:2]), *stages[2:]])
+    corpus_pipeline.main([f"--corpus={corpus}", f"--workspace={workspace.path}"])
+    sizes = {name: figures["rows"] for name, figures in json.loads(capsys.readouterr().out).items()}
+    assert list(sizes) == [*dict(stages), "sequences"] and list(sizes.values())[:4] == [4, 3, 3, 3]
+
+    sequences, ids = dict(workspace.read("sequences").select("bin_id", "token_ids").collect()), {}
+    for piece in workspace.read("packing").orderBy("token_start").collect():
+        ids.setdefault(piece.doc_id, []).extend(sequences[piece.bin_id][piece.bin_offset :][: piece.n_tokens])
+    decode = Subwords.load(spark).encoding.value.decode
+    spelled = {doc_id: decode(tokens[:-1]) for doc_id, tokens in ids.items()}
+    assert spelled == {0: f"{prose(0, 40)} [EMAIL]", 1: texts[1], 3: ""}
+
+
 @pytest.mark.parametrize("query", [*QUERIES, corpus_pipeline.run], ids=lambda query: query.__name__)
 def test_an_empty_corpus_gives_an_empty_result(spark, tmp_path, query):
     assert query(spark, write_corpus(tmp_path)).collect() == []
