@@ -42,7 +42,7 @@ _SHINGLES_PER_WEIGHT = 1000
 _PAIRS_AT_ONCE = 1 << 16
 _SHINGLES_AT_ONCE = 4096
 _BITMAP_BITS = 256
-_NO_VALUE = np.iinfo(np.int16).max
+_NO_VALUE = np.iinfo(np.int32).max
 
 
 @dataclass(frozen=True)
@@ -140,10 +140,15 @@ def _unshared_in_union(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def _padded_sketches(codes: pa.Array, sketch_size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sketches as rows of one width, and as bitmaps that differ in no more bits than the sketches do in values."""
+    """Sketches as rows of one width, and as bitmaps that differ in no more bits than the sketches do in values.
+
+    Values of one sketch that share a code are numbered, so each keeps a place of its own in a union's sketch, which
+    thus never reaches past the end of a full one. Equal codes can then only make a pair look more alike than it is.
+    """
     lengths, values = pc.list_value_length(codes).to_numpy(), codes.flatten().to_numpy()
-    sketches = np.full((len(codes), sketch_size), _NO_VALUE, np.int16)
-    sketches[np.arange(sketch_size) < lengths[:, None]] = values
+    repeat_no = ranges(0, np.diff(run_offsets(owners(lengths), values)))
+    sketches = np.full((len(codes), sketch_size), _NO_VALUE, np.int32)
+    sketches[np.arange(sketch_size) < lengths[:, None]] = (values.astype(np.int32) << 16) + repeat_no
     bits = np.zeros((len(codes), _BITMAP_BITS), bool)
     bits[owners(lengths), values & (_BITMAP_BITS - 1)] = True
     return sketches, np.packbits(bits, axis=1).view(np.uint64).T.copy()

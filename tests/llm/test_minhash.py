@@ -62,6 +62,17 @@ def test_a_similarity_right_on_the_threshold_links_and_the_ends_of_long_texts_co
     assert [root for _, root in tuples(found, "doc_id", "component_id")] == [0, 0, 2, 2, 4, 5, 6, 6, 8, 9]
 
 
+@pytest.mark.parametrize("width", [2, 5])
+def test_truncated_copies_a_little_longer_than_a_sketch_link_on_the_threshold(spark, width):
+    texts = []
+    for pair, n_shingles in enumerate([*range(65, 81)] * 25):
+        words = [f"p{pair}w{place}" for place in range(n_shingles + width - 1)]
+        texts += [" ".join(words), " ".join(words[: -(n_shingles // 5)])]
+    found = tuples(near_duplicate_groups(numbered(spark, texts), MinHash(width)))
+    assert sum(not kept for *_, kept in found) == 400
+    assert found == brute_force(dict(enumerate(texts)), width)
+
+
 def test_odd_rows_each_get_a_result(odd_docs):
     found = tuples(near_duplicate_groups(odd_docs))
     assert found[:3] == [(None, 0, None, True), (None, 26, None, True), (-(2**63), 26, -(2**63), True)]
