@@ -52,8 +52,7 @@ _WEIGHT_UNIT = 2.0**-20
 class ModelSettings:
     """A window holds ``context`` subwords and scores its last ``stride``; the rest overlaps the window before.
 
-    Counts always cover all training texts. Gradients are taken on a random ``train_share`` of them, or on as many
-    as have about ``min_train_words`` if that is more.
+    Counts and gradients cover all training texts: the shards take turns, so that ``n_sweeps`` reach every window.
     """
 
     context: int = 32
@@ -61,8 +60,6 @@ class ModelSettings:
     width: int = 16
     n_inputs: int = 4096
     n_classes: int = 96
-    train_share: float = 0.02
-    min_train_words: int = 500_000
     windows_per_shard: int = 6_000
     n_sweeps: int = 4
     seed: int = 0
@@ -163,8 +160,8 @@ def _build_vocabulary(
     return Vocabulary(splitter, inputs.astype(np.int32), classes.astype(np.int32), log_shares)
 
 
-def _training_windows(docs: DataFrame, splitter: WordSplitter, share: float, context: int) -> DataFrame:
-    """The distinct windows of a random share of the texts, so that a text with many copies is learned once."""
+def _training_windows(docs: DataFrame, splitter: WordSplitter, context: int) -> DataFrame:
+    """The distinct windows of all texts, so that a text with many copies is learned once."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for chunk in (chunk for batch in batches for chunk in text_chunks(batch["text"])):
@@ -175,8 +172,8 @@ def _training_windows(docs: DataFrame, splitter: WordSplitter, share: float, con
             places = ranges(0, n_windows)[:, None] * context + np.arange(-1, context)
             yield [matrix_to_lists(ids[first + places % length])]
 
-    drawn = docs.select(whole_text()).where(lottery_number("text") < share)
-    return map_batches(drawn, cut, "window array<int>").distinct().select("window", lottery_number("window"))
+    texts = docs.select(whole_text())
+    return map_batches(texts, cut, "window array<int>").distinct().select("window", lottery_number("window"))
 
 
 def _sweep(shards: DataFrame, vocabulary: Vocabulary, start: Weights, rates: tuple[float, float]) -> Weights:
@@ -204,8 +201,7 @@ def train_language_model(
 ) -> LanguageModel:
     """Train on documents and their :func:`count_words`. Without documents, all subwords are about equally likely."""
     splitter = WordSplitter.of(Subwords.load(docs.sparkSession, tokenizer_path, WORD_PATTERN))
-    share = max(settings.train_share, settings.min_train_words / max(counts.n_tokens, 1))
-    windows = stage(_training_windows(docs, splitter, share, settings.context), "training-windows")
+    windows = stage(_training_windows(docs, splitter, settings.context), "training-windows")
     vocabulary = _build_vocabulary(counts, windows, splitter, settings)
     shape = settings.n_inputs, int(vocabulary.classes.max()) + 1, settings.context, settings.width
     weights = initial_weights(*shape, np.random.default_rng(settings.seed))

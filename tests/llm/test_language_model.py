@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from cinelake.llm import attention, queries
 from cinelake.llm.corpus import held_out, read_table
 from cinelake.llm.language_model import ModelSettings, score_texts, train_language_model
 from cinelake.llm.word_counts import count_words, unigram_scores
-from tests.llm.corpora import ODD_DOCUMENTS, assert_only_replaced, is_held_out, lower_words
+from tests.llm.corpora import ODD_DOCUMENTS, assert_only_replaced, is_held_out, lower_words, numbered, prose
 from tests.llm.gradients import assert_gradients_match
 from tests.support import tuples
 
@@ -103,6 +104,15 @@ def test_held_out_texts_are_likelier_under_the_model_than_under_word_counts(spar
     assert by_model / n_tokens > by_counts / n_tokens
 
 
+def test_classes_and_weights_are_learned_from_all_texts_however_many_words_were_counted(spark):
+    docs = numbered(spark, [prose(seed, 20) for seed in range(100)])
+    counts, settings = count_words(docs), ModelSettings(windows_per_shard=50)
+    small, large = (train_language_model(docs, seen, settings) for seen in (counts, replace(counts, n_tokens=10**9)))
+    assert np.array_equal(large.vocabulary.classes, small.vocabulary.classes)
+    for name, values in small.weights.items():
+        assert large.weights[name] == pytest.approx(values, abs=1e-5)
+
+
 def test_odd_rows_each_get_a_finite_score(odd_docs, model):
     scored = score_texts(odd_docs, model)
     assert_only_replaced(scored, "score")
