@@ -4,9 +4,10 @@ A document gives its tokens to each domain by a classifier's posterior, and whol
 ``r`` gives ``r`` times as many in expectation. The rates minimise the squared misses of all these totals, each
 relative to its group's size, subject to ``0 <= r <= max_rate``. Tokens here are words.
 
-The solver is accelerated projected gradient descent. A step is one pass over a narrow table that returns one total
-per group. Rates are never stored or collected: a document's rate follows from its memberships and the short list of
-steps, which is all that a fitted mixture holds.
+The solver is accelerated projected gradient descent, and a step is one pass over a narrow table. Every source has its
+own size, target and steps, which lie in a table. A source's step depends on its own total alone, so the task that
+holds a whole source takes it; only the totals of domains, and of sources that fill several parts, are summed across
+tasks. Rates are never stored or collected: a document's rate follows from the steps of its domains and its source.
 """
 
 from __future__ import annotations
@@ -21,14 +22,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinelake.llm.batches import Columns, annotate, lists_to_matrix, map_batches, matrix_to_lists
+from cinelake.llm.arrays import offsets_of, segment_sums
+from cinelake.llm.batches import Columns, annotate, attach, lists_to_matrix, map_batches, matrix_to_lists, spare_name
 from cinelake.llm.domains import DomainClassifier
 from cinelake.llm.words import split_words
+from cinelake.operators.joins import broadcast_if_small
 from cinelake.sources.storage import stage
 
 logger = logging.getLogger(__name__)
 
 _PROFILES_PER_TASK = 200_000
+_PROFILES_PER_PART = 10_000
 
 # Domain and source memberships each sum to 1, so the gradient's Lipschitz constant is at most 2.
 _STEP_SIZE = 0.5
@@ -39,7 +43,7 @@ class MixTargets:
     """The wanted shares of tokens by domain and by source, in a mix of ``budget`` times the corpus's tokens.
 
     Groups that are not named share what is left by their size to the power ``1 / temperature``: 1 keeps their
-    proportions, and more evens them out. Beyond the ``max_sources`` largest, unnamed sources form one group.
+    proportions, and more evens them out. Every source is a group, and so are the rows without one.
     """
 
     domain_weights: Mapping[str, float] = field(default_factory=dict)
@@ -47,7 +51,6 @@ class MixTargets:
     temperature: float = 2.0
     budget: float = 1.0
     max_rate: float = 4.0
-    max_sources: int = 1_000
 
     def __post_init__(self) -> None:
         for weights in (self.domain_weights, self.source_weights):
@@ -62,39 +65,49 @@ class MixTargets:
         return shares / (shares.sum() or 1)
 
 
-def _momentum(step_no: int) -> float:
-    return step_no / (step_no + 3)
+def _ahead(step_no: int, values: np.ndarray, previous: np.ndarray) -> np.ndarray:
+    return values + step_no / (step_no + 3) * (values - previous)
+
+
+def _relative(tokens: np.ndarray, natural: np.ndarray) -> np.ndarray:
+    return tokens / np.where(natural > 0, natural, 1.0)
 
 
 @dataclass(frozen=True)
 class RateRule:
-    """All rates start at ``start`` and take ``steps``, each with one entry per domain and then per source group."""
+    """All rates start at ``start`` and take ``steps``, each with one entry per domain, along with their source's."""
 
-    sources: tuple[str, ...]
     start: float
     max_rate: float
     steps: tuple[np.ndarray, ...] = ()
 
-    def source_groups(self, sources: pa.Array) -> np.ndarray:
-        """Null and unlisted sources form the last group."""
-        return pc.index_in(sources, pa.array(self.sources, pa.string())).fill_null(len(self.sources)).to_numpy()
-
-    def rates(self, posteriors: np.ndarray, sources: pa.Array) -> np.ndarray:
-        n_domains, groups = posteriors.shape[1], self.source_groups(sources)
+    def advance(
+        self, step_no: int, rates: np.ndarray, previous: np.ndarray, posteriors: np.ndarray, source_step: np.ndarray
+    ) -> np.ndarray:
+        gradient = posteriors @ self.steps[step_no] + source_step
+        return np.clip(_ahead(step_no, rates, previous) - gradient, 0, self.max_rate)
+
+    def rates(self, posteriors: np.ndarray, source_steps: pa.Array) -> np.ndarray:
+        """A row whose ``source_steps`` are null takes only those of its domains."""
+        by_source = np.zeros((len(posteriors), len(self.steps)))
+        if (known := source_steps.is_valid().to_numpy(zero_copy_only=False)).any():
+            by_source[known] = lists_to_matrix(source_steps.drop_null())
         rates = previous = np.full(len(posteriors), float(self.start))
-        for step_no, step in enumerate(self.steps):
-            ahead = rates + _momentum(step_no) * (rates - previous)
-            gradient = posteriors @ step[:n_domains] + step[n_domains + groups]
-            previous, rates = rates, np.clip(ahead - gradient, 0, self.max_rate)
+        for step_no, source_step in enumerate(by_source.T):
+            previous, rates = rates, self.advance(step_no, rates, previous, posteriors, source_step)
         return rates
 
 
 @dataclass(frozen=True)
 class Mixture:
-    """The fitted rates, and the tokens that each domain and then each source group has, should get and will get."""
+    """The fitted rates, and the tokens that each domain has, should get and will get.
+
+    ``sources`` is a stored table with the same three figures, and the ``steps``, of every ``source``.
+    """
 
     classifier: DomainClassifier
     rule: RateRule
+    sources: DataFrame
     natural_tokens: np.ndarray
     target_tokens: np.ndarray
     expected_tokens: np.ndarray
@@ -104,6 +117,11 @@ def _source() -> Column:
     return F.col("source").cast("string").alias("source")
 
 
+def _source_key() -> Column:
+    """A never null name for the source, so that rows without one find their group in a join."""
+    return F.coalesce(F.concat(F.lit(":"), _source()), F.lit(""))
+
+
 def _profiles(docs: DataFrame, classifier: DomainClassifier) -> DataFrame:
     """Stored token totals by source and posteriors. Documents that agree in both have the same rate at every step."""
 
@@ -112,25 +130,101 @@ def _profiles(docs: DataFrame, classifier: DomainClassifier) -> DataFrame:
         return words.lengths, matrix_to_lists(classifier.posteriors(words))
 
     classified = annotate(docs.select("text", _source()), classify, "n_tokens long, posteriors array<double>")
-    profiles = stage(classified.groupBy("source", "posteriors").agg(F.sum("n_tokens").alias("n_tokens")), "profiles")
-    return profiles.coalesce(profiles.count() // _PROFILES_PER_TASK + 1)
+    return stage(classified.groupBy("source", "posteriors").agg(F.sum("n_tokens").alias("n_tokens")), "profiles")
+
+
+def _source_targets(profiles: DataFrame, targets: MixTargets) -> DataFrame:
+    """Every source, numbered and stored, with its tokens, its target as by :meth:`MixTargets.shares` and its parts."""
+    n_parts = F.ceil(F.count("*") / _PROFILES_PER_PART).alias("n_parts")
+    sizes = profiles.groupBy("source").agg(F.sum("n_tokens").cast("double").alias("natural_tokens"), n_parts)
+    size, weight = F.col("natural_tokens"), F.lit(None).cast("double")
+    if targets.source_weights:
+        entries = (F.lit(entry) for name, share in targets.source_weights.items() for entry in (name, float(share)))
+        weight = F.try_element_at(F.create_map(*entries), F.col("source"))
+    named = F.when((size > 0) & weight.isNotNull(), weight).otherwise(0.0)
+    free = F.when((size > 0) & weight.isNull(), size ** (1 / targets.temperature)).otherwise(0.0)
+    n_tokens, all_named, all_free = (total or 0.0 for total in sizes.agg(*map(F.sum, (size, named, free))).first())
+    left = max(1 - all_named, 0.0) if all_free else 0.0
+    share = (named + left * free / (all_free or 1)) / (all_named + left or 1)
+    columns = {"target_tokens": share * targets.budget * n_tokens, "source_no": F.monotonically_increasing_id()}
+    return stage(sizes.withColumns(columns), "source-targets")
+
+
+def _parts(profiles: DataFrame, sources: DataFrame) -> DataFrame:
+    """One stored row with the profiles of each source; a large source has several, so that no task gets all of it."""
+    n_tasks = profiles.count() // _PROFILES_PER_TASK + 1
+    figures = sources.withColumn("key", _source_key()).drop("source")
+    placed = attach(profiles, _source_key(), broadcast_if_small(figures))
+    placed = placed.withColumn("part", F.pmod(F.xxhash64("posteriors"), F.col("n_parts")))
+    dealt = placed.repartition(n_tasks, "source_no", "part")
+    members = F.collect_list(F.struct("n_tokens", "posteriors")).alias("profiles")
+    parts = dealt.groupBy("source_no", "part", "n_parts", "natural_tokens", "target_tokens").agg(members)
+    return stage(parts, "source-parts").coalesce(n_tasks)
 
 
-def _expected_tokens(profiles: DataFrame, rule: RateRule, n_domains: int) -> np.ndarray:
-    """One pass of the solver: the tokens of each domain and source group at the rule's rates."""
-    n_groups = n_domains + len(rule.sources) + 1
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        totals = np.zeros(n_groups)
-        for batch in batches:
-            posteriors = lists_to_matrix(batch["posteriors"])
-            tokens = batch["n_tokens"].to_numpy() * rule.rates(posteriors, batch["source"])
-            totals[:n_domains] += tokens @ posteriors
-            totals += np.bincount(n_domains + rule.source_groups(batch["source"]), tokens, n_groups)
-        yield np.arange(n_groups), totals
+@dataclass(frozen=True)
+class _Solver:
+    """The steps so far. ``split`` holds the numbers of the sources with several parts, ascending."""
 
-    by_group = dict(map_batches(profiles, add_up, "group long, tokens double").groupBy("group").sum("tokens").collect())
-    return np.array([by_group.get(group, 0.0) for group in range(n_groups)])
+    rule: RateRule
+    n_domains: int
+    split: np.ndarray
+    split_steps: tuple[np.ndarray, ...] = ()
+
+    def after(self, step: np.ndarray) -> _Solver:
+        """``step`` has one entry per domain and then per split source."""
+        rule = replace(self.rule, steps=(*self.rule.steps, step[: self.n_domains]))
+        return replace(self, rule=rule, split_steps=(*self.split_steps, step[self.n_domains :]))
+
+    def replay(self, parts: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The tokens by domain, and for each part its source's steps and its tokens before and after the last."""
+        profiles, lengths = parts["profiles"].flatten(), pc.list_value_length(parts["profiles"]).to_numpy()
+        tokens, posteriors = profiles.field("n_tokens").to_numpy(), lists_to_matrix(profiles.field("posteriors"))
+        natural, wanted = parts["natural_tokens"].to_numpy(), parts["target_tokens"].to_numpy()
+        offsets, is_split = offsets_of(lengths), parts["n_parts"].to_numpy() > 1
+        places = np.searchsorted(self.split, parts["source_no"].to_numpy()[is_split])
+        steps = np.empty((len(self.split_steps), len(parts)))
+        rates = earlier = np.full(len(tokens), float(self.rule.start))
+        expected = previous = segment_sums(tokens * rates, offsets, np.float64)
+        for step_no, step in enumerate(steps):
+            step[:] = _STEP_SIZE * _relative(_ahead(step_no, expected, previous) - wanted, natural)
+            step[is_split] = self.split_steps[step_no][places]
+            earlier, rates = rates, self.rule.advance(step_no, rates, earlier, posteriors, np.repeat(step, lengths))
+            previous, expected = expected, segment_sums(tokens * rates, offsets, np.float64)
+        return (tokens * rates) @ posteriors, steps.T, previous, expected
+
+    def totals(self, parts: DataFrame) -> tuple[np.ndarray, float, float]:
+        """One pass: the tokens of each domain and split source, and the other sources' largest miss and last move."""
+        n_groups = self.n_domains + len(self.split)
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            totals, gaps = np.zeros(n_groups), np.zeros(2)
+            for batch in batches:
+                by_domain, _, previous, expected = self.replay(batch)
+                is_split = batch["n_parts"].to_numpy() > 1
+                places = np.searchsorted(self.split, batch["source_no"].to_numpy()[is_split])
+                totals += np.concatenate([by_domain, np.bincount(places, expected[is_split], len(self.split))])
+                distances = np.abs(expected - np.stack([batch["target_tokens"].to_numpy(), previous]))
+                of_whole = _relative(distances, batch["natural_tokens"].to_numpy())[:, ~is_split]
+                gaps = np.maximum(gaps, of_whole.max(axis=1, initial=0))
+            yield np.arange(n_groups), totals, *(np.full(n_groups, gap) for gap in gaps)
+
+        partial = map_batches(parts, add_up, "group long, tokens double, miss double, move double")
+        found = np.zeros((n_groups, 3))
+        for group, *figures in partial.groupBy("group").agg(F.sum("tokens"), F.max("miss"), F.max("move")).collect():
+            found[group] = figures
+        return found[:, 0], found[:, 1].max(), found[:, 2].max()
+
+    def fitted_sources(self, parts: DataFrame, sources: DataFrame) -> DataFrame:
+        def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            for batch in batches:
+                _, steps, _, expected = self.replay(batch)
+                yield batch["source_no"], expected, matrix_to_lists(steps)
+
+        by_part = map_batches(parts, describe, "source_no long, tokens double, steps array<double>")
+        figures = F.sum("tokens").alias("expected_tokens"), F.first("steps").alias("steps")
+        fitted = sources.join(by_part.groupBy("source_no").agg(*figures), "source_no")
+        return stage(fitted.drop("source_no", "n_parts"), "fitted-sources")
 
 
 def fit_mixture(
@@ -146,26 +240,26 @@ def fit_mixture(
     warning is logged. A repeated row counts each time. Without any tokens, all rates stay at the budget.
     """
     profiles, n_domains = _profiles(docs, classifier), len(classifier.domains)
-    sizes = profiles.where(F.col("source").isNotNull()).groupBy("source").agg(F.sum("n_tokens").alias("size"))
-    largest = [row.source for row in sizes.orderBy(F.desc("size"), "source").take(targets.max_sources)]
-    sources = tuple(sorted({*largest, *targets.source_weights}))
-    natural = _expected_tokens(profiles, RateRule(sources, 1.0, 1.0), n_domains)
-    by_domain = targets.shares(classifier.domains, natural[:n_domains], targets.domain_weights)
-    by_source = targets.shares([*sources, None], natural[n_domains:], targets.source_weights)
-    wanted = np.concatenate([by_domain, by_source]) * targets.budget * natural[:n_domains].sum()
-
-    rule = RateRule(sources, min(targets.budget, targets.max_rate), targets.max_rate)
-    scale = np.where(natural > 0, natural, 1.0)
-    expected = previous = natural * rule.start
-    while (miss := np.abs((expected - wanted) / scale).max()) > tolerance:
-        ahead = expected + _momentum(len(rule.steps)) * (expected - previous)
-        stalled = rule.steps and np.abs((expected - previous) / scale).max() < tolerance / 20
-        if stalled or len(rule.steps) == max_steps:
+    sources = _source_targets(profiles, targets)
+    parts, split = _parts(profiles, sources), sources.where("n_parts > 1").drop("source").toArrow().sort_by("source_no")
+    solver = _Solver(RateRule(1.0, 1.0), n_domains, split["source_no"].to_numpy())
+    natural = solver.totals(parts)[0]
+    shares = targets.shares(classifier.domains, natural[:n_domains], targets.domain_weights)
+    wanted = np.concatenate([shares * targets.budget * natural[:n_domains].sum(), split["target_tokens"].to_numpy()])
+
+    solver = replace(solver, rule=RateRule(min(targets.budget, targets.max_rate), targets.max_rate))
+    expected, source_miss, source_move = solver.totals(parts)
+    previous = expected
+    while (miss := max(np.abs(_relative(expected - wanted, natural)).max(), source_miss)) > tolerance:
+        step_no = len(solver.rule.steps)
+        stalled = step_no and max(np.abs(_relative(expected - previous, natural)).max(), source_move) < tolerance / 20
+        if stalled or step_no == max_steps:
             logger.warning("the mix misses a target by %.1f%% of its group's size", 100 * miss)
             break
-        rule = replace(rule, steps=(*rule.steps, _STEP_SIZE * (ahead - wanted) / scale))
-        previous, expected = expected, _expected_tokens(profiles, rule, n_domains)
-    return Mixture(classifier, rule, natural, wanted, expected)
+        solver = solver.after(_STEP_SIZE * _relative(_ahead(step_no, expected, previous) - wanted, natural))
+        previous, (expected, source_miss, source_move) = expected, solver.totals(parts)
+    by_domain = (tokens[:n_domains] for tokens in (natural, wanted, expected))
+    return Mixture(classifier, solver.rule, solver.fitted_sources(parts, sources), *by_domain)
 
 
 def document_rates(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
@@ -173,22 +267,31 @@ def document_rates(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFram
 
     ``n_copies`` is the rate rounded up or down at random, by a hash of id and text, so that its expectation is the
     rate. Repeated rows get equal results. A null or empty text has no tokens, and a rate like any other. Of equally
-    likely domains the first by name is shown. An empty table stays empty.
+    likely domains the first by name is shown. A source that the fit did not see has no target, so only the domains
+    set its rates. An empty table stays empty.
     """
+    classifier, rule = mixture.classifier, mixture.rule
 
-    def rate(texts: pa.Array, sources: pa.Array) -> Columns:
+    def rate(texts: pa.Array, source_steps: pa.Array) -> Columns:
         words = split_words(texts)
-        posteriors = mixture.classifier.posteriors(words)
-        likeliest = pa.array(mixture.classifier.domains).take(posteriors.argmax(axis=1))
-        return words.lengths, matrix_to_lists(posteriors), likeliest, mixture.rule.rates(posteriors, sources)
-
-    rated = annotate(docs, rate, "n_tokens long, posteriors array<double>, domain string, rate double", _source())
+        posteriors = classifier.posteriors(words)
+        likeliest = pa.array(classifier.domains).take(posteriors.argmax(axis=1))
+        return words.lengths, matrix_to_lists(posteriors), likeliest, rule.rates(posteriors, source_steps)
+
+    steps = spare_name(docs, "steps")
+    by_source = mixture.sources.select(_source_key().alias("key"), F.col("steps").alias(steps))
+    joined = attach(docs, _source_key(), broadcast_if_small(by_source))
+    schema = "n_tokens long, posteriors array<double>, domain string, rate double"
+    rated = annotate(joined, rate, schema, F.col(steps)).drop(steps)
     draw = F.pmod(F.xxhash64(F.lit(f"mix {seed}"), "doc_id", "text"), F.lit(1 << 40)) / (1 << 40)
     return rated.withColumn("n_copies", F.floor(F.col("rate") + draw))
 
 
 def resample(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
-    """The mix itself: every row ``n_copies`` times, with its columns unchanged. Nothing is shuffled."""
+    """The mix itself: every row ``n_copies`` times, with its columns unchanged.
+
+    Rows are shuffled only if the table of sources is too large to broadcast.
+    """
     rated = document_rates(docs.select("doc_id", "text", "source", F.struct("*").alias("row")), mixture, seed)
     copies = F.explode(F.array_repeat(F.lit(0), F.col("n_copies").cast("int")))
     return rated.select("row", copies).select("row.*")

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from cinelake.llm import queries, recipes
+from cinelake.llm import mixing, queries, recipes
 from cinelake.llm.corpus import held_out, read_table
 from cinelake.llm.domains import train_domain_classifier
 from cinelake.llm.mixing import MixTargets, document_rates, fit_mixture, resample
@@ -59,8 +59,35 @@ def test_unreachable_targets_give_the_least_squares_optimum_and_a_warning(spark,
     assert "misses a target" in caplog.text
 
 
+@pytest.mark.parametrize("lengths", [(2, 2, 2), (1, 4, 9)])
+def test_each_of_thousands_of_sources_gets_its_own_target(spark, no_docs, lengths):
+    sizes, sources = np.tile(lengths, 1000), [None, "", *(f"s{n}" for n in range(2998))]
+    docs = table(spark, "documents", [document(n, "a " * sizes[n], source=source) for n, source in enumerate(sources)])
+    one_domain = train_domain_classifier(docs, no_docs.withColumnRenamed("lang", "domain"))
+    rates = [rate for _, rate in tuples(document_rates(docs, fit_mixture(docs, one_domain)), "doc_id", "rate")]
+    expected = sizes.sum() / np.sqrt(sizes).sum() / np.sqrt(sizes)
+    assert (min(rates), max(rates)) == pytest.approx((expected.min(), expected.max()), abs=0.002)
+    assert rates == pytest.approx(expected, abs=0.002)
+
+
+def test_rates_do_not_depend_on_which_sources_are_split_into_parts(spark, by_language, sample_documents, monkeypatch):
+    texts = [row["text"] for row in sample_documents.values()][:300]
+    rows = [document(n, text, source=f"s{n % 40}" if n % 3 else f"big{n % 2}") for n, text in enumerate(texts)]
+    docs = table(spark, "documents", rows)
+    whole = fit_mixture(docs, by_language, max_steps=5)
+    monkeypatch.setattr(mixing, "_PROFILES_PER_PART", 6)
+    monkeypatch.setattr(mixing, "_PROFILES_PER_TASK", 80)
+    split = fit_mixture(docs, by_language, max_steps=5)
+    expected, found = (document_rates(docs, mixture).orderBy("doc_id").toPandas() for mixture in (whole, split))
+    assert list(found.rate) == pytest.approx(list(expected.rate))
+    tokens = (found.rate * found.n_tokens).groupby(found.source).sum().to_dict()
+    assert dict(tuples(split.sources, "source", "expected_tokens")) == pytest.approx(tokens)
+    unseen = table(spark, "documents", [document(0, texts[0], source="new")])
+    assert 0 < document_rates(unseen, split).first().rate < 4
+
+
 def test_odd_rows_each_get_a_rate_and_are_copied_unchanged(odd_docs, by_language):
-    mixture = fit_mixture(odd_docs, by_language, MixTargets({"absent": 0.5}, temperature=1, budget=2, max_sources=1))
+    mixture = fit_mixture(odd_docs, by_language, MixTargets({"absent": 0.5}, temperature=1, budget=2))
     rated = document_rates(odd_docs, mixture)
     assert_only_replaced(rated, "n_tokens", "rate", "domain")
     assert tuples(rated, "rate", "n_copies") == [(2.0, 2)] * len(ODD_DOCUMENTS)
