@@ -255,6 +255,15 @@ def near_duplicate_groups(docs: DataFrame, settings: MinHash = MinHash()) -> Dat
     return _rows_with_leaders(docs, settings).select("doc_id", "n_shingles", "component_id", kept)
 
 
+def near_duplicate_clusters(docs: DataFrame, settings: MinHash = MinHash()) -> DataFrame:
+    """One row per document ``key`` whose text has words, with its ``component_id`` of :func:`near_duplicate_groups`.
+
+    A group in which no row has an id is named by a hash instead of by null.
+    """
+    component_id = F.coalesce("component_id", F.xxhash64("leader_key")).alias("component_id")
+    return _rows_with_leaders(docs, settings).where("n_shingles > 0").select("key", component_id).distinct()
+
+
 def drop_near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> DataFrame:
     """Keep exactly one row, with all its columns, of each group of :func:`near_duplicate_groups`.
 

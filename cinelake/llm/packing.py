@@ -96,6 +96,17 @@ def _pieces(items: DataFrame, capacity: int) -> DataFrame:
     return pieces.withColumn("n_tokens", F.least(F.col("n_tokens") - F.col("token_start"), F.lit(capacity)))
 
 
+def document_lengths(docs: DataFrame, subwords: Subwords, cluster: str | Column | None = None) -> DataFrame:
+    """The rows that :func:`pack_lengths` takes, one per document; see :func:`pack_documents`."""
+    cluster = F.xxhash64("text") if cluster is None else F.col(cluster) if isinstance(cluster, str) else cluster
+    keyed = docs.select("doc_id", "text", document_key().alias("key"), "source", cluster.alias("cluster"))
+
+    def count(texts: pa.Array) -> Columns:
+        return [[len(subwords.encode(text)) + 1 for text in texts.to_pylist()]]
+
+    return annotate(keyed, count, "n_tokens long").drop("text")
+
+
 def pack_lengths(items: DataFrame, rules: PackingRules = PackingRules()) -> DataFrame:
     """Pack rows of ``doc_id``, ``key``, ``source``, ``cluster`` and ``n_tokens``; see :func:`pack_documents`.
 
@@ -122,13 +133,7 @@ def pack_documents(
     and ``key`` tells apart different texts under one id or under none. Pieces of equal length are taken in the order
     of a hash. Other columns are ignored, and an empty table gives no pieces.
     """
-    cluster = F.xxhash64("text") if cluster is None else F.col(cluster) if isinstance(cluster, str) else cluster
-    keyed = docs.select("doc_id", "text", document_key().alias("key"), "source", cluster.alias("cluster"))
-
-    def count(texts: pa.Array) -> Columns:
-        return [[len(subwords.encode(text)) + 1 for text in texts.to_pylist()]]
-
-    return pack_lengths(annotate(keyed, count, "n_tokens long"), rules)
+    return pack_lengths(document_lengths(docs, subwords, cluster), rules)
 
 
 def assemble_sequences(pieces: DataFrame, docs: DataFrame, subwords: Subwords, capacity: int) -> DataFrame:

@@ -12,9 +12,9 @@ from cinelake.llm.language_id import identify_language, train_language_id
 from cinelake.llm.language_model import score_texts, train_language_model
 from cinelake.llm.licenses import scan_licenses
 from cinelake.llm.line_frequency import remove_frequent_lines
-from cinelake.llm.minhash import MinHash, near_duplicate_groups
+from cinelake.llm.minhash import MinHash, near_duplicate_clusters, near_duplicate_groups
 from cinelake.llm.mixing import document_rates, fit_mixture
-from cinelake.llm.packing import pack_documents
+from cinelake.llm.packing import document_lengths, pack_lengths
 from cinelake.llm.pii import find_personal_data, format_spans
 from cinelake.llm.pii_patterns import PATTERN_KINDS
 from cinelake.llm.subwords import Subwords
@@ -34,8 +34,11 @@ def text_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in sequences of 2,048 subwords that repeat no source and no text."""
-    return pack_documents(read_documents(spark, data_dir), Subwords.load(spark))
+    """Where each piece of each document lies in sequences of 2,048 subwords that repeat no source and no near copy."""
+    docs = read_documents(spark, data_dir)
+    clusters = near_duplicate_clusters(docs, MinHash(shingle_words=5, threshold=0.8))
+    lengths = document_lengths(docs, Subwords.load(spark)).join(clusters, "key", "left")
+    return pack_lengths(lengths.withColumn("cluster", F.coalesce("component_id", "cluster")))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

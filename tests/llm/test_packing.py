@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cinelake.llm import packing, queries
 from cinelake.llm.packing import PackingRules, assemble_sequences, best_fit, pack_documents
 from cinelake.llm.subwords import Subwords
-from tests.llm.corpora import ODD_DOCUMENTS, document, prose, table
+from tests.llm.corpora import ODD_DOCUMENTS, document, edited, prose, table, write_corpus
 from tests.support import tuples
 
 
@@ -60,6 +60,16 @@ def test_the_sample_corpus_is_packed_tightly_with_every_token(spark, corpus_dir,
     assert placed.total() / (2048 * len(bins)) > 0.97
 
 
+def test_the_query_keeps_near_copies_from_different_sources_apart(spark, tmp_path):
+    texts = [(doc_id, edited(prose(0, 150), 1, doc_id)) for doc_id in (1, 2, 3)]
+    texts += [(None, edited(prose(1, 150), 1, seed)) for seed in (4, 5)] + [(6, ""), (7, ""), (3, prose(2, 20))]
+    docs = [document(doc_id, text, source=f"s{n}") for n, (doc_id, text) in enumerate(texts)]
+    pieces = queries.packed_sequences(spark, write_corpus(tmp_path, documents=docs))
+    bins = [bin_id for _, bin_id in tuples(pieces, "source", "bin_id")]
+    assert len(bins) == len(docs)
+    assert [len(set(copies)) for copies in (bins[:3], bins[3:5], bins[5:7])] == [3, 2, 2]
+
+
 def test_odd_rows_can_be_read_back_from_their_sequences(odd_docs, subwords):
     rules = PackingRules(capacity=256, pieces_per_shard=100)
     packed = pack_documents(odd_docs, subwords, rules)
