@@ -10,6 +10,7 @@ The classifier is linear in the counts of words and word beginnings, which catch
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -19,9 +20,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.llm.arrays import SparseRows, offsets_of, owners, sigmoid
-from cinelake.llm.batches import annotate, text_chunks
+from cinelake.llm.batches import Columns, annotate, chunk_slices, map_batches, text_chunks, whole_text
 from cinelake.llm.training import Adam, SampleBound, draw_labelled, draw_sample
 from cinelake.llm.words import Words, split_words
+from cinelake.operators.joins import broadcast_if_small
+from cinelake.sources.storage import stage
+from cinelake.sources.tables import spread
 
 _STEM_LENGTHS = (4, 5, 6, 7)
 
@@ -66,18 +70,34 @@ def _features(texts: pa.Array, known: pa.Array) -> tuple[SparseRows, np.ndarray]
     return replace(stacked, values=np.sqrt(stacked.values)), np.log1p(np.concatenate(lengths) / 200)
 
 
-def _telling_terms(toxic: pa.Array, unlabelled: pa.Array, prior: float, max_terms: int) -> tuple[pa.Array, np.ndarray]:
-    """The terms that clearly more toxic than unlabelled texts hold, and the evidence for each."""
-    seen = pa.chunked_array([pc.unique(_terms(split_words(chunk))) for chunk in text_chunks(toxic)])
-    terms = pc.unique(seen).drop_null()
+def _document_frequencies(docs: DataFrame, terms: pa.Array) -> tuple[np.ndarray, int]:
+    """How many distinct texts hold each term, and how many there are. The copies of a text share one vote."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        totals = np.zeros(len(terms) + 1)
+        for chunk in (batch[part] for batch in batches for part in chunk_slices(batch["text"])):
+            held, votes = _count_terms(split_words(chunk["text"]), terms), chunk["vote"].to_numpy()
+            totals += np.append(np.bincount(held.columns, np.repeat(votes, held.lengths), len(terms)), votes.sum())
+        yield np.flatnonzero(totals), totals[totals > 0]
+
+    texts = spread(docs.select(whole_text())).withColumn("digest", F.xxhash64("text"))
+    repeated = broadcast_if_small(stage(texts.groupBy("digest").count().where("count > 1"), "repeated-texts"))
+    voters = texts.join(repeated, "digest", "left").select("text", (1 / F.coalesce("count", F.lit(1))).alias("vote"))
+    summed = map_batches(voters, count, "term long, n double").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(len(terms) + 1, np.int64)
+    counts[summed["term"].to_numpy()] = np.rint(summed["n"].to_numpy())
+    return counts[:-1], int(counts[-1])
 
-    def holders(texts: pa.Array, known: pa.Array) -> np.ndarray:
-        columns = (_count_terms(split_words(chunk), known).columns for chunk in text_chunks(texts))
-        return sum(np.bincount(part, minlength=len(known)) for part in columns)
 
-    in_toxic = holders(toxic, terms)
+def _telling_terms(toxic: pa.Array, docs: DataFrame, prior: float, max_terms: int) -> tuple[pa.Array, np.ndarray]:
+    """The terms that toxic texts hold clearly more often than all documents do, and the evidence for each."""
+    seen = pa.chunked_array([pc.unique(_terms(split_words(chunk))) for chunk in text_chunks(toxic)])
+    terms = pc.unique(seen).drop_null()
+    columns = (_count_terms(split_words(chunk), terms).columns for chunk in text_chunks(toxic))
+    in_toxic = sum(np.bincount(part, minlength=len(terms)) for part in columns)
     terms, in_toxic = terms.filter(in_toxic > 1), in_toxic[in_toxic > 1]
-    expected = (holders(unlabelled, terms) + 0.5) * len(toxic) / len(unlabelled)
+    in_corpus, n_texts = _document_frequencies(docs, terms)
+    expected = (in_corpus + 0.5) * len(toxic) / n_texts
     evidence = in_toxic * np.log(in_toxic / expected) - (in_toxic - expected)
     toxic_share = prior * in_toxic / expected
     telling = np.flatnonzero((evidence >= _MIN_EVIDENCE) & (toxic_share >= prior + (1 - prior) / 4))
@@ -112,8 +132,9 @@ class ToxicityModel:
         return sigmoid(counts.dot(self.term_weights) - self.length_weight * lengths + self.bias)
 
 
-def _minimise_risk(toxic: pa.Array, unlabelled: pa.Array, prior: float, max_terms: int) -> ToxicityModel:
-    terms, evidence = _telling_terms(toxic, unlabelled, prior, max_terms)
+def _minimise_risk(
+    toxic: pa.Array, unlabelled: pa.Array, prior: float, terms: pa.Array, evidence: np.ndarray
+) -> ToxicityModel:
     penalties = _SPARSITY * prior / len(toxic) / evidence
     counts, lengths = _features(pa.concat_arrays([toxic, unlabelled]), terms)
     weights = {"terms": np.zeros(len(terms)), "length": np.zeros(1), "offset": np.ones(1)}
@@ -143,14 +164,15 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Learn from the documents whose ``doc_id`` is ``confirmed`` as toxic, and from all documents as unlabelled.
 
-    ``prior`` is the toxic share of the corpus's texts. Each of the two sets is sampled down to its bound, and copies
-    of a text count once. Without any confirmed document the model scores everything 0.
+    ``prior`` is the toxic share of the corpus's texts. Terms are chosen by their frequency in all documents. For
+    fitting their weights, each of the two sets is sampled down to its bound. Copies of a text count once.
+    Without any confirmed document the model scores everything 0.
     """
     toxic = draw_labelled(docs, confirmed.select("doc_id"), toxic_bound)["text"].combine_chunks()
     if not len(toxic):
         return ToxicityModel(pa.array([], pa.string()), np.zeros(0), 0.0, -np.inf)
     unlabelled = draw_sample(docs, unlabelled_bound)["text"].combine_chunks()
-    return _minimise_risk(toxic, unlabelled, prior, max_terms)
+    return _minimise_risk(toxic, unlabelled, prior, *_telling_terms(toxic, docs, prior, max_terms))
 
 
 def train_toxicity_on_labels(docs: DataFrame, labels: DataFrame) -> ToxicityModel:

@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from cinelake.llm import queries
+from cinelake.llm import queries, toxicity
 from cinelake.llm.toxicity import drop_toxic, non_negative_risk, score_toxicity, train_toxicity
 from cinelake.llm.training import SampleBound, draw_sample
 from tests.llm.corpora import assert_only_replaced, document, is_held_out, numbered, prose, write_corpus
@@ -36,6 +36,21 @@ def test_unconfirmed_toxic_texts_are_dropped_too(spark, model):
     assert tuples(drop_toxic(numbered(spark, TEXTS), model), "doc_id") == [(n,) for n in range(300) if n % 5]
 
 
+def test_terms_are_chosen_by_all_distinct_texts_whatever_the_unlabelled_bound(spark, monkeypatch):
+    chosen, choose = [], toxicity._telling_terms
+
+    def record(*arguments):
+        chosen.extend(choose(*arguments))
+        return chosen
+
+    monkeypatch.setattr(toxicity, "_telling_terms", record)
+    docs = numbered(spark, [*TEXTS, *TEXTS[:7] * 6])
+    train_toxicity(docs, docs.where("doc_id % 10 = 0 AND doc_id < 300"), 0.2, unlabelled_bound=SampleBound(20))
+    terms, evidence = chosen
+    expected = (60 + 0.5) * 30 / 300
+    assert evidence[terms.to_pylist().index("grobnik$")] == pytest.approx(30 * np.log(30 / expected) - 30 + expected)
+
+
 def test_inflected_insults_at_the_end_of_a_long_text_count(spark, model):
     texts = [prose(1, 3000), prose(1, 3000) + " Grobniks! SNARFLETS, grobnik snarflet" * 5]
     assert tuples(drop_toxic(numbered(spark, texts), model), "doc_id") == [(0,)]
