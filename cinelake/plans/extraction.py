@@ -144,7 +144,8 @@ def run_extraction(
         candidates.withColumn("is_landed", F.lit(False)) if force else _flag_landed(candidates, landing_dir, archive)
     )
     worth_parsing = prefilter(spread(responses), checked.where("NOT is_landed"), "movie_id")
-    fetched = choose_responses(worth_parsing, newest=force, require_id=True)
+    # Spark takes parsed rows for far smaller than they are, and would broadcast all the bodies.
+    fetched = choose_responses(worth_parsing, newest=force, require_id=True).hint("merge")
     is_saved = ~F.col("is_landed") & F.isnotnull("response_id")
     # Decided before the first file is written, since landing changes what the folder holds.
     decided = storage.checkpoint(

@@ -135,8 +135,11 @@ def built_movies(spark: SparkSession, workspace: str) -> DataFrame:
     """The gold movies of :func:`build_catalog`, with their labels and the listing and response that each came from."""
     tables = TableFolder(spark, workspace)
     suppliers = cleaning.last_documents(cleaning.clean_documents(tables.read("raw_movie_files"), ["id"]))
-    origins = suppliers.join(tables.read("outcomes"), "file_name", "left").select("id", "response_id", "rank_no")
-    return origins.join(tables.subfolder("gold").read(GOLD_TABLE), "id").join(tables.read("labels"), "id")
+    # Every side has a row per movie, however small its few compressed columns look, so none is broadcast.
+    stored = tables.read("outcomes"), tables.subfolder("gold").read(GOLD_TABLE), tables.read("labels")
+    outcomes, movies, labels = (rows.hint("merge") for rows in stored)
+    origins = suppliers.join(outcomes, "file_name", "left").select("id", "response_id", "rank_no")
+    return origins.join(movies, "id").join(labels, "id")
 
 
 def update_catalog(
