@@ -11,19 +11,22 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_BYTES = 64 << 20
 MAX_HOT_KEYS = 100_000
 
+# What a join's hash table takes per row besides the row: a copy of the key, lengths, a link and half-empty slots.
+_HASH_ENTRY_BYTES = 88
+
 
 def union_all(parts: Iterable[DataFrame], allow_missing_columns: bool = False) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allow_missing_columns), parts)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure rows of numbers, strings and lists of numbers against the broadcast limit.
+    """Measure rows of numbers, strings and lists of numbers, as a join's hash table, against the broadcast limit.
 
     This scans them, so they should be stored.
     """
     texts = [f"coalesce(octet_length(`{name}`), 0)" for name, sql_type in rows.dtypes if sql_type == "string"]
     lists = [f"coalesce(8L * array_size(`{name}`), 0)" for name, sql_type in rows.dtypes if "array" in sql_type]
-    row_bytes = " + ".join([f"{8 * (len(rows.columns) + 1)}L", *texts, *lists])
+    row_bytes = " + ".join([f"{_HASH_ENTRY_BYTES + 8 * (len(rows.columns) + 1)}L", *texts, *lists])
     return rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= MAX_BROADCAST_BYTES
 
 

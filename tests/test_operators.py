@@ -164,3 +164,8 @@ def test_correlations_equal_pandas_across_batches_with_nulls_constants_and_large
 def test_long_texts_that_differ_only_at_the_end_count_as_different(spark):
     texts = spark.createDataFrame([("x" * length + end,) for length in (30, 31, 5000) for end in "abb"], "s string")
     assert profile_tables({"t": texts}).first().n_unique == 6
+
+
+def test_many_narrow_rows_are_measured_with_their_hash_table(spark):
+    assert fits_broadcast(spark.range(200_000))
+    assert not fits_broadcast(spark.range(2_000_000))
