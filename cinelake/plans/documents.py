@@ -15,7 +15,7 @@ from cinelake.plans.gold import GOLD_TABLE
 from cinelake.plans.nesting import embed_lists
 from cinelake.session import run_together
 from cinelake.sources import storage
-from cinelake.sources.tables import TableFolder, load_bridges
+from cinelake.sources.tables import PROSE_CODEC, TableFolder, load_bridges
 
 logger = logging.getLogger(__name__)
 
@@ -60,7 +60,7 @@ def run_load(
     a document database can import. The answers are stored under ``answers``.
     """
     storage.require_separate(spark, gold_dir, document_dir)
-    store, ledger = TableFolder(spark, document_dir, file_format), f"{document_dir}/loads.json"
+    store, ledger = TableFolder(spark, document_dir, file_format, PROSE_CODEC), f"{document_dir}/loads.json"
     earlier_loads = [] if drop or not storage.exists(spark, ledger) else storage.read_json(spark, ledger)
     load_no = len(earlier_loads) + 1
     movies, bridges = TableFolder(spark, gold_dir).read(GOLD_TABLE), load_bridges(spark, gold_dir)

@@ -25,7 +25,7 @@ from cinelake.operators.profile import profile_tables, sketch_tables
 from cinelake.plans.nesting import embed_lists
 from cinelake.plans.statistics import HIGH_PERCENTILE, CatalogStatistics, measure_catalog
 from cinelake.sources.storage import require_separate
-from cinelake.sources.tables import TableFolder, load_bridges, small_table, spread
+from cinelake.sources.tables import PROSE_CODEC, TableFolder, load_bridges, small_table, spread
 
 logger = logging.getLogger(__name__)
 
@@ -162,7 +162,7 @@ def write_gold(
         if len(set(edges)) < len(edges):
             logger.info("Some %s tier edges coincide, so the tiers are uneven: %s", name, edges)
     enriched = enrich_movies(spread(movies, "id"), bridges, language_names, statistics)
-    rows_written = TableFolder(spark, gold_dir).write_all({GOLD_TABLE: enriched, **bridges})
+    rows_written = TableFolder(spark, gold_dir, parquet_codec=PROSE_CODEC).write_all({GOLD_TABLE: enriched, **bridges})
     statistics.save(spark, gold_dir)
     return rows_written
 

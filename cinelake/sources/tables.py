@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from cinelake.catalog import BRIDGES, SCALAR_FIELDS, Bridge
 from cinelake.session import run_together
 from cinelake.sources.storage import scratch_folder
 
+# For tables that are mostly prose, which Spark's default codec hardly shrinks.
+PROSE_CODEC = "zstd"
+
 _MOVIE_SCALARS = ", ".join(f"{name} {sql_type}" for name, sql_type in SCALAR_FIELDS.items())
 
 INPUT_SCHEMAS = {
@@ -33,17 +36,21 @@ INPUT_SCHEMAS = {
 
 @dataclass(frozen=True)
 class TableFolder:
-    """A folder that holds each table under ``<name>.<file_format>``."""
+    """A folder that holds each table under ``<name>.<file_format>``.
+
+    ``parquet_codec`` compresses the Parquet tables that are written; by default the session's codec does.
+    """
 
     spark: SparkSession
     path: str
     file_format: str = "parquet"
+    parquet_codec: str | None = None
 
     def location(self, name: str) -> str:
         return f"{self.path}/{name}.{self.file_format}"
 
     def subfolder(self, name: str) -> TableFolder:
-        return TableFolder(self.spark, f"{self.path}/{name}", self.file_format)
+        return replace(self, path=f"{self.path}/{name}")
 
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         """Read a table with the given schema, or with all its stored columns."""
@@ -54,14 +61,18 @@ class TableFolder:
         """Read several tables with all their stored columns, fetching the schemas side by side."""
         return dict(zip(names, run_together(self.spark, [partial(self.read, name) for name in names])))
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        options = {"compression": self.parquet_codec} if self.parquet_codec and self.file_format == "parquet" else {}
+        return rows.write.format(self.file_format).options(**options)
+
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table and return it as stored."""
-        rows.write.format(self.file_format).mode("overwrite").save(self.location(name))
+        self._writer(rows).mode("overwrite").save(self.location(name))
         return self.read(name, rows.schema)
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table without touching its stored files."""
-        rows.write.format(self.file_format).mode("append").save(self.location(name))
+        self._writer(rows).mode("append").save(self.location(name))
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, int]:
         """Replace several tables side by side and return the rows of each, which Parquet has in its footers."""
@@ -107,4 +118,7 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     for this. Neither are streams.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.isStreaming or rows.rdd.getNumPartitions() > cores else rows.repartition(cores, *keys)
+    if rows.isStreaming or rows.rdd.getNumPartitions() > cores:
+        return rows
+    # A join reuses a shuffle only if it has the session's number of partitions.
+    return rows.repartition(*keys) if keys else rows.repartition(cores)
