@@ -18,6 +18,13 @@ def of_known_movies(bridge_table: DataFrame, movies: DataFrame) -> DataFrame:
     return bridge_table.withColumnRenamed("movie_id", "id").join(movies.select("id"), "id", "left_semi")
 
 
+def _has_hot_movie(entries: DataFrame) -> bool:
+    """Whether one ``movie_id`` has more rows than an even share of a shuffle. Only counts are moved to find out."""
+    sizes = entries.where(F.isnotnull("movie_id")).groupBy("movie_id").count()
+    largest_share = sizes.agg(F.max("count") / F.sum("count")).first()[0] or 0
+    return largest_share * int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions")) > 1
+
+
 def embed_lists(movies: DataFrame, tables: Mapping[str, DataFrame], bridges: Sequence[Bridge] = BRIDGES) -> DataFrame:
     """Add one list column per bridge, in ``row_no`` order; null where a movie has no rows.
 
@@ -33,8 +40,13 @@ def embed_lists(movies: DataFrame, tables: Mapping[str, DataFrame], bridges: Seq
         numbered = F.collect_list(bridge.list_name)
         return F.when(F.size(numbered) > 0, F.sort_array(numbered)["entry"]).alias(bridge.list_name)
 
-    children = of_known_movies(union_all(map(entries, bridges), allow_missing_columns=True), movies)
-    if movies.sparkSession.conf.get(FORCE_SKEW_SPLITTING).lower() != "true":
+    all_entries = union_all(map(entries, bridges), allow_missing_columns=True)
+    children = of_known_movies(all_entries, movies)
+    if not _has_hot_movie(all_entries):
+        # With nothing to split, one shuffle serves the join and the grouping. Spark would move a semi join before it.
+        known = movies.select("id").distinct().hint("shuffle_hash")
+        children = all_entries.withColumnRenamed("movie_id", "id").repartition("id").join(known, "id")
+    elif movies.sparkSession.conf.get(FORCE_SKEW_SPLITTING).lower() != "true":
         # Unless forced, Spark splits a skewed join only if a shuffle follows it anyway.
         children = children.hint("rebalance", "id")
     return movies.join(children.groupBy("id").agg(*map(in_source_order, bridges)), "id", "left")

@@ -92,3 +92,12 @@ def test_an_unknown_movie_with_a_third_of_a_bridge_is_split_before_grouping(spar
     assert "skew=true" in physical_plan(embedded)
     sizes = [(len(row.keywords), len(row.genres)) for row in embedded.collect()]
     assert (len(sizes), *map(sum, zip(*sizes))) == (2000, 20_000, 30_000)
+
+
+def test_movies_and_evenly_spread_entries_are_shuffled_once(spark, like_a_cluster, configure):
+    configure({FORCE_SKEW_SPLITTING: "false", "spark.sql.shuffle.partitions": "37"})
+    movies = spread(spark.range(2000, numPartitions=1).withColumn("title", F.col("id").cast("string")), "id")
+    embedded = nesting.embed_lists(movies, {KEYWORDS.table: hot_bridge(spark, F.col("id") % 2000)}, [KEYWORDS])
+    plan = physical_plan(embedded)
+    assert "REBALANCE" not in plan and "ENSURE_REQUIREMENTS" not in plan
+    assert [len(row.keywords) for row in embedded.collect()] == [15] * 2000
