@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinelake.llm.batches import Columns, annotate, document_key, map_batches, whole_groups
+from cinelake.llm.batches import BATCH_BYTES, Columns, annotate, document_key, map_batches, whole_groups
 from cinelake.llm.subwords import Subwords
 from cinelake.sources.storage import stage
 
@@ -102,9 +102,9 @@ def document_lengths(docs: DataFrame, subwords: Subwords, cluster: str | Column
     keyed = docs.select("doc_id", "text", document_key().alias("key"), "source", cluster.alias("cluster"))
 
     def count(texts: pa.Array) -> Columns:
-        return [[len(subwords.encode(text)) + 1 for text in texts.to_pylist()]]
+        return [subwords.count(texts) + 1]
 
-    return annotate(keyed, count, "n_tokens long").drop("text")
+    return annotate(keyed, count, "n_tokens long", chunk_bytes=BATCH_BYTES).drop("text")
 
 
 def pack_lengths(items: DataFrame, rules: PackingRules = PackingRules()) -> DataFrame:

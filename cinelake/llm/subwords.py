@@ -5,9 +5,11 @@ from __future__ import annotations
 import base64
 import os
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
@@ -24,6 +26,25 @@ WORD_PATTERN = r" ?\p{L}+| ?\p{N}+| ?[^ \p{L}\p{N}]+"
 # Merging is quadratic in an unbroken run, so texts are encoded in stretches that end where a token ends anyway:
 # before a word's leading space. Only a run of thousands of characters without one is cut elsewhere.
 _STRETCH = re.compile(r".{1,4096}(?= \S|\Z)|.{4096}", re.DOTALL | re.ASCII)
+_STRETCH_LENGTH = 4096
+
+# Before white space that is not ASCII, a space need not open a token.
+_SPACE_BEFORE_WIDE_SPACE = r" [\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+
+def _cut_before_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts' bytes, cut before every word's leading space, and the offsets of each text's one or more pieces."""
+    _, offsets, data = pa.concat_arrays([texts.cast(pa.large_binary())]).buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(texts) + 1)
+    codes = np.frombuffer(data, np.uint8, bounds[-1])
+    opens = np.zeros(len(codes) + 1, bool)
+    opens[1:-1] = (codes[:-1] == 32) & (codes[1:] != 32) & ((codes[1:] < 9) | (codes[1:] > 13))
+    opens[bounds] = False
+    spaces = np.flatnonzero(opens) - 1
+    firsts = np.searchsorted(spaces, bounds)
+    cuts = np.insert(spaces, firsts, bounds)
+    pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), data])
+    return pieces, firsts + np.arange(len(firsts))
 
 
 @dataclass(frozen=True)
@@ -32,6 +53,7 @@ class Subwords:
 
     encoding: Broadcast
     end_of_text: int
+    byte_lengths: np.ndarray = field(compare=False)
 
     @staticmethod
     def load(spark: SparkSession, path: str | None = None, pattern: str = TEXT_PATTERN) -> Subwords:
@@ -41,7 +63,8 @@ class Subwords:
         with open(path or os.path.join(os.environ[FOLDER_VARIABLE], DEFAULT_FILE), "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         encoding = tiktoken.Encoding("subwords", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
-        return Subwords(spark.sparkContext.broadcast(encoding), len(ranks))
+        byte_lengths = np.array([len(token) for token in sorted(ranks, key=ranks.get)], np.int32)
+        return Subwords(spark.sparkContext.broadcast(encoding), len(ranks), byte_lengths)
 
     def spellings(self) -> list[bytes]:
         """The bytes of each id, which are none for the end of a text."""
@@ -51,3 +74,20 @@ class Subwords:
         """The ids of the whole text, without its end."""
         stretches = [self.encoding.value.encode_to_numpy(stretch) for stretch in _STRETCH.findall(text)]
         return np.concatenate([np.zeros(0, np.uint32), *stretches]).view(np.int32)
+
+    def count(self, texts: pa.Array) -> np.ndarray:
+        """The length of each text's :meth:`encode`. Every distinct word is encoded once, however often it occurs."""
+        pieces, offsets = _cut_before_words(texts)
+        has_long_run = np.maximum.reduceat(pc.binary_length(pieces).to_numpy(), offsets[:-1]) > _STRETCH_LENGTH
+        irregular = has_long_run | np.asarray(pc.match_substring_regex(texts, _SPACE_BEFORE_WIDE_SPACE))
+        is_word = np.repeat(~irregular, np.diff(offsets))
+        is_word[offsets[:-1]] = False
+        words = pieces.filter(is_word).dictionary_encode()
+        joined = b"".join(words.dictionary.to_numpy(zero_copy_only=False)).decode()
+        token_ends = self.byte_lengths[self.encoding.value.encode_to_numpy(joined)].cumsum()
+        word_ends = np.searchsorted(token_ends, pc.binary_length(words.dictionary).to_numpy().cumsum(), "right")
+        by_piece = np.zeros(len(pieces), np.int64)
+        by_piece[is_word] = np.diff(word_ends, prepend=0)[words.indices.to_numpy()]
+        rests = pc.if_else(irregular, texts, pieces.take(offsets[:-1]).cast(texts.type)).to_pylist()
+        by_piece[offsets[:-1]] = [len(self.encode(rest)) for rest in rests]
+        return np.add.reduceat(by_piece, offsets[:-1])

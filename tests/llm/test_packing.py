@@ -3,6 +3,7 @@
 import random
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -94,3 +95,14 @@ def test_a_row_with_many_copies_is_spread_over_the_shards_whatever_the_partition
     assert_valid_bins(pieces, rules)
     assert len(pieces) == 900 and max(Counter(piece.bin_id >> 32 for piece in pieces).values()) < 150
     assert tuples(pack_documents(docs.repartition(5), subwords, rules, cluster)) == tuples(packed)
+
+
+def test_counting_by_distinct_words_gives_the_lengths_of_the_encoded_texts(subwords):
+    # Made up for the test: random runs of words, signs and all kinds of white space.
+    parts = ["a", "word", "'s", "'", "42", "é", "語", "!", " ", " ", " ", "\n", "\t", "\x1c", "\u00a0", "\u3000"]
+    chance = random.Random(0)
+    texts = ["".join(chance.choices(parts, k=chance.randrange(20))) for _ in range(3000)]
+    texts += ["", " ", "a ", "b", " a", "x " + "y" * 9000 + " z", prose(1, 3000), ""]
+    for first in (0, 7, len(texts) - 1):
+        expected = [len(subwords.encode(text)) for text in texts[first:]]
+        assert subwords.count(pa.array(texts)[first:]).tolist() == expected
