@@ -12,13 +12,14 @@ are averaged. There are more shards the larger the corpus is.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.llm.arrays import offsets_of, ranges, segment_sums
@@ -30,6 +31,7 @@ from cinelake.llm.batches import (
     map_batches,
     matrix_to_lists,
     text_chunks,
+    whole_groups,
     whole_text,
 )
 from cinelake.llm.subword_classes import count_successions, exchange_classes
@@ -43,6 +45,8 @@ _WINDOWS_AT_ONCE = 64
 _TRAINING_BATCH = 32
 _LEARNING_RATE = 0.02
 _CLASS_CONTEXTS = 512
+_SHARDS_PER_TASK = 16
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Weights are summed as whole multiples of this, so that the average does not depend on the order of the tasks.
 _WEIGHT_UNIT = 2.0**-20
@@ -180,38 +184,61 @@ def _sweep(shards: DataFrame, vocabulary: Vocabulary, start: Weights, rates: tup
     """Train one copy of the weights on each shard, at a rate that falls between ``rates``, and average them."""
     inputs, classes = vocabulary.inputs, vocabulary.classes
 
-    def train(shard: pa.Table) -> pa.Table:
-        windows = lists_to_matrix(shard.sort_by("draw")["window"].combine_chunks())
+    def train(windows: np.ndarray) -> np.ndarray:
         weights = {name: values.copy() for name, values in start.items()}
         optimiser, batches = Adam(weights), np.array_split(windows, -(-len(windows) // _TRAINING_BATCH))
         for batch, rate in zip(batches, np.linspace(*rates, len(batches), endpoint=False).tolist()):
             optimiser.step(loss_and_gradients(weights, inputs[batch[:, :-1]], classes[batch[:, 1:]])[1], rate)
         flat = np.concatenate([values.ravel() for values in weights.values()])
-        return pa.table({"place": np.arange(len(flat)), "units": np.rint(flat / _WEIGHT_UNIT).astype(np.int64)})
-
-    copies = shards.groupBy("shard").applyInArrow(train, "place long, units long")
-    means = copies.groupBy("place").agg((F.sum("units") / F.count("*") * _WEIGHT_UNIT).alias("mean"))
+        return np.rint(flat / _WEIGHT_UNIT).astype(np.int64)
+
+    def train_and_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        units, n_copies = 0, 0
+        for rows, offsets in whole_groups(batches, "shard"):
+            for windows in np.split(lists_to_matrix(rows["window"]), offsets[1:-1]):
+                units, n_copies = units + train(windows), n_copies + 1
+        if n_copies:
+            yield np.arange(len(units)), units, np.full(len(units), n_copies)
+
+    ordered = shards.sortWithinPartitions("shard", "draw").select("shard", "window")
+    copies = map_batches(ordered, train_and_sum, "place long, units long, n_copies long")
+    means = copies.groupBy("place").agg((F.sum("units") / F.sum("n_copies") * _WEIGHT_UNIT).alias("mean"))
     flat = means.toArrow().sort_by("place")["mean"].to_numpy().astype(np.float32)
     parts = np.split(flat, np.cumsum([values.size for values in start.values()]))
     return {name: part.reshape(values.shape) for (name, values), part in zip(start.items(), parts)}
 
 
+@contextmanager
+def _removing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each action's shuffle files when it ends, instead of at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def train_language_model(
     docs: DataFrame, counts: WordCounts, settings: ModelSettings = ModelSettings(), tokenizer_path: str | None = None
 ) -> LanguageModel:
     """Train on documents and their :func:`count_words`. Without documents, all subwords are about equally likely."""
     splitter = WordSplitter.of(Subwords.load(docs.sparkSession, tokenizer_path, WORD_PATTERN))
-    windows = stage(_training_windows(docs, splitter, settings.context), "training-windows")
-    vocabulary = _build_vocabulary(counts, windows, splitter, settings)
-    shape = settings.n_inputs, int(vocabulary.classes.max()) + 1, settings.context, settings.width
-    weights = initial_weights(*shape, np.random.default_rng(settings.seed))
-    n_shards = -(-windows.count() // settings.windows_per_shard)
-    rates = np.linspace(_LEARNING_RATE, 0, settings.n_sweeps + 1).tolist()
-    for sweep in range(settings.n_sweeps if n_shards else 0):
-        n_turns = min(settings.n_sweeps, n_shards)
-        shards = windows.withColumn("shard", F.floor(F.col("draw") * n_shards))
-        due = shards.where(F.col("shard") % n_turns == sweep % n_turns).repartition(n_shards, "shard")
-        weights = _sweep(due, vocabulary, weights, (rates[sweep], rates[sweep + 1]))
+    with _removing_shuffle_files(docs.sparkSession):
+        windows = stage(_training_windows(docs, splitter, settings.context), "training-windows")
+        vocabulary = _build_vocabulary(counts, windows, splitter, settings)
+        shape = settings.n_inputs, int(vocabulary.classes.max()) + 1, settings.context, settings.width
+        weights = initial_weights(*shape, np.random.default_rng(settings.seed))
+        n_shards = -(-windows.count() // settings.windows_per_shard)
+        rates = np.linspace(_LEARNING_RATE, 0, settings.n_sweeps + 1).tolist()
+        for sweep in range(settings.n_sweeps if n_shards else 0):
+            n_turns, cores = min(settings.n_sweeps, n_shards), docs.sparkSession.sparkContext.defaultParallelism
+            n_due = -(-n_shards // n_turns)
+            n_tasks = min(n_due, max(cores, n_due // _SHARDS_PER_TASK))
+            shards = windows.withColumn("shard", F.floor(F.col("draw") * n_shards))
+            due = shards.where(F.col("shard") % n_turns == sweep % n_turns)
+            dealt = due.repartitionById(n_tasks, (F.col("shard") / n_turns).cast("int"))
+            weights = _sweep(dealt, vocabulary, weights, (rates[sweep], rates[sweep + 1]))
     return LanguageModel(settings, vocabulary, weights)
 
 

@@ -3,6 +3,7 @@
 import math
 from collections import Counter
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -120,3 +121,16 @@ def test_odd_rows_each_get_a_finite_score(odd_docs, model):
     assert len(rows) == len(ODD_DOCUMENTS) and all(-math.inf < row.score < 0 for row in rows)
     assert all((row.n_subwords == 1) == (not lower_words(row.text)) for row in rows)
     assert all(row.perplexity == pytest.approx(10 ** (-row.score / row.n_subwords)) for row in rows)
+
+
+def test_training_leaves_no_shuffled_windows_on_disk(spark):
+    def shuffle_files():
+        folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    docs = numbered(spark, [prose(seed, 20) for seed in range(100)]).localCheckpoint()
+    counts = count_words(docs)
+    before = shuffle_files()
+    train_language_model(docs, counts, ModelSettings(windows_per_shard=50))
+    assert shuffle_files() <= before
+    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == "false"
