@@ -25,6 +25,12 @@ def initial_weights(n_inputs: int, n_classes: int, context: int, width: int, ran
     return {name: values.astype(np.float32) for name, values in weights.items()}
 
 
+def _sums(values: np.ndarray) -> np.ndarray:
+    """The sums over the last axis, which stays. For short rows a product is faster than ``sum``."""
+    *others, length = values.shape
+    return (values.reshape(-1, length) @ np.ones(length, values.dtype)).reshape(*others, 1)
+
+
 def _distances(context: int) -> np.ndarray:
     """How far each place (row) lies after each other place (column)."""
     return np.subtract.outer(np.arange(context), np.arange(context))
@@ -32,7 +38,8 @@ def _distances(context: int) -> np.ndarray:
 
 def _causal_mask(weights: Weights) -> np.ndarray:
     """The factor on each attention weight: the bias of its distance, and 0 for a later token."""
-    return np.tril(np.exp(weights["distance"])[_distances(len(weights["distance"]))])
+    distances = _distances(len(weights["distance"]))
+    return np.exp(weights["distance"]).take(distances) * (distances >= 0)
 
 
 class Predictor:
@@ -62,36 +69,63 @@ class Predictor:
         return np.log(chosen * self.class_factors[targets.ravel()] / (odds @ self.class_factors)).reshape(n_windows, -1)
 
 
+def _times_tanh_slope(gradient: np.ndarray, activations: np.ndarray) -> None:
+    """Carry a gradient back through tanh, in place. The activations are overwritten."""
+    np.square(activations, out=activations)
+    gradient *= np.subtract(1, activations, out=activations)
+
+
 def loss_and_gradients(weights: Weights, inputs: np.ndarray, targets: np.ndarray) -> tuple[float, Weights]:
-    """The mean cross-entropy of one target class per place, and its gradient for every weight."""
-    context, (n_inputs, width) = inputs.shape[1], weights["embedding"].shape
-    embedded = weights["embedding"][inputs.ravel()]
-    projected = np.tanh(embedded @ weights["projections"])
-    queries, keys, values = projected.reshape(3, -1, context, width)
-    attention = np.exp(queries @ keys.mT) * _causal_mask(weights)
-    attention /= attention.sum(axis=2, keepdims=True)
-    mixed = (attention @ values).reshape(-1, width) + embedded
-    hidden = np.tanh(mixed @ weights["hidden"])
-    probabilities = np.exp(hidden @ weights["output"] + weights["output_bias"])
-    probabilities /= probabilities.sum(axis=1, keepdims=True)
-    chosen = np.arange(targets.size), targets.ravel()
-    loss = -np.log(probabilities[chosen]).mean()
-
-    to_logits = probabilities / targets.size
-    to_logits[chosen] -= 1 / targets.size
-    to_hidden = to_logits @ weights["output"].T * (1 - hidden**2)
-    to_mixed = (to_hidden @ weights["hidden"].T).reshape(-1, context, width)
-    to_attention = to_mixed @ values.mT
-    to_scores = attention * (to_attention - (to_attention * attention).sum(axis=2, keepdims=True))
-    to_projected = np.stack([to_scores @ keys, to_scores.mT @ queries, attention.mT @ to_mixed]).reshape(3, -1, width)
-    to_projected *= 1 - projected**2
-    to_embedded = to_mixed.reshape(-1, width) + (to_projected @ weights["projections"].mT).sum(axis=0)
-    cells = (inputs.reshape(-1, 1) * width + np.arange(width)).ravel()
+    """The mean cross-entropy of one target class per place, and its gradient for every weight.
+
+    The odds of every class at every place are the largest array, so they are never turned into probabilities. Their
+    factors, one per class and one per place, go to the smaller arrays that they are multiplied with.
+    """
+    (n_windows, context), width = inputs.shape, weights["embedding"].shape[1]
+    embedded = weights["embedding"].take(inputs.ravel(), axis=0)
+    projected = embedded @ weights["projections"]
+    queries, keys, values = np.tanh(projected, out=projected).reshape(3, -1, context, width)
+    attention = queries @ keys.mT
+    np.exp(attention, out=attention)
+    attention *= _causal_mask(weights)
+    attention *= 1 / _sums(attention)
+    attended = attention @ values
+    mixed = attended.reshape(-1, width) + embedded
+    hidden = mixed @ weights["hidden"]
+    np.tanh(hidden, out=hidden)
+    odds = (hidden.reshape(n_windows, context, -1) @ (weights["output"] / math.log(2))).reshape(len(hidden), -1)
+    np.exp2(odds, out=odds)
+    class_factors, chosen = np.exp(weights["output_bias"]), np.arange(0, odds.size, odds.shape[1]) + targets.ravel()
+    totals, of_targets = odds @ class_factors, odds.take(chosen)
+    certain = totals / class_factors.take(targets.ravel())
+    loss = np.log(certain / of_targets).sum() / targets.size
+
+    odds.put(chosen, of_targets - certain)
+    place_factors = 1 / (totals[:, None] * targets.size)
+    output = (hidden * place_factors).T @ odds * class_factors
+    back = np.ascontiguousarray((weights["output"] * class_factors).T)
+    to_hidden = (odds.reshape(n_windows, context, -1) @ back).reshape(hidden.shape)
+    _times_tanh_slope(to_hidden, hidden)
+    to_hidden *= place_factors
+    to_mixed = (to_hidden @ weights["hidden"].T.copy()).reshape(attended.shape)
+    to_scores = to_mixed @ values.mT
+    to_scores -= _sums(to_mixed * attended)
+    to_scores *= attention
+    to_projected = np.empty_like(projected)
+    pairs = (to_scores, keys), (to_scores.mT, queries), (attention.mT, to_mixed)
+    for pair, gradient in zip(pairs, to_projected.reshape(3, *attended.shape)):
+        np.matmul(*pair, out=gradient)
+    _times_tanh_slope(to_projected, projected)
+    to_embedded = to_mixed.reshape(-1, width)
+    for part in to_projected @ weights["projections"].mT.copy():
+        to_embedded += part
+    embedding = np.zeros_like(weights["embedding"], order="C")
+    np.add.at(embedding.ravel(), (inputs.reshape(-1, 1) * width + np.arange(width)).ravel(), to_embedded.ravel())
     return float(loss), {
-        "embedding": np.bincount(cells, to_embedded.ravel(), n_inputs * width).reshape(-1, width).astype(mixed.dtype),
+        "embedding": embedding,
         "projections": embedded.T @ to_projected,
         "distance": np.bincount(np.abs(_distances(context)).ravel(), to_scores.sum(axis=0).ravel()),
         "hidden": mixed.T @ to_hidden,
-        "output": hidden.T @ to_logits,
-        "output_bias": to_logits.sum(axis=0),
+        "output": output,
+        "output_bias": place_factors[:, 0] @ odds * class_factors,
     }

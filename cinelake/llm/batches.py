@@ -66,6 +66,17 @@ def lists_to_matrix(lists: pa.Array) -> np.ndarray:
     return lists.flatten().to_numpy().reshape(len(lists), -1)
 
 
+def matrix_to_bytes(matrix: np.ndarray) -> pa.Array:
+    """Each row as one binary value, which Spark moves, compares and stores much faster than a list."""
+    kind = pa.binary(matrix.shape[1] * matrix.itemsize)
+    return pa.Array.from_buffers(kind, len(matrix), [None, pa.py_buffer(matrix.tobytes())]).cast(pa.binary())
+
+
+def bytes_to_matrix(rows: pa.Array, dtype: np.dtype) -> np.ndarray:
+    """One or more values of :func:`matrix_to_bytes` as a matrix again."""
+    return np.frombuffer(b"".join(rows.to_numpy(zero_copy_only=False)), dtype).reshape(len(rows), -1)
+
+
 def _limit_batch_bytes(spark: SparkSession) -> None:
     """Send texts to Python in small batches, unless the session names a size. They lie outside the executor's heap."""
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:

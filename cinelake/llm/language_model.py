@@ -11,9 +11,10 @@ are averaged. There are more shards the larger the corpus is.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +28,9 @@ from cinelake.llm.attention import Predictor, initial_weights, loss_and_gradient
 from cinelake.llm.batches import (
     Columns,
     annotate,
-    lists_to_matrix,
+    bytes_to_matrix,
     map_batches,
+    matrix_to_bytes,
     matrix_to_lists,
     text_chunks,
     whole_groups,
@@ -80,6 +82,14 @@ class WordSplitter:
     def of(subwords: Subwords) -> WordSplitter:
         return WordSplitter(subwords, np.array([spelling.startswith(b" ") for spelling in subwords.spellings()]))
 
+    def pack(self, windows: np.ndarray) -> pa.Array:
+        """Each row of ids as one binary value, in the smallest type that holds every id."""
+        return matrix_to_bytes(windows.astype(np.min_scalar_type(self.subwords.end_of_text)))
+
+    def unpacker(self) -> Callable[[pa.Array], np.ndarray]:
+        """The inverse of :meth:`pack`. It does not bring the vocabulary to a task."""
+        return partial(bytes_to_matrix, dtype=np.min_scalar_type(self.subwords.end_of_text))
+
     def split(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The subword ids of all words end to end, and their offsets."""
         ids = self.subwords.encode(" ".join(["", *words.to_numpy(zero_copy_only=False)]))
@@ -142,8 +152,8 @@ def _subword_counts(counts: WordCounts, splitter: WordSplitter) -> np.ndarray:
             np.add.at(totals, ids, np.repeat(batch["n"].to_numpy(), np.diff(offsets)))
         yield np.flatnonzero(totals), totals[totals > 0]
 
-    partial = map_batches(counts.words.select("word", "n"), count, "id long, n long")
-    summed = partial.groupBy("id").agg(F.sum("n").alias("n")).toArrow()
+    by_task = map_batches(counts.words.select("word", "n"), count, "id long, n long")
+    summed = by_task.groupBy("id").agg(F.sum("n").alias("n")).toArrow()
     by_id = np.zeros(n_ids)
     by_id[summed["id"].to_numpy()] = summed["n"].to_numpy()
     by_id[splitter.subwords.end_of_text] = counts.n_texts
@@ -158,7 +168,8 @@ def _build_vocabulary(
     ranks, shared_pairs = np.argsort(np.argsort(-frequencies, kind="stable")), max(settings.n_inputs // 16, 1)
     own_rows = settings.n_inputs - 2 * shared_pairs
     inputs = np.where(ranks < own_rows, ranks, own_rows + 2 * (ranks % shared_pairs) + splitter.opens_word)
-    by_row = exchange_classes(count_successions(windows, inputs, _CLASS_CONTEXTS), settings.n_classes)
+    successions = count_successions(windows, inputs, _CLASS_CONTEXTS, splitter.unpacker())
+    by_row = exchange_classes(successions, settings.n_classes)
     classes = np.unique(by_row[inputs], return_inverse=True)[1]
     log_shares = np.log(frequencies / np.bincount(classes, frequencies)[classes]).astype(np.float32)
     return Vocabulary(splitter, inputs.astype(np.int32), classes.astype(np.int32), log_shares)
@@ -168,34 +179,35 @@ def _training_windows(docs: DataFrame, splitter: WordSplitter, context: int) ->
     """The distinct windows of all texts, so that a text with many copies is learned once."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for chunk in (chunk for batch in batches for chunk in text_chunks(batch["text"])):
+        for chunk in (chunk for batch in batches for chunk in text_chunks(batch["text"], CHUNK_BYTES)):
             ids, offsets = splitter.encode(chunk)
             n_windows = -(-np.diff(offsets) // context)
             first, length = (np.repeat(column, n_windows)[:, None] for column in (offsets[:-1], np.diff(offsets)))
             # Reading a text in a circle puts its end before its start, and fills its last window.
             places = ranges(0, n_windows)[:, None] * context + np.arange(-1, context)
-            yield [matrix_to_lists(ids[first + places % length])]
+            windows = ids.take(first + places % length)
+            yield splitter.pack(windows), matrix_to_lists(windows)
 
-    texts = docs.select(whole_text())
-    return map_batches(texts, cut, "window array<int>").distinct().select("window", lottery_number("window"))
+    windows = map_batches(docs.select(whole_text()), cut, "window binary, ids array<int>")
+    return windows.select("window", lottery_number("ids")).distinct()
 
 
 def _sweep(shards: DataFrame, vocabulary: Vocabulary, start: Weights, rates: tuple[float, float]) -> Weights:
     """Train one copy of the weights on each shard, at a rate that falls between ``rates``, and average them."""
-    inputs, classes = vocabulary.inputs, vocabulary.classes
+    inputs, classes, unpack = vocabulary.inputs, vocabulary.classes, vocabulary.splitter.unpacker()
 
     def train(windows: np.ndarray) -> np.ndarray:
         weights = {name: values.copy() for name, values in start.items()}
         optimiser, batches = Adam(weights), np.array_split(windows, -(-len(windows) // _TRAINING_BATCH))
         for batch, rate in zip(batches, np.linspace(*rates, len(batches), endpoint=False).tolist()):
-            optimiser.step(loss_and_gradients(weights, inputs[batch[:, :-1]], classes[batch[:, 1:]])[1], rate)
+            optimiser.step(loss_and_gradients(weights, inputs.take(batch[:, :-1]), classes.take(batch[:, 1:]))[1], rate)
         flat = np.concatenate([values.ravel() for values in weights.values()])
         return np.rint(flat / _WEIGHT_UNIT).astype(np.int64)
 
     def train_and_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         units, n_copies = 0, 0
         for rows, offsets in whole_groups(batches, "shard"):
-            for windows in np.split(lists_to_matrix(rows["window"]), offsets[1:-1]):
+            for windows in np.split(unpack(rows["window"]), offsets[1:-1]):
                 units, n_copies = units + train(windows), n_copies + 1
         if n_copies:
             yield np.arange(len(units)), units, np.full(len(units), n_copies)

@@ -6,7 +6,7 @@ which member of that class comes next, and that is what these classes are chosen
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from cinelake.llm.batches import Columns, lists_to_matrix, map_batches
 
 
-def count_successions(windows: DataFrame, rows: np.ndarray, n_contexts: int) -> np.ndarray:
+def count_successions(
+    windows: DataFrame, rows: np.ndarray, n_contexts: int, read: Callable[[pa.Array], np.ndarray] = lists_to_matrix
+) -> np.ndarray:
     """How often each of the ``rows``, which subword ids map to, follows each context in any ``window`` of ids.
 
     A context is the row before, folded into ``n_contexts``, so the result has one size for any corpus.
@@ -26,7 +28,7 @@ def count_successions(windows: DataFrame, rows: np.ndarray, n_contexts: int) ->
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         totals = np.zeros(shape, np.int64).ravel()
         for batch in batches:
-            seen = rows[lists_to_matrix(batch["window"])]
+            seen = rows.take(read(batch["window"]))
             np.add.at(totals, (seen[:, 1:] * n_contexts + seen[:, :-1] % n_contexts).ravel(), 1)
         yield np.flatnonzero(totals), totals[totals > 0]
 

@@ -11,7 +11,7 @@ import pytest
 
 from cinelake.llm import attention, queries
 from cinelake.llm.corpus import held_out, read_table
-from cinelake.llm.language_model import ModelSettings, score_texts, train_language_model
+from cinelake.llm.language_model import ModelSettings, _training_windows, score_texts, train_language_model
 from cinelake.llm.word_counts import count_words, unigram_scores
 from tests.llm.corpora import ODD_DOCUMENTS, assert_only_replaced, is_held_out, lower_words, numbered, prose
 from tests.llm.gradients import assert_gradients_match
@@ -134,3 +134,12 @@ def test_training_leaves_no_shuffled_windows_on_disk(spark):
     train_language_model(docs, counts, ModelSettings(windows_per_shard=50))
     assert shuffle_files() <= before
     assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == "false"
+
+
+def test_training_windows_are_stored_at_two_bytes_a_subword(spark, model):
+    splitter, text = model.vocabulary.splitter, prose(0, 40)
+    stored = _training_windows(numbered(spark, [text, text]), splitter, 8).toArrow()["window"].combine_chunks()
+    assert stored.type == pa.binary() and {len(window) for window in stored.to_pylist()} == {2 * 9}
+    ids, _ = splitter.encode(pa.array([text]))
+    expected = {tuple(ids.take(range(start - 1, start + 8), mode="wrap")) for start in range(0, len(ids), 8)}
+    assert sorted(map(tuple, splitter.unpacker()(stored))) == sorted(expected)
