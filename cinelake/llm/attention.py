@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+from numpy.lib.introspect import opt_func_info
 
 from cinelake.llm.training import Weights
 
@@ -36,20 +37,41 @@ def _distances(context: int) -> np.ndarray:
     return np.subtract.outer(np.arange(context), np.arange(context))
 
 
-def _causal_mask(weights: Weights) -> np.ndarray:
+def _causal_mask(weights: Weights, distances: np.ndarray) -> np.ndarray:
     """The factor on each attention weight: the bias of its distance, and 0 for a later token."""
-    distances = _distances(len(weights["distance"]))
     return np.exp(weights["distance"]).take(distances) * (distances >= 0)
 
 
+class _Activations:
+    """Exponentials and tanh by the fastest functions of the processor at hand; ``power(x * scale)`` is ``exp(x)``.
+
+    Where numpy has no vector code for ``exp2``, both that and ``tanh`` are far slower than ``exp``.
+    """
+
+    def __init__(self) -> None:
+        loops = opt_func_info("^exp2$", "float32").get("exp2", {})
+        has_vector_code = any(not loop["current"].startswith("baseline") for loop in loops.values())
+        self.power, self.scale = (np.exp2, 1 / math.log(2)) if has_vector_code else (np.exp, 1.0)
+
+    def tanh_layer(self, inputs: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        if self.power is np.exp2:
+            units = inputs @ weights
+            return np.tanh(units, out=units)
+        units = inputs @ (-2 * weights)
+        with np.errstate(over="ignore"):
+            np.exp(units, out=units)
+        units += 1
+        return np.subtract(np.divide(2, units, out=units), 1, out=units)
+
+
 class Predictor:
-    """The forward pass, with all that depends on a token alone looked up in tables, and logits to the faster base 2."""
+    """The forward pass, with all that depends on a token alone looked up in tables."""
 
     def __init__(self, weights: Weights) -> None:
-        self.weights = weights
+        self.weights, self.activations = weights, _Activations()
         queries, self.keys, self.values = np.tanh(weights["embedding"] @ weights["projections"])
-        self.queries, self.output = queries / math.log(2), weights["output"] / math.log(2)
-        self.mask = _causal_mask(weights)
+        self.queries, self.output = queries * self.activations.scale, weights["output"] * self.activations.scale
+        self.mask = _causal_mask(weights, _distances(len(weights["distance"])))
         self.class_factors = np.exp(weights["output_bias"])
 
     def log_probabilities(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
@@ -57,16 +79,17 @@ class Predictor:
         (n_windows, n_scored), context = targets.shape, inputs.shape[1]
         scored = inputs[:, -n_scored:]
         attention = self.queries.take(scored, axis=0) @ self.keys.take(inputs, axis=0).mT.copy()
-        np.exp2(attention, out=attention)
+        self.activations.power(attention, out=attention)
         attention *= self.mask[-n_scored:]
         totals = attention.reshape(-1, context) @ np.ones(context, attention.dtype)
         mixed = (attention @ self.values.take(inputs, axis=0)).reshape(len(totals), -1)
         mixed /= totals[:, None]
         mixed += self.weights["embedding"].take(scored.ravel(), axis=0)
-        odds = np.tanh(mixed @ self.weights["hidden"]) @ self.output
-        np.exp2(odds, out=odds)
-        chosen = odds.ravel()[np.arange(0, odds.size, odds.shape[1]) + targets.ravel()]
-        return np.log(chosen * self.class_factors[targets.ravel()] / (odds @ self.class_factors)).reshape(n_windows, -1)
+        odds = self.activations.tanh_layer(mixed, self.weights["hidden"]) @ self.output
+        self.activations.power(odds, out=odds)
+        chosen = odds.take(np.arange(0, odds.size, odds.shape[1]) + targets.ravel())
+        chosen *= self.class_factors.take(targets.ravel())
+        return np.log(chosen / (odds @ self.class_factors)).reshape(n_windows, -1)
 
 
 def _times_tanh_slope(gradient: np.ndarray, activations: np.ndarray) -> None:
@@ -75,57 +98,85 @@ def _times_tanh_slope(gradient: np.ndarray, activations: np.ndarray) -> None:
     gradient *= np.subtract(1, activations, out=activations)
 
 
-def loss_and_gradients(weights: Weights, inputs: np.ndarray, targets: np.ndarray) -> tuple[float, Weights]:
-    """The mean cross-entropy of one target class per place, and its gradient for every weight.
+class Backpropagation:
+    """Losses and gradients of batch after batch, while an optimiser changes ``weights`` in place."""
 
-    The odds of every class at every place are the largest array, so they are never turned into probabilities. Their
-    factors, one per class and one per place, go to the smaller arrays that they are multiplied with.
-    """
-    (n_windows, context), width = inputs.shape, weights["embedding"].shape[1]
-    embedded = weights["embedding"].take(inputs.ravel(), axis=0)
-    projected = embedded @ weights["projections"]
-    queries, keys, values = np.tanh(projected, out=projected).reshape(3, -1, context, width)
-    attention = queries @ keys.mT
-    np.exp(attention, out=attention)
-    attention *= _causal_mask(weights)
-    attention *= 1 / _sums(attention)
-    attended = attention @ values
-    mixed = attended.reshape(-1, width) + embedded
-    hidden = mixed @ weights["hidden"]
-    np.tanh(hidden, out=hidden)
-    odds = (hidden.reshape(n_windows, context, -1) @ (weights["output"] / math.log(2))).reshape(len(hidden), -1)
-    np.exp2(odds, out=odds)
-    class_factors, chosen = np.exp(weights["output_bias"]), np.arange(0, odds.size, odds.shape[1]) + targets.ravel()
-    totals, of_targets = odds @ class_factors, odds.take(chosen)
-    certain = totals / class_factors.take(targets.ravel())
-    loss = np.log(certain / of_targets).sum() / targets.size
-
-    odds.put(chosen, of_targets - certain)
-    place_factors = 1 / (totals[:, None] * targets.size)
-    output = (hidden * place_factors).T @ odds * class_factors
-    back = np.ascontiguousarray((weights["output"] * class_factors).T)
-    to_hidden = (odds.reshape(n_windows, context, -1) @ back).reshape(hidden.shape)
-    _times_tanh_slope(to_hidden, hidden)
-    to_hidden *= place_factors
-    to_mixed = (to_hidden @ weights["hidden"].T.copy()).reshape(attended.shape)
-    to_scores = to_mixed @ values.mT
-    to_scores -= _sums(to_mixed * attended)
-    to_scores *= attention
-    to_projected = np.empty_like(projected)
-    pairs = (to_scores, keys), (to_scores.mT, queries), (attention.mT, to_mixed)
-    for pair, gradient in zip(pairs, to_projected.reshape(3, *attended.shape)):
-        np.matmul(*pair, out=gradient)
-    _times_tanh_slope(to_projected, projected)
-    to_embedded = to_mixed.reshape(-1, width)
-    for part in to_projected @ weights["projections"].mT.copy():
-        to_embedded += part
-    embedding = np.zeros_like(weights["embedding"], order="C")
-    np.add.at(embedding.ravel(), (inputs.reshape(-1, 1) * width + np.arange(width)).ravel(), to_embedded.ravel())
-    return float(loss), {
-        "embedding": embedding,
-        "projections": embedded.T @ to_projected,
-        "distance": np.bincount(np.abs(_distances(context)).ravel(), to_scores.sum(axis=0).ravel()),
-        "hidden": mixed.T @ to_hidden,
-        "output": output,
-        "output_bias": place_factors[:, 0] @ odds * class_factors,
-    }
+    def __init__(self, weights: Weights) -> None:
+        self.weights, self.activations = weights, _Activations()
+        self.distances = _distances(len(weights["distance"]))
+        self.cells = np.arange(weights["embedding"].size).reshape(weights["embedding"].shape)
+
+    def _distinct(self, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct inputs in order, and each input's place among them, without sorting."""
+        seen, places = np.zeros(len(self.cells), bool), np.empty(len(self.cells), np.intp)
+        seen.put(inputs, True)
+        (rows,) = seen.nonzero()
+        places[rows] = np.arange(len(rows))
+        return rows, places.take(inputs.ravel())
+
+    def run(self, inputs: np.ndarray, targets: np.ndarray) -> tuple[float, np.ndarray, Weights]:
+        """The mean cross-entropy, the embedding's rows in use, and the gradients; the embedding's for those rows only.
+
+        The odds of every class at every place are the largest array, so they are never turned into probabilities.
+        Their factors, one per class and one per place, go to the smaller arrays that they are multiplied with.
+        """
+        weights, activations = self.weights, self.activations
+        (n_windows, context), width = inputs.shape, weights["embedding"].shape[1]
+        rows, places = self._distinct(inputs)
+        in_use = weights["embedding"].take(rows, axis=0)
+        embedded = in_use.take(places, axis=0)
+        projected = activations.tanh_layer(in_use, weights["projections"]).take(places, axis=1)
+        queries, keys, values = projected.reshape(3, -1, context, width)
+        attention = queries @ keys.mT
+        np.exp(attention, out=attention)
+        attention *= _causal_mask(weights, self.distances)
+        attention *= 1 / _sums(attention)
+        attended = attention @ values
+        mixed = attended.reshape(-1, width) + embedded
+        hidden = activations.tanh_layer(mixed, weights["hidden"])
+        odds = hidden.reshape(n_windows, context, -1) @ (weights["output"] * activations.scale)
+        odds = activations.power(odds, out=odds).reshape(len(hidden), -1)
+        class_factors, chosen = np.exp(weights["output_bias"]), np.arange(0, odds.size, odds.shape[1]) + targets.ravel()
+        totals, of_targets = odds @ class_factors, odds.take(chosen)
+        certain = totals / class_factors.take(targets.ravel())
+        loss = np.log(certain / of_targets).sum() / targets.size
+
+        odds.put(chosen, of_targets - certain)
+        place_factors = 1 / (totals * targets.size)
+        by_unit = place_factors.repeat(hidden.shape[1]).reshape(hidden.shape)
+        gradients = {
+            "output": (hidden * by_unit).T @ odds * class_factors,
+            "output_bias": place_factors @ odds * class_factors,
+        }
+        back = np.ascontiguousarray((weights["output"] * class_factors).T)
+        to_hidden = (odds.reshape(n_windows, context, -1) @ back).reshape(hidden.shape)
+        _times_tanh_slope(to_hidden, hidden)
+        to_hidden *= by_unit
+        # Freed now, their memory serves the next arrays while it is still in the processor's cache.
+        del odds, hidden, by_unit
+        gradients["hidden"] = mixed.T @ to_hidden
+        to_mixed = np.matmul(to_hidden, weights["hidden"].T.copy(), out=mixed).reshape(attended.shape)
+        to_scores = to_mixed @ values.mT
+        to_scores -= _sums(np.multiply(to_mixed, attended, out=attended))
+        to_scores *= attention
+        gradients["distance"] = np.bincount(np.abs(self.distances).ravel(), to_scores.sum(axis=0).ravel())
+        to_projected = np.empty_like(projected)
+        pairs = (to_scores, keys), (to_scores.mT, queries), (attention.mT, to_mixed)
+        for pair, gradient in zip(pairs, to_projected.reshape(3, *attended.shape)):
+            np.matmul(*pair, out=gradient)
+        _times_tanh_slope(to_projected, projected)
+        gradients["projections"] = embedded.T @ to_projected
+        to_embedded = to_mixed.reshape(-1, width)
+        for part in np.matmul(to_projected, weights["projections"].mT.copy(), out=projected):
+            to_embedded += part
+        gradients["embedding"] = np.zeros_like(in_use)
+        np.add.at(gradients["embedding"].ravel(), self.cells.take(places, axis=0).ravel(), to_embedded.ravel())
+        return float(loss), rows, gradients
+
+
+def loss_and_gradients(weights: Weights, inputs: np.ndarray, targets: np.ndarray) -> tuple[float, Weights]:
+    """The mean cross-entropy of one target class per place, and its gradient for every weight."""
+    loss, rows, gradients = Backpropagation(weights).run(inputs, targets)
+    embedding = np.zeros_like(weights["embedding"])
+    embedding[rows] = gradients["embedding"]
+    return loss, {**gradients, "embedding": embedding}

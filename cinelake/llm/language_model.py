@@ -13,18 +13,19 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.llm.arrays import offsets_of, ranges, segment_sums
-from cinelake.llm.attention import Predictor, initial_weights, loss_and_gradients
+from cinelake.llm.arrays import find_sorted, offsets_of, ranges, segment_sums
+from cinelake.llm.attention import Backpropagation, Predictor, initial_weights
 from cinelake.llm.batches import (
     Columns,
     annotate,
@@ -38,9 +39,9 @@ from cinelake.llm.batches import (
 )
 from cinelake.llm.subword_classes import count_successions, exchange_classes
 from cinelake.llm.subwords import WORD_PATTERN, Subwords
-from cinelake.llm.training import Adam, Weights, lottery_number
-from cinelake.llm.word_counts import CHUNK_BYTES, WordCounts
-from cinelake.llm.words import split_words
+from cinelake.llm.training import EmbeddingAdam, Weights, lottery_number
+from cinelake.llm.word_counts import CHUNK_BYTES, WordCounts, commonest
+from cinelake.llm.words import hash_strings, split_words
 from cinelake.sources.storage import stage
 
 _WINDOWS_AT_ONCE = 64
@@ -50,6 +51,10 @@ _CLASS_CONTEXTS = 512
 _SHARDS_PER_TASK = 16
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# So many common words, of at most so many bytes, are split once for all tasks. Others are split where they occur.
+_REMEMBERED_WORDS = 300_000
+_REMEMBERED_WORD_BYTES = 32
+
 # Weights are summed as whole multiples of this, so that the average does not depend on the order of the tasks.
 _WEIGHT_UNIT = 2.0**-20
 
@@ -77,6 +82,7 @@ class WordSplitter:
 
     subwords: Subwords
     opens_word: np.ndarray
+    remembered: Broadcast | None = None
 
     @staticmethod
     def of(subwords: Subwords) -> WordSplitter:
@@ -95,13 +101,35 @@ class WordSplitter:
         ids = self.subwords.encode(" ".join(["", *words.to_numpy(zero_copy_only=False)]))
         return ids, np.append(np.flatnonzero(self.opens_word[ids]), len(ids))
 
+    def remembering(self, spark: SparkSession, words: pa.Array) -> WordSplitter:
+        """A splitter with the same results, which looks these words up by their 64-bit hash instead of splitting them again."""
+        hashes, firsts = np.unique(hash_strings(words), return_index=True)
+        ids, offsets = self.split(words.take(firsts))
+        table = hashes, ids.astype(np.min_scalar_type(self.subwords.end_of_text)), offsets
+        return replace(self, remembered=spark.sparkContext.broadcast(table))
+
+    def _look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """:meth:`split`, which only the words that are not remembered go through."""
+        if self.remembered is None:
+            return self.split(words)
+        known, known_ids, known_offsets = self.remembered.value
+        hashes, places = hash_strings(words), np.empty(len(words), np.intp)
+        order = np.argsort(hashes)
+        places[order] = find_sorted(known, hashes.take(order))
+        others = np.flatnonzero(places < 0)
+        places[others] = len(known) + np.arange(len(others))
+        other_ids, other_offsets = self.split(words.take(others))
+        offsets = np.concatenate([known_offsets[:-1], other_offsets + len(known_ids)])
+        lengths = np.diff(offsets).take(places)
+        return np.concatenate([known_ids, other_ids]).take(ranges(offsets.take(places), lengths)), offsets_of(lengths)
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, each with its end, and their offsets. Every distinct word is split once."""
+        """The ids of all texts, each with its end, and their offsets. No word is split more than once."""
         words = split_words(pc.ascii_lower(texts))
-        pieces, starts = self.split(words.vocabulary)
-        lengths = np.diff(starts)[words.ids]
+        pieces, starts = self._look_up(words.vocabulary)
+        lengths = np.diff(starts).take(words.ids)
         offsets = offsets_of(segment_sums(lengths, words.offsets))
-        ids = np.insert(pieces[ranges(starts[words.ids], lengths)], offsets[1:], self.subwords.end_of_text)
+        ids = np.insert(pieces.take(ranges(starts.take(words.ids), lengths)), offsets[1:], self.subwords.end_of_text)
         return ids, offsets + np.arange(len(offsets))
 
 
@@ -182,10 +210,13 @@ def _training_windows(docs: DataFrame, splitter: WordSplitter, context: int) ->
         for chunk in (chunk for batch in batches for chunk in text_chunks(batch["text"], CHUNK_BYTES)):
             ids, offsets = splitter.encode(chunk)
             n_windows = -(-np.diff(offsets) // context)
-            first, length = (np.repeat(column, n_windows)[:, None] for column in (offsets[:-1], np.diff(offsets)))
+            first, length = (np.repeat(column, n_windows) for column in (offsets[:-1], np.diff(offsets)))
+            starts = ranges(0, n_windows) * context
+            windows = sliding_window_view(np.pad(ids, (1, context)), context + 1)[first + starts]
             # Reading a text in a circle puts its end before its start, and fills its last window.
-            places = ranges(0, n_windows)[:, None] * context + np.arange(-1, context)
-            windows = ids.take(first + places % length)
+            outer = (starts == 0) | (starts + context > length)
+            places = starts[outer, None] + np.arange(-1, context)
+            windows[outer] = ids.take(first[outer, None] + places % length[outer, None])
             yield splitter.pack(windows), matrix_to_lists(windows)
 
     windows = map_batches(docs.select(whole_text()), cut, "window binary, ids array<int>")
@@ -197,11 +228,12 @@ def _sweep(shards: DataFrame, vocabulary: Vocabulary, start: Weights, rates: tup
     inputs, classes, unpack = vocabulary.inputs, vocabulary.classes, vocabulary.splitter.unpacker()
 
     def train(windows: np.ndarray) -> np.ndarray:
-        weights = {name: values.copy() for name, values in start.items()}
-        optimiser, batches = Adam(weights), np.array_split(windows, -(-len(windows) // _TRAINING_BATCH))
+        optimiser, batches = EmbeddingAdam(start), np.array_split(windows, -(-len(windows) // _TRAINING_BATCH))
+        network = Backpropagation(optimiser.weights)
         for batch, rate in zip(batches, np.linspace(*rates, len(batches), endpoint=False).tolist()):
-            optimiser.step(loss_and_gradients(weights, inputs.take(batch[:, :-1]), classes.take(batch[:, 1:]))[1], rate)
-        flat = np.concatenate([values.ravel() for values in weights.values()])
+            _, rows, gradients = network.run(inputs.take(batch[:, :-1]), classes.take(batch[:, 1:]))
+            optimiser.step(rows, gradients, rate)
+        flat = np.concatenate([values.ravel() for values in optimiser.weights.values()])
         return np.rint(flat / _WEIGHT_UNIT).astype(np.int64)
 
     def train_and_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -237,6 +269,9 @@ def train_language_model(
     """Train on documents and their :func:`count_words`. Without documents, all subwords are about equally likely."""
     splitter = WordSplitter.of(Subwords.load(docs.sparkSession, tokenizer_path, WORD_PATTERN))
     with _removing_shuffle_files(docs.sparkSession):
+        short = counts.words.where(F.octet_length("word") <= _REMEMBERED_WORD_BYTES)
+        common = commonest(short, _REMEMBERED_WORDS).select("word").toArrow()["word"].combine_chunks()
+        splitter = splitter.remembering(docs.sparkSession, common)
         windows = stage(_training_windows(docs, splitter, settings.context), "training-windows")
         vocabulary = _build_vocabulary(counts, windows, splitter, settings)
         shape = settings.n_inputs, int(vocabulary.classes.max()) + 1, settings.context, settings.width

@@ -78,3 +78,51 @@ class Adam:
             self.means[name] += (1 - self.momentum) * (gradient - self.means[name])
             self.squares[name] += (1 - self.memory) * (gradient * gradient - self.squares[name])
             self.weights[name] -= rate * self.means[name] / (np.sqrt(self.squares[name]) + 1e-8)
+
+
+class EmbeddingAdam:
+    """The steps of :class:`Adam` on a copy of ``start``, for gradients that reach few rows of its ``embedding``.
+
+    All ``weights`` are views of one table. Its moments are stored without their decay, which all rows share, so only
+    rows with a gradient have theirs rewritten. Every row still moves in every step.
+    """
+
+    def __init__(self, start: Weights, momentum: float = 0.9, memory: float = 0.99) -> None:
+        self.momentum, self.memory, self.n_steps = momentum, memory, 0
+        self.names = sorted(start, key=lambda name: name != "embedding")
+        (n_rows, width), dtype = start["embedding"].shape, start["embedding"].dtype
+        ends = np.cumsum([start[name].size for name in self.names])
+        self.padding = np.zeros(-ends[-1] % width, dtype)
+        self.table = self._as_rows(start)
+        parts = dict(zip(self.names, np.split(self.table.ravel(), ends)))
+        self.weights = {name: parts[name].reshape(values.shape) for name, values in start.items()}
+        self.other_rows = np.arange(n_rows, len(self.table))
+        self.means, self.roots = np.zeros_like(self.table), np.zeros_like(self.table)
+        self.mean_decay = self.root_decay = 1.0
+        self.whole_row = np.dtype((np.void, width * dtype.itemsize))
+
+    def _as_rows(self, arrays: Weights) -> np.ndarray:
+        flat = np.concatenate([*(arrays[name].ravel() for name in self.names), self.padding], dtype=self.padding.dtype)
+        return flat.reshape(-1, arrays["embedding"].shape[1])
+
+    def step(self, rows: np.ndarray, gradients: Weights, rate: float) -> None:
+        """The embedding's gradient has one row for each of the distinct ``rows``."""
+        if min(self.mean_decay, self.root_decay) < 1e-6:
+            self.means *= self.mean_decay
+            self.roots *= self.root_decay
+            self.mean_decay = self.root_decay = 1.0
+        self.n_steps += 1
+        self.mean_decay *= self.momentum
+        self.root_decay *= self.memory**0.5
+        rows, gradient = np.concatenate([rows, self.other_rows]), self._as_rows(gradients)
+        means, squares = self.means.take(rows, axis=0), np.square(self.roots.take(rows, axis=0))
+        means += (1 - self.momentum) / self.mean_decay * gradient
+        squares += (1 - self.memory) / self.root_decay**2 * np.square(gradient, out=gradient)
+        self.means.view(self.whole_row).put(rows, means.view(self.whole_row))
+        self.roots.view(self.whole_row).put(rows, np.sqrt(squares, out=squares).view(self.whole_row))
+
+        rate *= (1 - self.memory**self.n_steps) ** 0.5 / (1 - self.momentum**self.n_steps)
+        moves = self.roots + 1e-8 / self.root_decay
+        np.divide(self.means, moves, out=moves)
+        moves *= rate * self.mean_decay / self.root_decay
+        self.table -= moves

@@ -64,13 +64,13 @@ def count_words(docs: DataFrame) -> WordCounts:
     return WordCounts(words, n_texts, (n_words or 0) + n_texts, n_distinct + (n_texts > 0))
 
 
-def _commonest(words: DataFrame, at_most: int) -> pa.Table:
-    """``hash, n`` of up to ``at_most`` of the commonest words. A histogram of the counts tells where to cut."""
+def commonest(words: DataFrame, at_most: int) -> DataFrame:
+    """The rows of up to ``at_most`` of the commonest words. A histogram of the counts tells where to cut."""
     level = F.floor(8 * F.log2("n")).alias("level")
     histogram = sorted(words.groupBy(level).count().collect(), reverse=True)
     totals = accumulate(size for _, size in histogram)
     too_low = next((row.level for row, total in zip(histogram, totals) if total > at_most), -1)
-    return words.where(level > too_low).select("hash", "n").toArrow().sort_by("hash")
+    return words.where(level > too_low)
 
 
 def unigram_scores(
@@ -81,7 +81,7 @@ def unigram_scores(
     ``base_score`` sums ``log10((count + smoothing) / (tokens + smoothing * (distinct + 1)))`` over the text's tokens,
     and ``n_known`` counts those that the corpus has. ``broadcast_words`` changes the plan, never the result.
     """
-    head = _commonest(counts.words, broadcast_words)
+    head = commonest(counts.words, broadcast_words).select("hash", "n").toArrow().sort_by("hash")
     lookup = docs.sparkSession.sparkContext.broadcast(
         (head["hash"].to_numpy(), np.append(np.log10(head["n"].to_numpy() + smoothing), 0.0))
     )

@@ -12,6 +12,8 @@ import pytest
 from cinelake.llm import attention, queries
 from cinelake.llm.corpus import held_out, read_table
 from cinelake.llm.language_model import ModelSettings, _training_windows, score_texts, train_language_model
+from cinelake.llm.subwords import Subwords
+from cinelake.llm.training import Adam, EmbeddingAdam
 from cinelake.llm.word_counts import count_words, unigram_scores
 from tests.llm.corpora import ODD_DOCUMENTS, assert_only_replaced, is_held_out, lower_words, numbered, prose
 from tests.llm.gradients import assert_gradients_match
@@ -143,3 +145,41 @@ def test_training_windows_are_stored_at_two_bytes_a_subword(spark, model):
     ids, _ = splitter.encode(pa.array([text]))
     expected = {tuple(ids.take(range(start - 1, start + 8), mode="wrap")) for start in range(0, len(ids), 8)}
     assert sorted(map(tuple, splitter.unpacker()(stored))) == sorted(expected)
+
+
+def test_counted_words_are_looked_up_and_only_others_are_split_again(spark, monkeypatch):
+    docs = numbered(spark, [prose(0, 40)])
+    splitter = train_language_model(docs, count_words(docs), ModelSettings(n_sweeps=1)).vocabulary.splitter
+    texts = pa.array([prose(0, 40), *(text or "" for _, text, *_ in ODD_DOCUMENTS)])
+    np.testing.assert_equal(splitter.encode(texts), replace(splitter, remembered=None).encode(texts))
+
+    seen, encode = [], Subwords.encode
+    monkeypatch.setattr(Subwords, "encode", lambda subwords, text: seen.append(text) or encode(subwords, text))
+    splitter.encode(pa.array([f"{prose(0, 40)} unheard-of"]))
+    assert seen == [" unheard-of"]
+
+
+def test_steps_on_the_rows_in_use_equal_those_of_plain_adam():
+    chance = np.random.default_rng(0)
+    weights = {name: values.astype(float) for name, values in attention.initial_weights(60, 4, 5, 3, chance).items()}
+    by_rows, plain = EmbeddingAdam(weights), Adam(weights)
+    for _ in range(300):
+        inputs, targets = chance.zipf(1.5, (2, 5)) % 60, chance.integers(4, size=(2, 5))
+        by_rows.step(*attention.Backpropagation(weights).run(inputs, targets)[1:], 0.01)
+        plain.step(attention.loss_and_gradients(weights, inputs, targets)[1], 0.01)
+    for name, values in weights.items():
+        np.testing.assert_allclose(by_rows.weights[name], values, atol=1e-10, err_msg=name)
+
+
+@pytest.mark.parametrize(("target", "power"), [("baseline(SSE)", np.exp), ("AVX512_SKX", np.exp2)])
+def test_every_processor_gets_a_fast_exponential_and_the_same_network(monkeypatch, target, power):
+    chance = np.random.default_rng(0)
+    weights = attention.initial_weights(6, 4, 5, 3, chance)
+    batch = chance.integers(6, size=(3, 5)), chance.integers(4, size=(3, 5))
+    expected = attention.Predictor(weights).log_probabilities(*batch)
+    monkeypatch.setattr(attention, "opt_func_info", lambda *_: {"exp2": {"ff": {"current": target}}})
+    predictor, sums = attention.Predictor(weights), np.array([[-500, -1, 0, 1e-3, 500]], np.float32)
+    assert predictor.activations.power is power
+    assert predictor.activations.tanh_layer(np.ones((1, 1), np.float32), sums) == pytest.approx(np.tanh(sums), abs=1e-6)
+    assert predictor.log_probabilities(*batch) == pytest.approx(expected, abs=1e-5)
+    assert_gradients_match(attention.loss_and_gradients, weights, *batch)
