@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -80,6 +81,33 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * logits)
 
 
+@dataclass(frozen=True)
+class SortedHashes:
+    """Unsigned 64-bit hashes in ascending order. Being evenly spread, their leading bits tell about where each lies."""
+
+    ordered: np.ndarray
+
+    @cached_property
+    def _firsts(self) -> tuple[int, np.ndarray]:
+        """The shift that leaves the leading bits, and for each value of those the first place worth a look."""
+        bits = len(self.ordered).bit_length() + 1
+        sizes = np.bincount((self.ordered[:-1] >> 64 - bits).view(np.int64), minlength=1 << bits)
+        return 64 - bits, offsets_of(sizes).astype(np.min_scalar_type(len(self.ordered)))
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """:func:`find_sorted`, which only the few hashes go through that two looks leave unsettled."""
+        if not len(self.ordered):
+            return np.full(len(hashes), -1)
+        shift, firsts = self._firsts
+        places = firsts.take((hashes >> shift).view(np.int64)).astype(np.intp)
+        places += self.ordered.take(places) < hashes
+        seen = self.ordered.take(places, mode="clip")
+        places[seen > hashes] = -1
+        unsettled = np.flatnonzero(seen < hashes)
+        places[unsettled] = find_sorted(self.ordered, hashes.take(unsettled))
+        return places
+
+
 @dataclass(frozen=True)
 class SparseRows:
     """A sparse matrix, stored row after row."""

@@ -104,7 +104,10 @@ class Backpropagation:
     def __init__(self, weights: Weights) -> None:
         self.weights, self.activations = weights, _Activations()
         self.distances = _distances(len(weights["distance"]))
-        self.cells = np.arange(weights["embedding"].size).reshape(weights["embedding"].shape)
+        # Scattered sums cost by the element, and a complex number adds two neighbouring cells as one.
+        embedding = weights["embedding"]
+        self.cell_type = embedding.dtype if embedding.shape[1] % 2 else np.result_type(embedding, np.complex64)
+        self.cells = np.arange(embedding.nbytes // self.cell_type.itemsize).reshape(len(embedding), -1)
 
     def _distinct(self, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The distinct inputs in order, and each input's place among them, without sorting."""
@@ -170,7 +173,8 @@ class Backpropagation:
         for part in np.matmul(to_projected, weights["projections"].mT.copy(), out=projected):
             to_embedded += part
         gradients["embedding"] = np.zeros_like(in_use)
-        np.add.at(gradients["embedding"].ravel(), self.cells.take(places, axis=0).ravel(), to_embedded.ravel())
+        sums, terms = (cells.ravel().view(self.cell_type) for cells in (gradients["embedding"], to_embedded))
+        np.add.at(sums, self.cells.take(places, axis=0).ravel(), terms)
         return float(loss), rows, gradients
 
 

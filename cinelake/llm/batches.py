@@ -66,15 +66,18 @@ def lists_to_matrix(lists: pa.Array) -> np.ndarray:
     return lists.flatten().to_numpy().reshape(len(lists), -1)
 
 
-def matrix_to_bytes(matrix: np.ndarray) -> pa.Array:
-    """Each row as one binary value, which Spark moves, compares and stores much faster than a list."""
-    kind = pa.binary(matrix.shape[1] * matrix.itemsize)
-    return pa.Array.from_buffers(kind, len(matrix), [None, pa.py_buffer(matrix.tobytes())]).cast(pa.binary())
-
-
-def bytes_to_matrix(rows: pa.Array, dtype: np.dtype) -> np.ndarray:
-    """One or more values of :func:`matrix_to_bytes` as a matrix again."""
-    return np.frombuffer(b"".join(rows.to_numpy(zero_copy_only=False)), dtype).reshape(len(rows), -1)
+def matrix_to_bytes(matrix: np.ndarray, rows_per_value: int = 1) -> pa.Array:
+    """So many rows at a time as one binary value, which Spark moves, compares and stores much faster than lists."""
+    offsets = np.append(np.arange(0, len(matrix), rows_per_value), len(matrix)) * matrix.shape[1] * matrix.itemsize
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(matrix.tobytes())]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
+
+
+def bytes_to_matrix(values: pa.Array, dtype: np.dtype, width: int | None = None) -> np.ndarray:
+    """One or more values of :func:`matrix_to_bytes` as a matrix again. Values of several rows need its ``width``."""
+    joined = pc.binary_join(list_array(values, np.array([0, len(values)])), pa.scalar(b"", values.type))
+    cells = np.frombuffer(joined[0].as_buffer(), dtype)
+    return cells.reshape(-1, width or len(cells) // len(values))
 
 
 def _limit_batch_bytes(spark: SparkSession) -> None:

@@ -15,16 +15,17 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.llm.arrays import find_sorted, offsets_of, ranges, segment_sums
+from cinelake.llm.arrays import SortedHashes, offsets_of, ranges, segment_sums
 from cinelake.llm.attention import Backpropagation, Predictor, initial_weights
 from cinelake.llm.batches import (
     Columns,
@@ -40,8 +41,8 @@ from cinelake.llm.batches import (
 from cinelake.llm.subword_classes import count_successions, exchange_classes
 from cinelake.llm.subwords import WORD_PATTERN, Subwords
 from cinelake.llm.training import EmbeddingAdam, Weights, lottery_number
-from cinelake.llm.word_counts import CHUNK_BYTES, WordCounts, commonest
-from cinelake.llm.words import hash_strings, split_words
+from cinelake.llm.word_counts import WordCounts, commonest
+from cinelake.llm.words import WordSpans
 from cinelake.sources.storage import stage
 
 _WINDOWS_AT_ONCE = 64
@@ -49,6 +50,7 @@ _TRAINING_BATCH = 32
 _LEARNING_RATE = 0.02
 _CLASS_CONTEXTS = 512
 _SHARDS_PER_TASK = 16
+_ROWS_PER_SHARD = 64
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # So many common words, of at most so many bytes, are split once for all tasks. Others are split where they occur.
@@ -92,9 +94,12 @@ class WordSplitter:
         """Each row of ids as one binary value, in the smallest type that holds every id."""
         return matrix_to_bytes(windows.astype(np.min_scalar_type(self.subwords.end_of_text)))
 
-    def unpacker(self) -> Callable[[pa.Array], np.ndarray]:
-        """The inverse of :meth:`pack`. It does not bring the vocabulary to a task."""
-        return partial(bytes_to_matrix, dtype=np.min_scalar_type(self.subwords.end_of_text))
+    def unpacker(self, length: int | None = None) -> Callable[[pa.Array], np.ndarray]:
+        """The inverse of :meth:`pack`. It does not bring the vocabulary to a task.
+
+        Given the ``length`` of a window, it also reads values that hold several windows end to end.
+        """
+        return partial(bytes_to_matrix, dtype=np.min_scalar_type(self.subwords.end_of_text), width=length)
 
     def split(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The subword ids of all words end to end, and their offsets."""
@@ -103,34 +108,41 @@ class WordSplitter:
 
     def remembering(self, spark: SparkSession, words: pa.Array) -> WordSplitter:
         """A splitter with the same results, which looks these words up by their 64-bit hash instead of splitting them again."""
-        hashes, firsts = np.unique(hash_strings(words), return_index=True)
+        hashes, firsts = np.unique(WordSpans.of(words).hashes(), return_index=True)
         ids, offsets = self.split(words.take(firsts))
-        table = hashes, ids.astype(np.min_scalar_type(self.subwords.end_of_text)), offsets
+        table = SortedHashes(hashes), ids.astype(np.min_scalar_type(self.subwords.end_of_text)), offsets
         return replace(self, remembered=spark.sparkContext.broadcast(table))
 
-    def _look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def _split_once(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """:meth:`split`, which only one of equal words goes through."""
+        distinct = words.dictionary_encode()
+        (ids, offsets), places = self.split(distinct.dictionary), distinct.indices.to_numpy()
+        lengths = np.diff(offsets).take(places)
+        return ids.take(ranges(offsets.take(places), lengths)), offsets_of(lengths)
+
+    def _look_up(self, words: WordSpans) -> tuple[np.ndarray, np.ndarray]:
         """:meth:`split`, which only the words that are not remembered go through."""
         if self.remembered is None:
-            return self.split(words)
+            return self._split_once(words.take(np.arange(len(words.starts))))
         known, known_ids, known_offsets = self.remembered.value
-        hashes, places = hash_strings(words), np.empty(len(words), np.intp)
-        order = np.argsort(hashes)
-        places[order] = find_sorted(known, hashes.take(order))
+        places = known.find(words.hashes())
         others = np.flatnonzero(places < 0)
-        places[others] = len(known) + np.arange(len(others))
-        other_ids, other_offsets = self.split(words.take(others))
-        offsets = np.concatenate([known_offsets[:-1], other_offsets + len(known_ids)])
-        lengths = np.diff(offsets).take(places)
-        return np.concatenate([known_ids, other_ids]).take(ranges(offsets.take(places), lengths)), offsets_of(lengths)
+        other_ids, other_offsets = self._split_once(words.take(others))
+        if len(others) == len(places):
+            return other_ids, other_offsets
+        starts = known_offsets.take(places)
+        lengths = known_offsets[1:].take(places) - starts
+        lengths[others] = np.diff(other_offsets)
+        ids, offsets = known_ids.take(ranges(starts, lengths), mode="clip").astype(np.int32), offsets_of(lengths)
+        ids[ranges(offsets.take(others), lengths.take(others))] = other_ids
+        return ids, offsets
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each with its end, and their offsets. No word is split more than once."""
-        words = split_words(pc.ascii_lower(texts))
-        pieces, starts = self._look_up(words.vocabulary)
-        lengths = np.diff(starts).take(words.ids)
-        offsets = offsets_of(segment_sums(lengths, words.offsets))
-        ids = np.insert(pieces.take(ranges(starts.take(words.ids), lengths)), offsets[1:], self.subwords.end_of_text)
-        return ids, offsets + np.arange(len(offsets))
+        words = WordSpans.of(pc.ascii_lower(texts))
+        ids, word_offsets = self._look_up(words)
+        offsets = word_offsets.take(words.offsets)
+        return np.insert(ids, offsets[1:], self.subwords.end_of_text), offsets + np.arange(len(offsets))
 
 
 @dataclass(frozen=True)
@@ -196,36 +208,78 @@ def _build_vocabulary(
     ranks, shared_pairs = np.argsort(np.argsort(-frequencies, kind="stable")), max(settings.n_inputs // 16, 1)
     own_rows = settings.n_inputs - 2 * shared_pairs
     inputs = np.where(ranks < own_rows, ranks, own_rows + 2 * (ranks % shared_pairs) + splitter.opens_word)
-    successions = count_successions(windows, inputs, _CLASS_CONTEXTS, splitter.unpacker())
+    successions = count_successions(windows, inputs, _CLASS_CONTEXTS, splitter.unpacker(settings.context + 1))
     by_row = exchange_classes(successions, settings.n_classes)
     classes = np.unique(by_row[inputs], return_inverse=True)[1]
     log_shares = np.log(frequencies / np.bincount(classes, frequencies)[classes]).astype(np.float32)
     return Vocabulary(splitter, inputs.astype(np.int32), classes.astype(np.int32), log_shares)
 
 
-def _training_windows(docs: DataFrame, splitter: WordSplitter, context: int) -> DataFrame:
-    """The distinct windows of all texts, so that a text with many copies is learned once."""
+def _training_windows(docs: DataFrame, splitter: WordSplitter, context: int, per_row: int = 1) -> DataFrame:
+    """The distinct windows of all texts, so that a text with many copies is learned once.
+
+    Every window has a repeatable random draw. A row holds ``n`` windows, at most ``per_row``, that follow each other
+    in the order of all draws: end to end in ``window``, with their ``draws`` from ``first`` to ``last``.
+    """
+    unpack = splitter.unpacker()
+
+    def cut_chunk(texts: pa.Array) -> pa.Array:
+        ids, offsets = splitter.encode(texts)
+        n_windows = -(-np.diff(offsets) // context)
+        first, length = (np.repeat(column, n_windows) for column in (offsets[:-1], np.diff(offsets)))
+        starts = ranges(0, n_windows) * context
+        windows = sliding_window_view(np.pad(ids, (1, context)), context + 1)[first + starts]
+        # Reading a text in a circle puts its end before its start, and fills its last window.
+        outer = (starts == 0) | (starts + context > length)
+        places = starts[outer, None] + np.arange(-1, context)
+        windows[outer] = ids.take(first[outer, None] + places % length[outer, None])
+        return splitter.pack(windows)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for chunk in (chunk for batch in batches for chunk in text_chunks(batch["text"], CHUNK_BYTES)):
-            ids, offsets = splitter.encode(chunk)
-            n_windows = -(-np.diff(offsets) // context)
-            first, length = (np.repeat(column, n_windows) for column in (offsets[:-1], np.diff(offsets)))
-            starts = ranges(0, n_windows) * context
-            windows = sliding_window_view(np.pad(ids, (1, context)), context + 1)[first + starts]
-            # Reading a text in a circle puts its end before its start, and fills its last window.
-            outer = (starts == 0) | (starts + context > length)
-            places = starts[outer, None] + np.arange(-1, context)
-            windows[outer] = ids.take(first[outer, None] + places % length[outer, None])
-            yield splitter.pack(windows), matrix_to_lists(windows)
+        for batch in batches:
+            # A window that many texts share leaves a batch only once, so that its copies crowd no task.
+            packed = pa.chunked_array(map(cut_chunk, text_chunks(batch["text"]))).unique()
+            yield packed, matrix_to_lists(unpack(packed).astype(np.int32))
+
+    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for rows, _ in whole_groups(batches, "draw"):
+            distinct = rows["window"].dictionary_encode()
+            draws = np.empty(len(distinct.dictionary))
+            draws[distinct.indices.to_numpy()] = rows["draw"].to_numpy()
+            offsets = np.append(np.arange(0, len(draws), per_row), len(draws))
+            joined = (matrix_to_bytes(matrix, per_row) for matrix in (unpack(distinct.dictionary), draws[:, None]))
+            yield *joined, draws[offsets[:-1]], draws[offsets[1:] - 1], np.diff(offsets)
 
     windows = map_batches(docs.select(whole_text()), cut, "window binary, ids array<int>")
-    return windows.select("window", lottery_number("ids")).distinct()
+    n_tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = windows.select("window", lottery_number("ids")).repartitionById(n_tasks, _part("draw", n_tasks).cast("int"))
+    schema = "window binary, draws binary, first double, last double, n long"
+    return map_batches(dealt.sortWithinPartitions("draw"), bundle, schema)
+
+
+def _part(draw: str, n_parts: int) -> Column:
+    """In which of so many equal ranges a draw lies."""
+    return F.floor(F.col(draw) * n_parts)
+
+
+def _shard_windows(
+    batches: Iterator[pa.RecordBatch], unpack: Callable[[pa.Array], np.ndarray], n_shards: int
+) -> Iterator[np.ndarray]:
+    """The windows of each ``shard`` that has any. A row that reaches into several shards comes once for each."""
+    for rows, offsets in whole_groups(batches, "shard"):
+        for shard in (rows[start:end] for start, end in pairwise(offsets)):
+            draws = bytes_to_matrix(shard["draws"], np.float64, 1).ravel()
+            own = np.floor(draws * n_shards) == shard["shard"][0].as_py()
+            if own.any():
+                yield unpack(shard["window"])[own]
 
 
-def _sweep(shards: DataFrame, vocabulary: Vocabulary, start: Weights, rates: tuple[float, float]) -> Weights:
+def _sweep(
+    shards: DataFrame, n_shards: int, vocabulary: Vocabulary, start: Weights, rates: tuple[float, float]
+) -> Weights:
     """Train one copy of the weights on each shard, at a rate that falls between ``rates``, and average them."""
-    inputs, classes, unpack = vocabulary.inputs, vocabulary.classes, vocabulary.splitter.unpacker()
+    inputs, classes = vocabulary.inputs.astype(np.intp), vocabulary.classes.astype(np.intp)
+    unpack = vocabulary.splitter.unpacker(len(start["distance"]) + 1)
 
     def train(windows: np.ndarray) -> np.ndarray:
         optimiser, batches = EmbeddingAdam(start), np.array_split(windows, -(-len(windows) // _TRAINING_BATCH))
@@ -238,13 +292,12 @@ def _sweep(shards: DataFrame, vocabulary: Vocabulary, start: Weights, rates: tup
 
     def train_and_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         units, n_copies = 0, 0
-        for rows, offsets in whole_groups(batches, "shard"):
-            for windows in np.split(unpack(rows["window"]), offsets[1:-1]):
-                units, n_copies = units + train(windows), n_copies + 1
+        for windows in _shard_windows(batches, unpack, n_shards):
+            units, n_copies = units + train(windows), n_copies + 1
         if n_copies:
             yield np.arange(len(units)), units, np.full(len(units), n_copies)
 
-    ordered = shards.sortWithinPartitions("shard", "draw").select("shard", "window")
+    ordered = shards.sortWithinPartitions("shard", "first").select("shard", "window", "draws")
     copies = map_batches(ordered, train_and_sum, "place long, units long, n_copies long")
     means = copies.groupBy("place").agg((F.sum("units") / F.sum("n_copies") * _WEIGHT_UNIT).alias("mean"))
     flat = means.toArrow().sort_by("place")["mean"].to_numpy().astype(np.float32)
@@ -272,20 +325,24 @@ def train_language_model(
         short = counts.words.where(F.octet_length("word") <= _REMEMBERED_WORD_BYTES)
         common = commonest(short, _REMEMBERED_WORDS).select("word").toArrow()["word"].combine_chunks()
         splitter = splitter.remembering(docs.sparkSession, common)
-        windows = stage(_training_windows(docs, splitter, settings.context), "training-windows")
+        per_row = max(settings.windows_per_shard // _ROWS_PER_SHARD, 1)
+        windows = _training_windows(docs, splitter, settings.context, per_row)
+        # Packed ids hardly compress, and every sweep reads them.
+        windows = stage(windows, "training-windows", compression="none")
         vocabulary = _build_vocabulary(counts, windows, splitter, settings)
         shape = settings.n_inputs, int(vocabulary.classes.max()) + 1, settings.context, settings.width
         weights = initial_weights(*shape, np.random.default_rng(settings.seed))
-        n_shards = -(-windows.count() // settings.windows_per_shard)
+        n_windows = windows.agg(F.sum("n")).first()[0] or 0
+        n_shards = -(-n_windows // settings.windows_per_shard)
+        shards = windows.withColumn("shard", F.explode(F.sequence(_part("first", n_shards), _part("last", n_shards))))
         rates = np.linspace(_LEARNING_RATE, 0, settings.n_sweeps + 1).tolist()
         for sweep in range(settings.n_sweeps if n_shards else 0):
             n_turns, cores = min(settings.n_sweeps, n_shards), docs.sparkSession.sparkContext.defaultParallelism
             n_due = -(-n_shards // n_turns)
             n_tasks = min(n_due, max(cores, n_due // _SHARDS_PER_TASK))
-            shards = windows.withColumn("shard", F.floor(F.col("draw") * n_shards))
             due = shards.where(F.col("shard") % n_turns == sweep % n_turns)
             dealt = due.repartitionById(n_tasks, (F.col("shard") / n_turns).cast("int"))
-            weights = _sweep(dealt, vocabulary, weights, (rates[sweep], rates[sweep + 1]))
+            weights = _sweep(dealt, n_shards, vocabulary, weights, (rates[sweep], rates[sweep + 1]))
     return LanguageModel(settings, vocabulary, weights)
 
 
@@ -301,4 +358,4 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
         totals = segment_sums(model.log_probabilities(ids, offsets), offsets, np.float64)
         return totals / np.log(10), np.diff(offsets), np.exp(-totals / np.diff(offsets))
 
-    return annotate(docs, score, "score double, n_subwords long, perplexity double", chunk_bytes=CHUNK_BYTES)
+    return annotate(docs, score, "score double, n_subwords long, perplexity double")

@@ -15,6 +15,11 @@ from pyspark.sql import functions as F
 
 from cinelake.llm.batches import Columns, lists_to_matrix, map_batches
 
+_WINDOWS_AT_ONCE = 2048
+
+# Every task returns a whole table of counts, however few windows it has read.
+_SPLITS_PER_TASK = 16
+
 
 def count_successions(
     windows: DataFrame, rows: np.ndarray, n_contexts: int, read: Callable[[pa.Array], np.ndarray] = lists_to_matrix
@@ -27,12 +32,15 @@ def count_successions(
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         totals = np.zeros(shape, np.int64).ravel()
-        for batch in batches:
-            seen = rows.take(read(batch["window"]))
-            np.add.at(totals, (seen[:, 1:] * n_contexts + seen[:, :-1] % n_contexts).ravel(), 1)
+        row_starts, contexts = rows * n_contexts, rows % n_contexts
+        for matrix in (read(batch["window"]) for batch in batches):
+            for ids in np.array_split(matrix, -(-len(matrix) // _WINDOWS_AT_ONCE)):
+                np.add.at(totals, (row_starts.take(ids[:, 1:]) + contexts.take(ids[:, :-1])).ravel(), 1)
         yield np.flatnonzero(totals), totals[totals > 0]
 
-    partial = map_batches(windows.select("window"), count, "cell int, n long")
+    cores = windows.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(cores, windows.rdd.getNumPartitions() // _SPLITS_PER_TASK)
+    partial = map_batches(windows.select("window").coalesce(n_tasks), count, "cell int, n long")
     summed = partial.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(shape)
     counts.ravel()[summed["cell"].to_numpy()] = summed["n"].to_numpy()

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate, islice
+from itertools import accumulate, chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -16,23 +16,22 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinelake.llm.arrays import find_sorted, offsets_of, segment_sums
+from cinelake.llm.arrays import SortedHashes, segment_sums
 from cinelake.llm.batches import (
     Columns,
     annotate,
     attach,
+    chunk_slices,
     document_key,
     list_array,
     map_batches,
     text_chunks,
     whole_text,
 )
-from cinelake.llm.words import hash_strings, split_words
+from cinelake.llm.words import WordSpans, count_spellings
 from cinelake.sources.storage import stage
 
-# Larger chunks repeat more of their words.
-CHUNK_BYTES = 4 << 20
-_CHUNKS_PER_SUM = 12
+_CHUNKS_PER_SUM = 48
 
 
 @dataclass(frozen=True)
@@ -46,19 +45,18 @@ class WordCounts:
 
 
 def _count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    chunks = (chunk for batch in batches for chunk in text_chunks(batch["text"], CHUNK_BYTES))
-    split = (split_words(pc.ascii_lower(chunk)) for chunk in chunks)
-    counts = (pa.table({"word": words.vocabulary, "n": np.bincount(words.ids)}) for words in split)
-    while several := list(islice(counts, _CHUNKS_PER_SUM)):
-        by_word = pa.concat_tables(several).group_by("word", use_threads=False)
-        for summed in by_word.aggregate([("n", "sum")]).to_batches():
-            yield summed["word"], hash_strings(summed["word"]).view(np.int64), summed["n_sum"]
+    chunks = (pc.ascii_lower(chunk) for batch in batches for chunk in text_chunks(batch["text"]))
+    for first in chunks:
+        for words, counts in count_spellings(chain([first], islice(chunks, _CHUNKS_PER_SUM - 1))):
+            for part in chunk_slices(words):
+                yield words[part], WordSpans.of(words[part]).hashes().view(np.int64), counts[part]
 
 
 def count_words(docs: DataFrame) -> WordCounts:
     """Count the tokens of all rows. A repeated row counts each time, and a null text has only its end."""
     partial = map_batches(docs.select(whole_text()), _count_in_task, "word string, hash long, n long")
-    words = stage(partial.groupBy("hash", "word").agg(F.sum("n").alias("n")), "word-counts")
+    # Tasks have summed their own words already, so summing again before the shuffle would save no row.
+    words = stage(partial.repartition("hash").groupBy("hash", "word").agg(F.sum("n").alias("n")), "word-counts")
     n_texts = docs.count()
     n_distinct, n_words = words.agg(F.count("*"), F.sum("n")).first()
     return WordCounts(words, n_texts, (n_words or 0) + n_texts, n_distinct + (n_texts > 0))
@@ -81,29 +79,30 @@ def unigram_scores(
     ``base_score`` sums ``log10((count + smoothing) / (tokens + smoothing * (distinct + 1)))`` over the text's tokens,
     and ``n_known`` counts those that the corpus has. ``broadcast_words`` changes the plan, never the result.
     """
-    head = commonest(counts.words, broadcast_words).select("hash", "n").toArrow().sort_by("hash")
+    head = commonest(counts.words, broadcast_words).select("hash", "n").toArrow()
+    head_hashes, firsts = np.unique(head["hash"].to_numpy().view(np.uint64), return_index=True)
     lookup = docs.sparkSession.sparkContext.broadcast(
-        (head["hash"].to_numpy(), np.append(np.log10(head["n"].to_numpy() + smoothing), 0.0))
+        (SortedHashes(head_hashes), np.append(np.log10(head["n"].to_numpy()[firsts] + smoothing), 0.0))
     )
     end_score, end_known = np.log10(counts.n_texts + smoothing), counts.n_texts > 0
     log_total = np.log10(counts.n_tokens + smoothing * (counts.n_distinct + 1))
 
     def score_common_words(texts: pa.Array) -> Columns:
         """Other words count as unknown for now, and are listed."""
-        words = split_words(pc.ascii_lower(texts))
-        hashes = hash_strings(words.vocabulary).view(np.int64)
-        known_hashes, log_counts = lookup.value
-        places = find_sorted(known_hashes, hashes)
-        other = (places < 0)[words.ids]
-        n_other = segment_sums(other, words.offsets)
-        score = segment_sums(log_counts[places][words.ids], words.offsets, np.float64) + n_other * np.log10(smoothing)
-        n_tokens = words.lengths + 1
-        listed = list_array(hashes[words.ids[other]], offsets_of(n_other))
-        return n_tokens, words.lengths - n_other + end_known, score + end_score - n_tokens * log_total, listed
+        words = WordSpans.of(pc.ascii_lower(texts))
+        hashes, (known, log_counts) = words.hashes(), lookup.value
+        places = known.find(hashes)
+        others = np.flatnonzero(places < 0)
+        other_offsets = np.searchsorted(others, words.offsets)
+        n_words, n_other = np.diff(words.offsets), np.diff(other_offsets)
+        score = segment_sums(log_counts.take(places), words.offsets, np.float64) + n_other * np.log10(smoothing)
+        n_tokens = n_words + 1
+        listed = list_array(hashes.take(others).view(np.int64), other_offsets)
+        return n_tokens, n_words - n_other + end_known, score + end_score - n_tokens * log_total, listed
 
     keyed = docs.select("text", document_key().alias("key"))
     schema = "n_tokens long, n_known long, base_score double, others array<long>"
-    scored = annotate(keyed, score_common_words, schema, chunk_bytes=CHUNK_BYTES).drop("text")
+    scored = annotate(keyed, score_common_words, schema).drop("text")
     scored = stage(scored.dropDuplicates(["key"]), "common-word-scores")
 
     rare = scored.select("key", F.explode("others").alias("hash")).join(counts.words, "hash")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,10 +10,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from cinelake.llm.arrays import offsets_of, scramble
+from cinelake.llm.arrays import count_values, offsets_of, ranges, scramble
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
+# Words are read in blocks of so many bytes. A block with fewer is filled up with a byte that UTF-8 never uses.
+_BLOCK = 8
+_FILLER = 0xFF
+_FILLINGS = np.triu(np.full((_BLOCK + 1, _BLOCK), _FILLER, np.uint8)).view(np.uint64).ravel()
+
 
 @dataclass(frozen=True)
 class Words:
@@ -38,6 +44,66 @@ def split_words(texts: pa.Array) -> Words:
     return Words(encoded.dictionary, encoded.indices.to_numpy(), offsets_of(filled)[pieces.offsets.to_numpy()])
 
 
+@dataclass(frozen=True)
+class WordSpans:
+    """The words of :func:`split_words` as stretches of ``data``; text ``i`` has those from ``offsets[i]`` on.
+
+    No word is copied and no vocabulary is built, which is most of the work if words are only looked up or counted.
+    """
+
+    data: pa.Buffer
+    starts: np.ndarray
+    sizes: np.ndarray
+    offsets: np.ndarray
+
+    @staticmethod
+    def of(texts: pa.Array) -> WordSpans:
+        # The spaces keep texts apart, and let a whole block be read from any byte of a word.
+        nothing, spaces = pa.array(["", " " * _BLOCK], pa.large_string())
+        spaced = pc.binary_join_element_wise(texts.cast(pa.large_string()), nothing, spaces, null_handling="replace")
+        data, bounds = spaced.buffers()[2], offsets_of(pc.binary_length(spaced).to_numpy())
+        codes = np.frombuffer(data, np.uint8, bounds[-1])
+        in_word = np.concatenate([[False], (codes != 32) & (codes - 9 > 13 - 9)])
+        edges = np.flatnonzero(in_word[1:] != in_word[:-1])
+        starts = edges[::2].copy()
+        return WordSpans(data, starts, edges[1::2] - starts, np.searchsorted(starts, bounds))
+
+    def take(self, places: np.ndarray) -> pa.Array:
+        """The words at ascending ``places``."""
+        starts = self.starts.take(places)
+        edges = np.append(0, np.column_stack([starts, starts + self.sizes.take(places)]))
+        gaps_and_words = pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), self.data)
+        return gaps_and_words.take(np.arange(1, len(edges), 2))
+
+    def blocks(self, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """The first block of each stretch, as one number."""
+        from_each_byte = np.ndarray(max(self.data.size - _BLOCK + 1, 0), np.uint64, self.data, strides=1)
+        return from_each_byte[starts] | _FILLINGS.take(sizes, mode="clip")
+
+    def hashes(self) -> np.ndarray:
+        """An unsigned 64-bit hash of all bytes of each word."""
+        sums, long = self.blocks(self.starts, self.sizes), np.flatnonzero(self.sizes > _BLOCK)
+        n_later = (self.sizes.take(long) - 1) // _BLOCK
+        words, skipped = np.repeat(long, n_later), ranges(1, n_later) * _BLOCK
+        later = self.blocks(self.starts.take(words) + skipped, self.sizes.take(words) - skipped)
+        np.add.at(sums, words, scramble(scramble(later) + skipped.view(np.uint64)))
+        return scramble(sums)
+
+
+def count_spellings(chunks: Iterable[pa.Array]) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """The distinct words of all chunks of texts with their counts, in parts. Short words are counted as numbers."""
+    short, long = [np.zeros(0, np.uint64)], []
+    for words in map(WordSpans.of, chunks):
+        short.append(words.blocks(words.starts, words.sizes).compress(words.sizes <= _BLOCK))
+        long.append(words.take(np.flatnonzero(words.sizes > _BLOCK)))
+    blocks, counts = count_values(np.concatenate(short))
+    codes = blocks.view(np.uint8).reshape(-1, _BLOCK)
+    buffers = offsets_of((codes != _FILLER).sum(axis=1)), codes[codes != _FILLER]
+    yield pa.LargeStringArray.from_buffers(len(blocks), *map(pa.py_buffer, buffers)), counts
+    spellings, counts = pa.chunked_array(long, pa.large_string()).value_counts().flatten()
+    yield spellings, counts.to_numpy()
+
+
 def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The code points of all texts end to end, and the length of each text."""
     strings = texts.to_pylist()

@@ -9,11 +9,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from cinelake.llm import attention, queries
+from cinelake.llm import attention, language_model, queries, word_counts
 from cinelake.llm.corpus import held_out, read_table
 from cinelake.llm.language_model import ModelSettings, _training_windows, score_texts, train_language_model
 from cinelake.llm.subwords import Subwords
-from cinelake.llm.training import Adam, EmbeddingAdam
+from cinelake.llm.training import Adam, EmbeddingAdam, lottery_number
 from cinelake.llm.word_counts import count_words, unigram_scores
 from tests.llm.corpora import ODD_DOCUMENTS, assert_only_replaced, is_held_out, lower_words, numbered, prose
 from tests.llm.gradients import assert_gradients_match
@@ -147,6 +147,41 @@ def test_training_windows_are_stored_at_two_bytes_a_subword(spark, model):
     assert sorted(map(tuple, splitter.unpacker()(stored))) == sorted(expected)
 
 
+@pytest.mark.parametrize("windows_per_shard", [1, 640])
+def test_sweeps_move_bundles_of_windows_and_each_shard_gets_its_own_in_order(spark, monkeypatch, windows_per_shard):
+    texts, moved = [prose(seed % 150, 60) for seed in range(200)], []
+
+    def record(shards, *arguments):
+        moved.append(shards.toArrow())
+        return arguments[-2]
+
+    monkeypatch.setattr(language_model, "_sweep", record)
+    docs, settings = numbered(spark, texts), ModelSettings(context=4, stride=3, windows_per_shard=windows_per_shard)
+    splitter = train_language_model(docs, count_words(docs), settings).vocabulary.splitter
+    windows = {
+        tuple(ids.take(range(start - 1, start + 4), mode="wrap").tolist())
+        for ids, _ in (splitter.encode(pa.array([text])) for text in texts)
+        for start in range(0, len(ids), 4)
+    }
+    n_shards, expected = -(-len(windows) // windows_per_shard), {}
+    by_hand = spark.createDataFrame([(list(window),) for window in windows], "ids array<int>")
+    for draw, ids in sorted(by_hand.select(lottery_number("ids"), "ids").collect()):
+        expected.setdefault(math.floor(draw * n_shards), []).append(ids)
+
+    assert sum(map(len, moved)) < 80 * n_shards
+    batches = pa.concat_tables(moved).sort_by([("shard", "ascending"), ("first", "ascending")]).to_batches(50)
+    found = language_model._shard_windows(iter(batches), splitter.unpacker(5), n_shards)
+    assert [shard.tolist() for shard in found] == list(expected.values())
+
+
+def test_a_task_counts_every_chunk_however_many_sums_it_takes(monkeypatch):
+    monkeypatch.setattr(word_counts, "_CHUNKS_PER_SUM", 2)
+    texts, found = ["", " ", *(prose(seed, 30) for seed in range(5))], Counter()
+    for words, _, counts in word_counts._count_in_task(pa.record_batch({"text": [text]}) for text in texts):
+        found.update(dict(zip(words.to_pylist(), counts.tolist(), strict=True)))
+    assert found == Counter(word for text in texts for word in lower_words(text))
+
+
 def test_counted_words_are_looked_up_and_only_others_are_split_again(spark, monkeypatch):
     docs = numbered(spark, [prose(0, 40)])
     splitter = train_language_model(docs, count_words(docs), ModelSettings(n_sweeps=1)).vocabulary.splitter
